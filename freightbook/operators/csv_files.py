@@ -14,6 +14,8 @@ from freightbook.operators.columns import computed_once
 
 # The records of a parsed file, each as written.
 RECORDS = "slice(lines, 2, size(lines))"
+# Whether each field of a parsed file belongs to exactly one header name.
+HAS_CLEAR_COLUMNS = "NOT (repeats_name OR malformed)"
 
 
 def parse_files(

@@ -29,6 +29,7 @@ from freightbook.schemas import AMOUNT_COLUMNS, FACT_COLUMNS, ROUTING_COLUMNS
 
 # Ingest stamps a ``clientid``, which the fact table calls ``childid``.
 HEADER_RENAMES = {"clientid": "childid"}
+LACKS_ROUTING_COLUMN = f"size({absent_names(ROUTING_COLUMNS)}) > 0"
 
 
 def is_feed_carrier(text: str, feed: Feed) -> str:
@@ -41,21 +42,14 @@ def parse_staged(staged: DataFrame) -> DataFrame:
     return parse_files(staged, STAGED_ENCODING, renames=HEADER_RENAMES)
 
 
-def inspect_staged(staged: DataFrame, feed: Feed = DEFAULT_FEED) -> DataFrame:
-    """One narrow row per staged file, with all that can be said from its name and bytes.
+def examine_staged(staged: DataFrame) -> DataFrame:
+    """Parse staged files and add what their records say.
 
-    ``name_status``, ``routing_status`` and ``records_status`` name the first defect of its name,
-    of its header and first record, and of its invoice data; each is null if there is none.
-    ``mixed`` says whether a later record may carry another ``controlno`` than the first.
+    That is the first record's ``controlno``, ``childid`` and ``carrier_text``, ``has_bad_amount``,
+    and ``mixed``: whether a later record may carry another number than the first.
     """
-    name_status = first_that_applies(
-        not_csv=f"NOT {has_staged_suffix(feed)}", denied_name=has_denied_token(feed)
-    )
-    worth_reading = staged.select("*", *named(name_status=name_status)).selectExpr(
-        "staged_name", "name_status", "if(name_status IS NULL, content, X'') AS content"
-    )
     routed = computed_once(
-        parse_staged(worth_reading),
+        parse_staged(staged),
         number_text=first_value("controlno"),
         client_text=first_value("childid"),
         carrier_text=first_value("carrier"),
@@ -66,46 +60,69 @@ def inspect_staged(staged: DataFrame, feed: Feed = DEFAULT_FEED) -> DataFrame:
         "none", bad_amount=HAS_BAD_AMOUNT, other_number="get(fields, number_at) != number_text"
     )
     flaw_of_line = f"transform(array({csv_text.fields('line')}), fields -> {flaw})[0]"
-    checked = computed_once(
+    return computed_once(
         routed,
         controlno=readable_key("number_text"),
         childid=readable_key("client_text"),
         flaws=f"array_distinct(transform({RECORDS}, line -> {flaw_of_line}))",
+    ).selectExpr(
+        "*",
+        "array_contains(flaws, 'bad_amount') AS has_bad_amount",
+        "array_contains(flaws, 'other_number') AS mixed",
+    )
+
+
+def inspect_staged(staged: DataFrame, feed: Feed = DEFAULT_FEED) -> DataFrame:
+    """One narrow row per staged file, with all that can be said from its name and bytes.
+
+    ``name_status``, ``routing_status`` and ``records_status`` name the first defect of its name,
+    of its header and first record, and of its invoice data; each is null if there is none.
+    """
+    name_status = first_that_applies(
+        not_csv=f"NOT {has_staged_suffix(feed)}", denied_name=has_denied_token(feed)
+    )
+    worth_reading = staged.select("*", *named(name_status=name_status)).selectExpr(
+        "staged_name", "name_status", "if(name_status IS NULL, content, X'') AS content"
     )
-    return checked.select(
+    return examine_staged(worth_reading).select(
         "staged_name",
         "controlno",
         "childid",
         "recordcount",
+        "mixed",
         "name_status",
         *named(
             routing_status=first_that_applies(
                 duplicate_columns="repeats_name",
                 malformed_csv="malformed",
-                missing_required=f"size({absent_names(ROUTING_COLUMNS)}) > 0",
+                missing_required=LACKS_ROUTING_COLUMN,
                 empty_file="recordcount = 0",
                 bad_key="controlno IS NULL OR childid IS NULL",
                 wrong_carrier_or_client=f"NOT {is_feed_carrier('carrier_text', feed)}",
             ),
             records_status=first_that_applies(
-                missing_columns=LACKS_INVOICE_COLUMN,
-                bad_amount="array_contains(flaws, 'bad_amount')",
+                missing_columns=LACKS_INVOICE_COLUMN, bad_amount="has_bad_amount"
             ),
-            mixed="array_contains(flaws, 'other_number')",
         ),
     )
 
 
-def judge_staged(
-    inspected: DataFrame, registry: DataFrame, ledger_names: DataFrame, loaded_numbers: DataFrame
+def look_up_staged(
+    files: DataFrame, registry: DataFrame, ledger_names: DataFrame, loaded_numbers: DataFrame
 ) -> DataFrame:
-    """Add ``refusal`` to inspected files: the first reason not to load each, or null.
+    """Add whether each file's name is ``in_ledger``, its client ``registered``, its number ``loaded``.
 
     ``ledger_names`` and ``loaded_numbers`` hold one column of distinct values each.
     """
-    known = flag(inspected, ledger_names.toDF("staged_name"), "in_ledger")
-    known = flag(known, client_ids(registry, "childid"), "registered")
-    known = flag(known, loaded_numbers.toDF("controlno"), "loaded")
+    files = flag(files, ledger_names.toDF("staged_name"), "in_ledger")
+    files = flag(files, client_ids(registry, "childid"), "registered")
+    return flag(files, loaded_numbers.toDF("controlno").dropna(), "loaded")
+
+
+def judge_staged(
+    inspected: DataFrame, registry: DataFrame, ledger_names: DataFrame, loaded_numbers: DataFrame
+) -> DataFrame:
+    """Add ``refusal`` to inspected files: the first reason not to load each, or null."""
     reasons = [
         "name_status",
         first_that_applies(in_ledger="in_ledger"),
@@ -113,7 +130,9 @@ def judge_staged(
         first_that_applies(wrong_carrier_or_client="NOT registered", already_loaded="loaded"),
         "records_status",
     ]
-    return known.select(*inspected.columns, *named(refusal=f"coalesce({', '.join(reasons)})"))
+    return look_up_staged(inspected, registry, ledger_names, loaded_numbers).select(
+        *inspected.columns, *named(refusal=f"coalesce({', '.join(reasons)})")
+    )
 
 
 def first_per_number(acceptable: DataFrame, *carried: str) -> DataFrame:

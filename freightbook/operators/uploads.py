@@ -16,6 +16,7 @@ from freightbook.operators.ordering import number_rows
 from freightbook.schemas import RESERVED_COLUMNS
 
 VISITING_ORDER = ("client_order", "client_name", "file_name", "file_path")
+HAS_RESERVED_COLUMN = f"arrays_overlap(names, array({text_list(RESERVED_COLUMNS)}))"
 
 
 def screen_names(
@@ -47,7 +48,7 @@ def inspect_uploads(uploads: DataFrame, feed: Feed = DEFAULT_FEED) -> DataFrame:
     """Add ``filehash``, ``recordcount`` and ``content_status``: the file's defect, or null."""
     content_status = first_that_applies(
         empty_file="recordcount = 0",
-        reserved_column=f"arrays_overlap(names, array({text_list(RESERVED_COLUMNS)}))",
+        reserved_column=HAS_RESERVED_COLUMN,
         duplicate_columns="repeats_name",
         malformed_csv="malformed",
     )

@@ -1,64 +1,68 @@
-"""A snapshot: a folder with one Parquet table per store, on which the named queries run.
+"""A feed's folder, opened read-only. The named queries run on one.
 
-Queries never write to a snapshot. Those that run a job get stores of their own in scratch storage,
-which start from the snapshot's tables without copying them.
+A query that runs a job does so on branches of the stores in scratch storage. It shows what the job
+would do to the feed, without copying or changing any of its tables.
 """
 
-from dataclasses import replace
 from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from freightbook import schemas
+from freightbook.schemas import PARSED_LINES
+from freightbook.sources.filesystem import Folder
 from freightbook.sources.scratch import scratch_path
-from freightbook.sources.stores import Stores, open_stores
+from freightbook.sources.stores import TABLES, Stores, open_table, read_registry, read_uploads
+from freightbook.sources.table import Table
 
 # The run clock, in UTC, of jobs that run on a snapshot. It is fixed so that their results repeat.
 SNAPSHOT_CLOCK = datetime(2025, 6, 1, 12)
 
 
 class Snapshot:
-    """The tables ``<folder>/<name>.parquet``, each a file or a folder of files."""
+    """The tables of the feed in ``folder``, each as it is when it is first asked for."""
 
     def __init__(self, spark: SparkSession, folder: str):
+        if not Folder(spark, folder).exists("."):
+            raise FileNotFoundError(folder)
         self.spark = spark
         self.folder = folder
 
     @cached_property
     def registry(self) -> DataFrame:
-        return self._read("client_registry", schemas.REGISTRY)
+        return read_registry(self.spark, self.folder)
 
     @cached_property
     def uploads(self) -> DataFrame:
-        return self._read("landing_files", schemas.UPLOADS)
+        return read_uploads(self.spark, self.folder)
 
     @cached_property
-    def archive(self) -> DataFrame:
-        return self._read("raw_archive", schemas.ARCHIVE)
+    def parsed_lines(self) -> DataFrame:
+        return self.spark.read.schema(PARSED_LINES).parquet(f"{self.folder}/parsed_lines.parquet")
 
     @cached_property
-    def staged(self) -> DataFrame:
-        return self._read("staged_files", schemas.STAGED)
+    def ledger(self) -> DataFrame:
+        return open_table(self.spark, self.folder, "ledger").read()
 
     @cached_property
-    def parsed_lines(self) -> DataFrame:
-        return self._read("parsed_lines", schemas.PARSED_LINES)
+    def staged(self) -> DataFrame:
+        return open_table(self.spark, self.folder, "staged").read()
 
     @cached_property
-    def ledger(self) -> DataFrame:
-        return self._read("control_ledger", schemas.LEDGER)
+    def archive(self) -> DataFrame:
+        return open_table(self.spark, self.folder, "archive").read()
 
     @cached_property
     def facts(self) -> DataFrame:
-        return self._read("invoice_facts", schemas.FACTS)
+        return open_table(self.spark, self.folder, "facts").read()
 
     def stores(self, *kept: str) -> Stores:
-        """Scratch stores. Those named in ``kept`` start from the snapshot, the others empty."""
+        """Scratch stores. Those named in ``kept`` start from the feed's, the others empty."""
         root = scratch_path(self.spark, "stores")
-        filled = open_stores(self.spark, root, self.folder)
-        empty = open_stores(self.spark, root)
-        return replace(empty, **{name: getattr(filled, name) for name in kept})
 
-    def _read(self, name: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
+        def table(store: str) -> Table:
+            if store in kept:
+                return open_table(self.spark, self.folder, store).branch(f"{root}/{store}")
+            return open_table(self.spark, root, store)
+
+        return Stores(**{store: table(store) for store in TABLES})

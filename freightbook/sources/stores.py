@@ -6,6 +6,8 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from freightbook import schemas
+from freightbook.sources.filesystem import Folder
+from freightbook.sources.folders import read_upload_folders
 from freightbook.sources.table import Table
 
 
@@ -39,16 +41,38 @@ class Stores:
     facts: Store
 
 
-def open_stores(spark: SparkSession, root: str, snapshot_dir: str | None = None) -> Stores:
-    """Parquet stores under ``root``, which start empty or from the tables of a snapshot."""
+# The folder name and schema of each store's Parquet table.
+TABLES = {
+    "ledger": ("control_ledger", schemas.LEDGER),
+    "staged": ("staged_files", schemas.STAGED),
+    "archive": ("raw_archive", schemas.ARCHIVE),
+    "facts": ("invoice_facts", schemas.FACTS),
+}
 
-    def table(name: str, schema: str) -> Table:
-        base = f"{snapshot_dir}/{name}.parquet" if snapshot_dir else None
-        return Table(spark, f"{root}/{name}", schema, base)
 
-    return Stores(
-        ledger=table("control_ledger", schemas.LEDGER),
-        staged=table("staged_files", schemas.STAGED),
-        archive=table("raw_archive", schemas.ARCHIVE),
-        facts=table("invoice_facts", schemas.FACTS),
-    )
+def open_table(spark: SparkSession, root: str, store: str) -> Table:
+    """One store of the feed under ``root``. An exported ``<name>.parquet`` there is its base."""
+    name, schema = TABLES[store]
+    exported = Folder(spark, root).exists(f"{name}.parquet")
+    return Table(spark, f"{root}/{name}", schema, f"{root}/{name}.parquet" if exported else None)
+
+
+def open_stores(spark: SparkSession, root: str) -> Stores:
+    """The Parquet stores of the feed under ``root``. Those that do not exist yet are empty."""
+    return Stores(**{store: open_table(spark, root, store) for store in TABLES})
+
+
+def read_registry(spark: SparkSession, root: str) -> DataFrame:
+    """The clients of the feed under ``root``, from ``client_registry.csv`` or ``.parquet``."""
+    reader = spark.read.schema(schemas.REGISTRY)
+    if Folder(spark, root).exists("client_registry.csv"):
+        options = {"header": True, "enforceSchema": False, "mode": "FAILFAST"}
+        return reader.csv(f"{root}/client_registry.csv", **options)
+    return reader.parquet(f"{root}/client_registry.parquet")
+
+
+def read_uploads(spark: SparkSession, root: str) -> DataFrame:
+    """The uploads of the feed under ``root``: ``landing_files.parquet``, or else real folders."""
+    if Folder(spark, root).exists("landing_files.parquet"):
+        return spark.read.schema(schemas.UPLOADS).parquet(f"{root}/landing_files.parquet")
+    return read_upload_folders(spark, f"{root}/landing_files")

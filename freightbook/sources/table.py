@@ -14,8 +14,10 @@ was, even while the same job writes to it. A table has one writer at a time.
 import json
 from collections.abc import Callable
 from dataclasses import asdict, dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from freightbook.functions.sql import text_list
 from freightbook.operators.joins import having_key, lacking_key
@@ -33,6 +35,13 @@ class _Commit:
     progress: dict[str, int] = field(default_factory=dict)
 
 
+class _Files(NamedTuple):
+    """Where a table's data files lie, and the names of those among them that no longer count."""
+
+    paths: list[str]
+    replaced: list[str]
+
+
 class Table:
     """The rows under ``path``, on top of those of an optional read-only Parquet ``base``.
 
@@ -44,17 +53,21 @@ class Table:
         self.spark = spark
         self.schema = schema
         self._folder = Folder(spark, path)
-        self._base = [base] if base else []
+        self._base = _Files(paths=[base] if base else [], replaced=[])
         self._known_commits: dict[int, _Commit] = {}
 
     def read(self, ignoring: str | None = None) -> DataFrame:
         """The current rows, less those written under the progress name ``ignoring``."""
-        commits = self._commits()
-        kept = [number for number, commit in commits.items() if ignoring not in commit.progress]
-        rows = self._scan(self._base + [self._rows_path(number) for number in kept])
-        replaced = [name for commit in commits.values() for name in commit.replaces]
+        paths, replaced = self._files(ignoring)
+        rows = self._scan(paths)
         return rows.where(f"{_DATA_FILE} NOT IN ({text_list(replaced)})") if replaced else rows
 
+    def branch(self, path: str) -> "Table":
+        """A table under ``path`` that starts from the current rows, without copying them."""
+        branch = Table(self.spark, path, self.schema)
+        branch._base = self._files()
+        return branch
+
     def written_since(self, version: int) -> DataFrame:
         """The rows of the writes after ``version``, without a scan of the older ones."""
         return self._scan([self._rows_path(n) for n in self._commits() if n > version])
@@ -100,18 +113,27 @@ class Table:
         Other files are read for their key columns only and stay as they are. What is collected is
         at most one name per data file, which Spark has already listed to plan the scan.
         """
-        current = self.read()
-        located = current.select(*keys.columns, _DATA_FILE)
-        touched = having_key(located, keys).select("file_name").distinct()
-        names = sorted(row.file_name for row in touched.collect())
+        current, names = self.read(), []
+        if self._files().paths:
+            located = current.selectExpr(*keys.columns, f"{_DATA_FILE} AS data_file")
+            touched = having_key(located, keys).select("data_file").distinct()
+            names = sorted(row.data_file for row in touched.collect())
         held = current.where(f"{_DATA_FILE} IN ({text_list(names)})" if names else "false")
         self._commit(change(held), _Commit(replaces=names, progress=progress or {}))
 
     def _commit(self, rows: DataFrame, commit: _Commit) -> None:
         number = max(self._started(), default=0) + 1
-        rows.to(self._scan([]).schema).write.parquet(self._rows_path(number))
+        rows.to(StructType.fromDDL(self.schema)).write.parquet(self._rows_path(number))
         self._folder.create(_record_name(number), json.dumps(asdict(commit)))
 
+    def _files(self, ignoring: str | None = None) -> _Files:
+        paths, replaced = list(self._base.paths), list(self._base.replaced)
+        for number, commit in self._commits().items():
+            replaced += commit.replaces
+            if ignoring not in commit.progress:
+                paths.append(self._rows_path(number))
+        return _Files(paths, replaced)
+
     def _started(self) -> list[int]:
         """The numbers of all writes, including those that never finished."""
         names = self._folder.names()
