@@ -88,7 +88,9 @@ def staged_findings(
         *named(has_suffix=has_staged_suffix(feed), has_denied_token=has_denied_token(feed)),
         "repeats_name",
         "malformed",
-        *named(lacks_routing_column=LACKS_ROUTING_COLUMN, lacks_invoice_column=LACKS_INVOICE_COLUMN),
+        *named(
+            lacks_routing_column=LACKS_ROUTING_COLUMN, lacks_invoice_column=LACKS_INVOICE_COLUMN
+        ),
         "recordcount",
         "controlno",
         "childid",
@@ -122,7 +124,7 @@ def diagnose_staged_files(spark: SparkSession, snapshot_dir: str) -> DataFrame:
 
 
 def read_staged_csv(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """The staged records as the load reads them, for finding the value that made it refuse a file."""
+    """The staged records as the load reads them, to find the value behind a refusal."""
     return staged_records(Snapshot(spark, snapshot_dir).staged)
 
 

@@ -17,6 +17,7 @@ from freightbook.operators.csv_files import (
 from freightbook.operators.ledger import ledger_entries
 from freightbook.operators.partitioning import spread
 from freightbook.schemas import INVOICE_COLUMNS
+from freightbook.sources.contents import with_content
 from freightbook.sources.scratch import materialize
 from freightbook.sources.snapshot import Snapshot
 
@@ -121,8 +122,8 @@ def diff_against_archive(
         .select("file_path", "raw_name")
     )
     changed = materialize(changed, "overwritten")
-    new = uploads.join(changed, "file_path").selectExpr("file_path", "content", "true AS is_new")
-    old = archive.join(changed, "raw_name").selectExpr("file_path", "content", "false AS is_new")
+    new = with_content(changed, uploads, "file_path").selectExpr("*", "true AS is_new")
+    old = with_content(changed, archive, "raw_name").selectExpr("*", "false AS is_new")
     versions = parse_files(new.unionByName(old), feed.upload_encoding)
     versions = materialize(
         versions.select("file_path", "is_new", "lines", "names", *named(clear=HAS_CLEAR_COLUMNS)),

@@ -12,6 +12,7 @@ from freightbook.functions.text import (
     matches,
 )
 from freightbook.operators.columns import cells
+from freightbook.operators.joins import attach
 from freightbook.operators.partitioning import spread
 from freightbook.schemas import AMOUNT_COLUMNS, INVOICE_COLUMNS, TEXT_COLUMNS
 from freightbook.sources.snapshot import Snapshot
@@ -69,14 +70,20 @@ def classify_amounts(lines: DataFrame) -> DataFrame:
         decimal_comma=r"value RLIKE r',[0-9]{1,2}\z'",
     )
     keys = ["clientid", "column_name", "kind"]
-    return (
-        cells(spread(lines), ["clientid", "staged_name"], AMOUNT_COLUMNS)
-        .select("*", *named(kind=kind))
-        .groupBy("staged_name", *keys)
-        .agg(*named(value_count="count(*)", example="min(value)"))
+    values = cells(spread(lines), ["clientid", "staged_name"], AMOUNT_COLUMNS)
+    files = (
+        values.select("*", *named(kind=kind))
+        .groupBy(*keys)
+        .agg(*named(files="count(DISTINCT staged_name)"))
+    )
+    # The minimum of a text needs a sort, so it is taken over distinct values only.
+    examples = (
+        values.groupBy("clientid", "column_name", "value")
+        .agg(*named(uses="count(*)", kind=kind))
         .groupBy(*keys)
-        .agg(*named(value_count="sum(value_count)", files="count(*)", example="min(example)"))
+        .agg(*named(value_count="sum(uses)", example="min(value)"))
     )
+    return attach(examples, files, keys).select(*keys, "value_count", "files", "example")
 
 
 def profile_text_columns(facts: DataFrame) -> DataFrame:

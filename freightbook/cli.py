@@ -66,10 +66,10 @@ class Commands:
 
     def watch(self) -> None:
         """Stream the upload folders through both stages."""
-        root, stores = self.options.root, self._tables()
+        root, stores, feed = self.options.root, self._tables(), self._feed()
         location = self.options.uploads or f"{root}/landing_files"
         while True:
-            stream = FeedStream(self.spark, f"{root}/stream", self._registry(), stores, self._feed())
+            stream = FeedStream(self.spark, f"{root}/stream", self._registry(), stores, feed)
             stream.advance(stream_upload_folders(self.spark, location), datetime.now(UTC))
             if self.options.every is None:
                 return _print_counts("ingest", stream.ingest.outcomes())

@@ -16,9 +16,12 @@ def amount_value(text: str) -> str:
     exponent keeps it. The rule is blind: ``(12.50)`` loses its sign and ``1.234,56`` is misread.
     """
     decoration = rf"\A({DECIMAL_PATTERN}{EXPONENT_PATTERN})\z|[^{AMOUNT_CHARACTERS}]+"
-    number = f"try_cast(regexp_replace({text}, r'{decoration}', '$1') AS DOUBLE)"
-    zero_if_nothing_left = f"if({text} RLIKE '[{AMOUNT_CHARACTERS}]', NULL, 0D)"
-    return f"if({is_missing(text)}, 0D, coalesce({number}, {zero_if_nothing_left}))"
+    return f"""CASE
+        WHEN {is_missing(text)} THEN 0D
+        WHEN NOT {text} RLIKE '[^{AMOUNT_CHARACTERS}]' THEN try_cast({text} AS DOUBLE)
+        WHEN NOT {text} RLIKE '[{AMOUNT_CHARACTERS}]' THEN 0D
+        ELSE try_cast(regexp_replace({text}, r'{decoration}', '$1') AS DOUBLE)
+    END"""
 
 
 def rounded_amount(number: str) -> str:

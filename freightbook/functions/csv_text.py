@@ -16,7 +16,9 @@ _QUOTED_TEXT = r'(?:[^"]+|"")*+'
 _QUOTED_START = rf'(?<![^,\r\n])"{_QUOTED_TEXT}"?'
 _LINE = rf'(?:[^"\r\n]+|{_QUOTED_START}|")++'
 _FIELD = rf'(?>(?:"{_QUOTED_TEXT}"?)?[^,]*)'
-_CLOSED_FIELD = rf'(?>(?:"{_QUOTED_TEXT}"|(?!"))[^,\r\n]*)'
+_CLOSED_FIELD = rf'(?>(?:"{_QUOTED_TEXT}"|(?!"))[^,]*)'
+# Within a quoted field: text up to a doubled quote, or else to the closing quote and beyond it.
+_QUOTED_RUN = r'(?s)(?:\A"|\G)([^"]*+)(?:"(")|"?(.*))'
 
 
 def decoded(content: str, encoding: str) -> str:
@@ -37,23 +39,21 @@ def first_line(text: str) -> str:
     return f"nullif(regexp_extract({text}, r'{_LINE}', 0), '')"
 
 
-def is_well_formed(text: str, width: str) -> str:
-    """Whether every quote of a file is closed and no line has more than ``width`` fields."""
-    before = rf"\A(?:{_CLOSED_FIELD}(?:,{_CLOSED_FIELD}){{0,"
-    after = r"}+(?:[\r\n]+|\z))*+\z"
-    return f"({text} RLIKE concat(r'{before}', string(greatest({width} - 1, 0)), r'{after}'))"
-
-
 def has_open_quote(line: str) -> str:
-    """Whether a line ends inside a quoted field."""
+    """Whether a line ends inside a quoted field, which only a file's last line can."""
     closed = rf"\A{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z"
     return f"({_has_quote(line)} AND NOT {line} RLIKE r'{closed}')"
 
 
 def field_count(line: str) -> str:
     """The number of fields in a line, found without splitting it."""
-    bare = f"if({_has_quote(line)}, regexp_replace({line}, r'{_QUOTED_START}', ''), {line})"
-    return f"(octet_length({bare}) - octet_length(replace({bare}, ',')) + 1)"
+    separators = f"""octet_length(regexp_replace({line}, r'{_QUOTED_START}|[^,]+', ''))"""
+    return f"(if({_has_quote(line)}, {separators}, {_commas(line)}) + 1)"
+
+
+def is_longer_than(line: str, width: str) -> str:
+    """Whether a line has more than ``width`` fields. Most are cleared by counting their commas."""
+    return f"({_commas(line)} >= {width} AND {field_count(line)} > {width})"
 
 
 def written_fields(line: str) -> str:
@@ -63,8 +63,8 @@ def written_fields(line: str) -> str:
 
 def fields(line: str) -> str:
     """The values of a line. Most lines hold no quote and need only a plain split."""
-    opened = rf"""regexp_replace(field, r'\A"({_QUOTED_TEXT})"?', '$1')"""
-    value = f"""if(startswith(field, '"'), replace({opened}, '""', '"'), field)"""
+    inner = f"regexp_replace(field, r'{_QUOTED_RUN}', '$1$2$3')"
+    value = f"""if(startswith(field, '"'), {inner}, field)"""
     unquoted = f"transform({written_fields(line)}, field -> {value})"
     return f"if({_has_quote(line)}, {unquoted}, split({line}, ','))"
 
@@ -76,5 +76,9 @@ def as_field(value: str) -> str:
     return text_literal(value)
 
 
+def _commas(line: str) -> str:
+    return f"octet_length({line}) - octet_length(replace({line}, ','))"
+
+
 def _has_quote(line: str) -> str:
     return f"""contains({line}, '"')"""

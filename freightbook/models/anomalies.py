@@ -66,7 +66,7 @@ def rank_unusual_shipments(facts: DataFrame) -> DataFrame:
         *named(**{name: _deviation(name) for name in TRAITS}),
     )
     squares = " + ".join(f"{name} * {name}" for name in TRAITS)
-    sizes = ", ".join(f"struct(round(abs({name}), 6) AS size, '{name}' AS trait)" for name in TRAITS)
+    sizes = ", ".join(f"struct(round(abs({name}), 6), '{name}' AS trait)" for name in TRAITS)
     scored = compared.select(
         "*",
         *named(anomaly_score=f"round(sqrt({squares}), 4)", main_trait=f"greatest({sizes}).trait"),

@@ -35,9 +35,8 @@ def predict_categories(lines: DataFrame, is_example: str) -> DataFrame:
     and only these are split into clues.
     """
     worded = computed_once(lines, wording=_WORDING)
-    usage = worded.groupBy("wording", *named(category=f"if({is_example}, chargecategory, NULL)")).agg(
-        *named(lines="count(*)")
-    )
+    category = f"if({is_example}, chargecategory, NULL)"
+    usage = worded.groupBy("wording", *named(category=category)).agg(*named(lines="count(*)"))
     usage = materialize(usage, "wordings")
 
     rules = _decision_list(usage.where("category IS NOT NULL"))
@@ -50,10 +49,10 @@ def predict_categories(lines: DataFrame, is_example: str) -> DataFrame:
 
 
 def _decision_list(examples: DataFrame) -> DataFrame:
-    """One ``rule`` per ``clue``. The greatest rule wins, and a wording seen twice beats its words."""
-    precedence = "CASE WHEN clue = '' THEN 0 WHEN clue LIKE '=%' AND max(lines) > 1 THEN 2 ELSE 1 END"
+    """One ``rule`` per ``clue``. The greatest wins; a wording seen twice beats its words."""
     rule = f"""struct(
-        {precedence} AS precedence,
+        clue LIKE '=%' AND max(lines) > 1 AS is_known_wording,
+        clue != '' AS is_specific,
         max(lines) / (sum(lines) + {_DOUBT}) AS reliability,
         max(struct(lines, category)).category AS category)"""
     return (

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from freightbook.functions.sql import named
 from freightbook.functions.text import is_missing
+from freightbook.operators.ordering import number_rows
 from freightbook.reports.billing import IS_FREIGHT
 from freightbook.sources.scratch import materialize
 from freightbook.sources.snapshot import Snapshot
@@ -29,13 +30,20 @@ def account_habits(facts: DataFrame) -> DataFrame:
 
 
 def assign_segments(accounts: DataFrame, segments: int = 4, starts: int = 3) -> DataFrame:
-    """Add ``segment``, from the best of several runs of k-means on the unscaled shares."""
+    """Add ``segment``, from the best of several runs of k-means on the unscaled shares.
+
+    If there are no more kinds of account than segments, each kind is a segment.
+    """
     accounts = materialize(accounts, "account-habits")
-    if accounts.isEmpty():
-        return accounts.selectExpr("*", "0 AS segment")
-    assembler = VectorAssembler(inputCols=list(HABITS), outputCol="features")
     # Small accounts have few possible shares, so equal ones are clustered as one weighted point.
-    points = assembler.transform(accounts.groupBy(*HABITS).agg(*named(accounts="count(*)")))
+    kinds = accounts.groupBy(*HABITS).agg(*named(accounts="count(*)"))
+    if kinds.count() <= segments:
+        numbered = number_rows(kinds.drop("accounts"), list(HABITS), "place", first=0)
+        return accounts.join(numbered, list(HABITS)).selectExpr(
+            *accounts.columns, "int(place) AS segment"
+        )
+    assembler = VectorAssembler(inputCols=list(HABITS), outputCol="features")
+    points = assembler.transform(kinds)
     models = (_cluster(points, segments, seed) for seed in range(starts))
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(assembler.transform(accounts)).drop("features")

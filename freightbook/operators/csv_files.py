@@ -19,29 +19,27 @@ HAS_CLEAR_COLUMNS = "NOT (repeats_name OR malformed)"
 
 
 def parse_files(
-    files: DataFrame,
-    encoding: str,
-    content: str = "content",
-    renames: Mapping[str, str] | None = None,
+    files: DataFrame, encoding: str, renames: Mapping[str, str] | None = None
 ) -> DataFrame:
     """Split each file into header and records.
 
     Adds these columns, of which Spark computes the last three only if they are used:
 
-    * ``text``: the decoded file, and ``lines``: its header and records as written;
+    * ``lines``: the header and the records, as written;
     * ``names``: the normalized header names, with ``renames`` applied;
     * ``recordcount``: the number of records;
     * ``repeats_name``: whether one of ``names`` occurs twice;
     * ``malformed``: whether a quote stays open or a record has more fields than the header.
     """
-    text = files.select("*", *named(text=csv_text.decoded(content, encoding)))
-    split = computed_once(text, lines=csv_text.lines("text"))
+    split = computed_once(files, lines=csv_text.lines(csv_text.decoded("content", encoding)))
+    cut_off = csv_text.has_open_quote("coalesce(try_element_at(lines, -1), '')")
+    too_long = f"exists(lines, line -> {csv_text.is_longer_than('line', 'size(names)')})"
     return computed_once(split, names=header_names("get(lines, 0)", renames)).select(
         "*",
         *named(
             recordcount="greatest(size(lines) - 1L, 0L)",
             repeats_name="size(array_distinct(names)) < size(names)",
-            malformed=f"NOT {csv_text.is_well_formed('text', 'size(names)')}",
+            malformed=f"{cut_off} OR {too_long}",
         ),
     )
 
@@ -79,6 +77,11 @@ def first_value(column: str) -> str:
     return f"get({csv_text.fields('get(lines, 1)')}, {position})"
 
 
+def with_fields(line: str, expression: str) -> str:
+    """An expression over ``fields``, for which the line is split only once."""
+    return f"transform(array({csv_text.fields(line)}), fields -> {expression})[0]"
+
+
 def record_lines(parsed: DataFrame, keep: Sequence[str], only_if: str = "true") -> DataFrame:
     """One row per record of the files that pass ``only_if``: ``keep``, ``record_no``, ``line``."""
     exploded = parsed.selectExpr(*keep, f"posexplode(if({only_if}, {RECORDS}, NULL)) AS (at, line)")
@@ -93,10 +96,13 @@ def read_records(
     A value is null if it is empty, the record too short or the column absent.
     """
     placed = parsed.select("*", *named(positions=positions(columns)))
-    records = record_lines(placed, [*keep, "positions"], only_if)
-    values = computed_once(records, fields=csv_text.fields("line"))
-    picked = [f"nullif(get(fields, positions[{i}]), '') AS {name}" for i, name in enumerate(columns)]
-    return values.selectExpr(*keep, "record_no", *picked)
+    in_order = with_fields("line", "transform(positions, at -> nullif(get(fields, at), ''))")
+    picked = [f"get(ordered, {index}) AS {name}" for index, name in enumerate(columns)]
+    return (
+        record_lines(placed, [*keep, "positions"], only_if)
+        .select("*", *named(ordered=in_order))
+        .selectExpr(*keep, "record_no", *picked)
+    )
 
 
 def stamp_files(parsed: DataFrame, carrier: str) -> DataFrame:

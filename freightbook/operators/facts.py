@@ -5,16 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from freightbook.config import DEFAULT_FEED, Feed
-from freightbook.functions import csv_text
 from freightbook.functions.amounts import clean_amount, exact_sum, or_no_money
 from freightbook.functions.sql import named
-from freightbook.operators.columns import computed_once
+from freightbook.operators.columns import computed_once, replace_all
 from freightbook.operators.csv_files import (
     RECORDS,
     absent_names,
     parse_files,
     positions,
     read_records,
+    with_fields,
 )
 from freightbook.schemas import AMOUNT_COLUMNS, INVOICE_COLUMNS
 
@@ -27,19 +27,15 @@ def conform(
     records: DataFrame, controlno: str, childid: str, keep: Sequence[str] = ()
 ) -> DataFrame:
     """``keep`` and the 34 fact columns: the two given keys, cleaned amounts and text as it is."""
-    invoice = [
-        f"{clean_amount(name)} AS {name}" if name in AMOUNT_COLUMNS else name
-        for name in INVOICE_COLUMNS
-    ]
     keys = [f"{controlno} AS controlno", f"{childid} AS childid"]
-    return records.selectExpr(*keep, *keys, *invoice)
+    projected = records.selectExpr(*keep, *keys, *INVOICE_COLUMNS)
+    return replace_all(projected, clean_amount, AMOUNT_COLUMNS)
 
 
 def check_originals(files: DataFrame, feed: Feed = DEFAULT_FEED) -> DataFrame:
     """Add ``recordcount`` and ``sound``: whether a client's own file could be loaded as it is."""
     parsed = parse_files(files, feed.upload_encoding)
-    record_fields = f"array({csv_text.fields('line')})"
-    bad_amount = f"exists({RECORDS}, line -> exists({record_fields}, fields -> {HAS_BAD_AMOUNT}))"
+    bad_amount = f"exists({RECORDS}, line -> {with_fields('line', HAS_BAD_AMOUNT)})"
     defects = ["recordcount = 0", "repeats_name", LACKS_INVOICE_COLUMN, "malformed", bad_amount]
     return computed_once(parsed, amounts_at=positions(AMOUNT_COLUMNS)).select(
         *files.columns, "recordcount", *named(sound=f"NOT ({' OR '.join(defects)})")

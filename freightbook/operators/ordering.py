@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from freightbook.functions.sql import named
 from freightbook.sources.scratch import materialize
 
-BLOCK_ROWS = 4096
+BLOCK_ROWS = 1024
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, first: int = 1) -> DataFrame:

@@ -4,12 +4,9 @@ A file is accepted or refused as a whole. Its first record says whose file it is
 loaded under their own keys, whatever those are.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 from freightbook.config import DEFAULT_FEED, STAGED_ENCODING, Feed
-from freightbook.functions import csv_text
 from freightbook.functions.names import has_denied_token, has_staged_suffix
 from freightbook.functions.sql import first_that_applies, named, text_literal
 from freightbook.functions.text import normalized_code, readable_key
@@ -21,6 +18,7 @@ from freightbook.operators.csv_files import (
     parse_files,
     positions,
     read_records,
+    with_fields,
 )
 from freightbook.operators.facts import HAS_BAD_AMOUNT, LACKS_INVOICE_COLUMN, conform
 from freightbook.operators.joins import flag
@@ -59,12 +57,11 @@ def examine_staged(staged: DataFrame) -> DataFrame:
     flaw = first_that_applies(
         "none", bad_amount=HAS_BAD_AMOUNT, other_number="get(fields, number_at) != number_text"
     )
-    flaw_of_line = f"transform(array({csv_text.fields('line')}), fields -> {flaw})[0]"
     return computed_once(
         routed,
         controlno=readable_key("number_text"),
         childid=readable_key("client_text"),
-        flaws=f"array_distinct(transform({RECORDS}, line -> {flaw_of_line}))",
+        flaws=f"array_distinct(transform({RECORDS}, line -> {with_fields('line', flaw)}))",
     ).selectExpr(
         "*",
         "array_contains(flaws, 'bad_amount') AS has_bad_amount",
@@ -110,7 +107,7 @@ def inspect_staged(staged: DataFrame, feed: Feed = DEFAULT_FEED) -> DataFrame:
 def look_up_staged(
     files: DataFrame, registry: DataFrame, ledger_names: DataFrame, loaded_numbers: DataFrame
 ) -> DataFrame:
-    """Add whether each file's name is ``in_ledger``, its client ``registered``, its number ``loaded``.
+    """Add whether the name is ``in_ledger``, the client ``registered``, the number ``loaded``.
 
     ``ledger_names`` and ``loaded_numbers`` hold one column of distinct values each.
     """
@@ -141,10 +138,10 @@ def first_per_number(acceptable: DataFrame, *carried: str) -> DataFrame:
     return acceptable.groupBy("controlno").agg(*named(staged_name="min(staged_name)", **others))
 
 
-def facts_of_staged(staged: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The fact rows of staged files of any layout, after the file's columns in ``keep``."""
-    records = read_records(parse_staged(staged.select(*keep, "content")), keep, FACT_COLUMNS)
-    return conform(records, readable_key("controlno"), readable_key("childid"), keep)
+def facts_of_staged(staged: DataFrame) -> DataFrame:
+    """The fact rows of staged files of any layout."""
+    records = read_records(parse_staged(staged.select("content")), [], FACT_COLUMNS)
+    return conform(records, readable_key("controlno"), readable_key("childid"))
 
 
 def stamped_numbers(staged: DataFrame) -> DataFrame:

@@ -249,7 +249,8 @@ RELOAD_CORRECTED_FILES = f"""
 WITH uploads AS MATERIALIZED {csv_files("landing_files")}
 SELECT file_path, entry_controlno AS controlno, if(sound, 'replaced', 'rejected') AS status,
     coalesce(fact_rows, 0) AS rows_before, if(sound, record_count, rows_before) AS rows_after,
-    coalesce(charge_total, 0) AS charge_before, if(sound, new_charge, charge_before) AS charge_after,
+    coalesce(charge_total, 0) AS charge_before,
+    if(sound, new_charge, charge_before) AS charge_after,
     if(sound, new_hash, entry_hash) AS filehash
 FROM landing_files
 JOIN {_soundness("uploads", "file_path")} USING (file_path)
@@ -290,7 +291,7 @@ STAMPED_FILES = f"""(
 
 PRUNE_STAGED_ZONE = f"""
 SELECT staged_name, controlno,
-    coalesce(ends_with(staged_name, '_' || filename) AND fact_rows = record_count, false) AS removed,
+    (ends_with(staged_name, '_' || filename) AND fact_rows = record_count) IS TRUE AS removed,
     octet_length(content) AS size_bytes
 FROM {STAMPED_FILES}
 LEFT JOIN control_ledger USING (controlno)
@@ -316,12 +317,13 @@ SELECT childid, invoicenumber, currency, count(*) AS lines, {total("chargeamount
 FROM (FROM invoice_facts UNION ALL BY NAME FROM ({CONFORM_PARSED_LINES}))
 GROUP BY childid, invoicenumber, currency"""
 
-_FAILURE = "SELECT staged_name, record_no, '@' AS column_name, '{}' AS reason, @::VARCHAR AS raw_value"
+_FAILURE = """
+SELECT staged_name, record_no, '@' AS column_name, '{}' AS reason, @::VARCHAR AS raw_value"""
 QUARANTINE_BAD_LINES = " UNION ALL ".join(
     each(f"{_FAILURE.format(reason)} FROM parsed_lines WHERE {test}", columns, " UNION ALL ")
     for reason, columns, test in [
         ("no_number", ["controlno"], "@ IS NULL"),
-        ("unknown_client", ["clientid"], "(@ IN (SELECT client_id FROM client_registry)) IS NOT TRUE"),
+        ("unknown_client", ["clientid"], "NOT EXISTS (FROM client_registry WHERE client_id = @)"),
         ("wrong_carrier", ["carrier"], f"upper({trim('@')}) IS DISTINCT FROM 'FDX'"),
         ("bad_amount", AMOUNT_COLUMNS, f"{amount('@')} IS NULL"),
         ("bad_date", ["invoicedate", "shipdate"], f"@ IS NOT NULL AND {day('@')} IS NULL"),

@@ -14,7 +14,6 @@ from freightbook.config import DEFAULT_FEED, Feed
 from freightbook.functions.names import staged_name
 from freightbook.functions.sql import clock_literal, named
 from freightbook.operators.csv_files import parse_files, stamp_files
-from freightbook.operators.partitioning import spread
 from freightbook.operators.uploads import (
     assign_numbers,
     find_copies,
@@ -23,6 +22,7 @@ from freightbook.operators.uploads import (
     ledger_rows,
     screen_names,
 )
+from freightbook.sources.contents import with_content
 from freightbook.sources.scratch import materialize
 from freightbook.sources.stores import Store, Stores
 from freightbook.sources.table import empty_table
@@ -76,9 +76,7 @@ def plan_ingest(
     screened = screen_names(listing, registry, stores.archive.read(), ledger, feed)
     screened = materialize(screened, "screened-uploads")
     waiting = screened.where("name_status IS NULL")
-    # Spark moves a semi-join ahead of a folder source's download, which it does not for other joins.
-    fetched = spread(uploads.select("file_path", "content")).join(waiting, "file_path", "left_semi")
-    inspected = inspect_uploads(fetched.join(waiting, "file_path"), feed)
+    inspected = inspect_uploads(with_content(waiting, uploads, "file_path"), feed)
     passed_over = screened.where("name_status IS NOT NULL")
     return settle(inspected, ledger, feed, passed_over)
 
@@ -93,8 +91,8 @@ def settle(
         copies = materialize(find_copies(valid, ledger), "copies")
     else:
         copies = empty_table(files.sparkSession, "file_path string, duplicate_of string")
-    originals = valid.join(copies, "file_path", "left_anti")
-    accepted = assign_numbers(originals.drop("content"), ledger, feed)
+    taken = valid.join(copies, "file_path", "left_anti")
+    accepted = assign_numbers(taken.drop("content"), ledger, feed)
 
     outcomes = (
         judged.join(copies, "file_path", "left")
@@ -112,7 +110,7 @@ def settle(
     if passed_over is not None:
         unread = passed_over.selectExpr("file_path", "name_status AS status", "false AS reused")
         outcomes = outcomes.unionByName(unread, allowMissingColumns=True)
-    return IngestPlan(outcomes, accepted, originals.select("file_path", "raw_name", "content"), feed)
+    return IngestPlan(outcomes, accepted, taken.select("file_path", "raw_name", "content"), feed)
 
 
 def carry_out(plan: IngestPlan, stores: Stores, clock: datetime) -> None:
@@ -137,7 +135,7 @@ def stage_copies(plan: IngestPlan, staged: Store, clock: datetime) -> None:
     wanted = plan.accepted.select(
         "file_path", "controlno", "client_id", *named(staged_name=staged_name(now))
     ).join(staged.read().select("staged_name"), "staged_name", "left_anti")
-    files = spread(plan.originals).join(wanted, "file_path")
+    files = with_content(wanted, plan.originals, "file_path")
     stamped = stamp_files(parse_files(files, plan.feed.upload_encoding), plan.feed.carrier)
     staged.append(stamped.selectExpr("staged_name", f"{now} AS staged_at", "stamped AS content"))
 

@@ -19,6 +19,7 @@ from freightbook.operators.staged import (
     inspect_staged,
     judge_staged,
 )
+from freightbook.sources.contents import with_content
 from freightbook.sources.scratch import materialize
 from freightbook.sources.stores import Store, Stores
 
@@ -67,8 +68,8 @@ def plan_files(
     feed: Feed = DEFAULT_FEED,
 ) -> LoadPlan:
     """Decide on the given staged files, against distinct ledger names and loaded numbers."""
-    staged = spread(staged.select("staged_name", "content"))
-    judged = judge_staged(inspect_staged(staged, feed), registry, ledger_names, loaded_numbers)
+    inspected = inspect_staged(spread(staged), feed)
+    judged = judge_staged(inspected, registry, ledger_names, loaded_numbers)
     judged = materialize(judged, "judged-staged-files")
     accepted = first_per_number(judged.where("refusal IS NULL"), "mixed")
     outcomes = flag(judged, accepted.select("staged_name"), "chosen").selectExpr(
@@ -97,4 +98,4 @@ def split_into_commits(accepted: DataFrame, commits: int) -> list[DataFrame]:
 
 def append_files(staged: DataFrame, chosen: DataFrame, facts: Store) -> None:
     """Append the records of the ``chosen`` staged names to the fact table, all or none."""
-    facts.append(facts_of_staged(staged.join(chosen, "staged_name", "left_semi")))
+    facts.append(facts_of_staged(with_content(chosen, staged, "staged_name")))

@@ -8,7 +8,7 @@ from freightbook.functions.amounts import clean_amount
 from freightbook.functions.dates import readable_date
 from freightbook.functions.sql import named
 from freightbook.functions.text import is_token, without_token
-from freightbook.operators.columns import computed_once
+from freightbook.operators.columns import apply_to_all, computed_once, replace_all
 from freightbook.operators.facts import conform
 from freightbook.operators.joins import flag, lacking_key
 from freightbook.operators.ledger import client_ids
@@ -19,6 +19,9 @@ from freightbook.sources.snapshot import Snapshot
 from freightbook.sources.stores import Store
 from freightbook.sources.table import Table
 
+_AMOUNTS = apply_to_all(clean_amount, AMOUNT_COLUMNS)
+_DATE_COLUMNS = ("invoicedate", "shipdate")
+
 RECORD_KEY = ("staged_name", "record_no")
 QUARANTINE = (
     f"{schemas.PARSED_LINES}, "
@@ -34,7 +37,7 @@ def accept_batches(
     A file passes if its first row has the feed's carrier and a registered client, and none of its
     rows an unreadable amount. Files are reduced before the shuffle, however many rows one has.
     """
-    unreadable = " OR ".join(f"{clean_amount(name)} IS NULL" for name in AMOUNT_COLUMNS)
+    unreadable = f"exists({_AMOUNTS}, amount -> amount IS NULL)"
     files = lines.groupBy("staged_name").agg(
         *named(
             controlno="min_by(controlno, record_no)",
@@ -57,24 +60,32 @@ def conform_batches(lines: DataFrame, batches: DataFrame) -> DataFrame:
 
 
 def check_lines(lines: DataFrame, registry: DataFrame, feed: Feed = DEFAULT_FEED) -> DataFrame:
-    """Add ``failures``: the column, reason and value of each test that a record fails."""
+    """Add ``valid``, and ``failures``: the column, reason and value of each test that fails."""
+    known = flag(lines, client_ids(registry, "clientid"), "registered")
     tests = [
         ("controlno", "no_number", "controlno IS NULL"),
         ("clientid", "unknown_client", "NOT registered"),
-        ("carrier", "wrong_carrier", f"NOT {is_feed_carrier('carrier', feed)}"),
-        *((name, "bad_amount", f"{clean_amount(name)} IS NULL") for name in AMOUNT_COLUMNS),
-        *(
-            (name, "bad_date", f"{name} IS NOT NULL AND {readable_date(name)} IS NULL")
-            for name in ("invoicedate", "shipdate")
-        ),
+        ("carrier", "wrong_carrier", "NOT own_carrier"),
     ]
-    results = ", ".join(
+    for index, name in enumerate(AMOUNT_COLUMNS):
+        tests.append((name, "bad_amount", f"get(amounts, {index}) IS NULL"))
+    for index, name in enumerate(_DATE_COLUMNS):
+        tests.append((name, "bad_date", f"{name} IS NOT NULL AND get(dates, {index}) IS NULL"))
+    failures = ", ".join(
         f"if({fails}, struct('{name}' AS column_name, '{reason}' AS reason, "
         f"string({name}) AS raw_value), NULL)"
         for name, reason, fails in tests
     )
-    known = flag(lines, client_ids(registry, "clientid"), "registered")
-    return computed_once(known, failures=f"array_compact(array({results}))").drop("registered")
+    return computed_once(
+        known,
+        own_carrier=is_feed_carrier("carrier", feed),
+        amounts=_AMOUNTS,
+        dates=apply_to_all(readable_date, _DATE_COLUMNS),
+    ).selectExpr(
+        *lines.columns,
+        f"NOT ({' OR '.join(fails for _, _, fails in tests)}) AS valid",
+        f"array_compact(array({failures})) AS failures",
+    )
 
 
 def sort_out_lines(
@@ -86,8 +97,8 @@ def sort_out_lines(
 ) -> None:
     """Send each record either to ``accepted`` as a fact row, or unchanged to ``quarantine``."""
     checked = check_lines(lines, registry, feed)
-    quarantine.append(checked.where("size(failures) > 0"))
-    accepted.append(conform(checked.where("size(failures) = 0"), "controlno", "clientid"))
+    quarantine.append(checked.where("NOT valid"))
+    accepted.append(conform(checked.where("valid"), "controlno", "clientid"))
 
 
 def conform_parsed_lines(spark: SparkSession, snapshot_dir: str) -> DataFrame:
@@ -109,9 +120,8 @@ def quarantine_bad_lines(spark: SparkSession, snapshot_dir: str) -> DataFrame:
 
 def clean_amounts(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Each record's ten amounts as numbers, and how many of them are unreadable."""
-    cleaned = Snapshot(spark, snapshot_dir).parsed_lines.selectExpr(
-        *RECORD_KEY, *(f"{clean_amount(name)} AS {name}" for name in AMOUNT_COLUMNS)
-    )
+    amounts = Snapshot(spark, snapshot_dir).parsed_lines.select(*RECORD_KEY, *AMOUNT_COLUMNS)
+    cleaned = replace_all(amounts, clean_amount, AMOUNT_COLUMNS)
     unreadable = " + ".join(f"int({name} IS NULL)" for name in AMOUNT_COLUMNS)
     return cleaned.selectExpr("*", f"{unreadable} AS unreadable_amounts")
 

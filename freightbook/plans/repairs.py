@@ -19,6 +19,7 @@ from freightbook.operators.joins import attach, having_key
 from freightbook.operators.ledger import ledger_entries
 from freightbook.operators.partitioning import spread
 from freightbook.operators.staged import stamped_numbers
+from freightbook.sources.contents import with_content
 from freightbook.sources.scratch import materialize
 from freightbook.sources.snapshot import Snapshot
 from freightbook.sources.stores import Stores
@@ -41,7 +42,7 @@ def reload_corrections(
         .where("entry_hash != new_hash")
         .selectExpr("file_path", "client_id", "entry_controlno AS controlno")
     )
-    files = uploads.select("file_path", "content").join(materialize(changed, "changed"), "file_path")
+    files = with_content(materialize(changed, "changed"), uploads, "file_path")
     checked = materialize(check_originals(files, feed), "corrections")
 
     sound = checked.where("sound")
@@ -77,7 +78,7 @@ def replay_from_archive(
     )
     unloaded = materialize(unloaded, "unloaded")
 
-    objects = spread(stores.archive.read()).join(unloaded.where("NOT repeated"), "raw_name")
+    objects = with_content(unloaded.where("NOT repeated"), stores.archive.read(), "raw_name")
     verdict = first_that_applies(
         "replayed", hash_mismatch=f"entry_hash != {file_hash()}", rejected="NOT sound"
     )

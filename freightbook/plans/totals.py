@@ -86,7 +86,7 @@ class InvoiceTotals:
 
 
 def upsert_invoice_totals(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Store the fact table's totals, merge in the accepted parsed files, and read the table back."""
+    """Store the fact table's totals, merge in the accepted parsed files, and read them back."""
     snapshot = Snapshot(spark, snapshot_dir)
     totals = InvoiceTotals(spark, scratch_path(spark, "invoice-totals"))
     totals.start_from(snapshot.facts)

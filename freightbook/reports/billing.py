@@ -6,7 +6,7 @@ from freightbook.functions.amounts import money
 from freightbook.functions.dates import readable_date
 from freightbook.functions.sql import named
 from freightbook.operators.columns import computed_once
-from freightbook.operators.joins import attach
+from freightbook.operators.joins import attach, having_key
 from freightbook.sources.snapshot import Snapshot
 
 DISCOUNT_COLUMNS = ("voldiscamt", "earneddiscamt", "autodiscamt", "perfpriceamt")
@@ -71,15 +71,16 @@ def match_credits(facts: DataFrame) -> DataFrame:
     day, and a window over those days carries the best charge forward.
     """
     shipment = ["trackingnumber", "childid", "currency"]
-    dated = computed_once(
-        facts.where("chargecategory IN ('FREIGHT', 'CREDIT')"), day=readable_date("invoicedate")
-    )
-    credits = dated.where("chargecategory = 'CREDIT'")
-    credited = dated.join(credits.select(*shipment), shipment, "left_semi").where("day IS NOT NULL")
+    billed_on = named(day=readable_date("invoicedate"))
+    credits = facts.where("chargecategory = 'CREDIT'").select("*", *billed_on)
+    credited = having_key(
+        facts.where("chargecategory IN ('FREIGHT', 'CREDIT')"),
+        credits.select(*shipment).dropna().distinct(),
+    ).select("*", *billed_on)
 
     charge = "struct(-chargeamount, invoicenumber IS NULL, invoicenumber, chargeamount, day)"
     days = credited.groupBy(*shipment, "day").agg(
-        *named(best=f"min({charge}) FILTER (WHERE {IS_FREIGHT})")
+        *named(best=f"min({charge}) FILTER (WHERE {IS_FREIGHT} AND day IS NOT NULL)")
     )
     latest = f"last(best, true) OVER (PARTITION BY {', '.join(shipment)} ORDER BY day)"
     matches = days.select(*shipment, "day", *named(charge=latest))
@@ -110,16 +111,15 @@ def measure_billing_lag(facts: DataFrame, late_after_days: int = 30) -> DataFram
     )
     histogram = (
         dated.where("billed_on IS NOT NULL AND shipped_on IS NOT NULL")
-        .groupBy(
-            "childid",
-            *named(invoice_month="trunc(billed_on, 'MONTH')", days="datediff(billed_on, shipped_on)"),
-        )
+        .selectExpr("*", "datediff(billed_on, shipped_on) AS days")
+        .groupBy("childid", *named(invoice_month="trunc(billed_on, 'MONTH')"), "days")
         .agg(*named(lines="count(*)"))
     )
     month = "PARTITION BY childid, invoice_month"
-    running = histogram.select(
+    running = histogram.selectExpr(
         "*",
-        *named(so_far=f"sum(lines) OVER ({month} ORDER BY days)", total=f"sum(lines) OVER ({month})"),
+        f"sum(lines) OVER ({month} ORDER BY days) AS so_far",
+        f"sum(lines) OVER ({month}) AS total",
     )
     return running.groupBy("childid", "invoice_month").agg(
         *named(

@@ -56,7 +56,8 @@ SELECT *, amount * (invoices - 1) AS overbilled
 FROM (
     SELECT childid, trackingnumber, currency, {money("chargeamount")} AS amount,
         count(DISTINCT invoicenumber) AS invoices, count(*) AS lines,
-        first(invoicenumber ORDER BY {day("invoicedate")} NULLS LAST, invoicenumber) AS first_invoice
+        first(invoicenumber ORDER BY {day("invoicedate")} NULLS LAST, invoicenumber)
+            AS first_invoice
     FROM invoice_facts
     WHERE chargecategory = 'FREIGHT' AND chargeamount > 0
         AND trackingnumber IS NOT NULL AND invoicenumber IS NOT NULL

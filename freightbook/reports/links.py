@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from freightbook.functions.sql import named
 from freightbook.functions.text import fingerprint
 from freightbook.operators.components import connected_components, link_by_key
-from freightbook.operators.joins import attach
+from freightbook.operators.joins import attach, having_key
 from freightbook.operators.similarity import similar_sets
 from freightbook.sources.scratch import materialize
 from freightbook.sources.snapshot import Snapshot
@@ -26,29 +26,41 @@ def find_similar_batches(facts: DataFrame, threshold: Fraction = Fraction(7, 10)
 
 def group_invoices(facts: DataFrame) -> DataFrame:
     """Each invoice with the group of its client's invoices that shared shipments chain it to."""
+    shipment = ["trackingnumber", "childid"]
     billed = (
         facts.where("childid IS NOT NULL AND invoicenumber IS NOT NULL")
-        .select("childid", "invoicenumber", "trackingnumber")
+        .select(*shipment, "invoicenumber")
         .distinct()
     )
     billed = materialize(billed, "billed-shipments").selectExpr(
         "*", "concat(string(childid), '/', invoicenumber) AS node"
     )
-    links = link_by_key(billed.where("trackingnumber IS NOT NULL"), ["trackingnumber", "childid"])
-    placed = _with_component(billed, links)
-    groups = placed.groupBy("component").agg(
-        *named(group_shipments="count(DISTINCT trackingnumber)")
+    rebilled = billed.groupBy(*shipment).count().where("count > 1 AND trackingnumber IS NOT NULL")
+    shared = materialize(having_key(billed, rebilled.select(*shipment)), "rebilled-shipments")
+    links = link_by_key(shared, shipment)
+
+    # A shipment on n invoices gives n - 1 links, so a group has its mentions less its links.
+    mentions = billed.selectExpr("node", "int(trackingnumber IS NOT NULL) AS shipments")
+    invoices = (
+        mentions.unionByName(links.selectExpr("a AS node", "-1 AS shipments"))
+        .groupBy("node")
+        .agg(*named(shipments="sum(shipments)"))
     )
-    invoices = placed.select("childid", "invoicenumber", "component").distinct()
-    groups = groups.join(
-        invoices.groupBy("component").agg(
-            *named(group_invoice="min(invoicenumber)", group_invoices="count(*)")
+    placed = _with_component(invoices, links).select(
+        "*",
+        *named(
+            childid="bigint(substring_index(node, '/', 1))",
+            invoicenumber="substr(node, instr(node, '/') + 1)",
         ),
-        "component",
     )
-    return attach(invoices, groups, ["component"]).select(
-        "childid", "invoicenumber", "group_invoice", "group_invoices", "group_shipments"
+    groups = placed.groupBy("component").agg(
+        *named(
+            group_invoice="min(invoicenumber)",
+            group_invoices="count(*)",
+            group_shipments="sum(shipments)",
+        )
     )
+    return attach(placed, groups, ["component"]).drop("node", "shipments", "component")
 
 
 def trace_families(ledger: DataFrame, facts: DataFrame) -> DataFrame:
@@ -89,7 +101,7 @@ def near_duplicate_batches(spark: SparkSession, snapshot_dir: str) -> DataFrame:
 
 
 def linked_invoice_groups(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """The invoices that re-bills, corrections and credits tie together, for one dispute to cover."""
+    """Invoices that re-bills, corrections and credits tie together, so a dispute covers all."""
     return group_invoices(Snapshot(spark, snapshot_dir).facts)
 
 

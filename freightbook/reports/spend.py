@@ -6,7 +6,6 @@ from freightbook.functions.amounts import add_totals, exact_sum
 from freightbook.functions.dates import invoice_month, readable_date
 from freightbook.functions.sql import first_that_applies, named, text_list
 from freightbook.functions.text import normalized_code
-from freightbook.operators.joins import attach
 from freightbook.sources.scratch import materialize
 from freightbook.sources.snapshot import Snapshot
 
@@ -114,8 +113,8 @@ def rank_lanes(facts: DataFrame, top: int = 10) -> DataFrame:
 
     Spark keeps only the top of each task's lanes before the ranking shuffle.
     """
-    by_name = ", ".join(f"{name} NULLS LAST" for name in LANE_COLUMNS)
-    rank = f"row_number() OVER (PARTITION BY childid, currency ORDER BY charge_total DESC, {by_name})"
+    order = ", ".join(["charge_total DESC", *(f"{name} NULLS LAST" for name in LANE_COLUMNS)])
+    rank = f"row_number() OVER (PARTITION BY childid, currency ORDER BY {order}) AS lane_rank"
     return (
         facts.groupBy("childid", "currency", *LANE_COLUMNS)
         .agg(*named(lines="count(*)", charge_total=exact_sum("chargeamount")))
@@ -123,7 +122,7 @@ def rank_lanes(facts: DataFrame, top: int = 10) -> DataFrame:
             "childid", "currency", *named(**{name: normalized_code(name) for name in LANE_COLUMNS})
         )
         .agg(*named(lines="sum(lines)", charge_total=add_totals("charge_total")))
-        .select("childid", "currency", *named(lane_rank=rank), *LANE_COLUMNS, "lines", "charge_total")
+        .selectExpr("childid", "currency", rank, *LANE_COLUMNS, "lines", "charge_total")
         .where(f"lane_rank <= {top}")
     )
 

@@ -17,7 +17,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightbook.functions.sql import named
+from freightbook.functions.sql import named, text_literal
 from freightbook.sources.scratch import materialize
 
 # Tasks receive this module's functions with the job, so executors need not have the package.
@@ -25,9 +25,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 UPLOAD_FOLDER = "uploads"
 BYTES_PER_TASK = 64 << 20
+# The column that says where a real file lies and how large it is.
+ADDRESS = "address"
 
 _UNFINISHED = "_unfinished"
-_LISTING = "folder string, name string, is_file boolean, modified_at timestamp_ntz, size_bytes bigint"
+_LISTING = (
+    "folder string, name string, is_file boolean, modified_at timestamp_ntz, size_bytes bigint"
+)
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -130,20 +134,22 @@ class FolderZone:
         stored.write.format("noop").mode("append").save()
 
 
+def download(files: DataFrame) -> DataFrame:
+    """Add the ``content`` at each row's address, in tasks of about ``BYTES_PER_TASK``."""
+    total_bytes = files.selectExpr(f"coalesce(sum({ADDRESS}.size_bytes), 0)").first()[0]
+    tasks = max(files.sparkSession.sparkContext.defaultParallelism, total_bytes // BYTES_PER_TASK)
+    content = F.arrow_udf(_fetch_objects, "binary")(f"{ADDRESS}.location", f"{ADDRESS}.path")
+    return files.repartition(tasks, f"{ADDRESS}.path").withColumn("content", content)
+
+
 def _list(folders: DataFrame, location: str) -> DataFrame:
     return folders.mapInArrow(partial(_list_folders, location=_absolute(location)), _LISTING)
 
 
-def _with_content(listing: DataFrame, location: str, path_column: str) -> DataFrame:
-    listing = materialize(listing, "listing")
-    total_bytes = listing.selectExpr("coalesce(sum(size_bytes), 0)").first()[0]
-    cores = listing.sparkSession.sparkContext.defaultParallelism
-    fetch = F.arrow_udf(partial(_fetch_objects, location=_absolute(location)), "binary")
-    return (
-        listing.repartition(max(cores, total_bytes // BYTES_PER_TASK), path_column)
-        .withColumn("content", fetch(path_column))
-        .drop("size_bytes")
-    )
+def _with_content(listing: DataFrame, location: str, path: str) -> DataFrame:
+    address = f"struct({text_literal(_absolute(location))} AS location, {path} AS path, size_bytes)"
+    located = materialize(listing, "listing").withColumn(ADDRESS, F.expr(address))
+    return download(located.drop("size_bytes"))
 
 
 def _absolute(location: str) -> str:
@@ -171,18 +177,19 @@ def _list_folders(batches: Iterable[pa.RecordBatch], location: str) -> Iterator[
             )
 
 
-def _fetch_objects(paths, location):
+def _fetch_objects(locations: pa.Array, paths: pa.Array) -> pa.Array:
     """The bytes of each file; none if it has gone since it was listed."""
-    file_system, root = _open(location)
+    opened = {location: _open(location) for location in locations.unique().to_pylist()}
 
-    def fetch(path: str) -> bytes:
+    def fetch(location: str, path: str) -> bytes:
+        file_system, root = opened[location]
         try:
             with file_system.open_input_file(f"{root}/{path}") as source:
                 return source.read()
         except FileNotFoundError:
             return b""
 
-    return pa.array(map(fetch, paths.to_pylist()), pa.binary())
+    return pa.array(map(fetch, locations.to_pylist(), paths.to_pylist()), pa.binary())
 
 
 def _store_objects(batches: Iterable[pa.RecordBatch], location: str) -> Iterator[pa.RecordBatch]:

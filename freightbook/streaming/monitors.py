@@ -36,7 +36,7 @@ class ContentRegister:
         )
 
     def read(self) -> DataFrame:
-        """Per client and hash: its copies, when they came, and the bytes that the spare ones take."""
+        """Per client and hash: its copies, when they came, and the bytes that they waste."""
         return self._contents.read().selectExpr(
             "client_name",
             "filehash",
@@ -100,19 +100,18 @@ class BatchProgress:
     """How many records of each staged file have arrived, in whatever order they come."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._files = RunningAggregate(
+        self._shares = RunningAggregate(
             spark,
             root,
-            keys="staged_name string",
-            values="opening struct<record_no: bigint, controlno: bigint>, received bigint, "
-            "last_record_no bigint",
+            keys="staged_name string, controlno bigint",
+            values="records bigint, first_record_no bigint, last_record_no bigint",
         )
 
     def advance(self, lines: DataFrame) -> None:
-        self._files.update(
+        self._shares.update(
             lines,
-            opening="min(struct(record_no, controlno))",
-            received="count(*)",
+            records="count(*)",
+            first_record_no="min(record_no)",
             last_record_no="max(record_no)",
         )
 
@@ -125,8 +124,15 @@ class BatchProgress:
             short="received < recordcount",
         )
         return (
-            self._files.read()
-            .selectExpr("*", "opening.controlno AS controlno")
+            self._shares.read()
+            .groupBy("staged_name")
+            .agg(
+                *named(
+                    controlno="min_by(controlno, first_record_no)",
+                    received="sum(records)",
+                    last_record_no="max(last_record_no)",
+                )
+            )
             .join(ledger, "controlno", "left")
             .select(
                 "staged_name",

@@ -24,13 +24,14 @@ DATES = [None, "2024-01-31", "02/29/2024", "20240301", "2024-03-01", "2025-12-31
 DATES += ["2999-12-31", "2023-02-29", "2024-1-5", " 2024-01-05", "3000-01-01", "2024-01-05\n", "NA"]
 CHOICES = {
     "trackingnumber": [None, "", *(f"T{n}" for n in range(25))],
-    "invoicenumber": [None, "", "i1", "é", "\U0001f4e6", "ﬁ", *(f"I{n}" for n in range(40))],
+    "invoicenumber": [None, "", "i1", "é", "\N{PACKAGE}", "\N{LATIN SMALL LIGATURE FI}"]
+    + [f"I{n}" for n in range(40)],
     "currency": [None, "USD", "USD", "USD", "usd"],
     "chargecategory": [None, "FREIGHT", "FREIGHT", "FREIGHT", "CREDIT", "CREDIT", "FUEL", "fuel"],
     "invoicedate": DATES,
     "shipdate": DATES,
-    "pieces": [None, "1", "\xa03\t", "2.0", "2.", "1.5", "+4", "-0", "2147483648", "٣"],
-    "shipperstate": [None, "tx", " TX", "TX　", "NA", ""],
+    "pieces": [None, "1", "\xa03\t", "2.0", "2.", "1.5", "+4", "-0", "2147483648", chr(0x663)],
+    "shipperstate": [None, "tx", " TX", "TX\N{IDEOGRAPHIC SPACE}", "NA", ""],
     "loadtimestamp": [None, "2024-03-10 02:30:00", "2024-10-06T02:15:00", "2024-01-01 24:00:00"]
     + ["2024-02-30 10:00:00", "2024-01-01", "2024-01-01 10:00:00.5", "1899-12-31 10:00:00"],
 }
@@ -38,7 +39,8 @@ NUMBERS = [0.0, 0.0, 0.01, 0.0101, 10.0, 10.0, -10.0, 90.0, 100.0, 100.0, 123456
 TIMES = [datetime(2024, 3, 10, 2, 30), datetime(2024, 11, 3, 1), datetime(2024, 10, 6, 2)]
 TIMES += [datetime(2025, 3, 1), datetime(2025, 4, 30, 23, 30), datetime(2025, 6, 1, 12)]
 DELAYS = [timedelta(minutes=m, microseconds=u) for m in (0, 30, 60, 48 * 60) for u in (0, 0, 1)]
-NAMES = ["{}.csv"] * 8 + ["{}.CSV", "_{} [1]%+.csv", "transformed{}.csv", "clientB{}.csv", "É{}.csv"]
+NAMES = ["{}.csv"] * 8
+NAMES += ["{}.CSV", "_{} [1]%+.csv", "transformed{}.csv", "clientB{}.csv", "É{}.csv"]
 
 
 class _Maker(random.Random):
@@ -64,7 +66,8 @@ class _Maker(random.Random):
         }
 
     def stamps(self, number: int) -> dict:
-        odd_keys = ["", "abc", f"{number}.9", f"\t+{number} ", "-.5", "1e3", "9" * 20, self.number()]
+        odd_keys = ["", "abc", f"{number}.9", f"\t+{number} ", "-.5", "1e3", "9" * 20]
+        odd_keys.append(self.number())
         return {
             "controlno": self.choice(odd_keys) if self.rarely(6) else number,
             "clientid": self.choice(["", "11.0"]) if self.rarely() else self.client_id(),

@@ -4,7 +4,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from freightbook import schemas
+from freightbook.sources.stores import open_stores
 from tests.awkward_feed import write_awkward_feed
+from tests.support import CLIENTS, frame
 
 
 @pytest.fixture(scope="session")
@@ -33,3 +36,13 @@ def awkward_feed(tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("awkward-feed")
     write_awkward_feed(folder, seed=1)
     return str(folder)
+
+
+@pytest.fixture
+def registry(spark):
+    return frame(spark, schemas.REGISTRY, CLIENTS)
+
+
+@pytest.fixture
+def stores(spark, tmp_path):
+    return open_stores(spark, str(tmp_path / "feed"))

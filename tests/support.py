@@ -3,6 +3,7 @@
 import csv
 import io
 from collections import Counter
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -98,6 +99,44 @@ def fact(**values) -> dict:
     return dict.fromkeys(AMOUNT_COLUMNS, 0.0) | values
 
 
+def files_in(folder: Path) -> list[Path]:
+    return sorted(path for path in folder.rglob("*") if path.is_file())
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]):
+    before = spark.conf.getAll
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key in values:
+            if key in before:
+                spark.conf.set(key, before[key])
+            else:
+                spark.conf.unset(key)
+
+
+class Interrupted(Exception):
+    """Stands for a job that is killed at this point."""
+
+
+def interrupt(*_arguments, **_options):
+    raise Interrupted
+
+
+class Unreachable:
+    """A store that can be read, but fails on every append after the first ``allowed``."""
+
+    def __init__(self, store, allowed: int = 0):
+        self.read, self.distinct = store.read, store.distinct
+        self._appends = iter([store.append] * allowed)
+
+    def append(self, rows: DataFrame) -> None:
+        next(self._appends, interrupt)(rows)
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in TABLES:
