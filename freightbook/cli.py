@@ -101,7 +101,9 @@ class Commands:
 
     def query(self) -> None:
         """Run a named query without changing the feed."""
-        result = named_queries()[self.options.name](self.spark, self.options.root)
+        query = named_queries()[self.options.name]
+        timed = {"now": self._clock()} if "now" in inspect.signature(query).parameters else {}
+        result = query(self.spark, self.options.root, **timed)
         if self.options.output:
             result.write.parquet(self.options.output)
         else:
@@ -176,7 +178,7 @@ def parse_arguments(arguments: Sequence[str] | None) -> argparse.Namespace:
     publish = command("publish")
     publish.add_argument("output", help="the dataset's folder")
     publish.add_argument("--month", type=_month, help="replace only this month, as YYYY-MM")
-    query = command("query")
+    query = command("query", clock)
     query.add_argument("name", choices=named_queries(), metavar="name", help="see 'queries'")
     query.add_argument("--output", help="new Parquet folder for the result; default: show it")
     commands.add_parser("queries", help="List the named queries.")

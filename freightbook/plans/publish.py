@@ -1,5 +1,7 @@
 """Handing the fact table to its users: with proper types, and arranged by month."""
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from freightbook.functions.amounts import exact_sum
@@ -18,19 +20,19 @@ TYPED_COLUMNS = {
 }
 
 
-def with_warehouse_types(facts: DataFrame) -> DataFrame:
-    """Convert dates, piece counts and export times in place.
+def with_warehouse_types(
+    facts: DataFrame, rules: Mapping[str, Callable[[str], str]] = TYPED_COLUMNS
+) -> DataFrame:
+    """Convert columns in place, each by its rule: by default dates, piece counts and export times.
 
     A value that does not convert becomes null, and its column is named in ``failed_columns``.
     """
     converted = facts.selectExpr(
-        "*", *(f"{convert(name)} AS typed_{name}" for name, convert in TYPED_COLUMNS.items())
+        "*", *(f"{convert(name)} AS typed_{name}" for name, convert in rules.items())
     )
-    columns = [
-        f"typed_{name} AS {name}" if name in TYPED_COLUMNS else name for name in facts.columns
-    ]
+    columns = [f"typed_{name} AS {name}" if name in rules else name for name in facts.columns]
     failures = ", ".join(
-        f"if({name} IS NOT NULL AND typed_{name} IS NULL, '{name}', NULL)" for name in TYPED_COLUMNS
+        f"if({name} IS NOT NULL AND typed_{name} IS NULL, '{name}', NULL)" for name in rules
     )
     return converted.selectExpr(*columns, f"concat_ws('|', {failures}) AS failed_columns")
 

@@ -6,6 +6,7 @@ from freightbook.functions.amounts import add_totals, exact_sum
 from freightbook.functions.dates import invoice_month, readable_date
 from freightbook.functions.sql import first_that_applies, named, text_list
 from freightbook.functions.text import normalized_code
+from freightbook.operators.joins import attach
 from freightbook.sources.scratch import materialize
 from freightbook.sources.snapshot import Snapshot
 
@@ -75,7 +76,8 @@ def cost_shipments(facts: DataFrame) -> DataFrame:
 def roll_up_spend(facts: DataFrame) -> DataFrame:
     """Spend and discounts per currency, client, month and service, with subtotals by ``grain``.
 
-    Lines are summed per shipment first, so the four levels multiply shipments rather than lines.
+    Sums are rolled up from the finest level. Distinct shipments do not add up, so they are counted
+    apart, on rows that carry nothing but their keys.
     """
     levels = ["currency", "childid", "invoice_month", "servicetypecode"]
     sums = {
@@ -83,29 +85,23 @@ def roll_up_spend(facts: DataFrame) -> DataFrame:
         "list_total": exact_sum("freightamt"),
         "discount_total": exact_sum("abs(billeddiscountamt)"),
     }
-    shipments = (
-        facts.select("*", *named(invoice_month=invoice_month()))
-        .groupBy(*levels, "trackingnumber")
-        .agg(*named(lines="count(*)", **sums))
-    )
     grain = first_that_applies(
         "service",
         currency="grouping(childid) = 1",
         client="grouping(invoice_month) = 1",
         month="grouping(servicetypecode) = 1",
     )
-    return (
-        shipments.groupingSets([levels[:depth] for depth in (4, 3, 2, 1)], *levels)
-        .agg(
-            *named(
-                grain=grain,
-                lines="sum(lines)",
-                shipments="count(DISTINCT trackingnumber)",
-                **{name: add_totals(name) for name in sums},
-            )
-        )
-        .select("grain", *levels, "lines", "shipments", *sums)
-    )
+
+    def at_every_level(rows: DataFrame, **figures: str) -> DataFrame:
+        groups = rows.groupingSets([levels[:depth] for depth in (4, 3, 2, 1)], *levels)
+        return groups.agg(*named(grain=grain, **figures))
+
+    dated = facts.select("*", *named(invoice_month=invoice_month()))
+    services = dated.groupBy(*levels).agg(*named(lines="count(*)", **sums))
+    spend = at_every_level(services, lines="sum(lines)", **{n: add_totals(n) for n in sums})
+    shipments = at_every_level(dated, shipments="count(DISTINCT trackingnumber)")
+    keys = ["grain", *levels]
+    return attach(spend, shipments, keys).select(*keys, "lines", "shipments", *sums)
 
 
 def rank_lanes(facts: DataFrame, top: int = 10) -> DataFrame:

@@ -1,27 +1,42 @@
 """A Spark session with the settings that suit the feed. The library works in any other too."""
 
-from pyspark import SparkConf
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
-# Defaults only: whatever the cluster or ``spark-submit`` sets comes first.
-SETTINGS = {
+DEFAULTS = {
     # Split a hot join key even where that costs a later shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A cell can be a whole file, so the usual 4,096 rows could be gigabytes.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
-    # Streams forget nothing, so their state belongs on disk rather than on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
 def build_session(name: str = "freightbook") -> SparkSession:
-    """Get or create the session, and give it those of ``SETTINGS`` that are not set yet."""
+    """Get or create the session. What the cluster or ``spark-submit`` sets beats ``DEFAULTS``."""
     spark = SparkSession.builder.appName(name).config("spark.ui.enabled", False).getOrCreate()
-    given: SparkConf = spark.sparkContext.getConf()
-    for key, value in SETTINGS.items():
-        if not given.contains(key):
-            spark.conf.set(key, value)
+    for key, value in still_unset(spark, DEFAULTS).items():
+        spark.conf.set(key, value)
     return spark
+
+
+def still_unset(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
+    """Those of the defaults for which the session has no value of its own."""
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

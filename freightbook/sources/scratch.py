@@ -1,21 +1,40 @@
 """Intermediate results, kept on the cluster's shared storage so that they outlive executors."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A path that nothing has used yet and that lasts until the application ends."""
-    folder = _application_folder(spark.sparkContext, _shared_folder(spark))
+    """A new path, which lasts until the enclosing ``scratch_scope`` or the application ends."""
+    folder = _scope.get() or _application_folder(spark.sparkContext, _shared_folder(spark))
     return f"{folder}/{label}-{uuid4().hex}"
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give a block a scratch folder of its own and remove it afterwards, as a stream has to."""
+    folder = scratch_path(spark, "scope")
+    file_system, made = _make_folder(spark.sparkContext, folder)
+    token = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        file_system.delete(made, True)
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute the rows once, write them to scratch storage and return them as read back.
 
@@ -49,8 +68,13 @@ def _shared_folder(spark: SparkSession) -> str:
 def _application_folder(context: SparkContext, shared_folder: str) -> str:
     """Make this application's own subfolder, which is removed when the application exits."""
     folder = f"{shared_folder.rstrip('/')}/freightbook-{uuid4().hex}"
+    file_system, made = _make_folder(context, folder)
+    file_system.deleteOnExit(made)
+    return folder
+
+
+def _make_folder(context: SparkContext, folder: str) -> tuple[JavaObject, JavaObject]:
     path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(folder)
     file_system = path.getFileSystem(context._jsc.hadoopConfiguration())
     file_system.mkdirs(path)
-    file_system.deleteOnExit(path)
-    return folder
+    return file_system, path

@@ -172,8 +172,8 @@ class PickupWatch:
             f"archived_at BETWEEN modified_at AND modified_at + INTERVAL {PICKUP_HOURS} HOURS"
         )
         events = picked_up.unionByName(due, allowMissingColumns=True).drop("raw_name")
-        writer = events.writeStream.format("parquet").option("path", f"{self._folder.path}/events")
-        catch_up(writer, f"{self._folder.path}/checkpoint")
+        root = self._folder.path
+        catch_up(events, f"{root}/checkpoint", format="parquet", path=f"{root}/events")
 
     def read(self) -> DataFrame:
         """One row per upload, with the time and delay of its pickup if that was on time."""

@@ -3,23 +3,45 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from freightbook.functions.sql import named
+from freightbook.session import settings, still_unset
 from freightbook.sources.filesystem import Folder
+from freightbook.sources.scratch import is_local, scratch_scope
 from freightbook.sources.table import empty_table
 
+# These streams forget nothing, so on a cluster their state belongs on disk, not on the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
-def catch_up(writer: DataStreamWriter, checkpoint: str) -> None:
-    """Run a streaming query from its checkpoint over all that has arrived, and stop it."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+def catch_up(stream: DataFrame, checkpoint: str, **sink: str) -> None:
+    """Run a stream from its checkpoint over all that has arrived, and stop it.
+
+    ``sink`` holds arguments of ``DataStreamWriter.start``, such as ``format`` and ``path``.
+    """
+    writer = stream.writeStream.trigger(availableNow=True)
+    with settings(stream.sparkSession, _state_settings(stream.sparkSession)):
+        query = writer.start(checkpointLocation=checkpoint, **sink)
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """Defaults for what a new checkpoint fixes for good: the kind and number of state stores."""
+    if is_local(spark):
+        cores = str(spark.sparkContext.defaultParallelism)
+        return still_unset(spark, {"spark.sql.shuffle.partitions": cores})
+    return still_unset(spark, STATE_ON_DISK)
+
+
 class Journal:
     """Hands a stream's output to a batch step, one numbered delivery at a time.
 
@@ -40,9 +62,13 @@ class Journal:
             self._hand_over(last, stream.schema, handle)
         delivery = last + 1
         self._folder.create(f"opened/{delivery}")
-        labelled = stream.selectExpr("*", f"{delivery} AS delivery")
-        writer = labelled.writeStream.format("parquet").partitionBy("delivery")
-        catch_up(writer.option("path", self._path("rows")), self._path("checkpoint"))
+        catch_up(
+            stream.selectExpr("*", f"{delivery} AS delivery"),
+            self._path("checkpoint"),
+            format="parquet",
+            path=self._path("rows"),
+            partitionBy="delivery",
+        )
         self._hand_over(delivery, stream.schema, handle)
 
     def handled(self) -> int:
@@ -56,7 +82,8 @@ class Journal:
         journal = self.spark.read.schema(labelled).parquet(self._path("rows"))
         rows = journal.where(f"delivery = {delivery}").drop("delivery")
         if not rows.isEmpty():
-            handle(rows, delivery)
+            with scratch_scope(self.spark):
+                handle(rows, delivery)
         self._folder.create(f"handled/{delivery}")
 
     def _latest(self, state: str) -> int:
@@ -84,7 +111,7 @@ class RunningAggregate:
         """Fold in what is new in the stream, with one aggregate per value, in the same order."""
         keys = StructType.fromDDL(self._keys).names
         totals = stream.groupBy(*keys).agg(*named(**aggregates))
-        catch_up(totals.writeStream.format("noop").outputMode("update"), self._checkpoint.path)
+        catch_up(totals, self._checkpoint.path, format="noop", outputMode="update")
 
     def read(self) -> DataFrame:
         """One row per key, as of the last finished update."""

@@ -3,7 +3,6 @@
 import csv
 import io
 from collections import Counter
-from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -103,21 +102,6 @@ def files_in(folder: Path) -> list[Path]:
     return sorted(path for path in folder.rglob("*") if path.is_file())
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]):
-    before = spark.conf.getAll
-    try:
-        for key, value in values.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key in values:
-            if key in before:
-                spark.conf.set(key, before[key])
-            else:
-                spark.conf.unset(key)
-
-
 class Interrupted(Exception):
     """Stands for a job that is killed at this point."""
 

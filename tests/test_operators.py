@@ -11,7 +11,8 @@ from freightbook.operators.components import connected_components
 from freightbook.operators.joins import attach
 from freightbook.operators.ordering import number_rows, running_count, with_history
 from freightbook.operators.similarity import similar_sets
-from tests.support import frame, settings, tuples
+from freightbook.session import settings
+from tests.support import frame, tuples
 
 
 @pytest.fixture(autouse=True)

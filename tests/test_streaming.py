@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from freightbook import schemas
-from freightbook.session import SETTINGS
+from freightbook.session import settings
 from freightbook.streaming import stages
 from freightbook.streaming.monitors import (
     BatchProgress,
@@ -17,7 +17,7 @@ from freightbook.streaming.monitors import (
     PickupWatch,
     UploadSessions,
 )
-from freightbook.streaming.progress import Journal
+from freightbook.streaming.progress import STATE_ON_DISK, Journal
 from freightbook.streaming.stages import IngestStream, LoadStream
 from freightbook.streaming.totals import RunningInvoiceTotals
 from tests.support import (
@@ -30,7 +30,6 @@ from tests.support import (
     fact,
     frame,
     interrupt,
-    settings,
     staged_file,
     tuples,
     upload,
@@ -110,7 +109,7 @@ def test_load_stream_takes_one_file_per_number(spark, root, deliver, registry, s
 def test_a_late_copy_can_be_the_first_file(spark, root, deliver):
     assert ContentRegister(spark, root).read().isEmpty()
     late = [upload("Zeta", name, b"abc", at(-10**6)) for name in ("d", "c")]
-    with settings(spark, SETTINGS):
+    with settings(spark, STATE_ON_DISK):
         for files in ([upload("Zeta", "a", b"abc"), upload("zeta", "a", b"")], late):
             ContentRegister(spark, root).advance(deliver(schemas.UPLOADS, *files))
         register = tuples(ContentRegister(spark, root).read().drop("filehash"))

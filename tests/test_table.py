@@ -1,11 +1,13 @@
 from datetime import date
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 
 from freightbook import schemas
 from freightbook.sources.monthly import MonthlyFacts
-from freightbook.sources.scratch import CHECKPOINT_SETTING, materialize
+from freightbook.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_scope
 from freightbook.sources.table import Table
 from tests.support import fact, frame, tuples
 
@@ -66,6 +68,17 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert stored.count() == 3
 
 
+def test_a_scratch_scope_removes_only_what_was_made_in_it(spark):
+    def still_there(rows):
+        return all(Path(urlparse(uri).path).exists() for uri in rows.inputFiles())
+
+    outside = materialize(spark.range(3), "outside")
+    with scratch_scope(spark):
+        inside = materialize(outside, "inside")
+        assert still_there(inside)
+    assert still_there(outside) and not still_there(inside)
+
+
 def test_publishing_a_month_replaces_that_month_alone(spark, tmp_path):
     def facts(number, *dates):
         return frame(spark, schemas.FACTS, [fact(controlno=number, invoicedate=d) for d in dates])
