@@ -117,7 +117,7 @@ class Commands:
             return read_upload_folders(self.spark, self.options.uploads)
         return read_uploads(self.spark, self.options.root)
 
-    def _tables(self) -> Stores:
+    def _tables(self) -> Stores[Table]:
         return open_stores(self.spark, self.options.root)
 
     def _stores(self) -> Stores:

@@ -22,10 +22,11 @@ _QUOTED_RUN = r'(?s)(?:\A"|\G)([^"]*+)(?:"(")|"?(.*))'
 
 
 def decoded(content: str, encoding: str) -> str:
-    """A file's text without a byte-order mark. Invalid UTF-8 becomes U+FFFD."""
+    """A file's text without a byte-order mark."""
     body = f"if(startswith({content}, {BYTE_ORDER_MARK}), substr({content}, 4), {content})"
     if encoding.upper() == "UTF-8":
-        return f"make_valid_utf8(CAST({body} AS STRING))"
+        # ``decode`` would fail on invalid bytes. After a cast, the patterns read them as U+FFFD.
+        return f"CAST({body} AS STRING)"
     return f"decode({body}, {text_literal(encoding)})"
 
 

@@ -18,8 +18,9 @@ ROWS_PER_ROUND_TRIP = 10_000
 class JdbcTable:
     """A SQL table with a ``controlno`` column, read and written over several connections.
 
-    ``options`` are those of Spark's JDBC source, such as ``user``, ``password`` and ``driver``.
-    A table that does not exist reads as empty, and is created by the first append.
+    ``options`` are those of Spark's JDBC source, such as ``user`` and ``password``, and the
+    database's JDBC jar must be on the class path. A table that does not exist reads as empty and
+    is created by the first append. One that exists must accept explicit control numbers.
     """
 
     def __init__(

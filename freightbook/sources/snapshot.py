@@ -56,7 +56,7 @@ class Snapshot:
     def facts(self) -> DataFrame:
         return open_table(self.spark, self.folder, "facts").read()
 
-    def stores(self, *kept: str) -> Stores:
+    def stores(self, *kept: str) -> Stores[Table]:
         """Scratch stores. Those named in ``kept`` start from the feed's, the others empty."""
         root = scratch_path(self.spark, "stores")
 

@@ -25,7 +25,7 @@ class Store(Protocol):
 
 
 @dataclass(frozen=True)
-class Stores:
+class Stores[Kind: Store]:
     """The state of a feed.
 
     Attributes:
@@ -35,10 +35,10 @@ class Stores:
         facts: The charge lines of all loaded files.
     """
 
-    ledger: Store
-    staged: Store
-    archive: Store
-    facts: Store
+    ledger: Kind
+    staged: Kind
+    archive: Kind
+    facts: Kind
 
 
 # The folder name and schema of each store's Parquet table.
@@ -57,7 +57,7 @@ def open_table(spark: SparkSession, root: str, store: str) -> Table:
     return Table(spark, f"{root}/{name}", schema, f"{root}/{name}.parquet" if exported else None)
 
 
-def open_stores(spark: SparkSession, root: str) -> Stores:
+def open_stores(spark: SparkSession, root: str) -> Stores[Table]:
     """The Parquet stores of the feed under ``root``. Those that do not exist yet are empty."""
     return Stores(**{store: open_table(spark, root, store) for store in TABLES})
 

@@ -9,6 +9,9 @@ from freightbook.sources.stores import open_stores
 from tests.awkward_feed import write_awkward_feed
 from tests.support import CLIENTS, frame
 
+# Thousands of tiny jobs finish sooner without the optimizing compiler.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -17,7 +20,10 @@ def spark():
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Australia/Lord_Howe")
+        .config("spark.default.parallelism", "3")
         .config("spark.driver.memory", "2g")
+        .config("spark.driver.extraJavaOptions", QUICK_JVM)
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
