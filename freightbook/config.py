@@ -10,7 +10,7 @@ class Feed:
     Attributes:
         carrier: Code stamped on every staged record, and demanded again by the load.
         source_system: What the ledger names as the origin of the entries that ingest writes.
-        upload_encoding: Character set of the clients' files. Staged files are always UTF-8.
+        upload_encoding: Character set of the clients' files, as Spark's ``decode`` names it.
         ledger_time_zone: Zone whose wall clock the ledger records.
         first_control_number: Number of the first file that enters an empty ledger.
         skipped_prefix: Uploads whose name starts with this are exports, not invoices.

@@ -1,6 +1,9 @@
 """Dates and wall-clock times. No rule here depends on the session's time zone."""
 
-from freightbook.functions.sql import text_literal
+from calendar import monthrange
+from datetime import date
+
+from freightbook.functions.sql import text_list, text_literal
 from freightbook.functions.text import matches
 
 _YEAR = "(?:19|2[0-9])[0-9]{2}"
@@ -30,6 +33,16 @@ def invoice_month(text: str = "invoicedate") -> str:
     return f"trunc({readable_date(text)}, 'MONTH')"
 
 
+def is_in_month(text: str, month: date) -> str:
+    """Whether a text is a readable date of the month.
+
+    It lists the month's days in all three forms, because Parquet can skip row groups by a list.
+    """
+    days = [month.replace(day=day + 1) for day in range(monthrange(month.year, month.month)[1])]
+    spellings = [day.strftime(form) for form in ("%Y-%m-%d", "%m/%d/%Y", "%Y%m%d") for day in days]
+    return f"({text} IN ({text_list(spellings)}) AND {readable_date(text)} IS NOT NULL)"
+
+
 def readable_timestamp(text: str) -> str:
     """A wall-clock time written as yyyy-MM-dd, a space or T, and HH:mm:ss; else null."""
     well_written = matches(text, f"{_ISO_DAY}[ T]{_TIME}")

@@ -15,6 +15,7 @@ from freightbook.functions.dates import readable_date
 from freightbook.functions.sql import named
 from freightbook.functions.text import normalized_code
 from freightbook.models import IS_HELD_OUT
+from freightbook.operators.joins import attach
 from freightbook.reports.billing import IS_FREIGHT
 from freightbook.sources.scratch import materialize
 from freightbook.sources.snapshot import Snapshot
@@ -33,7 +34,8 @@ _CATEGORIES = {
     "distance": f"coalesce({normalized_code('zone')}, '')",
     "tariff_year": f"string(year({readable_date('shipdate')}))",
 }
-_LOG_WEIGHT = f"least(log2(greatest({_POUNDS}, 1D)), {_DOUBLINGS}D)"
+# Weights that differ by less than about one percent are priced alike.
+_LOG_WEIGHT = f"rint(least(log2(greatest({_POUNDS}, 1D)), {_DOUBLINGS}D) * 64) / 64"
 _DERIVED = {
     "service_distance": "concat(service, '/', distance)",
     "service_weight": "concat(service, '/', string(floor(log_weight)))",
@@ -54,8 +56,11 @@ class RateModel:
         if self.regression is None:
             return lines.selectExpr("*", f"exp({self.lowest!r}D) AS expected_freight")
         bounded = f"least(greatest(prediction, {self.lowest!r}D), {self.highest!r}D)"
-        scored = self.regression.transform(_with_features(_with_inputs(lines)))
-        return scored.selectExpr(*lines.columns, f"exp({bounded}) AS expected_freight")
+        # The regression runs once per distinct input, which gives a rate card to look lines up in.
+        described, inputs = _with_inputs(lines), [*_CATEGORIES, "log_weight"]
+        scored = self.regression.transform(_with_features(described.select(*inputs).distinct()))
+        rate_card = scored.selectExpr(*inputs, f"exp({bounded}) AS expected_freight")
+        return attach(described, materialize(rate_card, "rate-card"), inputs).drop(*inputs)
 
 
 def fit_rates(lines: DataFrame) -> RateModel:

@@ -60,13 +60,13 @@ def inspect_uploads(uploads: DataFrame, feed: Feed = DEFAULT_FEED) -> DataFrame:
 
 
 def judge_uploads(files: DataFrame) -> DataFrame:
-    """Add ``status`` to screened and inspected uploads.
+    """Add ``status`` to waiting uploads that have been inspected.
 
     A file that has a ledger entry but no archive object was interrupted. It may go on under its
     number only if its bytes are still those that the entry describes.
     """
     last_test = first_that_applies("ingested", hash_mismatch="entry_hash != filehash")
-    return files.select("*", *named(status=f"coalesce(name_status, content_status, {last_test})"))
+    return files.select("*", *named(status=f"coalesce(content_status, {last_test})"))
 
 
 def find_copies(valid: DataFrame, ledger: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ archive, in that order. The archive marks a file as done, so a run that stops an
 by the next one, which finds the ledger entry and reuses its number.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -74,23 +75,25 @@ def plan_ingest(
     ledger = stores.ledger.read()
     listing = uploads.select("file_path", "client_name", "file_name")
     screened = screen_names(listing, registry, stores.archive.read(), ledger, feed)
-    screened = materialize(screened, "screened-uploads")
-    waiting = screened.where("name_status IS NULL")
-    inspected = inspect_uploads(with_content(waiting, uploads, "file_path"), feed)
-    passed_over = screened.where("name_status IS NOT NULL")
-    return settle(inspected, ledger, feed, passed_over)
+
+    def examine(waiting: DataFrame) -> DataFrame:
+        return inspect_uploads(with_content(waiting, uploads, "file_path"), feed)
+
+    return settle(screened, examine, ledger, feed)
 
 
 def settle(
-    files: DataFrame, ledger: DataFrame, feed: Feed, passed_over: DataFrame | None = None
+    screened: DataFrame, examine: Callable[[DataFrame], DataFrame], ledger: DataFrame, feed: Feed
 ) -> IngestPlan:
-    """Make the plan for screened and inspected ``files``; ``passed_over`` were only screened."""
-    judged = materialize(judge_uploads(files), "judged-uploads")
+    """Make the plan for screened names. ``examine`` fetches and inspects the waiting files."""
+    screened = materialize(screened, "screened-uploads")
+    examined = examine(screened.where("name_status IS NULL"))
+    judged = materialize(judge_uploads(examined), "judged-uploads")
     valid = judged.where("status = 'ingested'")
     if feed.refuse_duplicate_content:
         copies = materialize(find_copies(valid, ledger), "copies")
     else:
-        copies = empty_table(files.sparkSession, "file_path string, duplicate_of string")
+        copies = empty_table(judged.sparkSession, "file_path string, duplicate_of string")
     taken = valid.join(copies, "file_path", "left_anti")
     accepted = assign_numbers(taken.drop("content"), ledger, feed)
 
@@ -107,9 +110,10 @@ def settle(
             "duplicate_of",
         )
     )
-    if passed_over is not None:
-        unread = passed_over.selectExpr("file_path", "name_status AS status", "false AS reused")
-        outcomes = outcomes.unionByName(unread, allowMissingColumns=True)
+    passed_over = screened.where("name_status IS NOT NULL").selectExpr(
+        "file_path", "name_status AS status", "false AS reused"
+    )
+    outcomes = outcomes.unionByName(passed_over, allowMissingColumns=True)
     return IngestPlan(outcomes, accepted, taken.select("file_path", "raw_name", "content"), feed)
 
 

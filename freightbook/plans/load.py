@@ -1,7 +1,7 @@
 """Load: append every acceptable staged file to the fact table, whole and once per control number.
 
 The staged zone is scanned twice. The first scan reduces each file to one narrow row, on which all
-decisions are made. The second turns the accepted files into fact rows. No record is shuffled.
+decisions are made. The second turns the accepted files into fact rows, which are not shuffled.
 """
 
 from dataclasses import dataclass

@@ -5,13 +5,19 @@ from pyspark.sql import DataFrame
 from freightbook.operators.partitioning import spread
 from freightbook.sources.folders import ADDRESS, download
 
+# A chosen row is a few names and numbers, so this many take some tens of megabytes.
+MOST_FILES_TO_BROADCAST = 200_000
+
 
 def with_content(chosen: DataFrame, files: DataFrame, key: str) -> DataFrame:
     """Add to each chosen row the ``content`` of the file with its ``key``.
 
-    Real files are chosen first and fetched afterwards. A plain join would fetch them all, and might
-    broadcast them, since Spark knows only the size of their listing.
+    Spark cannot be left to plan this join: it judges files by their compressed size, or by that of
+    their listing, and might broadcast their bytes. So the chosen rows are counted. If they are few,
+    they are broadcast and the bytes stay where they are; if not, the bytes are shuffled once but
+    never sorted. Real files are fetched only after the join.
     """
     if ADDRESS in files.columns:
         return download(files.select(key, ADDRESS).join(chosen, key)).drop(ADDRESS)
-    return spread(files.select(key, "content")).join(chosen, key)
+    strategy = "broadcast" if chosen.count() <= MOST_FILES_TO_BROADCAST else "shuffle_hash"
+    return spread(files.select(key, "content")).join(chosen.hint(strategy), key)

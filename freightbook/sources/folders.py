@@ -69,12 +69,11 @@ def stream_upload_folders(spark: SparkSession, location: str) -> DataFrame:
     Spark's file stream leaves out empty and hidden files, and does not notice a file that is
     overwritten. A batch run picks those up.
     """
-    utc = "convert_timezone(current_timezone(), 'UTC', CAST(modificationTime AS TIMESTAMP_NTZ))"
+    utc = "timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ '1970-01-01')"
     return (
         spark.readStream.format("binaryFile")
         .schema(_BINARY_FILE)
         .option("maxFileAge", "36500d")
-        .option("recursiveFileLookup", False)
         .load(f"{location}/*/{UPLOAD_FOLDER}")
         .select(
             *named(

@@ -4,16 +4,23 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import cached_property
 from typing import Any, NamedTuple
+from urllib.parse import urlparse
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
-from freightbook.sources.scratch import is_local
+from freightbook.sources.scratch import is_local, scratch_path
 from freightbook.sources.table import empty_table
 
 WRITE_ATTEMPTS = 3
 ROWS_PER_ROUND_TRIP = 10_000
 
+# Read by Derby as it starts: write no log to the working directory, and never wait for the disk.
+_SCRATCH_DERBY = {
+    "derby.stream.error.method": "java.io.OutputStream.nullOutputStream",
+    "derby.system.durability": "test",
+}
+
 
 class JdbcTable:
     """A SQL table with a ``controlno`` column, read and written over several connections.
@@ -116,6 +123,7 @@ class JdbcTable:
         *qualifiers, table = map(self._folded, self.name.split("."))
         catalog, schema = [None, None, *qualifiers][-2:]
         with self._connection() as connection:
+            schema = schema or connection.getSchema()
             return connection.getMetaData().getTables(catalog, schema, table, None).next()
 
     def _in_database_case(self, rows: DataFrame) -> DataFrame:
@@ -163,13 +171,20 @@ class _Dialect(NamedTuple):
 
 
 def embedded_database(spark: SparkSession) -> str:
-    """The address of a new in-memory Derby database inside Spark's own process.
+    """The address of a new scratch Derby database inside Spark's own process.
 
     It opens no port, so executors in other processes cannot reach it: it is for local mode only.
     """
-    if not is_local(spark):
-        raise ValueError("An embedded database works in local mode only; pass a JDBC address.")
-    # Derby would otherwise leave a log file in the working directory.
-    system = spark._jvm.java.lang.System
-    system.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    return f"jdbc:derby:memory:warehouse{uuid4().hex};create=true"
+    folder = urlparse(scratch_path(spark, "warehouse"), scheme="file")
+    if not is_local(spark) or folder.scheme != "file":
+        raise ValueError("An embedded database needs local mode and disk; pass a JDBC address.")
+    url, java = f"jdbc:derby:{folder.path}", spark._jvm.java
+    unset = [key for key in _SCRATCH_DERBY if java.lang.System.getProperty(key) is None]
+    try:
+        for key in unset:
+            java.lang.System.setProperty(key, _SCRATCH_DERBY[key])
+        java.sql.DriverManager.getConnection(f"{url};create=true").close()
+    finally:
+        for key in unset:
+            java.lang.System.clearProperty(key)
+    return url

@@ -15,7 +15,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from freightbook import schemas
-from freightbook.functions.dates import invoice_month
+from freightbook.functions.dates import invoice_month, is_in_month
 from freightbook.functions.sql import named, text_list
 from freightbook.sources.filesystem import Folder
 from freightbook.sources.table import empty_table
@@ -42,9 +42,8 @@ class MonthlyFacts:
         if month is None:
             covered = set(self._current_editions())
         else:
-            first_day = month.replace(day=1).isoformat()
-            covered = {first_day}
-            rows = rows.where(f"invoice_month = DATE '{first_day}'")
+            covered = {month.replace(day=1).isoformat()}
+            rows = rows.where(is_in_month("invoicedate", month))
 
         edition = max(self._editions("started"), default=0) + 1
         self._folder.create(f"{_EDITIONS}/{edition}.started")

@@ -23,6 +23,7 @@ def spark():
         .config("spark.default.parallelism", "3")
         .config("spark.driver.memory", "2g")
         .config("spark.driver.extraJavaOptions", QUICK_JVM)
+        .config("spark.sql.codegen.cache.maxEntries", "1000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

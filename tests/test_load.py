@@ -97,7 +97,8 @@ def test_both_stages_run_against_a_sql_warehouse(spark, registry, stores):
         facts=JdbcTable(spark, url, "app.facts", schemas.FACTS),
     )
     description = ' é, "long"\n' * 5000
-    files = [upload("Zeta", f"{n}.csv", invoice_csv({"chargedescription": description})) for n in "ab"]
+    content = invoice_csv({"chargedescription": description})
+    files = [upload("Zeta", name, content) for name in ("a.csv", "b.csv")]
     for arrived in (files[:1], files):
         run_feed(frame(spark, schemas.UPLOADS, arrived), registry, stores, CLOCK)
 

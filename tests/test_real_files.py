@@ -9,8 +9,14 @@ import pytest
 from freightbook import schemas
 from freightbook.cli import main
 from freightbook.plans.ingest import ingest
-from freightbook.sources.folders import FolderZone, read_upload_folders
+from freightbook.sources.folders import (
+    ADDRESS,
+    FolderZone,
+    read_upload_folders,
+    stream_upload_folders,
+)
 from freightbook.sources.monthly import MonthlyFacts
+from freightbook.streaming.progress import Journal
 from tests.support import CLOCK, charges, files_in, frame, tuples
 
 
@@ -48,6 +54,17 @@ def test_every_upload_is_read_whatever_its_name_or_size(spark, tmp_path):
         read_upload_folders(spark, str(tmp_path / "mistyped"))
 
 
+def test_the_folder_stream_gives_the_rows_of_the_folder_read(spark, tmp_path):
+    folders, seen = str(tmp_path / "sftp"), []
+    put(tmp_path, {"sftp/x y/uploads/a %.csv": b"a", "sftp/x y/uploads/old/b.csv": b"b"})
+    os.utime(tmp_path / "sftp/x y/uploads/a %.csv", (0, 1_712_415_600))
+
+    journal = Journal(spark, str(tmp_path / "journal"))
+    journal.process(stream_upload_folders(spark, folders), lambda new, _: seen.extend(tuples(new)))
+
+    assert seen == tuples(read_upload_folders(spark, folders).drop(ADDRESS))
+
+
 def test_a_folder_zone_never_overwrites(spark, tmp_path):
     put(tmp_path, {"a": b"old"})
     objects = [{"raw_name": name, "content": b"\xff\x00new"} for name in ("a", "b.gz")]
