@@ -45,15 +45,13 @@ def upload_findings(
     """Per upload: the names that a run at ``clock`` would give it, and the result of each test."""
     examined = parse_files(spread(uploads), feed.upload_encoding).select(
         "file_path",
-        "client_name",
-        "file_name",
-        "modified_at",
         "recordcount",
         "repeats_name",
         "malformed",
         *named(filehash=file_hash(), has_reserved_column=HAS_RESERVED_COLUMN),
     )
-    return screen_names(examined, registry, archive, ledger, feed).select(
+    screened = screen_names(uploads, registry, archive, ledger, feed)
+    return screened.join(examined, "file_path").select(
         "file_path",
         "client_id",
         "raw_name",

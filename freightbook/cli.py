@@ -22,7 +22,7 @@ from freightbook.plans.repairs import (
     reload_corrections,
     replay_from_archive,
 )
-from freightbook.plans.run import RUN_LOG, run_feed
+from freightbook.plans.run import RUN_LOG, refusals, run_feed
 from freightbook.session import build_session
 from freightbook.sources.folders import FolderZone, read_upload_folders, stream_upload_folders
 from freightbook.sources.jdbc import JdbcTable
@@ -41,13 +41,15 @@ class Commands:
 
     def run(self) -> None:
         """Ingest new uploads, load the staged zone, and log what became of each file."""
-        run_log = Table(self.spark, f"{self.options.root}/run_log", RUN_LOG)
-        outcomes = run_feed(
-            self._uploads(), self._registry(), self._stores(), self._clock(), self._feed(), run_log
-        )
+        uploads, registry, stores = self._uploads(), self._registry(), self._stores()
+        outcomes = run_feed(uploads, registry, stores, self._clock(), self._feed(), self._run_log())
         _print_counts("ingest", outcomes.ingest)
         _print_counts("load", outcomes.load)
 
+    def refused(self) -> None:
+        """Show the files that the last logged run refused, and why."""
+        refusals(self._run_log().read()).show(self.options.rows, truncate=False)
+
     def ingest(self) -> None:
         """Number, enter, stage and archive the new uploads."""
         outcomes = ingest(
@@ -117,6 +119,9 @@ class Commands:
             return read_upload_folders(self.spark, self.options.uploads)
         return read_uploads(self.spark, self.options.root)
 
+    def _run_log(self) -> Table:
+        return Table(self.spark, f"{self.options.root}/run_log", RUN_LOG)
+
     def _tables(self) -> Stores[Table]:
         return open_stores(self.spark, self.options.root)
 
@@ -164,6 +169,7 @@ def parse_arguments(arguments: Sequence[str] | None) -> argparse.Namespace:
     stores.add_argument("--fact-table", default="invoice_facts")
 
     command("run", feed, uploads, clock, stores)
+    command("refused").add_argument("--rows", type=int, default=100, help="most files to show")
     command("ingest", feed, uploads, clock, stores)
     command("load", feed, stores).add_argument(
         "--commits", type=int, default=1, help="number of commits to cut a long load into"

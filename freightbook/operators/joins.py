@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from freightbook.functions.sql import named
+
 
 def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add the other columns of ``per_key`` to each row; they are null where it lacks the key."""
@@ -35,6 +37,15 @@ def lacking_key(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return _join(rows, keys, keys.columns, "left_anti")
 
 
+def narrowed_to(history: DataFrame, run: DataFrame, **key: str) -> DataFrame:
+    """The rows of a store that a run can match; ``key`` is a store column and the run's value.
+
+    An outer join shuffles a long history however few files look into it. After this step, the names
+    of a small run are broadcast, and the history is only scanned.
+    """
+    return having_key(history, run.select(*named(**key)))
+
+
 def _join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     renamed = {key: f"_other_{key}" for key in keys}
     same_key = " AND ".join(f"{key} <=> {other_key}" for key, other_key in renamed.items())

@@ -10,7 +10,7 @@ from freightbook.functions.dates import wall_clock
 from freightbook.functions.names import file_hash, has_skipped_prefix, raw_name
 from freightbook.functions.sql import first_that_applies, named, text_list, text_literal
 from freightbook.operators.csv_files import parse_files
-from freightbook.operators.joins import attach, flag
+from freightbook.operators.joins import attach, flag, narrowed_to
 from freightbook.operators.ledger import ledger_entries, next_number
 from freightbook.operators.ordering import number_rows
 from freightbook.schemas import RESERVED_COLUMNS
@@ -37,9 +37,11 @@ def screen_names(
         skipped_prefix=has_skipped_prefix(feed),
         already_archived="archived",
     )
+    archived = narrowed_to(archive.select("raw_name"), uploads, raw_name=raw_name())
+    entries = ledger_entries(narrowed_to(ledger, uploads, filename="file_name"))
     return (
-        flag(known, archive.select("raw_name"), "archived")
-        .join(ledger_entries(ledger), ["client_id", "file_name"], "left")
+        flag(known, archived, "archived")
+        .join(entries, ["client_id", "file_name"], "left")
         .select("*", *named(name_status=name_status))
     )
 

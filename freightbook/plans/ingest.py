@@ -15,6 +15,7 @@ from freightbook.config import DEFAULT_FEED, Feed
 from freightbook.functions.names import staged_name
 from freightbook.functions.sql import clock_literal, named
 from freightbook.operators.csv_files import parse_files, stamp_files
+from freightbook.operators.joins import narrowed_to
 from freightbook.operators.uploads import (
     assign_numbers,
     find_copies,
@@ -138,8 +139,9 @@ def stage_copies(plan: IngestPlan, staged: Store, clock: datetime) -> None:
     now = clock_literal(clock)
     wanted = plan.accepted.select(
         "file_path", "controlno", "client_id", *named(staged_name=staged_name(now))
-    ).join(staged.read().select("staged_name"), "staged_name", "left_anti")
-    files = with_content(wanted, plan.originals, "file_path")
+    )
+    taken = narrowed_to(staged.read(), wanted, staged_name="staged_name")
+    files = with_content(wanted.join(taken, "staged_name", "left_anti"), plan.originals, "file_path")
     stamped = stamp_files(parse_files(files, plan.feed.upload_encoding), plan.feed.carrier)
     staged.append(stamped.selectExpr("staged_name", f"{now} AS staged_at", "stamped AS content"))
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from freightbook.config import DEFAULT_FEED, Feed
 from freightbook.functions.sql import named
-from freightbook.operators.joins import flag
+from freightbook.operators.joins import flag, narrowed_to
 from freightbook.operators.ordering import number_rows
 from freightbook.operators.partitioning import spread
 from freightbook.operators.staged import (
@@ -69,6 +69,7 @@ def plan_files(
 ) -> LoadPlan:
     """Decide on the given staged files, against distinct ledger names and loaded numbers."""
     inspected = inspect_staged(spread(staged), feed)
+    ledger_names = narrowed_to(ledger_names, staged, filename="staged_name")
     judged = judge_staged(inspected, registry, ledger_names, loaded_numbers)
     judged = materialize(judged, "judged-staged-files")
     accepted = first_per_number(judged.where("refusal IS NULL"), "mixed")

@@ -4,13 +4,16 @@ import re
 
 import pytest
 
+from freightbook import schemas
 from freightbook.audits.reconciliation import batch_reconciliation, file_lineage
 from freightbook.operators.staged import facts_of_staged, inspect_staged
+from freightbook.operators.uploads import screen_names
 from freightbook.reports.billing import duplicate_billing
 from freightbook.reports.spend import top_lanes
 from freightbook.session import settings
 from freightbook.sources import contents
 from freightbook.sources.snapshot import Snapshot
+from tests.support import frame, upload
 
 # The JVM interprets a method with more bytecode than this instead of compiling it.
 LARGEST_COMPILED_METHOD = 8000
@@ -36,6 +39,16 @@ def test_top_lanes_are_cut_down_before_the_ranking_shuffle(spark, sample_feed, p
     assert re.search(r"WindowGroupLimit .* Partial", plan(top_lanes(spark, sample_feed), "simple"))
 
 
+def test_a_small_run_does_not_shuffle_the_history(spark, sample_feed, plan):
+    snapshot = Snapshot(spark, sample_feed)
+    uploads = frame(spark, schemas.UPLOADS, [upload("Zeta", "a.csv", b"")])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        screened = screen_names(uploads, snapshot.registry, snapshot.archive, snapshot.ledger)
+        operators = plan(screened, "simple")
+    narrowed_at_the_scan = r"BroadcastHashJoin .*LeftSemi.*\n(?:.*- Filter .*\n)?.*FileScan parquet"
+    assert len(re.findall(narrowed_at_the_scan, operators)) == 2
+
+
 @pytest.mark.parametrize("step", [inspect_staged, facts_of_staged])
 def test_a_file_is_parsed_once_in_the_jvm_and_not_shuffled(spark, sample_feed, plan, step):
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):

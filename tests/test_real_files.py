@@ -98,6 +98,7 @@ def test_a_run_reads_and_writes_real_folders(tmp_path, command):
     assert (tmp_path / "archive/zeta_a.csv").read_bytes() == charges("1")
     staged = (tmp_path / "staged/zeta_transformed_20250601_120000_a.csv").read_text()
     assert staged.splitlines()[1].startswith("1000,11,")
+    assert command("refused")[3:-2] == ["|ingest|unknown_client|Other/uploads/a.csv|"]
     assert command("ingest", *options) == ["ingest: already_archived 1, unknown_client 1"]
 
 
