@@ -1,6 +1,6 @@
 """Reading and stamping CSV files that are rows of a DataFrame, with their bytes in ``content``.
 
-No step here shuffles or keeps state, so all of them work on streams too.
+Each file is read where it is scanned, without state, so these steps work on streams too.
 """
 
 from collections.abc import Mapping, Sequence
@@ -89,20 +89,24 @@ def record_lines(parsed: DataFrame, keep: Sequence[str], only_if: str = "true")
 
 
 def read_records(
-    parsed: DataFrame, keep: Sequence[str], columns: Sequence[str], only_if: str = "true"
+    parsed: DataFrame,
+    keep: Sequence[str],
+    columns: Sequence[str],
+    only_if: str = "true",
+    deal_out: bool = False,
 ) -> DataFrame:
     """One row per record: ``keep``, ``record_no`` and ``columns``, found by each file's header.
 
-    A value is null if it is empty, the record too short or the column absent.
+    A value is null if it is empty, the record too short or the column absent. With ``deal_out``,
+    the lines are shuffled before they are split, so that many tasks share the work on one file.
     """
     placed = parsed.select("*", *named(positions=positions(columns)))
+    lines = record_lines(placed, [*keep, "positions"], only_if)
+    if deal_out:
+        lines = lines.hint("rebalance", "record_no")
     in_order = with_fields("line", "transform(positions, at -> nullif(get(fields, at), ''))")
     picked = [f"get(ordered, {index}) AS {name}" for index, name in enumerate(columns)]
-    return (
-        record_lines(placed, [*keep, "positions"], only_if)
-        .select("*", *named(ordered=in_order))
-        .selectExpr(*keep, "record_no", *picked)
-    )
+    return lines.select("*", *named(ordered=in_order)).selectExpr(*keep, "record_no", *picked)
 
 
 def stamp_files(parsed: DataFrame, carrier: str) -> DataFrame:

@@ -16,6 +16,7 @@ from freightbook.operators.csv_files import (
     read_records,
     with_fields,
 )
+from freightbook.operators.partitioning import by_file_size
 from freightbook.schemas import AMOUNT_COLUMNS, INVOICE_COLUMNS
 
 # Whether the ``fields`` of a record hold an unreadable amount at one of ``amounts_at``.
@@ -43,10 +44,14 @@ def check_originals(files: DataFrame, feed: Feed = DEFAULT_FEED) -> DataFrame:
 
 
 def facts_of_originals(files: DataFrame, feed: Feed = DEFAULT_FEED) -> DataFrame:
-    """The fact rows of sound client files, under each file's ``controlno`` and ``client_id``."""
-    parsed = parse_files(files.select("controlno", "client_id", "content"), feed.upload_encoding)
-    records = read_records(parsed, ["controlno", "client_id"], INVOICE_COLUMNS)
-    return conform(records, "controlno", "client_id")
+    """The fact rows of checked client files, under each file's ``controlno`` and ``client_id``."""
+    keys = ["controlno", "client_id"]
+
+    def fact_rows(some: DataFrame, is_large: bool) -> DataFrame:
+        parsed = parse_files(some.select(*keys, "content"), feed.upload_encoding)
+        return conform(read_records(parsed, keys, INVOICE_COLUMNS, deal_out=is_large), *keys)
+
+    return by_file_size(files, fact_rows)
 
 
 def batch_totals(facts: DataFrame) -> DataFrame:

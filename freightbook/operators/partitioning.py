@@ -1,7 +1,12 @@
 """Giving every core a share of work that is heavy per row."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
+# One task cleans and writes this many records of a file in about a second.
+LARGE_FILE_RECORDS = 25_000
+
 
 def spread(scan: DataFrame) -> DataFrame:
     """Shuffle a scan only if it has too few splits to keep half of the cores busy.
@@ -11,3 +16,13 @@ def spread(scan: DataFrame) -> DataFrame:
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
+
+
+def by_file_size(files: DataFrame, to_rows: Callable[[DataFrame, bool], DataFrame]) -> DataFrame:
+    """``to_rows(files, is_large)`` of the ordinary files, and of any with a huge ``recordcount``.
+
+    A huge file is worth shuffling, so that it does not hold up one task. The others are not.
+    """
+    rows = to_rows(files.where(f"recordcount <= {LARGE_FILE_RECORDS}"), False)
+    large = files.where(f"recordcount > {LARGE_FILE_RECORDS}")
+    return rows if large.isEmpty() else rows.unionByName(to_rows(large, True))

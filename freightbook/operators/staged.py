@@ -138,9 +138,10 @@ def first_per_number(acceptable: DataFrame, *carried: str) -> DataFrame:
     return acceptable.groupBy("controlno").agg(*named(staged_name="min(staged_name)", **others))
 
 
-def facts_of_staged(staged: DataFrame) -> DataFrame:
+def facts_of_staged(staged: DataFrame, deal_out: bool = False) -> DataFrame:
     """The fact rows of staged files of any layout."""
-    records = read_records(parse_staged(staged.select("content")), [], FACT_COLUMNS)
+    parsed = parse_staged(staged.select("content"))
+    records = read_records(parsed, [], FACT_COLUMNS, deal_out=deal_out)
     return conform(records, readable_key("controlno"), readable_key("childid"))
 
 

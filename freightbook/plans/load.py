@@ -1,7 +1,7 @@
 """Load: append every acceptable staged file to the fact table, whole and once per control number.
 
 The staged zone is scanned twice. The first scan reduces each file to one narrow row, on which all
-decisions are made. The second turns the accepted files into fact rows, which are not shuffled.
+decisions are made. The second turns the accepted files into fact rows, in one append.
 """
 
 from dataclasses import dataclass
@@ -12,7 +12,7 @@ from freightbook.config import DEFAULT_FEED, Feed
 from freightbook.functions.sql import named
 from freightbook.operators.joins import flag, narrowed_to
 from freightbook.operators.ordering import number_rows
-from freightbook.operators.partitioning import spread
+from freightbook.operators.partitioning import by_file_size, spread
 from freightbook.operators.staged import (
     facts_of_staged,
     first_per_number,
@@ -21,7 +21,7 @@ from freightbook.operators.staged import (
 )
 from freightbook.sources.contents import with_content
 from freightbook.sources.scratch import materialize
-from freightbook.sources.stores import Store, Stores
+from freightbook.sources.stores import Stores
 
 
 @dataclass(frozen=True)
@@ -30,7 +30,7 @@ class LoadPlan:
 
     Attributes:
         staged: The files that were judged.
-        accepted: ``staged_name``, ``controlno`` and ``mixed`` of the files to load.
+        accepted: ``staged_name``, ``controlno``, ``recordcount`` and ``mixed`` of those to load.
         outcomes: ``staged_name``, ``status``, ``controlno`` and ``rows_loaded`` of every file.
     """
 
@@ -49,7 +49,7 @@ def load(
     """
     plan = plan_load(registry, stores, feed)
     for files in split_into_commits(plan.accepted, commits):
-        append_files(plan.staged, files, stores.facts)
+        stores.facts.append(fact_rows(plan.staged, files))
     return plan.outcomes
 
 
@@ -72,7 +72,8 @@ def plan_files(
     ledger_names = narrowed_to(ledger_names, staged, filename="staged_name")
     judged = judge_staged(inspected, registry, ledger_names, loaded_numbers)
     judged = materialize(judged, "judged-staged-files")
-    accepted = first_per_number(judged.where("refusal IS NULL"), "mixed")
+    accepted = first_per_number(judged.where("refusal IS NULL"), "recordcount", "mixed")
+    accepted = materialize(accepted, "accepted-staged-files")
     outcomes = flag(judged, accepted.select("staged_name"), "chosen").selectExpr(
         "staged_name",
         "coalesce(refusal, if(chosen, 'loaded', 'duplicate_in_run')) AS status",
@@ -97,6 +98,10 @@ def split_into_commits(accepted: DataFrame, commits: int) -> list[DataFrame]:
     return [grouped.where(f"commit_no = {number}") for number in used]
 
 
-def append_files(staged: DataFrame, chosen: DataFrame, facts: Store) -> None:
-    """Append the records of the ``chosen`` staged names to the fact table, all or none."""
-    facts.append(facts_of_staged(with_content(chosen, staged, "staged_name")))
+def fact_rows(staged: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The records of the ``chosen`` accepted files, as rows of the fact table."""
+
+    def rows_of(files: DataFrame, is_large: bool) -> DataFrame:
+        return facts_of_staged(with_content(files, staged, "staged_name"), deal_out=is_large)
+
+    return by_file_size(chosen, rows_of)

@@ -83,7 +83,7 @@ def replay_from_archive(
         "replayed", hash_mismatch=f"entry_hash != {file_hash()}", rejected="NOT sound"
     )
     checked = check_originals(objects, feed).select(
-        "controlno", "client_id", "content", *named(status=verdict)
+        "controlno", "client_id", "content", "recordcount", *named(status=verdict)
     )
     checked = materialize(checked, "replays")
 

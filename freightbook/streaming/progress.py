@@ -1,6 +1,8 @@
 """The two ways in which a stream's results are kept: in a journal, or in Spark's state store."""
 
 from collections.abc import Callable
+from functools import cached_property
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, StructField, StructType
@@ -58,7 +60,7 @@ class Journal:
     def process(self, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> None:
         """Call ``handle(rows, delivery)`` for what is new in the stream, if anything is."""
         last = self._latest("opened")
-        if last > self.handled():
+        if last > self.handled() and self._folder.exists("rows"):
             self._hand_over(last, stream.schema, handle)
         delivery = last + 1
         self._folder.create(f"opened/{delivery}")
@@ -71,6 +73,17 @@ class Journal:
         )
         self._hand_over(delivery, stream.schema, handle)
 
+    @cached_property
+    def name(self) -> str:
+        """The name under which a table records how many of these deliveries it holds.
+
+        A journal that is started afresh counts from 1 again, so it gets a new name, even in the
+        same folder.
+        """
+        if not self._folder.exists("name"):
+            self._folder.create("name", f"journal-{uuid4().hex}")
+        return self._folder.read("name")
+
     def handled(self) -> int:
         """The number of the last delivery that was handled to the end."""
         return self._latest("handled")

@@ -28,7 +28,6 @@ _OF_TOTALS = {
     "unreadable_lines": "sum(unreadable_lines)",
     "charge_total": add_totals("charge_total"),
 }
-_PROGRESS = "deliveries"
 
 
 class RunningInvoiceTotals:
@@ -53,6 +52,6 @@ class RunningInvoiceTotals:
         return self._totals.read()
 
     def _merge(self, records: DataFrame, delivery: int) -> None:
-        if self._totals.progress(_PROGRESS) < delivery:
+        if self._totals.progress(self._journal.name) < delivery:
             changes = records.groupBy(*_KEY).agg(*named(**_OF_RECORDS))
-            upsert(self._totals, changes, _KEY, _OF_TOTALS, {_PROGRESS: delivery})
+            upsert(self._totals, changes, _KEY, _OF_TOTALS, {self._journal.name: delivery})

@@ -1,3 +1,5 @@
+import random
+import re
 from datetime import date, datetime, timedelta, timezone
 
 import pytest
@@ -83,6 +85,24 @@ def test_rule_reads_text(spark, rule, expected):
     assert {text: repr(found[text]) for text in found} == {t: repr(expected[t]) for t in expected}
 
 
+def amount_by_hand(text: str) -> float | None:
+    if not re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)[eE][+-]?\d+", text):
+        text = "".join(character for character in text if character in "0123456789.-") or "0"
+    try:
+        return round(float(text) * 10000) / 10000.0
+    except (ValueError, OverflowError):
+        return None
+
+
+def test_made_up_amounts_and_ties_are_read_as_by_hand(spark):
+    chance = random.Random(5)
+    texts = {"".join(chance.choices("01259..-+eE, $d", k=chance.randrange(9))) for _ in range(9999)}
+    texts |= {f"{chance.uniform(-999, 999):.4f}5" for _ in range(9999)}
+    rows = frame(spark, "text string", [{"text": text} for text in texts])
+    found = dict(rows.selectExpr("text", clean_amount("text")).collect())
+    assert found == {text: amount_by_hand(text) for text in texts}
+
+
 def test_exact_sum_is_exact_and_never_silently_partial(spark):
     amounts = frame(spark, "x double", [{"x": x} for x in (1e11, 0.0001, -1e11, 0.1, 0.2, 1e40)])
     sums = [exact_sum("x", where) for where in ("x < 1e20", "x > 1e50", None)]

@@ -1,12 +1,15 @@
+from collections import Counter
 from dataclasses import replace
 from datetime import datetime
 
 import pytest
 
 from freightbook import schemas
+from freightbook.operators import partitioning
 from freightbook.plans.load import load
 from freightbook.plans.run import run_feed
 from freightbook.schemas import INVOICE_COLUMNS
+from freightbook.session import settings
 from freightbook.sources.jdbc import JdbcTable, embedded_database
 from tests.support import (
     CLOCK,
@@ -73,6 +76,25 @@ def test_layout_does_not_matter_and_later_records_keep_their_own_keys(spark, reg
     assert tuples(alike, *record) == [("007", "NA", 1234.5)]
 
 
+def test_a_huge_file_is_written_by_many_tasks(spark, registry, stores, monkeypatch):
+    monkeypatch.setattr(partitioning, "LARGE_FILE_RECORDS", 100)
+    sizes = {1: 100, 2: 101}
+    files = [
+        staged_file(f"{number}.csv", number, *({"chargeamount": n} for n in range(size)))
+        for number, size in sizes.items()
+    ]
+    stores.staged.append(frame(spark, schemas.STAGED, files))
+
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        load(registry, stores)
+
+    loaded = stores.facts.read()
+    expected = [(number, n) for number, size in sizes.items() for n in range(size)]
+    assert tuples(loaded, "controlno", "chargeamount") == expected
+    data_files = Counter(n for n, _ in set(tuples(loaded, "controlno", "_metadata.file_name")))
+    assert data_files == {1: 1, 2: 8}
+
+
 @pytest.mark.parametrize("finished_commits", [1, 2])
 def test_a_resumed_load_equals_an_uninterrupted_one(spark, registry, stores, finished_commits):
     files = [staged_file(f"{number}.csv", number, {}, {}) for number in range(2, 7)]

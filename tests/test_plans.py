@@ -45,8 +45,8 @@ def test_a_small_run_does_not_shuffle_the_history(spark, sample_feed, plan):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
         screened = screen_names(uploads, snapshot.registry, snapshot.archive, snapshot.ledger)
         operators = plan(screened, "simple")
-    narrowed_at_the_scan = r"BroadcastHashJoin .*LeftSemi.*\n(?:.*- Filter .*\n)?.*FileScan parquet"
-    assert len(re.findall(narrowed_at_the_scan, operators)) == 2
+    narrowed_scan = r"BroadcastHashJoin .*LeftSemi.*\n(?:.*- Filter .*\n)?.*FileScan parquet"
+    assert len(re.findall(narrowed_scan, operators)) == 2
 
 
 @pytest.mark.parametrize("step", [inspect_staged, facts_of_staged])

@@ -3,6 +3,7 @@
 from dataclasses import replace
 from datetime import timedelta
 from decimal import Decimal
+from pathlib import Path
 from uuid import uuid4
 
 import pyarrow.parquet as pq
@@ -10,7 +11,7 @@ import pytest
 
 from freightbook import schemas
 from freightbook.session import settings
-from freightbook.streaming import stages
+from freightbook.streaming import progress, stages
 from freightbook.streaming.monitors import (
     BatchProgress,
     ContentRegister,
@@ -69,6 +70,15 @@ def test_an_interrupted_delivery_is_handed_over_again_unchanged(spark, root, del
     assert seen == [(1, [(1,)]), (2, [(2,)])]
 
 
+def test_a_journal_recovers_from_a_stream_that_never_started(spark, root, deliver, monkeypatch):
+    stream, seen = deliver("n int", {"n": 1}), []
+    with monkeypatch.context() as patched, pytest.raises(Interrupted):
+        patched.setattr(progress, "catch_up", interrupt)
+        Journal(spark, root).process(stream, interrupt)
+    Journal(spark, root).process(stream, lambda new, _: seen.extend(tuples(new)))
+    assert seen == [(1,)]
+
+
 def test_ingest_stream_survives_a_failure_and_repeats(spark, root, deliver, registry, stores):
     first, broken = upload("Zeta", "a.csv", charges("1")), upload("Zeta", "b.csv", b'a\n"')
     failing = replace(stores, archive=Unreachable(stores.archive))
@@ -106,6 +116,16 @@ def test_load_stream_takes_one_file_per_number(spark, root, deliver, registry, s
     assert tuples(stores.facts.read(), "controlno") == [(1,), (2,), (2,), (3,)]
 
 
+def test_a_load_stream_started_afresh_loses_and_repeats_nothing(
+    spark, root, deliver, registry, stores
+):
+    for number in (1, 2):
+        stream = deliver(schemas.STAGED, staged_file(f"{number}.csv", number, {}))
+        LoadStream(spark, root, registry, stores).advance(stream)
+        Path(root).rename(f"{root}-retired-{number}")
+    assert tuples(stores.facts.read(), "controlno") == [(1,), (2,)]
+
+
 def test_a_late_copy_can_be_the_first_file(spark, root, deliver):
     assert ContentRegister(spark, root).read().isEmpty()
     late = [upload("Zeta", name, b"abc", at(-10**6)) for name in ("d", "c")]
