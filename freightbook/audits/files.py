@@ -44,11 +44,11 @@ def detect_encodings(uploads: DataFrame) -> DataFrame:
         ),
     )
     encoding = first_that_applies(
-        "utf8",
         empty="size_bytes = 0",
         ascii="high_bytes = 0",
         latin1="as_utf8 IS NULL",
         utf8_bom="has_mark",
+        otherwise="utf8",
     )
     beyond_ascii = "length(as_utf8) - (size_bytes - high_bytes) - int(has_mark)"
     return measured.select(
@@ -90,12 +90,12 @@ def verify_archive(
         *named(actual_hash=file_hash(), actual_records="if(malformed, NULL, recordcount)"),
     )
     status = first_that_applies(
-        "intact",
         no_entry="entry_controlno IS NULL",
         hash_mismatch="entry_hash != actual_hash",
         malformed_csv="actual_records IS NULL",
         count_mismatch="entry_recordcount != actual_records",
         unverified="entry_hash IS NULL OR entry_recordcount IS NULL",
+        otherwise="intact",
     )
     return objects.join(entries, "raw_name", "left").selectExpr(
         "raw_name",

@@ -23,12 +23,12 @@ from freightbook.sources.snapshot import Snapshot
 def reconcile_batches(ledger: DataFrame, facts: DataFrame) -> DataFrame:
     """Rows recorded beside rows loaded, for every number that either table knows."""
     status = first_that_applies(
-        "over",
         no_entry="clientid IS NULL",
         no_count="recordcount IS NULL",
         matched="fact_rows = recordcount",
         not_loaded="fact_rows = 0",
         short="fact_rows < recordcount",
+        otherwise="over",
     )
     return (
         ledger.join(batch_totals(facts), "controlno", "full")
@@ -136,10 +136,10 @@ def check_stamped_numbers(staged: DataFrame, ledger: DataFrame, registry: DataFr
     )
     files = attach(files, ledger_entries(ledger), ["client_id", "file_name"])
     status = first_that_applies(
-        "conflict",
         agrees="controlno = entry_controlno",
         unknown_number="owner_filename IS NULL",
         no_entry="entry_controlno IS NULL",
+        otherwise="conflict",
     )
     return attach(files, numbers, ["controlno"]).selectExpr(
         "staged_name",

@@ -31,17 +31,17 @@ def guess_column_types(lines: DataFrame) -> DataFrame:
         return matches("value", rf"\p{{IsWhite_Space}}*+{pattern}\p{{IsWhite_Space}}*+")
 
     kind = first_that_applies(
-        "integer",
         missing=is_missing("value"),
         text=f"NOT {is_padded(f'{DECIMAL_PATTERN}(?:{EXPONENT_PATTERN})?')}",
         fraction="contains(value, '.') OR contains(value, 'e') OR contains(value, 'E')",
         leading_zero=is_padded("[+-]?0[0-9]++"),
+        otherwise="integer",
     )
     inferred_type = first_that_applies(
-        "float",
         empty="bool_and(kind = 'missing')",
         text="bool_or(kind = 'text')",
         integer="bool_and(kind IN ('integer', 'leading_zero'))",
+        otherwise="float",
     )
     return (
         cells(spread(lines), ["staged_name"], INVOICE_COLUMNS)
@@ -60,7 +60,6 @@ def guess_column_types(lines: DataFrame) -> DataFrame:
 def classify_amounts(lines: DataFrame) -> DataFrame:
     """Per client and amount column: how many values are written in which way, with an example."""
     kind = first_that_applies(
-        "decorated",
         missing=is_missing("value"),
         unreadable=f"{clean_amount('value')} IS NULL",
         exponent=matches("value", DECIMAL_PATTERN + EXPONENT_PATTERN),
@@ -68,6 +67,7 @@ def classify_amounts(lines: DataFrame) -> DataFrame:
         plain=matches("value", f"[{AMOUNT_CHARACTERS}]+"),
         lost_sign=f"value RLIKE '{_NEGATIVE_MARKS}' AND NOT contains(value, '-')",
         decimal_comma=r"value RLIKE r',[0-9]{1,2}\z'",
+        otherwise="decorated",
     )
     keys = ["clientid", "column_name", "kind"]
     values = cells(spread(lines), ["clientid", "staged_name"], AMOUNT_COLUMNS)

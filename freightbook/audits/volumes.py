@@ -15,9 +15,9 @@ def times_in_utc(ledger: DataFrame, feed: Feed = DEFAULT_FEED) -> DataFrame:
     next_day = "(utc_time + INTERVAL 24 HOURS)"
     by_next_offset = f"loadtimestamp - ({wall_clock(next_day, zone)} - {next_day})"
     time_kind = first_that_applies(
-        "normal",
         skipped=f"{wall_clock('utc_time', zone)} != loadtimestamp",
         repeated=f"other_time > utc_time AND {wall_clock('other_time', zone)} = loadtimestamp",
+        otherwise="normal",
     )
     return (
         ledger.select("*", *named(utc_time=utc_clock("loadtimestamp", zone)))

@@ -29,7 +29,7 @@ def clock_literal(clock: datetime) -> str:
     return f"TIMESTAMP_NTZ '{utc:%Y-%m-%d %H:%M:%S}'"
 
 
-def first_that_applies(otherwise: str | None = None, /, **conditions: str) -> str:
+def first_that_applies(*, otherwise: str | None = None, **conditions: str) -> str:
     """The name of the first true condition, else ``otherwise``."""
     branches = " ".join(f"WHEN {test} THEN '{name}'" for name, test in conditions.items())
     fallback = "NULL" if otherwise is None else text_literal(otherwise)

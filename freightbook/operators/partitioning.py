@@ -18,6 +18,14 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
 
 
+def kept_apart(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by ``keys`` into partitions that Spark will not merge for being small.
+
+    This is for the input of a step whose output is far larger.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def by_file_size(files: DataFrame, to_rows: Callable[[DataFrame, bool], DataFrame]) -> DataFrame:
     """``to_rows(files, is_large)`` of the ordinary files, and of any with a huge ``recordcount``.
 

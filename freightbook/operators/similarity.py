@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from freightbook.functions.sql import named
 from freightbook.operators.joins import attach, having_key
+from freightbook.operators.partitioning import kept_apart
 from freightbook.sources.scratch import materialize
 
 # Items of about equal rarity are ordered in this many steps.
@@ -81,7 +82,8 @@ def _candidates(items: DataFrame, threshold: Fraction) -> DataFrame:
         "item", "set_id AS b", "size AS size_b", "remaining AS left_b", _own_tile("holders")
     )
     return (
-        smaller.join(larger, ["item", "tile"])
+        kept_apart(smaller, "item", "tile")
+        .join(kept_apart(larger, "item", "tile"), ["item", "tile"])
         .where("size_a < size_b OR (size_a = size_b AND a < b)")
         .where(is_enough("least(left_a, left_b)", "size_a + size_b"))
         .select("a", "b", "size_a", "size_b")
@@ -105,7 +107,7 @@ def _for_all_copies(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     tiles_of_b = sets.where("set_id = original").selectExpr("original AS b", _every_tile("copies"))
     copies_of_b = sets.selectExpr("original AS b", "set_id AS copy_b", _own_tile("copies"))
     return (
-        pairs.join(tiles_of_b, "b")
+        kept_apart(pairs.join(tiles_of_b, "b"), "a", "b", "tile")
         .join(copies_of_a, "a")
         .join(copies_of_b, ["b", "tile"])
         .where("a != b OR copy_a < copy_b")

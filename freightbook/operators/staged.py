@@ -55,7 +55,9 @@ def examine_staged(staged: DataFrame) -> DataFrame:
         amounts_at=positions(AMOUNT_COLUMNS),
     )
     flaw = first_that_applies(
-        "none", bad_amount=HAS_BAD_AMOUNT, other_number="get(fields, number_at) != number_text"
+        bad_amount=HAS_BAD_AMOUNT,
+        other_number="get(fields, number_at) != number_text",
+        otherwise="none",
     )
     return computed_once(
         routed,

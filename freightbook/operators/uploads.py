@@ -67,7 +67,7 @@ def judge_uploads(files: DataFrame) -> DataFrame:
     A file that has a ledger entry but no archive object was interrupted. It may go on under its
     number only if its bytes are still those that the entry describes.
     """
-    last_test = first_that_applies("ingested", hash_mismatch="entry_hash != filehash")
+    last_test = first_that_applies(hash_mismatch="entry_hash != filehash", otherwise="ingested")
     return files.select("*", *named(status=f"coalesce(content_status, {last_test})"))
 
 

@@ -141,7 +141,7 @@ def stage_copies(plan: IngestPlan, staged: Store, clock: datetime) -> None:
         "file_path", "controlno", "client_id", *named(staged_name=staged_name(now))
     )
     taken = narrowed_to(staged.read(), wanted, staged_name="staged_name")
-    free = wanted.join(taken, "staged_name", "left_anti")
+    free = wanted if taken.isEmpty() else wanted.join(taken, "staged_name", "left_anti")
     files = with_content(free, plan.originals, "file_path")
     stamped = stamp_files(parse_files(files, plan.feed.upload_encoding), plan.feed.carrier)
     staged.append(stamped.selectExpr("staged_name", f"{now} AS staged_at", "stamped AS content"))

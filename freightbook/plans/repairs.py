@@ -80,7 +80,7 @@ def replay_from_archive(
 
     objects = with_content(unloaded.where("NOT repeated"), stores.archive.read(), "raw_name")
     verdict = first_that_applies(
-        "replayed", hash_mismatch=f"entry_hash != {file_hash()}", rejected="NOT sound"
+        hash_mismatch=f"entry_hash != {file_hash()}", rejected="NOT sound", otherwise="replayed"
     )
     checked = check_originals(objects, feed).select(
         "controlno", "client_id", "content", "recordcount", *named(status=verdict)

@@ -93,5 +93,7 @@ def upsert_invoice_totals(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     loaded_numbers = snapshot.facts.select("controlno").distinct()
     batches = accept_batches(snapshot.parsed_lines, snapshot.registry, loaded_numbers)
     totals.merge(conform_batches(snapshot.parsed_lines, batches))
-    action = first_that_applies("inserted", unchanged="last_merge = 0", updated="first_merge = 0")
+    action = first_that_applies(
+        unchanged="last_merge = 0", updated="first_merge = 0", otherwise="inserted"
+    )
     return totals.read().selectExpr("* EXCEPT (first_merge, last_merge)", f"{action} AS action")

@@ -24,7 +24,7 @@ def estimate_shipments(facts: DataFrame) -> DataFrame:
         *named(lines="count(*)", sketch=f"hll_sketch_agg({shipment}, {SKETCH_BITS})")
     )
     grain = first_that_applies(
-        "month", all="grouping(childid) = 1", client="grouping(invoice_month) = 1"
+        all="grouping(childid) = 1", client="grouping(invoice_month) = 1", otherwise="month"
     )
     shipments = "hll_sketch_estimate(hll_union_agg(sketch))"
     return (

@@ -86,10 +86,10 @@ def roll_up_spend(facts: DataFrame) -> DataFrame:
         "discount_total": exact_sum("abs(billeddiscountamt)"),
     }
     grain = first_that_applies(
-        "service",
         currency="grouping(childid) = 1",
         client="grouping(invoice_month) = 1",
         month="grouping(servicetypecode) = 1",
+        otherwise="service",
     )
 
     def at_every_level(rows: DataFrame, **figures: str) -> DataFrame:

@@ -12,7 +12,7 @@ failed publication changes nothing, and no file is deleted.
 import json
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from freightbook import schemas
 from freightbook.functions.dates import invoice_month, is_in_month
@@ -22,7 +22,9 @@ from freightbook.sources.table import empty_table
 
 _SCHEMA = f"{schemas.FACTS}, invoice_month date, edition int"
 _EDITIONS = "_editions"
-_UNDATED = "undated"
+_MONTH_FOLDER = "invoice_month="
+# What Spark calls the folder of the rows without a month.
+_UNDATED = "__HIVE_DEFAULT_PARTITION__"
 _MONTH_NAME = f"coalesce(string(invoice_month), '{_UNDATED}')"
 
 
@@ -47,16 +49,14 @@ class MonthlyFacts:
 
         edition = max(self._editions("started"), default=0) + 1
         self._folder.create(f"{_EDITIONS}/{edition}.started")
-        written = Observation()
         # Rebalancing gives a small month one file and cuts a large one into many tasks.
         (
             rows.hint("rebalance", "invoice_month")
-            .observe(written, *named(months=f"collect_set({_MONTH_NAME})"))
             .selectExpr("*", f"{edition} AS edition")
             .write.partitionBy("invoice_month", "edition")
             .parquet(self._folder.path, mode="append")
         )
-        months = sorted(covered.union(written.get["months"]))
+        months = sorted(covered.union(self._months_in(edition)))
         self._folder.create(f"{_EDITIONS}/{edition}.published", json.dumps(months))
 
     def read(self) -> DataFrame:
@@ -75,6 +75,13 @@ class MonthlyFacts:
         """The first days of the published months, in order."""
         return sorted(map(date.fromisoformat, self._current_editions().keys() - {_UNDATED}))
 
+    def _months_in(self, edition: int) -> list[str]:
+        return [
+            name.removeprefix(_MONTH_FOLDER)
+            for name in self._folder.names()
+            if name.startswith(_MONTH_FOLDER) and self._folder.exists(f"{name}/edition={edition}")
+        ]
+
     def _current_editions(self) -> dict[str, int]:
         return {
             month: edition

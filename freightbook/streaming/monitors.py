@@ -118,10 +118,10 @@ class BatchProgress:
     def against(self, ledger: DataFrame) -> DataFrame:
         """Each file's progress beside the ledger's count for the number in its first record."""
         status = first_that_applies(
-            "over",
             unknown="recordcount IS NULL",
             complete="received = recordcount",
             short="received < recordcount",
+            otherwise="over",
         )
         return (
             self._shares.read()

@@ -59,19 +59,16 @@ class Journal:
 
     def process(self, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> None:
         """Call ``handle(rows, delivery)`` for what is new in the stream, if anything is."""
-        last = self._latest("opened")
-        if last > self.handled() and self._folder.exists("rows"):
-            self._hand_over(last, stream.schema, handle)
-        delivery = last + 1
-        self._folder.create(f"opened/{delivery}")
+        if self._folder.exists("rows"):
+            self._hand_over(stream.schema, handle)
         catch_up(
-            stream.selectExpr("*", f"{delivery} AS delivery"),
+            stream.selectExpr("*", f"{self.handled() + 1} AS delivery"),
             self._path("checkpoint"),
             format="parquet",
             path=self._path("rows"),
             partitionBy="delivery",
         )
-        self._hand_over(delivery, stream.schema, handle)
+        self._hand_over(stream.schema, handle)
 
     @cached_property
     def name(self) -> str:
@@ -86,21 +83,18 @@ class Journal:
 
     def handled(self) -> int:
         """The number of the last delivery that was handled to the end."""
-        return self._latest("handled")
+        return max(map(int, self._folder.names("handled")), default=0)
 
-    def _hand_over(
-        self, delivery: int, schema: StructType, handle: Callable[[DataFrame, int], None]
-    ) -> None:
+    def _hand_over(self, schema: StructType, handle: Callable[[DataFrame, int], None]) -> None:
+        """Handle the next delivery. If it has no rows yet, it stays open."""
+        delivery = self.handled() + 1
         labelled = StructType([*schema, StructField("delivery", IntegerType())])
         journal = self.spark.read.schema(labelled).parquet(self._path("rows"))
         rows = journal.where(f"delivery = {delivery}").drop("delivery")
         if not rows.isEmpty():
             with scratch_scope(self.spark):
                 handle(rows, delivery)
-        self._folder.create(f"handled/{delivery}")
-
-    def _latest(self, state: str) -> int:
-        return max(map(int, self._folder.names(state)), default=0)
+            self._folder.create(f"handled/{delivery}")
 
     def _path(self, name: str) -> str:
         return f"{self._folder.path}/{name}"
