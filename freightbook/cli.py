@@ -27,7 +27,14 @@ from freightbook.session import build_session
 from freightbook.sources.folders import FolderZone, read_upload_folders, stream_upload_folders
 from freightbook.sources.jdbc import JdbcTable
 from freightbook.sources.monthly import MonthlyFacts
-from freightbook.sources.stores import Stores, open_stores, read_registry, read_uploads
+from freightbook.sources.stores import (
+    TABLES,
+    Stores,
+    open_stores,
+    open_table,
+    read_registry,
+    read_uploads,
+)
 from freightbook.sources.table import Table
 from freightbook.streaming.stages import FeedStream
 
@@ -96,6 +103,12 @@ class Commands:
         verdicts = prune_loaded(stores.staged, stores.ledger.read(), stores.facts.read())
         _print_counts("prune", verdicts.selectExpr("if(removed, 'removed', 'kept') AS status"))
 
+    def leftovers(self) -> None:
+        """List the files that no store uses any more. They may be deleted while no job runs."""
+        for store in TABLES:
+            for path in open_table(self.spark, self.options.root, store).leftovers():
+                print(path)
+
     def publish(self) -> None:
         """Write the fact table as a dataset with one folder per invoice month."""
         dataset = MonthlyFacts(self.spark, self.options.output)
@@ -181,6 +194,7 @@ def parse_arguments(arguments: Sequence[str] | None) -> argparse.Namespace:
     command("reload", feed, uploads)
     command("purge")
     command("prune")
+    command("leftovers")
     publish = command("publish")
     publish.add_argument("output", help="the dataset's folder")
     publish.add_argument("--month", type=_month, help="replace only this month, as YYYY-MM")

@@ -28,13 +28,13 @@ MISSING_TOKENS = (
 )
 
 # Every character with the Unicode White_Space property.
-WHITE_SPACE = "".join(
-    map(
-        chr,
-        [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B)]
-        + [0x2028, 0x2029, 0x202F, 0x205F, 0x3000],
-    )
+_WHITE_SPACE_CODES = (
+    *range(0x09, 0x0E),
+    *(0x20, 0x85, 0xA0, 0x1680),
+    *range(0x2000, 0x200B),
+    *(0x2028, 0x2029, 0x202F, 0x205F, 0x3000),
 )
+WHITE_SPACE = "".join(map(chr, _WHITE_SPACE_CODES))
 
 DECIMAL_PATTERN = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
 EXPONENT_PATTERN = r"[eE][+-]?[0-9]++"

@@ -7,7 +7,7 @@ from typing import Any, NamedTuple
 from urllib.parse import urlparse
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from freightbook.sources.scratch import is_local, scratch_path
 from freightbook.sources.table import empty_table
@@ -49,7 +49,7 @@ class JdbcTable:
 
     def read(self) -> DataFrame:
         """All rows, as they are when the DataFrame is computed."""
-        return self._read_in_ranges(self.name, list(self._types))
+        return self._read_in_parallel(self.name, list(self._types))
 
     def distinct(self, column: str) -> DataFrame:
         """The values that a column holds. Control numbers are reduced by the database.
@@ -58,7 +58,7 @@ class JdbcTable:
         """
         if column != "controlno":
             return self.read().select(column).distinct()
-        return self._read_in_ranges(f"(SELECT DISTINCT controlno FROM {self.name}) t", [column])
+        return self._read_in_parallel(f"(SELECT DISTINCT controlno FROM {self.name}) t", [column])
 
     def append(self, rows: DataFrame) -> None:
         """Add all rows in one transaction, each exactly once.
@@ -99,25 +99,17 @@ class JdbcTable:
             url=self.url, dbtable=table
         ).mode("append").save()
 
-    def _read_in_ranges(self, source: str, columns: list[str]) -> DataFrame:
+    def _read_in_parallel(self, source: str, columns: list[str]) -> DataFrame:
+        """Deal the batches out to the connections. Ranges would be uneven, as numbers have gaps."""
         if not self._exists():
             return self._empty.select(columns)
-        bounds = f"(SELECT MIN(controlno) AS low, MAX(controlno) AS high FROM {self.name}) t"
-        low, high = self._reader(bounds).load().first()
-        reader = self._reader(source)
-        if low != high:
-            reader = reader.options(
-                partitionColumn="controlno",
-                lowerBound=int(low),
-                upperBound=int(high),
-                numPartitions=self.connections,
-            )
-        typed = [f"CAST({name} AS {self._types[name]}) AS {name}" for name in columns]
-        return reader.load().selectExpr(*typed)
-
-    def _reader(self, source: str) -> DataFrameReader:
-        options = {"fetchsize": ROWS_PER_ROUND_TRIP, "preferTimestampNTZ": True} | self.options
-        return self.spark.read.format("jdbc").options(**options, url=self.url, dbtable=source)
+        remainder = f"COALESCE(ABS({{fn MOD(controlno, {self.connections})}}), 0)"
+        shares = [f"{remainder} = {share}" for share in range(self.connections)]
+        options = {"fetchsize": str(ROWS_PER_ROUND_TRIP), "preferTimestampNTZ": "true"}
+        rows = self.spark.read.jdbc(
+            self.url, source, predicates=shares, properties=options | self.options
+        )
+        return rows.selectExpr(*(f"CAST({c} AS {self._types[c]}) AS {c}" for c in columns))
 
     def _exists(self) -> bool:
         *qualifiers, table = map(self._folded, self.name.split("."))

@@ -70,7 +70,9 @@ def _application_folder(context: SparkContext, shared_folder: str) -> str:
     folder = f"{shared_folder.rstrip('/')}/freightbook-{uuid4().hex}"
     file_system, made = _make_folder(context, folder)
     file_system.deleteOnExit(made)
-    return folder
+    is_mounted = file_system.getUri().getScheme() == "file"
+    # Without its scheme, Arrow would take a path on the default file system for a local one.
+    return folder if is_mounted else str(file_system.makeQualified(made))
 
 
 def _make_folder(context: SparkContext, folder: str) -> tuple[JavaObject, JavaObject]:

@@ -6,6 +6,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from freightbook import schemas
+from freightbook.functions.text import matches
 from freightbook.sources.filesystem import Folder
 from freightbook.sources.folders import read_upload_folders
 from freightbook.sources.table import Table
@@ -65,10 +66,19 @@ def open_stores(spark: SparkSession, root: str) -> Stores[Table]:
 def read_registry(spark: SparkSession, root: str) -> DataFrame:
     """The clients of the feed under ``root``, from ``client_registry.csv`` or ``.parquet``."""
     reader = spark.read.schema(schemas.REGISTRY)
-    if Folder(spark, root).exists("client_registry.csv"):
-        options = {"header": True, "enforceSchema": False, "mode": "FAILFAST"}
-        return reader.csv(f"{root}/client_registry.csv", **options)
-    return reader.parquet(f"{root}/client_registry.parquet")
+    if not Folder(spark, root).exists("client_registry.csv"):
+        return reader.parquet(f"{root}/client_registry.parquet")
+    strictly = {"header": True, "enforceSchema": False, "mode": "FAILFAST"}
+    return _checked(reader.csv(f"{root}/client_registry.csv", **strictly))
+
+
+def _checked(registry: DataFrame) -> DataFrame:
+    """Refuse a hand-kept registry under which a file could be ingested twice or misnamed."""
+    well_named = f"if({matches('client_name', '[A-Za-z0-9]+')}, lower(client_name), NULL)"
+    counts = ["count(*)", "count(DISTINCT client_id)", f"count(DISTINCT {well_named})"]
+    if len(set(registry.selectExpr(*counts).first())) > 1:
+        raise ValueError("Each client needs its own id, and its own name of letters and digits.")
+    return registry
 
 
 def read_uploads(spark: SparkSession, root: str) -> DataFrame:

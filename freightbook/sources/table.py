@@ -121,6 +121,14 @@ class Table:
         held = current.where(f"{_DATA_FILE} IN ({text_list(names)})" if names else "false")
         self._commit(change(held), _Commit(replaces=names, progress=progress or {}))
 
+    def leftovers(self) -> list[str]:
+        """The replaced data files and unfinished writes, which the table's owner may delete."""
+        paths, replaced = self._files()
+        unused = set(replaced)
+        files = [uri for uri in self._scan(paths).inputFiles() if uri.rpartition("/")[2] in unused]
+        unfinished = set(self._started()) - self._commits().keys()
+        return sorted(files + [self._rows_path(number) for number in unfinished])
+
     def _commit(self, rows: DataFrame, commit: _Commit) -> None:
         number = max(self._started(), default=0) + 1
         rows.to(StructType.fromDDL(self.schema)).write.parquet(self._rows_path(number))

@@ -16,9 +16,12 @@ from freightbook.sources.folders import (
     stream_upload_folders,
 )
 from freightbook.sources.monthly import MonthlyFacts
+from freightbook.sources.stores import read_registry
 from freightbook.streaming.progress import Journal
 from tests.support import CLOCK, charges, files_in, frame, tuples
 
+REGISTRY = b"client_id,client_name,client_order\n11,Zeta,0\n"
+
 
 def put(root: Path, files: dict[str, bytes]) -> None:
     for name, content in files.items():
@@ -29,7 +32,7 @@ def put(root: Path, files: dict[str, bytes]) -> None:
 @pytest.fixture
 def command(spark, tmp_path, capsys):
     """Runs a command on a feed with one client, and returns what it prints."""
-    put(tmp_path, {"feed/client_registry.csv": b"client_id,client_name,client_order\n11,Zeta,0\n"})
+    put(tmp_path, {"feed/client_registry.csv": REGISTRY})
 
     def run(name, *arguments):
         main([name, str(tmp_path / "feed"), *map(str, arguments)], spark)
@@ -65,6 +68,20 @@ def test_the_folder_stream_gives_the_rows_of_the_folder_read(spark, tmp_path):
     assert seen == tuples(read_upload_folders(spark, folders).drop(ADDRESS))
 
 
+def test_uploads_may_lie_under_several_roots(spark, tmp_path, registry, stores):
+    put(tmp_path, {"east/Zeta/uploads/a": charges("1"), "west/Acme/uploads/a": charges("2")})
+    east, west = (read_upload_folders(spark, str(tmp_path / root)) for root in ("east", "west"))
+    ingest(east.unionByName(west), registry, stores, CLOCK)
+    assert tuples(stores.archive.read(), "content") == [(charges("1"),), (charges("2"),)]
+
+
+@pytest.mark.parametrize("second_client", [b"12,ZETA,1", b"11,Acme,1", b"12,Ac_me,1"])
+def test_an_ambiguous_registry_is_refused(spark, tmp_path, second_client):
+    put(tmp_path, {"client_registry.csv": REGISTRY + second_client})
+    with pytest.raises(ValueError):
+        read_registry(spark, str(tmp_path))
+
+
 def test_a_folder_zone_never_overwrites(spark, tmp_path):
     put(tmp_path, {"a": b"old"})
     objects = [{"raw_name": name, "content": b"\xff\x00new"} for name in ("a", "b.gz")]
@@ -114,6 +131,7 @@ def test_a_feed_is_streamed_repaired_queried_and_published(spark, tmp_path, comm
 
     put(uploads, {"c.csv": charges("5")})
     assert command("prune") == ["prune: removed 3"]
+    assert {"/staged_files/" in path for path in command("leftovers")} == {True}
     assert command("reload") == ["reload: replaced 1"]
     assert command("purge") == ["purge: removed 1"]
     command("publish", tmp_path / "monthly")

@@ -52,6 +52,15 @@ def test_replace_rewrites_only_the_files_that_hold_a_key(table, rows):
     assert tuples(table.read(), "note") == [("b",), ("c",), ("d",), ("inserted",), ("new",)]
 
 
+def test_leftovers_are_the_files_that_no_longer_count(tmp_path, table, rows):
+    table.append(rows((1, "a"), (2, "b")).coalesce(1))
+    replaced = table.read().inputFiles()
+    table.replace(rows((1, "")).select("batch"))
+    unfinished = str(tmp_path / "table/commit-00000003/rows")
+    rows((3, "c")).write.parquet(unfinished)
+    assert table.leftovers() == sorted([*replaced, unfinished])
+
+
 def test_a_branch_leaves_its_source_alone(tmp_path, table, rows):
     table.append(rows((1, "a"), (2, "b"), (3, "c")))
     table.replace(rows((1, "")).select("batch"))
