@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from freightbook import schemas
@@ -10,7 +11,36 @@ from freightbook.models.anomalies import rank_unusual_shipments, score_charge_an
 from freightbook.models.categories import learn_charge_categories, predict_categories
 from freightbook.models.rates import RATE_INPUTS, fit_rates, learn_freight_rates
 from freightbook.models.segments import HABITS, assign_segments, segment_accounts
-from tests.support import fact, frame, tuples
+from tests.support import arrow_table, fact, frame, tuples
+
+
+@pytest.fixture
+def feed_of(tmp_path):
+    def write(facts):
+        pq.write_table(arrow_table(schemas.FACTS, facts), tmp_path / "invoice_facts.parquet")
+        return str(tmp_path)
+
+    return write
+
+
+def test_a_known_rate_card_is_recovered_without_the_held_out_batches(spark, feed_of):
+    chance, rows, list_prices = random.Random(6), [], {}
+    for index in range(3000):
+        service, zone, pounds = chance.choice("ab"), chance.randrange(2, 6), chance.uniform(1, 90)
+        price = list_prices[str(index)] = {"a": 1, "b": 4}[service] * (3 + zone) * (1 + pounds / 20)
+        number = None if index % 7 == 0 else index
+        is_misleading = number is None or number % 5 == 0 or chance.random() < 0.005
+        unit, per_pound = chance.choice([("LB", 1), (None, 1), (" kg", 0.4536)])
+        rows.append(
+            fact(controlno=number, trackingnumber=str(index), chargecategory="FREIGHT")
+            | {"servicetypecode": service, "zone": str(zone), "weightunit": unit}
+            | {"billedweight": pounds * per_pound, "freightamt": 9999.0 if is_misleading else price}
+        )
+
+    lines = learn_freight_rates(spark, feed_of(rows)).where("held_out").toPandas()
+
+    errors = (lines.expected_freight / lines.trackingnumber.map(list_prices) - 1).abs()
+    assert errors.median() < 0.02
 
 
 def test_learned_rates_beat_the_median_of_each_service(spark, sample_feed):
@@ -43,6 +73,17 @@ def test_learned_categories_beat_the_commonest_one(spark, sample_feed):
     assert set(lines.predicted_category) <= set(train.chargecategory)
 
 
+def test_held_out_labels_are_not_learned(spark, feed_of):
+    labels = [(1, "FUEL"), (5, "TAX"), (-10, "TAX"), (None, "TAX"), (5, None)]
+    rows = [fact(controlno=n, chargedescription="Levy", chargecategory=kind) for n, kind in labels]
+    predicted = learn_charge_categories(spark, feed_of([*rows, fact(chargecategory="TAX")]))
+    assert tuples(predicted.groupBy("row_role", "predicted_category").count()) == [
+        ("held_out", "FUEL", 3),
+        ("train", "FUEL", 1),
+        ("unlabeled", "FUEL", 1),
+    ]
+
+
 def test_unseen_descriptions_are_judged_by_their_words(spark):
     examples = {
         ("Fuel levy", "FUEL"): 30,
@@ -78,6 +119,29 @@ def test_segments_are_compact_and_accounts_lie_nearest_their_own(spark, sample_f
     assert distances.min(axis=1).sum() < ((points - points.mean(axis=0)) ** 2).sum() / 2
 
 
+def test_planted_habits_become_the_segments(spark, feed_of):
+    chance = random.Random(8)
+    plain = fact(chargecategory="FREIGHT", groundservicecode="N/A", shippercountry="US")
+    habits = {
+        "plain": {},
+        "heavy": {"billedweight": 20.0},
+        "ground": {"groundservicecode": "015"},
+        "abroad": {"recipientcountry": "us"},
+    }
+    rows = [plain] + [
+        plain | {"accountnumber": f"{name} {account}"} | (habit if chance.random() < 0.9 else {})
+        for name, habit in habits.items()
+        for account in range(15)
+        for _ in range(40)
+    ]
+
+    accounts = segment_accounts(spark, feed_of(rows))
+
+    pairs = set(tuples(accounts, "split_part(accountnumber, ' ', 1)", "segment"))
+    assert sorted(segment for _, segment in pairs) == [0, 1, 2, 3]
+    assert {name for name, _ in pairs} == habits.keys()
+
+
 @pytest.mark.parametrize("shares", [[0.0], [0.0, 0.001, 0.002, 1.0]])
 def test_few_kinds_of_account_get_a_segment_each(spark, shares):
     rows = [dict.fromkeys(HABITS, share) for share in shares + [0.0] * 50]
