@@ -4,8 +4,11 @@ import pytest
 
 from freightbook.audits import duckdb_sql as audits_sql
 from freightbook.catalog import named_queries
+from freightbook.operators import partitioning
 from freightbook.plans import duckdb_sql as plans_sql
 from freightbook.reports import duckdb_sql as reports_sql
+from freightbook.session import settings
+from freightbook.sources import contents
 from tests.support import assert_matches_sql
 
 QUERIES = named_queries()
@@ -24,6 +27,14 @@ def test_query_matches_its_statement(spark, request, feed, name):
     assert_matches_sql(QUERIES[name](spark, folder), STATEMENTS[name], folder)
 
 
+@pytest.mark.parametrize("name", ["ingest_and_load", "reload_corrected_files"])
+def test_the_plans_for_large_runs_give_the_same_rows(spark, awkward_feed, monkeypatch, name):
+    monkeypatch.setattr(contents, "MOST_FILES_TO_BROADCAST", 0)
+    monkeypatch.setattr(partitioning, "LARGE_FILE_RECORDS", 3)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_matches_sql(QUERIES[name](spark, awkward_feed), STATEMENTS[name], awkward_feed)
+
+
 def test_only_estimates_and_models_lack_a_statement():
     assert QUERIES.keys() - STATEMENTS.keys() == {
         "approx_charge_quantiles",
