@@ -22,16 +22,21 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, first: int = 1
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     placed = ordered.select("*", *named(_range="spark_partition_id()", _place=in_range))
     ranged = materialize(placed, "numbered")
-    number = f"{first}L + {_count_in_earlier_ranges(ranged, 'true')} + _place"
+    number = f"{first}L + {_sum_of_earlier_ranges(ranged, '1')} + _place"
     return ranged.select(*rows.columns, *named(**{name: number}))
 
 
 def running_count(rows: DataFrame, order: Sequence[str], counted: str, name: str) -> DataFrame:
     """Add how many rows up to and including each row meet the condition ``counted``."""
+    return running_total(rows, order, f"if({counted}, 1, 0)", name)
+
+
+def running_total(rows: DataFrame, order: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add the sum of the whole number ``value`` over all rows up to and including each row."""
     placed = rows.repartitionByRange(*order).select("*", *named(_range="spark_partition_id()"))
     ranged = materialize(placed, "ranges")
-    in_range = f"count_if({counted}) OVER (PARTITION BY _range ORDER BY {', '.join(order)})"
-    total = f"{_count_in_earlier_ranges(ranged, counted)} + {in_range}"
+    in_range = f"sum({value}) OVER (PARTITION BY _range ORDER BY {', '.join(order)})"
+    total = f"{_sum_of_earlier_ranges(ranged, value)} + {in_range}"
     return ranged.select(*rows.columns, *named(**{name: total}))
 
 
@@ -63,8 +68,8 @@ def with_history(
     )
 
 
-def _count_in_earlier_ranges(ranged: DataFrame, counted: str) -> str:
+def _sum_of_earlier_ranges(ranged: DataFrame, value: str) -> str:
     """An expression over ``_range``. It collects one number per shuffle partition."""
-    sizes = dict(ranged.groupBy("_range").agg(*named(size=f"count_if({counted})")).collect())
+    sizes = dict(ranged.groupBy("_range").agg(*named(size=f"sum({value})")).collect())
     starts = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=0)
     return f"array({', '.join(f'{start}L' for start in starts)})[_range]"

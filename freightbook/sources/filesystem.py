@@ -29,12 +29,12 @@ class Folder:
         finally:
             stream.close()
 
-    def create(self, name: str, text: str = "") -> None:
+    def create(self, name: str, content: str | bytes = "") -> None:
         """Make a file that readers see whole or not at all. Fails if the name is taken."""
         draft = self._at(f"_draft-{uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         target = self._at(name)

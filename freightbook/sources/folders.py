@@ -57,7 +57,7 @@ def list_upload_folders(spark: SparkSession, location: str) -> DataFrame:
 
 def read_upload_folders(spark: SparkSession, location: str) -> DataFrame:
     """The uploads that are there now. A file is fetched only if a query needs its ``content``."""
-    file_system, root = _open(location)
+    file_system, root = open_location(location)
     if file_system.get_file_info(root).type != fs.FileType.Directory:
         raise FileNotFoundError(location)
     return _with_content(list_upload_folders(spark, location), location, "file_path")
@@ -128,7 +128,7 @@ class FolderZone:
 
         So a task that runs again after losing its executor only finishes what is left.
         """
-        store = partial(_store_objects, location=_absolute(self.location))
+        store = partial(_store_objects, location=absolute_location(self.location))
         stored = rows.select(self._name, "content").mapInArrow(store, "objects bigint")
         stored.write.format("noop").mode("append").save()
 
@@ -142,25 +142,27 @@ def download(files: DataFrame) -> DataFrame:
 
 
 def _list(folders: DataFrame, location: str) -> DataFrame:
-    return folders.mapInArrow(partial(_list_folders, location=_absolute(location)), _LISTING)
+    return folders.mapInArrow(partial(_list_folders, location=absolute_location(location)), _LISTING)
 
 
 def _with_content(listing: DataFrame, location: str, path: str) -> DataFrame:
-    address = f"struct({text_literal(_absolute(location))} AS location, {path} AS path, size_bytes)"
+    address = f"struct({text_literal(absolute_location(location))} AS location, {path} AS path, size_bytes)"
     located = materialize(listing, "listing").withColumn(ADDRESS, F.expr(address))
     return download(located.drop("size_bytes"))
 
 
-def _absolute(location: str) -> str:
+def absolute_location(location: str) -> str:
+    """A path or URI in a form that means the same in every task."""
     return location if ":/" in location else os.path.abspath(location)
 
 
-def _open(location: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(_absolute(location))
+def open_location(location: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path or URI, and the path within it."""
+    return fs.FileSystem.from_uri(absolute_location(location))
 
 
 def _list_folders(batches: Iterable[pa.RecordBatch], location: str) -> Iterator[pa.RecordBatch]:
-    file_system, root = _open(location)
+    file_system, root = open_location(location)
     for batch in batches:
         for folder in batch["folder"].to_pylist():
             selector = fs.FileSelector(f"{root}/{folder}", allow_not_found=True)
@@ -178,7 +180,7 @@ def _list_folders(batches: Iterable[pa.RecordBatch], location: str) -> Iterator[
 
 def _fetch_objects(locations: pa.Array, paths: pa.Array) -> pa.Array:
     """The bytes of each file; none if it has gone since it was listed."""
-    opened = {location: _open(location) for location in locations.unique().to_pylist()}
+    opened = {location: open_location(location) for location in locations.unique().to_pylist()}
 
     def fetch(location: str, path: str) -> bytes:
         file_system, root = opened[location]
@@ -192,7 +194,7 @@ def _fetch_objects(locations: pa.Array, paths: pa.Array) -> pa.Array:
 
 
 def _store_objects(batches: Iterable[pa.RecordBatch], location: str) -> Iterator[pa.RecordBatch]:
-    file_system, root = _open(location)
+    file_system, root = open_location(location)
     file_system.create_dir(f"{root}/{_UNFINISHED}")
     for batch in batches:
         for name, content in zip(batch[0].to_pylist(), batch[1]):

@@ -18,8 +18,12 @@ _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new path, which lasts until the enclosing ``scratch_scope`` or the application ends."""
-    folder = _scope.get() or _application_folder(spark.sparkContext, _shared_folder(spark))
-    return f"{folder}/{label}-{uuid4().hex}"
+    return f"{_scope.get() or application_folder(spark)}/{label}-{uuid4().hex}"
+
+
+def application_folder(spark: SparkSession) -> str:
+    """The shared scratch folder that lasts until the application ends."""
+    return _application_folder(spark.sparkContext, _shared_folder(spark))
 
 
 @contextmanager
