@@ -7,8 +7,9 @@ the median of each cell of similar lines, which shrinks the input and disarms mi
 
 from dataclasses import dataclass
 
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 
 from freightbook.functions.dates import readable_date
@@ -23,82 +24,95 @@ from freightbook.sources.snapshot import Snapshot
 RATE_INPUTS = ("servicetypecode", "zone", "billedweight", "weightunit", "shipdate")
 POUNDS_PER_KILOGRAM = 2.20462
 
-# The weight curve bends at every doubling from 1 to 4,096 pounds, and is flat outside.
-_DOUBLINGS = 12
-# Hashing the categories fixes the model's size, whatever codes the files hold.
-_FEATURE_SLOTS = 1024
+# Beyond this logarithm, a price would be zero or infinite as a double.
+_LOG_LIMIT = 700
 
-_POUNDS = f"billedweight * if({normalized_code('weightunit')} = 'KG', {POUNDS_PER_KILOGRAM}D, 1D)"
+_UNIT = f"if({normalized_code('weightunit')} = 'KG', {POUNDS_PER_KILOGRAM}D, 1D)"
+_LOG_POUNDS = f"log2(billedweight) + log2({_UNIT})"
 _CATEGORIES = {
-    "service": f"coalesce({normalized_code('servicetypecode')}, '')",
-    "distance": f"coalesce({normalized_code('zone')}, '')",
+    "service": normalized_code("servicetypecode"),
+    "distance": normalized_code("zone"),
     "tariff_year": f"string(year({readable_date('shipdate')}))",
 }
 # Weights that differ by less than about one percent are priced alike.
-_LOG_WEIGHT = f"rint(least(log2(greatest({_POUNDS}, 1D)), {_DOUBLINGS}D) * 64) / 64"
-_DERIVED = {
+_LOG_WEIGHT = f"rint(coalesce({_LOG_POUNDS}, 0D) * 64) / 64"
+_CROSSED = {
     "service_distance": "concat(service, '/', distance)",
     "service_weight": "concat(service, '/', string(floor(log_weight)))",
-    **{f"above_{bend}": f"greatest(log_weight - {bend}, 0D)" for bend in range(_DOUBLINGS)},
 }
 
 
 @dataclass(frozen=True)
 class RateModel:
-    """A fitted regression, if the prices varied, and the range of log prices that it has seen."""
+    """A fitted regression, or the one log price that was seen if the prices did not vary.
 
-    regression: LinearRegressionModel | None
-    lowest: float
-    highest: float
+    The weight curve has ``bends`` at the doublings of weight that training has seen. Its first and
+    last segments go on without end.
+    """
+
+    regression: PipelineModel | float
+    bends: list[int]
 
     def price(self, lines: DataFrame) -> DataFrame:
         """Add ``expected_freight``, which is positive and finite for any input."""
-        if self.regression is None:
-            return lines.selectExpr("*", f"exp({self.lowest!r}D) AS expected_freight")
-        bounded = f"least(greatest(prediction, {self.lowest!r}D), {self.highest!r}D)"
+        if isinstance(self.regression, float):
+            return lines.selectExpr("*", f"exp({self.regression!r}D) AS expected_freight")
+        finite = f"least(greatest(prediction, -{_LOG_LIMIT}D), {_LOG_LIMIT}D)"
         # The regression runs once per distinct input, which gives a rate card to look lines up in.
         described, inputs = _with_inputs(lines), [*_CATEGORIES, "log_weight"]
-        scored = self.regression.transform(_with_features(described.select(*inputs).distinct()))
-        rate_card = scored.selectExpr(*inputs, f"exp({bounded}) AS expected_freight")
+        cases = _with_terms(described.select(*inputs).distinct(), self.bends)
+        scored = self.regression.transform(cases)
+        rate_card = scored.selectExpr(*inputs, f"exp({finite}) AS expected_freight")
         return attach(described, materialize(rate_card, "rate-card"), inputs).drop(*inputs)
 
 
 def fit_rates(lines: DataFrame) -> RateModel:
-    """Learn ``freightamt`` from freight lines whose price and weight are positive."""
+    """Learn ``freightamt`` from freight lines whose price and weight are positive.
+
+    The model has one coefficient for each category, pair of categories and bend that occurs.
+    """
     cells = (
         _with_inputs(lines)
         .groupBy(*_CATEGORIES, *named(weight_band="floor(log_weight * 3)"))
         .agg(
             *named(
                 lines="count(*)",
-                log_weight="avg(log_weight)",
+                log_weight="approx_percentile(log_weight, 0.5, 200)",
                 log_price="approx_percentile(ln(freightamt), 0.5, 200)",
             )
         )
     )
     cells = materialize(cells, "rate-cells")
-    lowest, highest = cells.selectExpr("min(log_price)", "max(log_price)").first()
+    # A double has some 2,100 doublings, which bounds their set.
+    lowest, highest, doublings = cells.selectExpr(
+        "min(log_price)", "max(log_price)", "collect_set(floor(log_weight))"
+    ).first()
     if lowest == highest:
-        return RateModel(None, lowest or 0.0, highest or 0.0)
-    ridge = LinearRegression(
-        labelCol="log_price",
-        weightCol="lines",
-        regParam=1e-4,
-        standardization=False,
-        solver="normal",
-    )
-    return RateModel(ridge.fit(_with_features(cells)), lowest, highest)
+        return RateModel(lowest or 0.0, [])
+
+    bends, kinds = sorted(doublings)[1:], [*_CATEGORIES, *_CROSSED]
+    codes, flags = [f"{kind}_code" for kind in kinds], [f"{kind}_flags" for kind in kinds]
+    curve = ["log_weight", *(f"above_{place}" for place in range(len(bends)))]
+    steps = [
+        StringIndexer(inputCols=kinds, outputCols=codes, handleInvalid="keep"),
+        OneHotEncoder(inputCols=codes, outputCols=flags),
+        VectorAssembler(inputCols=flags + curve, outputCol="features"),
+        LinearRegression(
+            labelCol="log_price", weightCol="lines", regParam=1e-4, standardization=False
+        ),
+    ]
+    return RateModel(Pipeline(stages=steps).fit(_with_terms(cells, bends)), bends)
 
 
 def _with_inputs(lines: DataFrame) -> DataFrame:
-    return lines.select("*", *named(**_CATEGORIES, log_weight=_LOG_WEIGHT))
+    # The mark lets a null or empty code be a category too.
+    marked = {name: f"concat_ws('', '=', {code})" for name, code in _CATEGORIES.items()}
+    return lines.select("*", *named(**marked, log_weight=_LOG_WEIGHT))
 
 
-def _with_features(rows: DataFrame) -> DataFrame:
-    hasher = FeatureHasher(
-        inputCols=[*_CATEGORIES, *_DERIVED], outputCol="features", numFeatures=_FEATURE_SLOTS
-    )
-    return hasher.transform(rows.select("*", *named(**_DERIVED)))
+def _with_terms(rows: DataFrame, bends: list[int]) -> DataFrame:
+    hinges = {f"above_{at}": f"greatest(log_weight - {bend}, 0D)" for at, bend in enumerate(bends)}
+    return rows.select("*", *named(**_CROSSED, **hinges))
 
 
 def learn_freight_rates(spark: SparkSession, snapshot_dir: str) -> DataFrame:

@@ -43,6 +43,17 @@ def test_a_known_rate_card_is_recovered_without_the_held_out_batches(spark, feed
     assert errors.median() < 0.02
 
 
+def test_prices_follow_the_card_from_letters_to_truckloads(spark):
+    def lines(weights):
+        priced = [fact(billedweight=pounds, freightamt=2 + pounds) for pounds in weights]
+        return frame(spark, schemas.FACTS, priced)
+
+    model = fit_rates(lines(np.geomspace(0.1, 20_000, 3000)))
+    priced = model.price(lines([0.1, 0.5, 3.0, 70.0, 5000.0, 10_000.0, 20_000.0, 30_000.0]))
+    for (ratio,) in tuples(priced, "expected_freight / freightamt"):
+        assert ratio == pytest.approx(1, abs=0.05)
+
+
 def test_learned_rates_beat_the_median_of_each_service(spark, sample_feed):
     lines = learn_freight_rates(spark, sample_feed).toPandas()
     train, test = lines[~lines.held_out], lines[lines.held_out]
