@@ -1,9 +1,12 @@
-"""All pairs of sets whose Jaccard similarity reaches a threshold, found exactly.
+"""All pairs of sets whose Jaccard similarity reaches a threshold.
 
 Sets are never compared all with all. Equal sets are first folded into one. Then items are put in
 one order, rarest first: two similar sets must share an item near the start of both (Xiao, Wang, Lin
 and Yu, "Efficient similarity joins for near duplicate detection", 2008). An item that a third of
-all sets hold comes last, and so brings no sets together. Only the pairs that pass are counted out.
+all sets hold comes last, and so brings no sets together. No similar pair is lost on the way.
+
+The pairs that pass are scored from MinHash signatures: the smallest hashes of all of a set's items.
+So a pair costs the same however large its sets are. Sets that fit their signatures score exactly.
 """
 
 from fractions import Fraction
@@ -11,10 +14,15 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 
 from freightbook.functions.sql import named
+from freightbook.operators.columns import computed_once
 from freightbook.operators.joins import attach, having_key
 from freightbook.operators.partitioning import kept_apart
 from freightbook.sources.scratch import materialize
 
+SIGNATURE_SIZE = 1000
+# An estimate is off by 0.016 or less in standard deviation, and passes with this much to spare.
+ESTIMATE_MARGIN = 0.05
+
 # Items of about equal rarity are ordered in this many steps.
 _STEPS_PER_RARITY = 1024
 # A join on a key with more rows than this is cut into tiles that different tasks work on.
@@ -26,21 +34,22 @@ def similar_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
 
     ``item`` is a fingerprint, and rows may repeat.
     """
-    shared, sets = _shared_items(members)
+    distinct = materialize(members.select("set_id", "item").distinct(), "set-members")
+    shared, sets = _shared_items(distinct)
     originals = sets.where("set_id = original").select("set_id", "size")
     items = materialize(shared.join(originals, "set_id"), "shared-items")
-    overlaps = _count_overlaps(_candidates(items, threshold), items)
-    union = "size_a + size_b - overlap"
-    similar = overlaps.where(
-        f"overlap * {threshold.denominator} >= ({union}) * {threshold.numerator}"
-    ).selectExpr("a", "b", f"overlap / ({union}) AS similarity")
+    candidates = materialize(_candidates(items, threshold), "candidate-pairs")
+    passes = f"""if(greatest(size_a, size_b) < {SIGNATURE_SIZE},
+        overlap * {threshold.denominator} >= compared * {threshold.numerator},
+        overlap >= compared * {float(threshold) - ESTIMATE_MARGIN}D)"""
+    similar = _compare_signatures(candidates, distinct).where(passes)
+    similar = materialize(similar.selectExpr("a", "b", "overlap / compared AS similarity"), "pairs")
     equal = sets.where("set_id = original AND copies > 1").selectExpr("set_id", "set_id", "1D")
     return _for_all_copies(similar.union(equal), sets)
 
 
-def _shared_items(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _shared_items(distinct: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The memberships of items that several sets hold, and each set's size and equal sets."""
-    distinct = materialize(members.select("set_id", "item").distinct(), "set-members")
     holders = distinct.groupBy("item").agg(*named(holders="count(*)")).where("holders > 1")
     shared = attach(distinct, holders, ["item"]).where("holders IS NOT NULL")
 
@@ -91,14 +100,27 @@ def _candidates(items: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
-def _count_overlaps(candidates: DataFrame, items: DataFrame) -> DataFrame:
-    """Add ``overlap`` by looking up each item of the smaller set in the larger."""
-    probes = candidates.join(items.selectExpr("set_id AS a", "item"), "a")
-    return (
-        having_key(probes, items.selectExpr("set_id AS b", "item"))
-        .groupBy("a", "b", "size_a", "size_b")
-        .agg(*named(overlap="count(*)"))
+def _compare_signatures(candidates: DataFrame, members: DataFrame) -> DataFrame:
+    """Add how many items are ``compared``, and the ``overlap`` among them.
+
+    Those are all items up to the ``reach`` of both signatures: the hash to which each is complete.
+    """
+    involved = candidates.selectExpr("explode(array(a, b)) AS set_id").distinct()
+    reach = f"if(count(*) < {SIGNATURE_SIZE}, {2**63 - 1}L, max(item.high))"
+    signatures = (
+        having_key(members, involved)
+        .select("*", *named(place="row_number() OVER (PARTITION BY set_id ORDER BY item.high)"))
+        .where(f"place <= {SIGNATURE_SIZE}")
+        .groupBy("set_id")
+        .agg(*named(hashes="collect_list(item.high)", reach=reach))
     )
+    signatures = materialize(signatures, "signatures")
+    pairs = kept_apart(candidates, "a", "b")
+    for side in "ab":
+        pairs = attach(pairs, signatures.toDF(side, f"of_{side}", f"reach_{side}"), [side])
+    within_reach = "size(filter(concat(of_a, of_b), hash -> hash <= least(reach_a, reach_b)))"
+    counted = computed_once(pairs, overlap="size(array_intersect(of_a, of_b))", both=within_reach)
+    return counted.select(*candidates.columns, "overlap", *named(compared="`both` - overlap"))
 
 
 def _for_all_copies(pairs: DataFrame, sets: DataFrame) -> DataFrame:

@@ -17,7 +17,10 @@ LINE_COLUMNS = ("invoicenumber", "trackingnumber", "chargedescription", "chargea
 
 
 def find_similar_batches(facts: DataFrame, threshold: Fraction = Fraction(7, 10)) -> DataFrame:
-    """The pairs of batches that share at least ``threshold`` of the distinct lines in either."""
+    """The pairs of batches that share at least ``threshold`` of the distinct lines in either.
+
+    The share is exact for batches of under a thousand lines, and a close estimate for larger ones.
+    """
     members = facts.where("controlno IS NOT NULL AND trackingnumber IS NOT NULL").select(
         *named(set_id="controlno", item=fingerprint(LINE_COLUMNS))
     )

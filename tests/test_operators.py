@@ -86,6 +86,23 @@ def test_similar_sets_are_exactly_those_found_by_comparing_all_pairs(spark, thre
     ]
 
 
+def test_sets_larger_than_their_signatures_are_scored_closely(spark):
+    spans = [(0, end) for end in (20_000, 20_000, 14_100, 900, 1200)]
+    spans += [(1000, 21_000), (9000, 29_000)]
+    bounds = [(set_id, *span) for set_id, span in enumerate(spans)]
+    members = spark.createDataFrame(bounds, ["set_id", "a", "b"])
+    rows = members.selectExpr("set_id", "explode(sequence(a, b - 1)) AS value")
+    items = rows.selectExpr("set_id", f"{fingerprint(['value'])} AS item")
+
+    found = {(a, b): share for a, b, share in tuples(similar_sets(items, Fraction(7, 10)))}
+
+    sets = [set(range(*span)) for span in spans]
+    for a, b in combinations(range(len(sets)), 2):
+        truth = len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+        assert truth < 0.7 or (a, b) in found
+        assert found.get((a, b), truth) == pytest.approx(truth, abs=0.05)
+
+
 def test_a_join_to_grouped_rows_splits_the_hot_key(spark):
     rows = spark.range(0, 60_000, numPartitions=8).selectExpr(
         "if(id % 3 = 0, id, NULL) AS key", "sha2(string(id), 256) AS payload"
