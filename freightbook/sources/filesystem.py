@@ -1,12 +1,18 @@
 """Small bookkeeping files on whichever file system Spark writes its data to."""
 
+import re
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
+def literal_path(path: str) -> str:
+    """A path in which Spark's readers take no character for a wildcard."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Folder:
-    """A folder behind a Hadoop URI. It never removes anything."""
+    """A folder behind a Hadoop URI. It never removes or overwrites anything."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
@@ -31,16 +37,25 @@ class Folder:
 
     def create(self, name: str, content: str | bytes = "") -> None:
         """Make a file that readers see whole or not at all. Fails if the name is taken."""
-        draft = self._at(f"_draft-{uuid4().hex}")
-        stream = self._fs.create(draft, False)
+        draft = f"_draft-{uuid4().hex}"
+        stream = self._fs.create(self._at(draft), False)
         try:
             stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
-        target = self._at(name)
+        self.rename(draft, name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file or subfolder another name. Fails if that name is taken."""
+        target = self._at(new_name)
         self._fs.mkdirs(target.getParent())
-        if self._fs.exists(target) or not self._fs.rename(draft, target):
-            raise FileExistsError(f"{self.path}/{name}")
+        if self._fs.exists(target) or not self._fs.rename(self._at(name), target):
+            raise FileExistsError(f"{self.path}/{new_name}")
+
+    def uri(self) -> str:
+        """The folder's full address, with its scheme and without percent-encoding."""
+        uri = self._fs.makeQualified(self._to_path(self.path)).toUri()
+        return f"{uri.getScheme()}://{uri.getAuthority() or ''}{uri.getPath()}"
 
     def _at(self, name: str):
         return self._to_path(f"{self.path}/{name}")

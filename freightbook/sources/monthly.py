@@ -1,12 +1,11 @@
-"""Fact rows in one folder per invoice month, where a month can be read or replaced alone.
+"""Fact rows in one folder per invoice month, where a month can be read or replaced alone::
 
-Each publication writes a new edition of the months it covers, and then a record that names them::
+    invoice_month=2025-05-01/part-*.parquet
+    _editions/2/previous/invoice_month=2025-05-01/part-*.parquet
 
-    invoice_month=2025-05-01/edition=2/part-*.parquet
-    _editions/2.published
-
-Readers take the latest published edition of each month. They never see a half-replaced month, a
-failed publication changes nothing, and no file is deleted.
+Any reader of partitioned Parquet sees each row once. A publication is written out of sight and then
+swapped in by two renames per month. The folders that it replaces are kept as that edition's
+history, so nothing is deleted. A swap that was interrupted is finished by the next publication.
 """
 
 import json
@@ -16,16 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from freightbook import schemas
 from freightbook.functions.dates import invoice_month, is_in_month
-from freightbook.functions.sql import named, text_list
+from freightbook.functions.sql import named
 from freightbook.sources.filesystem import Folder
 from freightbook.sources.table import empty_table
 
-_SCHEMA = f"{schemas.FACTS}, invoice_month date, edition int"
+_SCHEMA = f"{schemas.FACTS}, invoice_month date"
 _EDITIONS = "_editions"
 _MONTH_FOLDER = "invoice_month="
 # What Spark calls the folder of the rows without a month.
-_UNDATED = "__HIVE_DEFAULT_PARTITION__"
-_MONTH_NAME = f"coalesce(string(invoice_month), '{_UNDATED}')"
+_UNDATED = f"{_MONTH_FOLDER}__HIVE_DEFAULT_PARTITION__"
 
 
 class MonthlyFacts:
@@ -40,55 +38,46 @@ class MonthlyFacts:
 
     def publish(self, facts: DataFrame, month: date | None = None) -> None:
         """Make the dataset equal to ``facts``: in one ``month``, or in all if none is given."""
+        latest = max(map(int, self._folder.names(_EDITIONS)), default=0)
+        if not latest and self._folder.names():
+            raise FileExistsError(f"{self._folder.path} holds something other than this dataset.")
+        self._swap_in(f"{_EDITIONS}/{latest}")
+
         rows = facts.select(*schemas.FACT_COLUMNS, *named(invoice_month=invoice_month()))
-        if month is None:
-            covered = set(self._current_editions())
-        else:
-            covered = {month.replace(day=1).isoformat()}
+        outgoing = self._month_folders()
+        if month is not None:
             rows = rows.where(is_in_month("invoicedate", month))
-
-        edition = max(self._editions("started"), default=0) + 1
-        self._folder.create(f"{_EDITIONS}/{edition}.started")
+            outgoing = [name for name in outgoing if name.endswith(f"={month:%Y-%m}-01")]
+        edition = f"{_EDITIONS}/{latest + 1}"
         # Rebalancing gives a small month one file and cuts a large one into many tasks.
-        (
-            rows.hint("rebalance", "invoice_month")
-            .selectExpr("*", f"{edition} AS edition")
-            .write.partitionBy("invoice_month", "edition")
-            .parquet(self._folder.path, mode="append")
-        )
-        months = sorted(covered.union(self._months_in(edition)))
-        self._folder.create(f"{_EDITIONS}/{edition}.published", json.dumps(months))
+        writer = rows.hint("rebalance", "invoice_month").write.partitionBy("invoice_month")
+        writer.parquet(f"{self._folder.path}/{edition}/incoming")
+        self._folder.create(f"{edition}/outgoing.json", json.dumps(outgoing))
+        self._swap_in(edition)
 
     def read(self) -> DataFrame:
         """The fact columns and ``invoice_month``; a filter on the month reads only its folder."""
-        current = [f"{month}/{edition}" for month, edition in self._current_editions().items()]
-        if not current:
-            return empty_table(self.spark, _SCHEMA).drop("edition")
-        return (
-            self.spark.read.schema(_SCHEMA)
-            .parquet(self._folder.path)
-            .where(f"concat({_MONTH_NAME}, '/', edition) IN ({text_list(current)})")
-            .drop("edition")
-        )
+        if not self._month_folders():
+            return empty_table(self.spark, _SCHEMA)
+        return self.spark.read.schema(_SCHEMA).parquet(self._folder.path)
 
     def months(self) -> list[date]:
         """The first days of the published months, in order."""
-        return sorted(map(date.fromisoformat, self._current_editions().keys() - {_UNDATED}))
-
-    def _months_in(self, edition: int) -> list[str]:
-        return [
-            name.removeprefix(_MONTH_FOLDER)
-            for name in self._folder.names()
-            if name.startswith(_MONTH_FOLDER) and self._folder.exists(f"{name}/edition={edition}")
-        ]
-
-    def _current_editions(self) -> dict[str, int]:
-        return {
-            month: edition
-            for edition in self._editions("published")
-            for month in json.loads(self._folder.read(f"{_EDITIONS}/{edition}.published"))
-        }
-
-    def _editions(self, state: str) -> list[int]:
-        records = (name.split(".") for name in self._folder.names(_EDITIONS))
-        return sorted(int(edition) for edition, reached in records if reached == state)
+        dated = (name for name in self._month_folders() if name != _UNDATED)
+        return [date.fromisoformat(name.removeprefix(_MONTH_FOLDER)) for name in dated]
+
+    def _swap_in(self, edition: str) -> None:
+        """Do whichever renames of a completely written edition are still to be done."""
+        folder = self._folder
+        if folder.exists(f"{edition}/outgoing.json"):
+            for name in json.loads(folder.read(f"{edition}/outgoing.json")):
+                if not folder.exists(f"{edition}/previous/{name}"):
+                    folder.rename(name, f"{edition}/previous/{name}")
+                if folder.exists(f"{edition}/incoming/{name}"):
+                    folder.rename(f"{edition}/incoming/{name}", name)
+            for name in self._month_folders(f"{edition}/incoming"):
+                folder.rename(f"{edition}/incoming/{name}", name)
+            folder.rename(f"{edition}/outgoing.json", f"{edition}/replaced.json")
+
+    def _month_folders(self, subfolder: str = ".") -> list[str]:
+        return [name for name in self._folder.names(subfolder) if name.startswith(_MONTH_FOLDER)]

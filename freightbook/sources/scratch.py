@@ -1,7 +1,7 @@
 """Intermediate results, kept on the cluster's shared storage so that they outlive executors."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_written_here: set[str] = set()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -51,6 +52,20 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def write_new(rows: DataFrame, folder: str) -> None:
+    """Write Parquet to a folder that must not exist yet, and remember that this run made it."""
+    rows.write.parquet(folder)
+    _written_here.add(folder)
+
+
+def remove_if_written_here(spark: SparkSession, paths: Iterable[str]) -> None:
+    """Remove those of the folders and files that ``write_new`` made in this run, and no others."""
+    for path in paths:
+        if {path, path.rpartition("/")[0]} & _written_here:
+            file_system, own = _locate(spark.sparkContext, path)
+            file_system.delete(own, True)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside the session's own process."""
     master = spark.sparkContext.master
@@ -80,7 +95,11 @@ def _application_folder(context: SparkContext, shared_folder: str) -> str:
 
 
 def _make_folder(context: SparkContext, folder: str) -> tuple[JavaObject, JavaObject]:
-    path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(folder)
-    file_system = path.getFileSystem(context._jsc.hadoopConfiguration())
+    file_system, path = _locate(context, folder)
     file_system.mkdirs(path)
     return file_system, path
+
+
+def _locate(context: SparkContext, address: str) -> tuple[JavaObject, JavaObject]:
+    path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(address)
+    return path.getFileSystem(context._jsc.hadoopConfiguration()), path

@@ -7,39 +7,36 @@ record is put beside it::
     commit-00000001/rows/part-*.parquet
     commit-00000001/commit.json
 
-Nothing is overwritten or deleted. A DataFrame from ``read`` therefore keeps showing the table as it
-was, even while the same job writes to it. A table has one writer at a time.
+A write that replaces files records which earlier ones still count, so a read goes back no further
+than the latest such write. Writes overwrite and delete nothing: a DataFrame from ``read`` keeps
+showing the table as it was, even while the same job writes to it. A table has one writer at a time.
 """
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import asdict, dataclass, field
-from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from freightbook.functions.sql import text_list
 from freightbook.operators.joins import having_key, lacking_key
-from freightbook.sources.filesystem import Folder
+from freightbook.sources.filesystem import Folder, literal_path
+from freightbook.sources.scratch import remove_if_written_here, write_new
 
 _PREFIX = "commit-"
-_DATA_FILE = "_metadata.file_name"
 
 
 @dataclass(frozen=True)
 class _Commit:
-    """``replaces`` names data files that no longer count; ``progress`` is the writer's bookmark."""
+    """``keeps`` lists the earlier data files that still count, or is null if all of them do.
 
-    replaces: list[str] = field(default_factory=list)
-    progress: dict[str, int] = field(default_factory=dict)
-
-
-class _Files(NamedTuple):
-    """Where a table's data files lie, and the names of those among them that no longer count."""
+    They are named from the table's parent folder where possible, so that a feed can be moved.
+    ``progress`` is the writer's bookmark.
+    """
 
-    paths: list[str]
-    replaced: list[str]
+    keeps: list[str] | None = None
+    progress: dict[str, int] = field(default_factory=dict)
 
 
 class Table:
@@ -53,24 +50,30 @@ class Table:
         self.spark = spark
         self.schema = schema
         self._folder = Folder(spark, path)
-        self._base = _Files(paths=[base] if base else [], replaced=[])
+        self._uri = self._folder.uri()
+        self._parent = self._uri.rpartition("/")[0] + "/"
+        self._base = [base] if base else []
         self._known_commits: dict[int, _Commit] = {}
 
-    def read(self, ignoring: str | None = None) -> DataFrame:
-        """The current rows, less those written under the progress name ``ignoring``."""
-        paths, replaced = self._files(ignoring)
-        rows = self._scan(paths)
-        return rows.where(f"{_DATA_FILE} NOT IN ({text_list(replaced)})") if replaced else rows
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self.read_files(self._sources())
+
+    def read_files(self, paths: Collection[str]) -> DataFrame:
+        """The rows of some data files or folders."""
+        if not paths:
+            return empty_table(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*map(literal_path, paths))
 
     def branch(self, path: str) -> "Table":
         """A table under ``path`` that starts from the current rows, without copying them."""
         branch = Table(self.spark, path, self.schema)
-        branch._base = self._files()
+        branch._base = self._sources()
         return branch
 
     def written_since(self, version: int) -> DataFrame:
         """The rows of the writes after ``version``, without a scan of the older ones."""
-        return self._scan([self._rows_path(n) for n in self._commits() if n > version])
+        return self.read_files([self._rows_path(n) for n in self._commits() if n > version])
 
     def stream(self) -> DataFrame:
         """Each written row, at least once, as a stream. The base is not part of it."""
@@ -89,6 +92,15 @@ class Table:
         """The furthest position recorded under a progress name; 0 if there is none."""
         return max((commit.progress.get(name, 0) for commit in self._commits().values()), default=0)
 
+    def file_sizes(self) -> dict[str, int]:
+        """The bytes of each current data file."""
+        files = _files_of(self.read())
+        if not files:
+            return {}
+        listing = self.spark.read.format("binaryFile").load(list(map(literal_path, files)))
+        sizes = dict(listing.selectExpr("substring_index(path, '/', -1)", "length").collect())
+        return {path: sizes[_file_name(path)] for path in files}
+
     def append(self, rows: DataFrame, progress: dict[str, int] | None = None) -> None:
         """Add rows, matching their columns to the table's by name."""
         self._commit(rows, _Commit(progress=progress or {}))
@@ -113,34 +125,47 @@ class Table:
         Other files are read for their key columns only and stay as they are. What is collected is
         at most one name per data file, which Spark has already listed to plan the scan.
         """
-        current, names = self.read(), []
-        if self._files().paths:
-            located = current.selectExpr(*keys.columns, f"{_DATA_FILE} AS data_file")
-            touched = having_key(located, keys).select("data_file").distinct()
-            names = sorted(row.data_file for row in touched.collect())
-        held = current.where(f"{_DATA_FILE} IN ({text_list(names)})" if names else "false")
-        self._commit(change(held), _Commit(replaces=names, progress=progress or {}))
+        current, touched = self.read(), []
+        if files := _files_of(current):
+            located = current.selectExpr(*keys.columns, "_metadata.file_name AS data_file")
+            holders = having_key(located, keys).select("data_file").distinct().collect()
+            names = {unquote(name) for (name,) in holders}
+            touched = [path for path in files if _file_name(path) in names]
+        self.replace_files(touched, change(self.read_files(touched)), progress)
+
+    def replace_files(
+        self, paths: Iterable[str], rows: DataFrame, progress: dict[str, int] | None = None
+    ) -> None:
+        """Put ``rows`` in place of some of the current data files, in one step."""
+        staying = sorted(set(_files_of(self.read())) - set(paths))
+        keeps = [path.removeprefix(self._parent) for path in staying]
+        self._commit(rows, _Commit(keeps, progress or {}))
 
     def leftovers(self) -> list[str]:
-        """The replaced data files and unfinished writes, which the table's owner may delete."""
-        paths, replaced = self._files()
-        unused = set(replaced)
-        files = [uri for uri in self._scan(paths).inputFiles() if uri.rpartition("/")[2] in unused]
+        """The table's replaced data files and unfinished writes, which its owner may delete."""
         unfinished = set(self._started()) - self._commits().keys()
-        return sorted(files + [self._rows_path(number) for number in unfinished])
+        begun = [self._rows_path(n) for n in unfinished if self._folder.exists(_rows_name(n))]
+        return sorted({*_files_of(self.written_since(0)), *begun} - set(_files_of(self.read())))
+
+    def free_space(self) -> None:
+        """Remove those leftovers that this very run wrote. Earlier reads may then fail."""
+        remove_if_written_here(self.spark, self.leftovers())
 
     def _commit(self, rows: DataFrame, commit: _Commit) -> None:
         number = max(self._started(), default=0) + 1
-        rows.to(StructType.fromDDL(self.schema)).write.parquet(self._rows_path(number))
+        write_new(rows.to(StructType.fromDDL(self.schema)), self._rows_path(number))
+        self._record(number, commit)
+
+    def _record(self, number: int, commit: _Commit) -> None:
         self._folder.create(_record_name(number), json.dumps(asdict(commit)))
 
-    def _files(self, ignoring: str | None = None) -> _Files:
-        paths, replaced = list(self._base.paths), list(self._base.replaced)
-        for number, commit in self._commits().items():
-            replaced += commit.replaces
-            if ignoring not in commit.progress:
-                paths.append(self._rows_path(number))
-        return _Files(paths, replaced)
+    def _sources(self) -> list[str]:
+        later = []
+        for number, commit in sorted(self._commits().items(), reverse=True):
+            later.append(self._rows_path(number))
+            if commit.keeps is not None:
+                return [p if "://" in p else self._parent + p for p in commit.keeps] + later
+        return self._base + later
 
     def _started(self) -> list[int]:
         """The numbers of all writes, including those that never finished."""
@@ -155,12 +180,7 @@ class Table:
         return self._known_commits
 
     def _rows_path(self, number: int) -> str:
-        return f"{self._folder.path}/{_PREFIX}{number:08d}/rows"
-
-    def _scan(self, paths: list[str]) -> DataFrame:
-        if not paths:
-            return empty_table(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return f"{self._uri}/{_rows_name(number)}"
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
@@ -168,5 +188,17 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(1).selectExpr(f"inline(array(CAST(NULL AS STRUCT<{schema}>)))").limit(0)
 
 
+def _files_of(rows: DataFrame) -> list[str]:
+    return [unquote(uri) for uri in rows.inputFiles()]
+
+
+def _file_name(path: str) -> str:
+    return path.rpartition("/")[2]
+
+
+def _rows_name(number: int) -> str:
+    return f"{_PREFIX}{number:08d}/rows"
+
+
 def _record_name(number: int) -> str:
     return f"{_PREFIX}{number:08d}/commit.json"

@@ -1,3 +1,4 @@
+import shutil
 from datetime import date
 from pathlib import Path
 from urllib.parse import urlparse
@@ -6,10 +7,12 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from freightbook import schemas
+from freightbook.plans.compaction import compact
+from freightbook.sources.filesystem import Folder
 from freightbook.sources.monthly import MonthlyFacts
 from freightbook.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_scope
 from freightbook.sources.table import Table
-from tests.support import fact, frame, tuples
+from tests.support import Interrupted, fact, files_in, frame, interrupt, tuples
 
 SCHEMA = "batch bigint, note string"
 
@@ -56,7 +59,7 @@ def test_leftovers_are_the_files_that_no_longer_count(tmp_path, table, rows):
     table.append(rows((1, "a"), (2, "b")).coalesce(1))
     replaced = table.read().inputFiles()
     table.replace(rows((1, "")).select("batch"))
-    unfinished = str(tmp_path / "table/commit-00000003/rows")
+    unfinished = (tmp_path / "table/commit-00000003/rows").as_uri()
     rows((3, "c")).write.parquet(unfinished)
     assert table.leftovers() == sorted([*replaced, unfinished])
 
@@ -93,6 +96,7 @@ def test_publishing_a_month_replaces_that_month_alone(spark, tmp_path):
         return frame(spark, schemas.FACTS, [fact(controlno=number, invoicedate=d) for d in dates])
 
     def published():
+        assert tuples(spark.read.parquet(str(tmp_path))) == tuples(dataset.read())
         return tuples(dataset.read(), "month(invoice_month)", "controlno")
 
     dataset = MonthlyFacts(spark, str(tmp_path))
@@ -102,8 +106,69 @@ def test_publishing_a_month_replaces_that_month_alone(spark, tmp_path):
     dataset.publish(facts(2, "2024-01-15", "2024-02-15"), date(2024, 2, 20))
     assert published() == [(1, 1), (2, 2), (None, 1)]
     assert sorted(tmp_path.glob("invoice_month=2024-01-01/**/*")) == january_files
+    assert spark.read.parquet(str(tmp_path / "invoice_month=2024-02-01")).count() == 1
 
     dataset.publish(facts(3, "2024-03-01"), date(2024, 1, 1))
     assert published() == [(2, 2), (None, 1)]
     dataset.publish(facts(4, "2024-03-01"))
     assert published() == [(3, 4)]
+
+
+@pytest.mark.parametrize("renames_done", [0, 2, 3])
+def test_an_interrupted_publication_is_all_or_nothing(spark, tmp_path, monkeypatch, renames_done):
+    def facts(number, *months):
+        rows = [fact(controlno=number, invoicedate=f"20240{month}01") for month in months]
+        return frame(spark, schemas.FACTS, rows)
+
+    dataset, allowed = MonthlyFacts(spark, str(tmp_path)), iter([Folder.rename] * renames_done)
+    dataset.publish(facts(1, 1, 2))
+    with monkeypatch.context() as patched, pytest.raises(Interrupted):
+        patched.setattr(Folder, "rename", lambda *names: next(allowed, interrupt)(*names))
+        dataset.publish(facts(2, 1, 2))
+    dataset.publish(facts(3, 3), date(2024, 3, 1))
+    survivor = 2 if renames_done else 1
+    assert tuples(spark.read.parquet(str(tmp_path)), "controlno") == [(survivor,)] * 2 + [(3,)]
+
+
+def test_a_foreign_folder_is_not_published_into(spark, tmp_path):
+    (tmp_path / "invoice_month=2024-01-01").mkdir()
+    with pytest.raises(FileExistsError):
+        MonthlyFacts(spark, str(tmp_path)).publish(frame(spark, schemas.FACTS, []))
+
+
+def test_a_read_names_only_current_files_even_after_a_move(spark, tmp_path, rows):
+    table = Table(spark, str(tmp_path / "a [1] %/table"), SCHEMA)
+    table.append(rows((2, "stays")).coalesce(1))
+    for note in "abc":
+        table.replace(rows((1, "")).select("batch"), rows((1, note)).coalesce(1))
+    (tmp_path / "a [1] %").rename(tmp_path / "moved")
+    current = Table(spark, str(tmp_path / "moved/table"), SCHEMA).read()
+    assert tuples(current) == [(1, "c"), (2, "stays")]
+    assert {path.split("/")[-3][-1] for path in current.inputFiles()} >= {"1", "4"}
+    assert "commit-00000002" not in str(current.inputFiles())
+
+
+def test_compaction_keeps_each_row_once_wherever_it_stops(tmp_path, table, rows, monkeypatch):
+    for batch in (1, None, 3):
+        table.append(rows((batch, "a"), (batch, "a")))
+    before = tuples(table.read())
+    with monkeypatch.context() as patched, pytest.raises(Interrupted):
+        patched.setattr(Folder, "create", interrupt)
+        compact(table, "batch")
+    assert tuples(table.read()) == before
+
+    assert compact(table, "batch") >= 3
+    (data_file,) = tmp_path.rglob("*.parquet")
+    assert tuples(table.spark.read.parquet(str(data_file))) == tuples(table.read()) == before
+    assert (compact(table, "batch"), table.leftovers()) == (0, [])
+    table.append(rows((4, "later")))
+    assert table.read().count() == len(before) + 1
+
+
+def test_compaction_removes_no_file_of_an_earlier_run(spark, tmp_path, table, rows):
+    for batch in (1, 2):
+        table.append(rows((batch, "a")).coalesce(1))
+    earlier = shutil.copytree(tmp_path / "table", tmp_path / "earlier")
+    inherited, held = Table(spark, str(earlier), SCHEMA), files_in(earlier)
+    assert compact(inherited, "batch") == len(inherited.leftovers()) == 2
+    assert set(held) < set(files_in(earlier))
