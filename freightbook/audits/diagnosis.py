@@ -19,18 +19,20 @@ from freightbook.functions.names import (
 )
 from freightbook.functions.sql import clock_literal, named
 from freightbook.functions.text import normalized_code
-from freightbook.operators.csv_files import HAS_CLEAR_COLUMNS, parse_files, read_records
-from freightbook.operators.facts import LACKS_INVOICE_COLUMN
+from freightbook.operators.columns import computed_once
+from freightbook.operators.csv_files import HAS_CLEAR_COLUMNS, parse_files, positions, read_records
+from freightbook.operators.facts import HAS_BAD_AMOUNT, LACKS_INVOICE_COLUMN
+from freightbook.operators.joins import flag
 from freightbook.operators.ledger import next_number
 from freightbook.operators.partitioning import spread
 from freightbook.operators.staged import (
     LACKS_ROUTING_COLUMN,
-    examine_staged,
     look_up_staged,
     parse_staged,
+    route_staged,
 )
 from freightbook.operators.uploads import HAS_RESERVED_COLUMN, screen_names
-from freightbook.schemas import FACT_COLUMNS
+from freightbook.schemas import AMOUNT_COLUMNS, FACT_COLUMNS
 from freightbook.sources.snapshot import SNAPSHOT_CLOCK, Snapshot
 
 
@@ -79,9 +81,10 @@ def staged_findings(
     feed: Feed = DEFAULT_FEED,
 ) -> DataFrame:
     """Per staged file: what its first record says, and the result of each test."""
-    ledger_names = ledger.select("filename").distinct()
+    ledger_names = ledger.selectExpr("filename AS staged_name").distinct()
     loaded_numbers = facts.select("controlno").distinct()
-    examined = examine_staged(spread(staged)).select(
+    routed = computed_once(route_staged(spread(staged)), amounts_at=positions(AMOUNT_COLUMNS))
+    examined = routed.select(
         "staged_name",
         *named(has_suffix=has_staged_suffix(feed), has_denied_token=has_denied_token(feed)),
         "repeats_name",
@@ -92,10 +95,9 @@ def staged_findings(
         "recordcount",
         "controlno",
         "childid",
-        *named(carrier=normalized_code("nullif(carrier_text, '')")),
-        "has_bad_amount",
+        *named(carrier=normalized_code("nullif(carrier_text, '')"), has_bad_amount=HAS_BAD_AMOUNT),
     )
-    return look_up_staged(examined, registry, ledger_names, loaded_numbers)
+    return look_up_staged(flag(examined, ledger_names, "in_ledger"), registry, loaded_numbers)
 
 
 def staged_records(staged: DataFrame) -> DataFrame:

@@ -156,8 +156,11 @@ def find_foreign_rows(facts: DataFrame, ledger: DataFrame, registry: DataFrame)
     shares = facts.groupBy("controlno", "childid").agg(
         *named(foreign_rows="count(*)", charge_total=exact_sum("chargeamount"))
     )
-    batches = ledger.join(batch_totals(facts), "controlno").selectExpr(
-        "controlno", "clientid AS ledger_clientid", "fact_rows AS batch_rows"
+    shares = materialize(shares, "client-shares")
+    batches = (
+        shares.groupBy("controlno")
+        .agg(*named(batch_rows="sum(foreign_rows)"))
+        .join(ledger.selectExpr("controlno", "clientid AS ledger_clientid"), "controlno")
     )
     foreign = attach(shares, batches, ["controlno"]).where(
         "ledger_clientid IS NOT NULL AND childid IS DISTINCT FROM ledger_clientid"

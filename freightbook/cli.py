@@ -11,9 +11,9 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from freightbook import schemas
 from freightbook.catalog import named_queries
 from freightbook.config import DEFAULT_FEED, Feed
+from freightbook.plans.compaction import TARGET_FILE_BYTES, compact
 from freightbook.plans.ingest import ingest
 from freightbook.plans.load import load
 from freightbook.plans.repairs import (
@@ -22,20 +22,24 @@ from freightbook.plans.repairs import (
     reload_corrections,
     replay_from_archive,
 )
+from freightbook.plans.restore import restore_entries
 from freightbook.plans.run import RUN_LOG, refusals, run_feed
 from freightbook.session import build_session
-from freightbook.sources.folders import FolderZone, read_upload_folders, stream_upload_folders
-from freightbook.sources.jdbc import JdbcTable
+from freightbook.sources.folders import ADDRESS, absolute_location, check_locations
 from freightbook.sources.monthly import MonthlyFacts
+from freightbook.sources.scratch import scratch_scope
 from freightbook.sources.stores import (
     TABLES,
     Stores,
     open_stores,
     open_table,
+    place_store,
+    read_locations,
     read_registry,
     read_uploads,
 )
 from freightbook.sources.table import Table
+from freightbook.streaming.arrivals import stream_uploads
 from freightbook.streaming.stages import FeedStream
 
 
@@ -45,11 +49,13 @@ class Commands:
     def __init__(self, spark: SparkSession, options: argparse.Namespace):
         self.spark = spark
         self.options = options
+        for store, place in _places(vars(options)).items():
+            place_store(spark, options.root, store, place)
 
     def run(self) -> None:
         """Ingest new uploads, load the staged zone, and log what became of each file."""
-        uploads, registry, stores = self._uploads(), self._registry(), self._stores()
-        outcomes = run_feed(uploads, registry, stores, self._clock(), self._feed(), self._run_log())
+        inputs = self._uploads(), self._registry(), self._stores(), self._clock(), self._feed()
+        outcomes = run_feed(*inputs, self._run_log(), self.options.commits)
         _print_counts("ingest", outcomes.ingest)
         _print_counts("load", outcomes.load)
 
@@ -73,20 +79,28 @@ class Commands:
         """Load the archived originals of ledger entries that have no fact rows."""
         _print_counts("replay", replay_from_archive(self._registry(), self._stores(), self._feed()))
 
+    def restore(self) -> None:
+        """Give a ledger entry to archived files that lack one, under their stamped number."""
+        files = restore_entries(self._registry(), self._stores(), feed=self._feed())
+        _print_counts("restore", files)
+
     def watch(self) -> None:
         """Stream the upload folders through both stages."""
-        root, stores, feed = self.options.root, self._tables(), self._feed()
-        location = self.options.uploads or f"{root}/landing_files"
+        root, stores = f"{self.options.root}/stream", self._stores("staged", "facts")
         while True:
-            stream = FeedStream(self.spark, f"{root}/stream", self._registry(), stores, feed)
-            stream.advance(stream_upload_folders(self.spark, location), datetime.now(UTC))
+            stream = FeedStream(self.spark, root, self._registry(), stores, self._feed())
+            with scratch_scope(self.spark):
+                uploads = self._uploads()
+                if ADDRESS not in uploads.columns:
+                    raise SystemExit("watch needs real upload folders.")
+                stream.advance(stream_uploads(uploads, f"{root}/arrivals"), datetime.now(UTC))
             if self.options.every is None:
                 return _print_counts("ingest", stream.ingest.outcomes())
             time.sleep(self.options.every)
 
     def reload(self) -> None:
         """Replace the batches of uploads that clients have corrected."""
-        stores = self._tables()
+        stores = self._stores("ledger", "facts")
         outcomes = reload_corrections(
             self._uploads(), self._registry(), stores.ledger, stores.facts, self._feed()
         )
@@ -94,15 +108,21 @@ class Commands:
 
     def purge(self) -> None:
         """Remove batches that are renamed copies of other loaded batches."""
-        stores = self._tables()
-        print(f"purge: removed {purge_copies(stores.ledger.read(), stores.facts).count()}")
+        stores = self._stores("facts")
+        removed = purge_copies(stores.ledger.read(), stores.facts, stores.purged)
+        print(f"purge: removed {removed.count()}")
 
     def prune(self) -> None:
         """Take the safely loaded files out of the staged zone."""
-        stores = self._tables()
+        stores = self._stores("staged")
         verdicts = prune_loaded(stores.staged, stores.ledger.read(), stores.facts.read())
         _print_counts("prune", verdicts.selectExpr("if(removed, 'removed', 'kept') AS status"))
 
+    def compact(self) -> None:
+        """Merge the fact table's small files."""
+        merged = compact(self._stores("facts").facts, "controlno", self.options.file_bytes)
+        print(f"compact: merged {merged}")
+
     def leftovers(self) -> None:
         """List the files that no store uses any more. They may be deleted while no job runs."""
         for store in TABLES:
@@ -112,7 +132,7 @@ class Commands:
     def publish(self) -> None:
         """Write the fact table as a dataset with one folder per invoice month."""
         dataset = MonthlyFacts(self.spark, self.options.output)
-        dataset.publish(self._tables().facts.read(), self.options.month)
+        dataset.publish(self._stores().facts.read(), self.options.month)
 
     def query(self) -> None:
         """Run a named query without changing the feed."""
@@ -128,29 +148,20 @@ class Commands:
         return read_registry(self.spark, self.options.root)
 
     def _uploads(self) -> DataFrame:
-        if self.options.uploads:
-            return read_upload_folders(self.spark, self.options.uploads)
+        if (clients := read_locations(self.spark, self.options.root)) is not None:
+            for client in check_locations(clients).where("NOT location_found").toLocalIterator():
+                print(f"{client.client_name}: no folder at {client.location}")
         return read_uploads(self.spark, self.options.root)
 
     def _run_log(self) -> Table:
         return Table(self.spark, f"{self.options.root}/run_log", RUN_LOG)
 
-    def _tables(self) -> Stores[Table]:
-        return open_stores(self.spark, self.options.root)
-
-    def _stores(self) -> Stores:
-        spark, options, stores = self.spark, self.options, self._tables()
-        if options.staged_folder:
-            stores = replace(stores, staged=FolderZone.staged(spark, options.staged_folder))
-        if options.archive_folder:
-            stores = replace(stores, archive=FolderZone.archive(spark, options.archive_folder))
-        if options.jdbc_url:
-            url, login = options.jdbc_url, options.jdbc_options
-            stores = replace(
-                stores,
-                ledger=JdbcTable(spark, url, options.ledger_table, schemas.LEDGER, login),
-                facts=JdbcTable(spark, url, options.fact_table, schemas.FACTS, login),
-            )
+    def _stores(self, *in_parquet: str) -> Stores:
+        """The feed's stores, of which the command can serve some only as Parquet tables."""
+        stores = open_stores(self.spark, self.options.root)
+        for store in in_parquet:
+            if not isinstance(getattr(stores, store), Table):
+                raise SystemExit(f"{self.options.command} needs the {store} store in Parquet.")
         return stores
 
     def _feed(self) -> Feed:
@@ -170,23 +181,25 @@ def parse_arguments(arguments: Sequence[str] | None) -> argparse.Namespace:
         subparser.add_argument("root", help="the feed's folder")
         return subparser
 
-    feed, uploads, clock, stores = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    feed, uploads, clock, stores, commits = (
+        argparse.ArgumentParser(add_help=False) for _ in range(5)
+    )
+    commits.add_argument("--commits", type=int, default=1, help="commits to cut a long load into")
     feed.add_argument("--settings", type=_json_file, default={}, help="JSON file of feed settings")
     uploads.add_argument("--uploads", help="folder that holds <client>/uploads/<file>")
     clock.add_argument("--clock", type=datetime.fromisoformat, help="UTC run time; default: now")
     stores.add_argument("--staged-folder", help="keep staged files here, one file each")
     stores.add_argument("--archive-folder", help="keep archived originals here, one file each")
     stores.add_argument("--jdbc-url", help="keep the ledger and the facts in this database")
-    stores.add_argument("--jdbc-options", type=_json_file, help="JSON file with user and password")
+    stores.add_argument("--jdbc-options", help="JSON file with user and password")
     stores.add_argument("--ledger-table", default="control_ledger")
     stores.add_argument("--fact-table", default="invoice_facts")
 
-    command("run", feed, uploads, clock, stores)
+    command("run", feed, uploads, clock, stores, commits)
     command("refused").add_argument("--rows", type=int, default=100, help="most files to show")
     command("ingest", feed, uploads, clock, stores)
-    command("load", feed, stores).add_argument(
-        "--commits", type=int, default=1, help="number of commits to cut a long load into"
-    )
+    command("load", feed, stores, commits)
+    command("restore", feed)
     command("replay", feed, stores)
     command("watch", feed, uploads).add_argument(
         "--every", type=float, help="seconds between passes; default: catch up once and stop"
@@ -194,6 +207,9 @@ def parse_arguments(arguments: Sequence[str] | None) -> argparse.Namespace:
     command("reload", feed, uploads)
     command("purge")
     command("prune")
+    command("compact").add_argument(
+        "--file-bytes", type=int, default=TARGET_FILE_BYTES, help="the size to aim for"
+    )
     command("leftovers")
     publish = command("publish")
     publish.add_argument("output", help="the dataset's folder")
@@ -214,6 +230,23 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         getattr(Commands(spark or build_session(), options), options.command)()
 
 
+def _places(options: dict) -> dict[str, dict[str, str]]:
+    """Where the options put the feed's uploads and stores. The feed remembers that."""
+    folders = {"uploads": "uploads", "staged": "staged_folder", "archive": "archive_folder"}
+    places = {
+        store: {"folder": absolute_location(options[option])}
+        for store, option in folders.items()
+        if options.get(option)
+    }
+    if options.get("jdbc_url"):
+        database = {"url": options["jdbc_url"]}
+        if options["jdbc_options"]:
+            database["options"] = absolute_location(options["jdbc_options"])
+        places["ledger"] = database | {"table": options["ledger_table"]}
+        places["facts"] = database | {"table": options["fact_table"]}
+    return places
+
+
 def _print_counts(job: str, outcomes: DataFrame) -> None:
     counts = sorted(outcomes.groupBy("status").count().collect())
     print(f"{job}: {', '.join(f'{status} {files}' for status, files in counts) or 'no files'}")

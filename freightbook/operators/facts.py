@@ -19,8 +19,9 @@ from freightbook.operators.csv_files import (
 from freightbook.operators.partitioning import by_file_size
 from freightbook.schemas import AMOUNT_COLUMNS, INVOICE_COLUMNS
 
-# Whether the ``fields`` of a record hold an unreadable amount at one of ``amounts_at``.
-HAS_BAD_AMOUNT = f"exists(amounts_at, at -> {clean_amount('get(fields, at)')} IS NULL)"
+_IN_RECORD = f"exists(amounts_at, at -> {clean_amount('get(fields, at)')} IS NULL)"
+# Whether a record of a parsed file holds an unreadable amount at one of ``amounts_at``.
+HAS_BAD_AMOUNT = f"exists({RECORDS}, line -> {with_fields('line', _IN_RECORD)})"
 LACKS_INVOICE_COLUMN = f"size({absent_names(INVOICE_COLUMNS)}) > 0"
 
 
@@ -36,8 +37,7 @@ def conform(
 def check_originals(files: DataFrame, feed: Feed = DEFAULT_FEED) -> DataFrame:
     """Add ``recordcount`` and ``sound``: whether a client's own file could be loaded as it is."""
     parsed = parse_files(files, feed.upload_encoding)
-    bad_amount = f"exists({RECORDS}, line -> {with_fields('line', HAS_BAD_AMOUNT)})"
-    defects = ["recordcount = 0", "repeats_name", LACKS_INVOICE_COLUMN, "malformed", bad_amount]
+    defects = ["recordcount = 0", "repeats_name", LACKS_INVOICE_COLUMN, "malformed", HAS_BAD_AMOUNT]
     return computed_once(parsed, amounts_at=positions(AMOUNT_COLUMNS)).select(
         *files.columns, "recordcount", *named(sound=f"NOT ({' OR '.join(defects)})")
     )

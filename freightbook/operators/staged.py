@@ -7,27 +7,21 @@ loaded under their own keys, whatever those are.
 from pyspark.sql import DataFrame
 
 from freightbook.config import DEFAULT_FEED, STAGED_ENCODING, Feed
+from freightbook.functions.amounts import exact_sum
 from freightbook.functions.names import has_denied_token, has_staged_suffix
 from freightbook.functions.sql import first_that_applies, named, text_literal
 from freightbook.functions.text import normalized_code, readable_key
 from freightbook.operators.columns import computed_once
-from freightbook.operators.csv_files import (
-    RECORDS,
-    absent_names,
-    first_value,
-    parse_files,
-    positions,
-    read_records,
-    with_fields,
-)
-from freightbook.operators.facts import HAS_BAD_AMOUNT, LACKS_INVOICE_COLUMN, conform
-from freightbook.operators.joins import flag
+from freightbook.operators.csv_files import absent_names, first_value, parse_files, read_records
+from freightbook.operators.facts import LACKS_INVOICE_COLUMN, conform
+from freightbook.operators.joins import attach, flag
 from freightbook.operators.ledger import client_ids
 from freightbook.schemas import AMOUNT_COLUMNS, FACT_COLUMNS, ROUTING_COLUMNS
 
 # Ingest stamps a ``clientid``, which the fact table calls ``childid``.
 HEADER_RENAMES = {"clientid": "childid"}
 LACKS_ROUTING_COLUMN = f"size({absent_names(ROUTING_COLUMNS)}) > 0"
+_CHECKSUM = "xxhash64(content)"
 
 
 def is_feed_carrier(text: str, feed: Feed) -> str:
@@ -40,111 +34,109 @@ def parse_staged(staged: DataFrame) -> DataFrame:
     return parse_files(staged, STAGED_ENCODING, renames=HEADER_RENAMES)
 
 
-def examine_staged(staged: DataFrame) -> DataFrame:
-    """Parse staged files and add what their records say.
-
-    That is the first record's ``controlno``, ``childid`` and ``carrier_text``, ``has_bad_amount``,
-    and ``mixed``: whether a later record may carry another number than the first.
-    """
-    routed = computed_once(
+def route_staged(staged: DataFrame) -> DataFrame:
+    """Parse staged files; add the first record's ``controlno``, ``childid``, ``carrier_text``."""
+    first_record = computed_once(
         parse_staged(staged),
         number_text=first_value("controlno"),
         client_text=first_value("childid"),
         carrier_text=first_value("carrier"),
-        number_at=f"{positions(['controlno'])}[0]",
-        amounts_at=positions(AMOUNT_COLUMNS),
-    )
-    flaw = first_that_applies(
-        bad_amount=HAS_BAD_AMOUNT,
-        other_number="get(fields, number_at) != number_text",
-        otherwise="none",
     )
     return computed_once(
-        routed,
-        controlno=readable_key("number_text"),
-        childid=readable_key("client_text"),
-        flaws=f"array_distinct(transform({RECORDS}, line -> {with_fields('line', flaw)}))",
-    ).selectExpr(
-        "*",
-        "array_contains(flaws, 'bad_amount') AS has_bad_amount",
-        "array_contains(flaws, 'other_number') AS mixed",
+        first_record, controlno=readable_key("number_text"), childid=readable_key("client_text")
     )
 
 
+def screen_staged(
+    listing: DataFrame, ledger_names: DataFrame, feed: Feed = DEFAULT_FEED
+) -> DataFrame:
+    """Add ``refusal``: what a file's name has against loading it, or null."""
+    refusal = first_that_applies(
+        not_csv=f"NOT {has_staged_suffix(feed)}",
+        denied_name=has_denied_token(feed),
+        in_ledger="in_ledger",
+    )
+    known = flag(listing, ledger_names.toDF("staged_name"), "in_ledger")
+    return known.select(*listing.columns, *named(refusal=refusal))
+
+
 def inspect_staged(staged: DataFrame, feed: Feed = DEFAULT_FEED) -> DataFrame:
-    """One narrow row per staged file, with all that can be said from its name and bytes.
+    """Put in place of each file's ``content`` what its header and first record say.
 
-    ``name_status``, ``routing_status`` and ``records_status`` name the first defect of its name,
-    of its header and first record, and of its invoice data; each is null if there is none.
+    ``routing_status`` names the first defect of those, or is null. No amount is looked at.
     """
-    name_status = first_that_applies(
-        not_csv=f"NOT {has_staged_suffix(feed)}", denied_name=has_denied_token(feed)
-    )
-    worth_reading = staged.select("*", *named(name_status=name_status)).selectExpr(
-        "staged_name", "name_status", "if(name_status IS NULL, content, X'') AS content"
+    routing_status = first_that_applies(
+        vanished="content IS NULL",
+        duplicate_columns="repeats_name",
+        malformed_csv="malformed",
+        missing_required=LACKS_ROUTING_COLUMN,
+        empty_file="recordcount = 0",
+        bad_key="controlno IS NULL OR childid IS NULL",
+        wrong_carrier_or_client=f"NOT {is_feed_carrier('carrier_text', feed)}",
     )
-    return examine_staged(worth_reading).select(
-        "staged_name",
+    return route_staged(staged).select(
+        *staged.drop("content").columns,
         "controlno",
         "childid",
         "recordcount",
-        "mixed",
-        "name_status",
         *named(
-            routing_status=first_that_applies(
-                duplicate_columns="repeats_name",
-                malformed_csv="malformed",
-                missing_required=LACKS_ROUTING_COLUMN,
-                empty_file="recordcount = 0",
-                bad_key="controlno IS NULL OR childid IS NULL",
-                wrong_carrier_or_client=f"NOT {is_feed_carrier('carrier_text', feed)}",
-            ),
-            records_status=first_that_applies(
-                missing_columns=LACKS_INVOICE_COLUMN, bad_amount="has_bad_amount"
-            ),
+            checksum=_CHECKSUM, routing_status=routing_status, lacks_column=LACKS_INVOICE_COLUMN
         ),
     )
 
 
-def look_up_staged(
-    files: DataFrame, registry: DataFrame, ledger_names: DataFrame, loaded_numbers: DataFrame
-) -> DataFrame:
-    """Add whether the name is ``in_ledger``, the client ``registered``, the number ``loaded``.
-
-    ``ledger_names`` and ``loaded_numbers`` hold one column of distinct values each.
-    """
-    files = flag(files, ledger_names.toDF("staged_name"), "in_ledger")
+def look_up_staged(files: DataFrame, registry: DataFrame, loaded_numbers: DataFrame) -> DataFrame:
+    """Add whether the client is ``registered``, and the number among the distinct ``loaded``."""
     files = flag(files, client_ids(registry, "childid"), "registered")
     return flag(files, loaded_numbers.toDF("controlno").dropna(), "loaded")
 
 
-def judge_staged(
-    inspected: DataFrame, registry: DataFrame, ledger_names: DataFrame, loaded_numbers: DataFrame
-) -> DataFrame:
-    """Add ``refusal`` to inspected files: the first reason not to load each, or null."""
-    reasons = [
-        "name_status",
-        first_that_applies(in_ledger="in_ledger"),
-        "routing_status",
-        first_that_applies(wrong_carrier_or_client="NOT registered", already_loaded="loaded"),
-        "records_status",
-    ]
-    return look_up_staged(inspected, registry, ledger_names, loaded_numbers).select(
-        *inspected.columns, *named(refusal=f"coalesce({', '.join(reasons)})")
+def judge_staged(inspected: DataFrame, registry: DataFrame, loaded_numbers: DataFrame) -> DataFrame:
+    """Reduce the findings on inspected files to ``refusal``: the first reason not to go on."""
+    later_reason = first_that_applies(
+        wrong_carrier_or_client="NOT registered",
+        already_loaded="loaded",
+        missing_columns="lacks_column",
+    )
+    return look_up_staged(inspected, registry, loaded_numbers).select(
+        *inspected.drop("routing_status", "lacks_column").columns,
+        *named(refusal=f"coalesce(routing_status, {later_reason})"),
+    )
+
+
+def candidate_rows(fetched_again: DataFrame, deal_out: bool = False) -> DataFrame:
+    """The rows of inspected files; none for a file whose bytes are no longer those inspected."""
+    unchanged = f"if({_CHECKSUM} = checksum, content, NULL) AS content"
+    return facts_of_staged(fetched_again.selectExpr("staged_name", unchanged), deal_out)
+
+
+def judge_records(files: DataFrame, rows: DataFrame) -> DataFrame:
+    """Each file's number, size and ``charge_total``, and the ``refusal`` that its rows call for."""
+    unreadable = " OR ".join(f"{name} IS NULL" for name in AMOUNT_COLUMNS)
+    totals = rows.groupBy("staged_name").agg(
+        *named(has_bad_amount=f"bool_or({unreadable})", charge_total=exact_sum("chargeamount"))
+    )
+    refusal = first_that_applies(
+        changed_meanwhile="has_bad_amount IS NULL", bad_amount="has_bad_amount"
+    )
+    return attach(files, totals, ["staged_name"]).select(
+        "staged_name", "controlno", "recordcount", "charge_total", *named(refusal=refusal)
     )
 
 
-def first_per_number(acceptable: DataFrame, *carried: str) -> DataFrame:
-    """Of the files that share a ``controlno``, the first ``staged_name``, with ``carried``."""
-    others = {name: f"min_by({name}, staged_name)" for name in carried}
-    return acceptable.groupBy("controlno").agg(*named(staged_name="min(staged_name)", **others))
+def first_per_number(acceptable: DataFrame) -> DataFrame:
+    """Of the files that share a ``controlno``, the one with the first ``staged_name``."""
+    others = acceptable.drop("controlno").columns
+    return acceptable.groupBy("controlno").agg(
+        *named(**{name: f"min_by({name}, staged_name)" for name in others})
+    )
 
 
 def facts_of_staged(staged: DataFrame, deal_out: bool = False) -> DataFrame:
-    """The fact rows of staged files of any layout."""
-    parsed = parse_staged(staged.select("content"))
-    records = read_records(parsed, [], FACT_COLUMNS, deal_out=deal_out)
-    return conform(records, readable_key("controlno"), readable_key("childid"))
+    """``staged_name`` and the fact rows of files of any layout. An unreadable amount is null."""
+    parsed = parse_staged(staged.select("staged_name", "content"))
+    records = read_records(parsed, ["staged_name"], FACT_COLUMNS, deal_out=deal_out)
+    return conform(records, readable_key("controlno"), readable_key("childid"), ["staged_name"])
 
 
 def stamped_numbers(staged: DataFrame) -> DataFrame:

@@ -49,6 +49,7 @@ def screen_names(
 def inspect_uploads(uploads: DataFrame, feed: Feed = DEFAULT_FEED) -> DataFrame:
     """Add ``filehash``, ``recordcount`` and ``content_status``: the file's defect, or null."""
     content_status = first_that_applies(
+        vanished="content IS NULL",
         empty_file="recordcount = 0",
         reserved_column=HAS_RESERVED_COLUMN,
         duplicate_columns="repeats_name",

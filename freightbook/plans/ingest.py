@@ -25,6 +25,7 @@ from freightbook.operators.uploads import (
     screen_names,
 )
 from freightbook.sources.contents import with_content
+from freightbook.sources.folders import check_locations, read_client_locations
 from freightbook.sources.scratch import materialize
 from freightbook.sources.stores import Store, Stores
 from freightbook.sources.table import empty_table
@@ -69,6 +70,38 @@ def ingest(
     return plan.outcomes
 
 
+def ingest_locations(
+    clients: DataFrame, stores: Stores, clock: datetime, feed: Feed = DEFAULT_FEED
+) -> tuple[DataFrame, DataFrame]:
+    """Ingest in one run from a registry in which each client has its own upload ``location``.
+
+    Returns the outcome of each file, and per client whether its folder was found, what became of
+    the files there, and the first and last number that they were newly given.
+    """
+    uploads = read_client_locations(clients)
+    outcomes = ingest(uploads, clients.drop("location"), stores, clock, feed)
+    skipped = "status IN ('skipped_prefix', 'already_archived')"
+    new_number = "if(reused, NULL, controlno)"
+    files = outcomes.selectExpr("*", "substring_index(file_path, '/', 1) AS client_name")
+    report = (
+        materialize(check_locations(clients), "client-locations")
+        .join(files, "client_name", "left")
+        .groupBy("client_id", "location_found")
+        .agg(
+            *named(
+                files_found="count(status)",
+                files_skipped=f"count_if({skipped})",
+                files_ingested="count_if(status = 'ingested')",
+                files_rejected=f"count_if(status != 'ingested' AND NOT {skipped})",
+                records="coalesce(sum(recordcount), 0)",
+                first_controlno=f"min({new_number})",
+                last_controlno=f"max({new_number})",
+            )
+        )
+    )
+    return outcomes, report
+
+
 def plan_ingest(
     uploads: DataFrame, registry: DataFrame, stores: Stores, feed: Feed = DEFAULT_FEED
 ) -> IngestPlan:
@@ -89,7 +122,9 @@ def settle(
     """Make the plan for screened names. ``examine`` fetches and inspects the waiting files."""
     screened = materialize(screened, "screened-uploads")
     examined = examine(screened.where("name_status IS NULL"))
-    judged = materialize(judge_uploads(examined), "judged-uploads")
+    bytes_to_keep = "if(status = 'ingested', content, NULL) AS content"
+    judged = judge_uploads(examined).selectExpr("* EXCEPT (content)", bytes_to_keep)
+    judged = materialize(judged, "judged-uploads")
     valid = judged.where("status = 'ingested'")
     if feed.refuse_duplicate_content:
         copies = materialize(find_copies(valid, ledger), "copies")

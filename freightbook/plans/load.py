@@ -1,42 +1,60 @@
 """Load: append every acceptable staged file to the fact table, whole and once per control number.
 
-The staged zone is scanned twice. The first scan reduces each file to one narrow row, on which all
-decisions are made. The second turns the accepted files into fact rows, in one append.
+Files are sifted from cheap to costly. Names are tested before any bytes are fetched. Header and
+first record then give the number, which tells whether a file is loaded already. Only the files that
+are left have their records split and their amounts cleaned. Those rows are stored, judged and
+appended, so the rows that reach the fact table are the very rows that were checked.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from freightbook.config import DEFAULT_FEED, Feed
-from freightbook.functions.sql import named
-from freightbook.operators.joins import flag, narrowed_to
+from freightbook.functions.amounts import NO_MONEY
+from freightbook.functions.sql import first_that_applies, named
+from freightbook.operators.joins import attach, flag, having_key, lacking_key, narrowed_to
 from freightbook.operators.ordering import number_rows
-from freightbook.operators.partitioning import by_file_size, spread
+from freightbook.operators.partitioning import by_file_size
 from freightbook.operators.staged import (
-    facts_of_staged,
+    candidate_rows,
     first_per_number,
     inspect_staged,
+    judge_records,
     judge_staged,
+    screen_staged,
 )
 from freightbook.sources.contents import with_content
+from freightbook.sources.jdbc import REFUSALS, JdbcTable
 from freightbook.sources.scratch import materialize
-from freightbook.sources.stores import Stores
+from freightbook.sources.stores import Stores, loaded_numbers
+from freightbook.sources.table import empty_table
 
 
 @dataclass(frozen=True)
 class LoadPlan:
-    """What a load will append. It is stored, so it stays the same while the fact table grows.
+    """What a load may append. It is stored, so it stays the same while the fact table grows.
 
     Attributes:
-        staged: The files that were judged.
-        accepted: ``staged_name``, ``controlno``, ``recordcount`` and ``mixed`` of those to load.
-        outcomes: ``staged_name``, ``status``, ``controlno`` and ``rows_loaded`` of every file.
+        refused: ``staged_name`` and ``refusal`` of the files that failed a test.
+        acceptable: ``staged_name``, ``controlno``, ``recordcount``, ``charge_total`` of the rest.
+        rows: The fact rows of at least those files, each with its file's ``staged_name``.
     """
 
-    staged: DataFrame
-    accepted: DataFrame
-    outcomes: DataFrame
+    refused: DataFrame
+    acceptable: DataFrame
+    rows: DataFrame
+
+    @property
+    def accepted(self) -> DataFrame:
+        """The first acceptable file of each number."""
+        return first_per_number(self.acceptable)
+
+    def rows_of(self, files: DataFrame) -> DataFrame:
+        """The fact rows of some of the acceptable files."""
+        return having_key(self.rows, files.select("staged_name"))
 
 
 def load(
@@ -44,64 +62,111 @@ def load(
 ) -> DataFrame:
     """Load the staged zone, and return what became of each staged file.
 
-    A refused file holds up no other, and a run that finds nothing new writes nothing. A long load
-    can be cut into several ``commits``; a restart then keeps those that were finished.
+    That is its ``status``, ``controlno``, ``rows_loaded`` and ``charge_total``, and the ``error``
+    of a database that refused it. A refused file holds up no other, and a run that finds nothing
+    new writes nothing. A long load into Parquet can be cut into several ``commits``; one into a
+    database always is. A restart keeps the commits that were finished.
     """
     plan = plan_load(registry, stores, feed)
-    for files in split_into_commits(plan.accepted, commits):
-        stores.facts.append(fact_rows(plan.staged, files))
-    return plan.outcomes
+    if isinstance(stores.facts, JdbcTable):
+        errors = _offer_to_database(plan, stores.facts)
+    else:
+        errors = empty_table(registry.sparkSession, REFUSALS)
+        for files in split_into_commits(plan, commits):
+            stores.facts.append(plan.rows_of(files))
+    return _outcomes(plan, errors)
 
 
 def plan_load(registry: DataFrame, stores: Stores, feed: Feed = DEFAULT_FEED) -> LoadPlan:
     """Decide on every file of the staged zone, writing to no store."""
-    ledger_names = stores.ledger.distinct("filename")
-    loaded_numbers = stores.facts.distinct("controlno")
-    return plan_files(stores.staged.read(), registry, ledger_names, loaded_numbers, feed)
+    staged = stores.staged.read()
+    fetch = partial(with_content, files=staged, key="staged_name")
+    return plan_files(staged.select("staged_name"), fetch, registry, stores, feed)
 
 
 def plan_files(
-    staged: DataFrame,
+    listing: DataFrame,
+    fetch: Callable[[DataFrame], DataFrame],
     registry: DataFrame,
-    ledger_names: DataFrame,
-    loaded_numbers: DataFrame,
+    stores: Stores,
     feed: Feed = DEFAULT_FEED,
 ) -> LoadPlan:
-    """Decide on the given staged files, against distinct ledger names and loaded numbers."""
-    inspected = inspect_staged(spread(staged), feed)
-    ledger_names = narrowed_to(ledger_names, staged, filename="staged_name")
-    judged = judge_staged(inspected, registry, ledger_names, loaded_numbers)
-    judged = materialize(judged, "judged-staged-files")
-    accepted = first_per_number(judged.where("refusal IS NULL"), "recordcount", "mixed")
-    accepted = materialize(accepted, "accepted-staged-files")
-    outcomes = flag(judged, accepted.select("staged_name"), "chosen").selectExpr(
-        "staged_name",
-        "coalesce(refusal, if(chosen, 'loaded', 'duplicate_in_run')) AS status",
-        "if(chosen, controlno, NULL) AS controlno",
-        "if(chosen, recordcount, 0) AS rows_loaded",
+    """Decide on the listed staged files. ``fetch`` adds the ``content`` to some of their rows."""
+    ledger_names = narrowed_to(stores.ledger.distinct("filename"), listing, filename="staged_name")
+    screened = materialize(screen_staged(listing, ledger_names, feed), "screened-staged-files")
+    inspected = inspect_staged(fetch(_passed(screened)), feed)
+    judged = materialize(judge_staged(inspected, registry, loaded_numbers(stores)), "judged-files")
+    rows = by_file_size(_passed(judged), lambda files, large: candidate_rows(fetch(files), large))
+    rows = materialize(rows, "candidate-rows")
+    checked = materialize(judge_records(_passed(judged), rows), "checked-files")
+
+    by_name, by_header, by_records = (
+        files.select("staged_name", "refusal").dropna() for files in (screened, judged, checked)
     )
-    return LoadPlan(staged, accepted, outcomes)
+    return LoadPlan(by_name.union(by_header).union(by_records), _passed(checked), rows)
 
 
-def split_into_commits(accepted: DataFrame, commits: int) -> list[DataFrame]:
+def split_into_commits(plan: LoadPlan, commits: int) -> list[DataFrame]:
     """Cut the accepted files into at most ``commits`` groups, none of them empty.
 
-    A file whose later records carry other numbers makes those numbers look loaded. All such files
-    go into the last group, so that a restart after any group decides as one whole run would.
+    The files that have to wait all go into the last group, so that a restart after any group
+    decides as one whole run would.
     """
     if commits <= 1:
-        return [] if accepted.isEmpty() else [accepted]
-    ranked = number_rows(accepted, ["mixed", "controlno"], "place", first=0)
-    group = f"if(mixed, {commits - 1}, place * {commits} DIV {max(ranked.count(), 1)})"
-    grouped = ranked.select("*", *named(commit_no=group))
+        return [] if plan.acceptable.isEmpty() else [plan.accepted]
+    queue = _in_commit_order(plan, plan.accepted)
+    group = f"if(waits, {commits - 1}, file_no * {commits} DIV {max(queue.count(), 1)})"
+    grouped = queue.select("*", *named(commit_no=group))
     used = sorted(row.commit_no for row in grouped.select("commit_no").distinct().collect())
     return [grouped.where(f"commit_no = {number}") for number in used]
 
 
-def fact_rows(staged: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The records of the ``chosen`` accepted files, as rows of the fact table."""
+def _in_commit_order(plan: LoadPlan, files: DataFrame) -> DataFrame:
+    """Add ``file_no`` from 0, and whether a file ``waits`` for the others.
+
+    It does if one of its records has another of these files' numbers, which would then look loaded.
+    """
+    owners = files.selectExpr("controlno", "staged_name AS owner")
+    numbers = plan.rows.select("staged_name", "controlno").distinct()
+    waiting = attach(numbers, owners, ["controlno"]).where("owner != staged_name")
+    marked = flag(files, waiting.select("staged_name").distinct(), "waits")
+    return number_rows(marked, ["waits", "controlno"], "file_no", first=0)
+
+
+def _offer_to_database(plan: LoadPlan, facts: JdbcTable) -> DataFrame:
+    """Commit what the database takes. Where it refuses a file, that number's next one is tried."""
+    errors, untried = empty_table(facts.spark, REFUSALS), plan.acceptable
+    while not untried.isEmpty():
+        offered = _in_commit_order(plan, first_per_number(untried))
+        refused = facts.append_files(offered, plan.rows)
+        errors = materialize(errors.union(refused), "database-refusals")
+        still_free = having_key(offered, refused.select("staged_name")).select("controlno")
+        untried = lacking_key(having_key(untried, still_free), refused.select("staged_name"))
+        untried = materialize(untried, "untried-files")
+    return errors
+
+
+def _outcomes(plan: LoadPlan, errors: DataFrame) -> DataFrame:
+    offered = attach(plan.acceptable, errors, ["staged_name"])
+    loaded = first_per_number(offered.where("error IS NULL")).select("staged_name")
+    status = first_that_applies(
+        loaded="loaded", refused_by_database="error IS NOT NULL", otherwise="duplicate_in_run"
+    )
+    passed = flag(offered, loaded, "loaded").select(
+        "staged_name",
+        *named(
+            status=status,
+            controlno="if(loaded OR error IS NOT NULL, controlno, NULL)",
+            rows_loaded="if(loaded, recordcount, 0)",
+            charge_total=f"if(loaded, charge_total, {NO_MONEY})",
+        ),
+        "error",
+    )
+    failed = plan.refused.select(
+        "staged_name", *named(status="refusal", rows_loaded="0L", charge_total=NO_MONEY)
+    )
+    return passed.unionByName(failed, allowMissingColumns=True)
 
-    def rows_of(files: DataFrame, is_large: bool) -> DataFrame:
-        return facts_of_staged(with_content(files, staged, "staged_name"), deal_out=is_large)
 
-    return by_file_size(chosen, rows_of)
+def _passed(files: DataFrame) -> DataFrame:
+    return files.where("refusal IS NULL").drop("refusal")

@@ -22,7 +22,7 @@ from freightbook.operators.staged import stamped_numbers
 from freightbook.sources.contents import with_content
 from freightbook.sources.scratch import materialize
 from freightbook.sources.snapshot import Snapshot
-from freightbook.sources.stores import Stores
+from freightbook.sources.stores import Stores, loaded_numbers
 from freightbook.sources.table import Table
 
 
@@ -68,7 +68,7 @@ def replay_from_archive(
     unloaded = (
         ledger.selectExpr("controlno", "clientid AS client_id", "filename AS file_name")
         .join(registry, "client_id")
-        .join(stores.facts.distinct("controlno"), "controlno", "left_anti")
+        .join(loaded_numbers(stores), "controlno", "left_anti")
     )
     unloaded = attach(unloaded, ledger_entries(ledger), ["client_id", "file_name"]).select(
         "controlno",
@@ -95,9 +95,10 @@ def replay_from_archive(
     )
 
 
-def purge_copies(ledger: DataFrame, facts: Table) -> DataFrame:
+def purge_copies(ledger: DataFrame, facts: Table, purged: Table) -> DataFrame:
     """Of the loaded batches with one client and hash, remove all but the lowest-numbered.
 
+    Their numbers go into ``purged`` first, so that neither a load nor a replay brings them back.
     Returns each removed batch with what it held, and the number and size of the batch kept.
     """
     keys = ["clientid", "filehash"]
@@ -117,6 +118,7 @@ def purge_copies(ledger: DataFrame, facts: Table) -> DataFrame:
     copies = attach(loaded, originals, keys).where("controlno != kept_controlno")
     copies = materialize(copies, "purged-batches")
     if not copies.isEmpty():
+        purged.append(copies)
         facts.replace(copies.select("controlno"))
     return copies.selectExpr(
         "controlno",
@@ -180,7 +182,8 @@ def replay_unloaded_batches(spark: SparkSession, snapshot_dir: str) -> DataFrame
 def purge_duplicate_batches(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Roll back the batches that a client sent twice under different names."""
     snapshot = Snapshot(spark, snapshot_dir)
-    return purge_copies(snapshot.ledger, snapshot.stores("facts").facts)
+    stores = snapshot.stores("facts")
+    return purge_copies(snapshot.ledger, stores.facts, stores.purged)
 
 
 def prune_staged_zone(spark: SparkSession, snapshot_dir: str) -> DataFrame:

@@ -43,11 +43,16 @@ def upsert(
     """Fold ``changes`` into the table's rows by key, with one aggregate per other column."""
 
     def merged(held: DataFrame) -> DataFrame:
-        return held.unionByName(changes).groupBy(*keys).agg(*named(**combined))
+        return clustered(held.unionByName(changes).groupBy(*keys).agg(*named(**combined)), keys)
 
     table.rewrite(changes.select(*keys).distinct(), merged, progress)
 
 
+def clustered(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give each data file one range of the key, so that a client's batch touches few of them."""
+    return rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+
+
 class InvoiceTotals:
     """Lines, charges and latest batch per client, invoice and currency, stored under ``root``.
 
@@ -69,6 +74,7 @@ class InvoiceTotals:
         """Fill a new table with the totals of the fact table; an existing one is left as it is."""
         if self._totals.version() == 0:
             totals = facts.groupBy(*INVOICE_KEY).agg(*named(**_OF_FACT_ROWS))
+            totals = clustered(totals, INVOICE_KEY)
             self._totals.append(totals.selectExpr("*", "0 AS first_merge", "0 AS last_merge"))
 
     def merge(self, rows: DataFrame) -> None:

@@ -16,11 +16,16 @@ DEFAULTS = {
 def build_session(name: str = "freightbook") -> SparkSession:
     """Get or create the session. What the cluster or ``spark-submit`` sets beats ``DEFAULTS``."""
     spark = SparkSession.builder.appName(name).config("spark.ui.enabled", False).getOrCreate()
-    for key, value in still_unset(spark, DEFAULTS).items():
-        spark.conf.set(key, value)
+    apply_defaults(spark)
     return spark
 
 
+def apply_defaults(spark: SparkSession, defaults: Mapping[str, str] = DEFAULTS) -> None:
+    """Give any session the settings that it has no value of its own for. Opening a feed does so."""
+    for key, value in still_unset(spark, defaults).items():
+        spark.conf.set(key, value)
+
+
 def still_unset(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
     """Those of the defaults for which the session has no value of its own."""
     return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}

@@ -7,6 +7,7 @@ systems. A location is a path that all executors mount, or a URI such as ``s3://
 
 import os
 import sys
+import zlib
 from collections.abc import Iterable, Iterator
 from functools import partial
 from uuid import uuid4
@@ -14,7 +15,7 @@ from uuid import uuid4
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightbook.functions.sql import named, text_literal
@@ -27,12 +28,16 @@ UPLOAD_FOLDER = "uploads"
 BYTES_PER_TASK = 64 << 20
 # The column that says where a real file lies and how large it is.
 ADDRESS = "address"
+ZONE_SHARDS = 256
 
 _UNFINISHED = "_unfinished"
+# A folder to list is a ``folder`` under a ``location``, with a ``label`` that its entries inherit.
+_FOLDER = ("label", "location", "folder")
 _LISTING = (
-    "folder string, name string, is_file boolean, modified_at timestamp_ntz, size_bytes bigint"
+    "label string, location string, folder string, name string, is_file boolean, "
+    "modified_at timestamp_ntz, size_bytes bigint"
 )
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_ADDRESS = f"struct(location, concat(folder, name) AS path, size_bytes) AS {ADDRESS}"
 
 
 def list_upload_folders(spark: SparkSession, location: str) -> DataFrame:
@@ -40,57 +45,41 @@ def list_upload_folders(spark: SparkSession, location: str) -> DataFrame:
 
     Tasks share out the clients. Folders inside an upload folder are not entered.
     """
-    clients = _list(spark.range(1, numPartitions=1).selectExpr("'' AS folder"), location)
-    folders = clients.where("NOT is_file").selectExpr(f"concat(name, '/{UPLOAD_FOLDER}') AS folder")
-    return (
-        _list(folders.repartition(spark.sparkContext.defaultParallelism), location)
-        .where("is_file")
-        .selectExpr(
-            "concat(folder, '/', name) AS file_path",
-            "substring_index(folder, '/', 1) AS client_name",
-            "name AS file_name",
-            "modified_at",
-            "size_bytes",
-        )
-    )
+    uploads = _list_uploads(_client_folders(spark, location))
+    return uploads.selectExpr(f"* EXCEPT ({ADDRESS})", f"{ADDRESS}.size_bytes")
 
 
 def read_upload_folders(spark: SparkSession, location: str) -> DataFrame:
-    """The uploads that are there now. A file is fetched only if a query needs its ``content``."""
-    file_system, root = open_location(location)
-    if file_system.get_file_info(root).type != fs.FileType.Directory:
+    """The uploads that are there now. A file is fetched only if a query needs its ``content``.
+
+    That is null if the file has gone by then.
+    """
+    if not _is_folder(location):
         raise FileNotFoundError(location)
-    return _with_content(list_upload_folders(spark, location), location, "file_path")
+    return download(materialize(_list_uploads(_client_folders(spark, location)), "listing"))
 
 
-def stream_upload_folders(spark: SparkSession, location: str) -> DataFrame:
-    """The uploads under a Hadoop URI as a stream.
+def read_client_locations(clients: DataFrame) -> DataFrame:
+    """The same for clients that each have a folder of their own: ``client_name``, ``location``.
 
-    Spark's file stream leaves out empty and hidden files, and does not notice a file that is
-    overwritten. A batch run picks those up.
+    A location is an absolute path or a URI. One that does not exist gives no uploads and holds up
+    no other client; ``check_locations`` tells which.
     """
-    utc = "timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ '1970-01-01')"
-    return (
-        spark.readStream.format("binaryFile")
-        .schema(_BINARY_FILE)
-        .option("maxFileAge", "36500d")
-        .load(f"{location}/*/{UPLOAD_FOLDER}")
-        .select(
-            *named(
-                file_path="substring_index(path, '/', -3)",
-                client_name="split_part(path, '/', -3)",
-                file_name="split_part(path, '/', -1)",
-                modified_at=utc,
-            ),
-            "content",
-        )
-    )
+    folders = clients.selectExpr("client_name AS label", "location", "'' AS folder")
+    return download(materialize(_list_uploads(folders), "listing"))
+
+
+def check_locations(clients: DataFrame) -> DataFrame:
+    """Add ``location_found``: whether each client's ``location`` is a folder."""
+    return clients.withColumn("location_found", F.arrow_udf(_are_folders, "boolean")("location"))
 
 
 class FolderZone:
     """A staged zone or archive in which each object is a file, for other systems to pick up.
 
-    A Parquet ``Table`` packs many objects into one file, and is the better store for millions.
+    Objects are written to ``object_path(name)``, one of 256 subfolders that tasks list side by
+    side. Files that another system puts straight into the folder belong to the zone as well. A
+    Parquet ``Table`` packs many objects into one file, and is the better store for millions.
     """
 
     def __init__(self, spark: SparkSession, location: str, name_column: str, time_column: str):
@@ -107,18 +96,18 @@ class FolderZone:
     def archive(cls, spark: SparkSession, location: str) -> "FolderZone":
         return cls(spark, location, "raw_name", "archived_at")
 
-    def listing(self) -> DataFrame:
-        """Each object's name, the time when it was written, and its ``size_bytes``."""
-        root = self.spark.range(1, numPartitions=1).selectExpr("'' AS folder")
-        return (
-            _list(root, self.location)
-            .where("is_file")
-            .selectExpr(f"name AS {self._name}", f"modified_at AS {self._time}", "size_bytes")
-        )
-
     def read(self) -> DataFrame:
         """The objects that are there now. One is fetched only if a query needs its ``content``."""
-        return _with_content(self.listing(), self.location, self._name)
+        folders = self.spark.range(-1, ZONE_SHARDS).select(
+            *named(
+                label="''",
+                location=text_literal(absolute_location(self.location)),
+                folder="if(id < 0, '', format_string('%02x/', id))",
+            )
+        )
+        columns = f"name AS {self._name}", f"modified_at AS {self._time}", _ADDRESS
+        listing = _list(folders).where("is_file").selectExpr(*columns)
+        return download(materialize(listing.dropDuplicates([self._name]), "listing"))
 
     def distinct(self, column: str) -> DataFrame:
         return self.read().select(column).distinct()
@@ -133,22 +122,21 @@ class FolderZone:
         stored.write.format("noop").mode("append").save()
 
 
+def object_path(name: str) -> str:
+    """Where a zone keeps an object: under the last byte of its name's CRC-32, in hex."""
+    return f"{zlib.crc32(name.encode()) % ZONE_SHARDS:02x}/{name}"
+
+
 def download(files: DataFrame) -> DataFrame:
     """Add the ``content`` at each row's address, in tasks of about ``BYTES_PER_TASK``."""
     total_bytes = files.selectExpr(f"coalesce(sum({ADDRESS}.size_bytes), 0)").first()[0]
     tasks = max(files.sparkSession.sparkContext.defaultParallelism, total_bytes // BYTES_PER_TASK)
-    content = F.arrow_udf(_fetch_objects, "binary")(f"{ADDRESS}.location", f"{ADDRESS}.path")
-    return files.repartition(tasks, f"{ADDRESS}.path").withColumn("content", content)
-
+    return files.repartition(tasks, ADDRESS).withColumn("content", content_at_address())
 
-def _list(folders: DataFrame, location: str) -> DataFrame:
-    return folders.mapInArrow(partial(_list_folders, location=absolute_location(location)), _LISTING)
 
-
-def _with_content(listing: DataFrame, location: str, path: str) -> DataFrame:
-    address = f"struct({text_literal(absolute_location(location))} AS location, {path} AS path, size_bytes)"
-    located = materialize(listing, "listing").withColumn(ADDRESS, F.expr(address))
-    return download(located.drop("size_bytes"))
+def content_at_address() -> Column:
+    """The bytes of each row's file; null if it has gone since it was listed."""
+    return F.arrow_udf(_fetch_objects, "binary")(f"{ADDRESS}.location", f"{ADDRESS}.path")
 
 
 def absolute_location(location: str) -> str:
@@ -161,34 +149,64 @@ def open_location(location: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(absolute_location(location))
 
 
-def _list_folders(batches: Iterable[pa.RecordBatch], location: str) -> Iterator[pa.RecordBatch]:
+def _client_folders(spark: SparkSession, location: str) -> DataFrame:
+    root = spark.range(1, numPartitions=1).select(
+        *named(label="''", location=text_literal(absolute_location(location)), folder="''")
+    )
+    upload_folder = f"concat(name, '/{UPLOAD_FOLDER}/') AS folder"
+    return _list(root).where("NOT is_file").selectExpr("name AS label", "location", upload_folder)
+
+
+def _list_uploads(folders: DataFrame) -> DataFrame:
+    entries = _list(folders.repartition(folders.sparkSession.sparkContext.defaultParallelism))
+    return entries.where("is_file").selectExpr(
+        f"concat(label, '/{UPLOAD_FOLDER}/', name) AS file_path",
+        "label AS client_name",
+        "name AS file_name",
+        "modified_at",
+        _ADDRESS,
+    )
+
+
+def _list(folders: DataFrame) -> DataFrame:
+    return folders.select(*_FOLDER).mapInArrow(_list_folders, _LISTING)
+
+
+def _list_folders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for folder in (folder for batch in batches for folder in batch.to_pylist()):
+        file_system, root = open_location(folder["location"])
+        selector = fs.FileSelector(f"{root}/{folder['folder']}", allow_not_found=True)
+        entries = file_system.get_file_info(selector)
+        yield pa.record_batch(
+            {column: pa.repeat(value, len(entries)) for column, value in folder.items()}
+            | {
+                "name": pa.array([entry.base_name for entry in entries], pa.string()),
+                "is_file": pa.array([entry.is_file for entry in entries], pa.bool_()),
+                "modified_at": pa.array([entry.mtime for entry in entries], pa.timestamp("us")),
+                "size_bytes": pa.array([entry.size for entry in entries], pa.int64()),
+            }
+        )
+
+
+def _is_folder(location: str) -> bool:
     file_system, root = open_location(location)
-    for batch in batches:
-        for folder in batch["folder"].to_pylist():
-            selector = fs.FileSelector(f"{root}/{folder}", allow_not_found=True)
-            entries = file_system.get_file_info(selector)
-            yield pa.record_batch(
-                {
-                    "folder": pa.repeat(folder, len(entries)),
-                    "name": pa.array([entry.base_name for entry in entries], pa.string()),
-                    "is_file": pa.array([entry.is_file for entry in entries], pa.bool_()),
-                    "modified_at": pa.array([entry.mtime for entry in entries], pa.timestamp("us")),
-                    "size_bytes": pa.array([entry.size for entry in entries], pa.int64()),
-                }
-            )
+    return file_system.get_file_info(root).type == fs.FileType.Directory
+
+
+def _are_folders(locations: pa.Array) -> pa.Array:
+    return pa.array(map(_is_folder, locations.to_pylist()), pa.bool_())
 
 
 def _fetch_objects(locations: pa.Array, paths: pa.Array) -> pa.Array:
-    """The bytes of each file; none if it has gone since it was listed."""
     opened = {location: open_location(location) for location in locations.unique().to_pylist()}
 
-    def fetch(location: str, path: str) -> bytes:
+    def fetch(location: str, path: str) -> bytes | None:
         file_system, root = opened[location]
         try:
             with file_system.open_input_file(f"{root}/{path}") as source:
                 return source.read()
         except FileNotFoundError:
-            return b""
+            return None
 
     return pa.array(map(fetch, locations.to_pylist(), paths.to_pylist()), pa.binary())
 
@@ -200,8 +218,10 @@ def _store_objects(batches: Iterable[pa.RecordBatch], location: str) -> Iterator
         for name, content in zip(batch[0].to_pylist(), batch[1]):
             if "/" in name:
                 raise ValueError(f"An object name may not hold a slash: {name!r}")
-            target = f"{root}/{name}"
-            if file_system.get_file_info(target).type == fs.FileType.NotFound:
+            target = f"{root}/{object_path(name)}"
+            places = file_system.get_file_info([target, f"{root}/{name}"])
+            if not any(place.is_file for place in places):
+                file_system.create_dir(target.rpartition("/")[0])
                 draft = f"{root}/{_UNFINISHED}/{uuid4().hex}"
                 with file_system.open_output_stream(draft, compression=None) as sink:
                     sink.write(content.as_buffer())

@@ -3,18 +3,29 @@
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import cached_property
+from itertools import batched, pairwise
 from typing import Any, NamedTuple
 from urllib.parse import urlparse
 from uuid import uuid4
 
+from py4j.java_gateway import is_instance_of
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
-from freightbook.sources.scratch import is_local, scratch_path
-from freightbook.sources.table import empty_table
+from freightbook.functions.sql import named
+from freightbook.operators.ordering import running_total
+from freightbook.sources.scratch import is_local, materialize, scratch_path
+from freightbook.sources.table import Table, empty_table
 
 WRITE_ATTEMPTS = 3
 ROWS_PER_ROUND_TRIP = 10_000
+ROWS_PER_TRANSACTION = 100_000
+REFUSALS = "staged_name string, error string"
 
+_ERRORS = "file_no bigint, error string"
+# The SQLSTATE classes in which a database objects to the rows themselves: their values, a
+# constraint, a trigger or a check option. Any other failure stops the job.
+_OBJECTIONS = ("22", "23", "27", "44", "45", "P0")
 # Read by Derby as it starts: write no log to the working directory, and never wait for the disk.
 _SCRATCH_DERBY = {
     "derby.stream.error.method": "java.io.OutputStream.nullOutputStream",
@@ -48,8 +59,18 @@ class JdbcTable:
         self._types = dict(self._empty.dtypes)
 
     def read(self) -> DataFrame:
-        """All rows, as they are when the DataFrame is computed."""
-        return self._read_in_parallel(self.name, list(self._types))
+        """All rows, as they are when the DataFrame is computed.
+
+        Each connection reads one range of control numbers, which an index can serve. The ranges
+        are cut at quantiles, because the numbers have gaps.
+        """
+        shares = [share / self.connections for share in range(1, self.connections)]
+        quantiles = self.distinct("controlno").approxQuantile("controlno", shares, 0.01)
+        cuts = sorted({int(cut) for cut in quantiles if abs(cut) < 2**63})
+        ranges = [f"controlno >= {low} AND controlno < {high}" for low, high in pairwise(cuts)]
+        if cuts:
+            ranges += [f"controlno < {cuts[0]}", f"controlno >= {cuts[-1]}", "controlno IS NULL"]
+        return self._select(self.name, list(self._types), ranges or None)
 
     def distinct(self, column: str) -> DataFrame:
         """The values that a column holds. Control numbers are reduced by the database.
@@ -58,40 +79,102 @@ class JdbcTable:
         """
         if column != "controlno":
             return self.read().select(column).distinct()
-        return self._read_in_parallel(f"(SELECT DISTINCT controlno FROM {self.name}) t", [column])
+        return self._select(f"(SELECT DISTINCT controlno FROM {self.name}) t", [column])
+
+    def create(self) -> None:
+        """Make the table, with an index on its control numbers, unless it exists."""
+        if not self._exists():
+            self._write(self._in_database_case(self._empty), self.name)
+            self._index(self.name, "controlno")
+
+    def execute(self, statement: str) -> None:
+        """Run one statement in a transaction of its own."""
+        with self._connection() as connection:
+            connection.createStatement().executeLargeUpdate(statement)
+            connection.commit()
 
     def append(self, rows: DataFrame) -> None:
-        """Add all rows in one transaction, each exactly once.
+        """Add all rows in one transaction, each exactly once."""
+        rows = materialize(rows.to(self._empty.schema), "rows-to-insert")
+        with self._work_table(rows, rows.count()) as work_table:
+            self.execute(self._insert_from(work_table))
+
+    def append_files(self, files: DataFrame, rows: DataFrame) -> DataFrame:
+        """Add each file's rows whole or not at all, and return the ``REFUSALS`` of the database.
+
+        ``files`` has ``staged_name``, ``recordcount`` and a gapless ``file_no``. They are committed
+        in that order, about ``ROWS_PER_TRANSACTION`` rows at a time. A refused transaction is
+        halved until the files at fault stand alone, so they keep no other file out.
+        """
+        numbered = rows.join(files.select("staged_name", "file_no"), "staged_name")
+        expected = files.selectExpr("coalesce(sum(recordcount), 0)").first()[0]
+        groups = (
+            running_total(files, ["file_no"], "recordcount", "rows_so_far")
+            .groupBy(*named(group_no=f"(rows_so_far - 1) DIV {ROWS_PER_TRANSACTION}"))
+            .agg(*named(low="min(file_no)", high="max(file_no)"))
+            .orderBy("group_no")
+        )
+        refused = Table(self.spark, scratch_path(self.spark, "errors"), _ERRORS)
+        with self._work_table(numbered.select(*self._types, "file_no"), expected) as work_table:
+            self._index(work_table, "file_no")
+            errors = (
+                error
+                for group in groups.toLocalIterator()
+                for error in self._move_files(work_table, group.low, group.high)
+            )
+            for some in batched(errors, ROWS_PER_ROUND_TRIP):
+                refused.append(self.spark.createDataFrame(list(some), refused.schema))
+        return refused.read().join(files, "file_no").select("staged_name", "error")
+
+    def _move_files(self, work_table: str, low: int, high: int) -> Iterator[tuple[int, str]]:
+        chosen = f"{self._quoted('file_no')} BETWEEN {low} AND {high}"
+        try:
+            self.execute(f"{self._insert_from(work_table)} WHERE {chosen}")
+        except Py4JJavaError as failure:
+            cause, gateway = failure.java_exception, self.spark.sparkContext._gateway
+            is_sql = is_instance_of(gateway, cause, "java.sql.SQLException")
+            if not is_sql or not (cause.getSQLState() or "").startswith(_OBJECTIONS):
+                raise
+            if low == high:
+                yield low, cause.getMessage()
+            else:
+                middle = (low + high) // 2
+                yield from self._move_files(work_table, low, middle)
+                yield from self._move_files(work_table, middle + 1, high)
+
+    @contextmanager
+    def _work_table(self, rows: DataFrame, expected: int) -> Iterator[str]:
+        """A new table that holds each of the rows once, for the length of a block.
 
         Spark commits each task's rows separately, and a task that is run again after losing its
-        executor inserts them again. So tasks fill a work table, and one statement moves its rows
-        over. That is committed only if their number is right; otherwise the write starts afresh.
+        executor inserts them again. So tasks fill this table, and start afresh if its count is off.
         """
-        rows = self._in_database_case(rows.to(self._empty.schema))
-        expected = rows.count()
-        if not self._exists():
-            self._write(rows.limit(0), self.name)
+        self.create()
+        rows = self._in_database_case(rows)
         for _ in range(WRITE_ATTEMPTS):
             work_table = f"{self.name}_{uuid4().hex[:12]}"
             self._write(rows.limit(0), work_table)
             try:
                 self._write(rows, work_table)
-                if self._move_rows(work_table, expected):
+                if self._count(work_table) == expected:
+                    yield work_table
                     return
             finally:
-                with self._connection() as connection:
-                    connection.createStatement().executeUpdate(f"DROP TABLE {work_table}")
-                    connection.commit()
+                self.execute(f"DROP TABLE {work_table}")
         raise RuntimeError(f"Tasks kept repeating their rows; {self.name} is unchanged.")
 
-    def _move_rows(self, work_table: str, expected: int) -> bool:
+    def _insert_from(self, work_table: str) -> str:
         columns = ", ".join(map(self._quoted, self._types))
-        insert = f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {work_table}"
+        return f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {work_table}"
+
+    def _index(self, table: str, column: str) -> None:
+        self.execute(f"CREATE INDEX ix_{uuid4().hex[:12]} ON {table} ({self._quoted(column)})")
+
+    def _count(self, table: str) -> int:
         with self._connection() as connection:
-            complete = connection.createStatement().executeLargeUpdate(insert) == expected
-            if complete:
-                connection.commit()
-            return complete
+            answer = connection.createStatement().executeQuery(f"SELECT COUNT(*) FROM {table}")
+            answer.next()
+            return answer.getLong(1)
 
     def _write(self, rows: DataFrame, table: str) -> None:
         options = {"batchsize": ROWS_PER_ROUND_TRIP, "numPartitions": self.connections}
@@ -99,15 +182,14 @@ class JdbcTable:
             url=self.url, dbtable=table
         ).mode("append").save()
 
-    def _read_in_parallel(self, source: str, columns: list[str]) -> DataFrame:
-        """Deal the batches out to the connections. Ranges would be uneven, as numbers have gaps."""
+    def _select(
+        self, source: str, columns: list[str], ranges: list[str] | None = None
+    ) -> DataFrame:
         if not self._exists():
             return self._empty.select(columns)
-        remainder = f"COALESCE(ABS({{fn MOD(controlno, {self.connections})}}), 0)"
-        shares = [f"{remainder} = {share}" for share in range(self.connections)]
         options = {"fetchsize": str(ROWS_PER_ROUND_TRIP), "preferTimestampNTZ": "true"}
         rows = self.spark.read.jdbc(
-            self.url, source, predicates=shares, properties=options | self.options
+            self.url, source, predicates=ranges, properties=options | self.options
         )
         return rows.selectExpr(*(f"CAST({c} AS {self._types[c]}) AS {c}" for c in columns))
 

@@ -1,7 +1,7 @@
 """A feed's folder, opened read-only. The named queries run on one.
 
 A query that runs a job does so on branches of the stores in scratch storage. It shows what the job
-would do to the feed, without copying or changing any of its tables.
+would do to the feed, without changing any of its stores.
 """
 
 from datetime import datetime
@@ -12,7 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from freightbook.schemas import PARSED_LINES
 from freightbook.sources.filesystem import Folder
 from freightbook.sources.scratch import scratch_path
-from freightbook.sources.stores import TABLES, Stores, open_table, read_registry, read_uploads
+from freightbook.sources.stores import (
+    TABLES,
+    Stores,
+    open_store,
+    open_table,
+    read_registry,
+    read_uploads,
+)
 from freightbook.sources.table import Table
 
 # The run clock, in UTC, of jobs that run on a snapshot. It is fixed so that their results repeat.
@@ -42,27 +49,34 @@ class Snapshot:
 
     @cached_property
     def ledger(self) -> DataFrame:
-        return open_table(self.spark, self.folder, "ledger").read()
+        return open_store(self.spark, self.folder, "ledger").read()
 
     @cached_property
     def staged(self) -> DataFrame:
-        return open_table(self.spark, self.folder, "staged").read()
+        return open_store(self.spark, self.folder, "staged").read()
 
     @cached_property
     def archive(self) -> DataFrame:
-        return open_table(self.spark, self.folder, "archive").read()
+        return open_store(self.spark, self.folder, "archive").read()
 
     @cached_property
     def facts(self) -> DataFrame:
-        return open_table(self.spark, self.folder, "facts").read()
+        return open_store(self.spark, self.folder, "facts").read()
 
     def stores(self, *kept: str) -> Stores[Table]:
-        """Scratch stores. Those named in ``kept`` start from the feed's, the others empty."""
+        """Scratch stores. Those named in ``kept`` start from the feed's, the others empty.
+
+        The purged numbers go with the facts. A store that is not a Parquet table is copied first.
+        """
         root = scratch_path(self.spark, "stores")
 
         def table(store: str) -> Table:
-            if store in kept:
-                return open_table(self.spark, self.folder, store).branch(f"{root}/{store}")
-            return open_table(self.spark, root, store)
+            if ("facts" if store == "purged" else store) not in kept:
+                return open_table(self.spark, root, store)
+            source = open_store(self.spark, self.folder, store)
+            if not isinstance(source, Table):
+                rows, source = source.read(), open_table(self.spark, f"{root}/copies", store)
+                source.append(rows)
+            return source.branch(f"{root}/{store}")
 
         return Stores(**{store: table(store) for store in TABLES})

@@ -1,16 +1,24 @@
-"""The four stores that ingest and load keep between runs."""
+"""The stores that ingest and load keep between runs, and where a feed has them."""
 
+import json
+from collections.abc import Mapping
 from dataclasses import dataclass
+from pathlib import Path
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
 from freightbook import schemas
 from freightbook.functions.text import matches
+from freightbook.session import apply_defaults
 from freightbook.sources.filesystem import Folder
-from freightbook.sources.folders import read_upload_folders
+from freightbook.sources.folders import FolderZone, read_client_locations, read_upload_folders
+from freightbook.sources.jdbc import JdbcTable
 from freightbook.sources.table import Table
 
+_LOCATIONS = "locations"
+_STRICT_CSV = {"header": True, "enforceSchema": False, "mode": "FAILFAST"}
+
 
 class Store(Protocol):
     """What ingest and load ask of a Parquet table, a folder of files or a SQL table."""
@@ -34,12 +42,14 @@ class Stores[Kind: Store]:
         staged: A stamped UTF-8 copy of each ingested file, waiting for the load.
         archive: The original bytes of each ingested file. A name here means "done".
         facts: The charge lines of all loaded files.
+        purged: The numbers of batches that were removed on purpose, and must not be loaded again.
     """
 
     ledger: Kind
     staged: Kind
     archive: Kind
     facts: Kind
+    purged: Table
 
 
 # The folder name and schema of each store's Parquet table.
@@ -48,9 +58,35 @@ TABLES = {
     "staged": ("staged_files", schemas.STAGED),
     "archive": ("raw_archive", schemas.ARCHIVE),
     "facts": ("invoice_facts", schemas.FACTS),
+    "purged": ("purged_batches", "controlno bigint"),
 }
 
 
+def loaded_numbers(stores: Stores) -> DataFrame:
+    """The distinct control numbers under which nothing may be loaded any more."""
+    numbers = stores.facts.distinct("controlno")
+    return numbers.union(stores.purged.read()).distinct() if stores.purged.version() else numbers
+
+
+def place_store(spark: SparkSession, root: str, store: str, place: Mapping[str, str]) -> None:
+    """Record for good that a feed keeps a store, or gets its ``uploads``, somewhere else.
+
+    A place is a ``folder``, or a JDBC ``url`` with a ``table`` and perhaps the path of a JSON file
+    of ``options``. Moving a store would hide what it holds, so that raises ``ValueError``.
+    """
+    recorded = _place_of(spark, root, store)
+    if recorded == place:
+        return
+    if recorded or (store in TABLES and open_table(spark, root, store).read().inputFiles()):
+        raise ValueError(f"The feed already has its {store} at {recorded or root}.")
+    Folder(spark, root).create(f"{_LOCATIONS}/{store}.json", json.dumps(place))
+
+
+def _place_of(spark: SparkSession, root: str, store: str) -> dict[str, str] | None:
+    feed, record = Folder(spark, root), f"{_LOCATIONS}/{store}.json"
+    return json.loads(feed.read(record)) if feed.exists(record) else None
+
+
 def open_table(spark: SparkSession, root: str, store: str) -> Table:
     """One store of the feed under ``root``. An exported ``<name>.parquet`` there is its base."""
     name, schema = TABLES[store]
@@ -58,9 +94,22 @@ def open_table(spark: SparkSession, root: str, store: str) -> Table:
     return Table(spark, f"{root}/{name}", schema, f"{root}/{name}.parquet" if exported else None)
 
 
-def open_stores(spark: SparkSession, root: str) -> Stores[Table]:
-    """The Parquet stores of the feed under ``root``. Those that do not exist yet are empty."""
-    return Stores(**{store: open_table(spark, root, store) for store in TABLES})
+def open_store(spark: SparkSession, root: str, store: str) -> Store:
+    """One store of the feed under ``root``: where it was placed, or else its Parquet table."""
+    apply_defaults(spark)
+    place = _place_of(spark, root, store)
+    if place is None:
+        return open_table(spark, root, store)
+    if "folder" in place:
+        zone = {"staged": FolderZone.staged, "archive": FolderZone.archive}[store]
+        return zone(spark, place["folder"])
+    options = json.loads(Path(place["options"]).read_text()) if "options" in place else None
+    return JdbcTable(spark, place["url"], place["table"], TABLES[store][1], options)
+
+
+def open_stores(spark: SparkSession, root: str) -> Stores:
+    """All stores of the feed under ``root``. Those that do not exist yet are empty."""
+    return Stores(**{store: open_store(spark, root, store) for store in TABLES})
 
 
 def read_registry(spark: SparkSession, root: str) -> DataFrame:
@@ -68,8 +117,7 @@ def read_registry(spark: SparkSession, root: str) -> DataFrame:
     reader = spark.read.schema(schemas.REGISTRY)
     if not Folder(spark, root).exists("client_registry.csv"):
         return reader.parquet(f"{root}/client_registry.parquet")
-    strictly = {"header": True, "enforceSchema": False, "mode": "FAILFAST"}
-    return _checked(reader.csv(f"{root}/client_registry.csv", **strictly))
+    return _checked(reader.csv(f"{root}/client_registry.csv", **_STRICT_CSV))
 
 
 def _checked(registry: DataFrame) -> DataFrame:
@@ -81,8 +129,29 @@ def _checked(registry: DataFrame) -> DataFrame:
     return registry
 
 
+def read_locations(spark: SparkSession, root: str) -> DataFrame | None:
+    """``client_name`` and ``location`` from the feed's ``client_locations.csv``, if it has one."""
+    if not Folder(spark, root).exists("client_locations.csv"):
+        return None
+    reader = spark.read.schema("client_name string, location string")
+    clients = reader.csv(f"{root}/client_locations.csv", **_STRICT_CSV)
+    counts = ["count(*)", "count(DISTINCT client_name)", "count(DISTINCT location)"]
+    if len(set(clients.selectExpr(*counts).first())) > 1:
+        raise ValueError("Each client needs one location, and each location one client.")
+    return clients
+
+
 def read_uploads(spark: SparkSession, root: str) -> DataFrame:
-    """The uploads of the feed under ``root``: ``landing_files.parquet``, or else real folders."""
+    """The uploads of the feed under ``root``.
+
+    They come from the first of these that it has: a location for each client, a placed folder of
+    upload folders, the table ``landing_files.parquet``, the folders under ``landing_files``.
+    """
+    apply_defaults(spark)
+    if (clients := read_locations(spark, root)) is not None:
+        return read_client_locations(clients)
+    if place := _place_of(spark, root, "uploads"):
+        return read_upload_folders(spark, place["folder"])
     if Folder(spark, root).exists("landing_files.parquet"):
         return spark.read.schema(schemas.UPLOADS).parquet(f"{root}/landing_files.parquet")
     return read_upload_folders(spark, f"{root}/landing_files")

@@ -1,13 +1,15 @@
 import os
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
 from freightbook import schemas
+from freightbook.catalog import named_queries
 from freightbook.sources.stores import open_stores
 from tests.awkward_feed import write_awkward_feed
-from tests.support import CLIENTS, frame
+from tests.support import CLIENTS, TABLES, arrow_table, frame
 
 # Thousands of tiny jobs finish sooner without the optimizing compiler.
 QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m"
@@ -53,3 +55,16 @@ def registry(spark):
 @pytest.fixture
 def stores(spark, tmp_path):
     return open_stores(spark, str(tmp_path / "feed"))
+
+
+@pytest.fixture
+def ask(spark, tmp_path_factory):
+    """Runs a named query on a feed of two clients whose tables hold the given rows."""
+
+    def run(query: str, **tables: list[dict]):
+        folder, tables = tmp_path_factory.mktemp("feed"), {"client_registry": CLIENTS} | tables
+        for name, schema in TABLES.items():
+            pq.write_table(arrow_table(schema, tables.get(name, [])), folder / f"{name}.parquet")
+        return named_queries()[query](spark, str(folder))
+
+    return run

@@ -90,6 +90,12 @@ def staged_file(name: str, number, *records: dict, columns=INVOICE_COLUMNS) -> d
     return {"staged_name": name, "staged_at": CLOCK, "content": content}
 
 
+def parsed_file(name: str, number: int | None, *records: dict) -> list[dict]:
+    """The parsed lines of a file of client 11; a record may override the stamps."""
+    stamps = {"staged_name": name, "controlno": number, "clientid": 11, "carrier": "FDX"}
+    return [stamps | {"record_no": place} | record for place, record in enumerate(records, start=1)]
+
+
 def entry(number: int, name: str, **others) -> dict:
     return {"controlno": number, "clientid": 11, "filename": name, "loadtimestamp": CLOCK} | others
 

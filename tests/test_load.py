@@ -3,13 +3,18 @@ from dataclasses import replace
 from datetime import datetime
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from freightbook import schemas
-from freightbook.operators import partitioning
-from freightbook.plans.load import load
+from freightbook.functions.amounts import clean_amount
+from freightbook.operators import facts, partitioning
+from freightbook.plans.load import load, plan_files, plan_load, split_into_commits
 from freightbook.plans.run import run_feed
 from freightbook.schemas import INVOICE_COLUMNS
 from freightbook.session import settings
+from freightbook.sources import jdbc
+from freightbook.sources.contents import with_content
+from freightbook.sources.folders import FolderZone
 from freightbook.sources.jdbc import JdbcTable, embedded_database
 from tests.support import (
     CLOCK,
@@ -76,7 +81,7 @@ def test_layout_does_not_matter_and_later_records_keep_their_own_keys(spark, reg
     assert tuples(alike, *record) == [("007", "NA", 1234.5)]
 
 
-def test_a_huge_file_is_written_by_many_tasks(spark, registry, stores, monkeypatch):
+def test_a_huge_file_is_checked_and_cleaned_by_many_tasks(spark, registry, stores, monkeypatch):
     monkeypatch.setattr(partitioning, "LARGE_FILE_RECORDS", 100)
     sizes = {1: 100, 2: 101}
     files = [
@@ -86,12 +91,13 @@ def test_a_huge_file_is_written_by_many_tasks(spark, registry, stores, monkeypat
     stores.staged.append(frame(spark, schemas.STAGED, files))
 
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        cleaned = plan_load(registry, stores).rows
         load(registry, stores)
 
     loaded = stores.facts.read()
     expected = [(number, n) for number, size in sizes.items() for n in range(size)]
     assert tuples(loaded, "controlno", "chargeamount") == expected
-    data_files = Counter(n for n, _ in set(tuples(loaded, "controlno", "_metadata.file_name")))
+    data_files = Counter(n for n, _ in set(tuples(cleaned, "controlno", "_metadata.file_name")))
     assert data_files == {1: 1, 2: 8}
 
 
@@ -149,3 +155,89 @@ def test_a_task_that_runs_twice_inserts_its_rows_once(spark):
     assert table.repeated
     assert tuples(table.read()) == [(1,), (1,), (2**40,), (None,)]
     assert tuples(table.distinct("controlno")) == [(1,), (2**40,), (None,)]
+
+
+def test_skipped_files_never_reach_the_amount_rule(spark, registry, stores, monkeypatch):
+    def tripwire(text):
+        return clean_amount(f"if({text} = 'trip', raise_error('cleaned in vain'), {text})")
+
+    monkeypatch.setattr(facts, "clean_amount", tripwire)
+    trip = {"chargeamount": "trip"}
+    files = [staged_file("entered.csv", 1, trip), staged_file("done.csv", 2, trip, trip)]
+    stores.staged.append(frame(spark, schemas.STAGED, [*files, staged_file("new.csv", 3, {})]))
+    stores.ledger.append(frame(spark, schemas.LEDGER, [entry(1, "entered.csv")]))
+    stores.facts.append(frame(spark, schemas.FACTS, [fact(controlno=2)]))
+    statuses = tuples(load(registry, stores), "status")
+    assert statuses == [("already_loaded",), ("in_ledger",), ("loaded",)]
+
+    stores.staged.append(frame(spark, schemas.STAGED, [staged_file("newer.csv", 4, trip)]))
+    with pytest.raises(Exception, match="cleaned in vain"):
+        load(registry, stores)
+
+
+def test_a_file_that_changes_or_vanishes_meanwhile_is_refused(spark, tmp_path, registry, stores):
+    for number, name in enumerate(["changes.csv", "stays.csv", "vanishes.csv"]):
+        (tmp_path / name).write_bytes(staged_file(name, number, {}, {})["content"])
+    zone = FolderZone.staged(spark, str(tmp_path)).read()
+    replacement = staged_file("", 99, {"carrier": "UPS"}, {})["content"]
+    before_each_fetch = [
+        (tmp_path / "vanishes.csv").unlink,
+        lambda: (tmp_path / "changes.csv").write_bytes(replacement),
+    ]
+
+    def fetch(files):
+        before_each_fetch.pop(0)()
+        return with_content(files, zone, "staged_name")
+
+    plan = plan_files(zone.select("staged_name"), fetch, registry, stores)
+    assert dict(tuples(plan.refused)) == {
+        "changes.csv": "changed_meanwhile",
+        "vanishes.csv": "vanished",
+    }
+    assert tuples(plan.rows, "controlno") == [(1,), (1,)]
+
+
+def test_only_a_file_with_an_accepted_files_number_has_to_wait(spark, registry, stores):
+    later_numbers = {1: 4, 2: "2.0", 3: 77, 4: "x"}
+    files = [staged_file(f"{n}.csv", n, {}, {"controlno": m}) for n, m in later_numbers.items()]
+    stores.staged.append(frame(spark, schemas.STAGED, files))
+    groups = split_into_commits(plan_load(registry, stores), commits=2)
+    assert [tuples(group, "controlno") for group in groups] == [[(2,), (3,)], [(1,), (4,)]]
+
+
+def test_a_file_that_the_database_refuses_blocks_no_other(ask, monkeypatch):
+    monkeypatch.setattr(jdbc, "ROWS_PER_TRANSACTION", 5)
+    good, bad = {"invoicenumber": "I", "chargeamount": "2"}, {"chargeamount": "1"}
+    files = {"a": (1, good), "b": (2, good, bad), "c": (2, bad), "d": (2, good, good)}
+    files |= {"e": (2, good), "f": (3, good), "g": (4, good, bad), "h": (5, good)}
+    staged = [staged_file(f"{name}.csv", *content) for name, content in files.items()]
+
+    offers = ask("retry_refused_files", staged_files=staged)
+
+    assert tuples(offers.drop("error")) == [
+        (1, "a.csv", 1, "committed", 1, 2),
+        (1, "b.csv", 2, "refused", 0, 0),
+        (1, "c.csv", 2, "refused", 0, 0),
+        (1, "d.csv", 2, "committed", 2, 4),
+        (1, "f.csv", 3, "committed", 1, 2),
+        (1, "g.csv", 4, "refused", 0, 0),
+        (1, "h.csv", 5, "committed", 1, 2),
+        (2, "g.csv", 4, "committed", 2, 3),
+    ]
+    messages = tuples(offers, "status", "contains(error, 'INVOICED')")
+    assert set(messages) == {("committed", None), ("refused", True)}
+
+
+def test_the_database_holds_exactly_the_committed_files(spark, registry, stores):
+    table = JdbcTable(spark, embedded_database(spark), "facts", schemas.FACTS)
+    table.create()
+    table.execute("ALTER TABLE facts ADD CHECK (chargeamount < 9)")
+    files = [staged_file(f"{n}.csv", n, {}, {"chargeamount": n}) for n in (1, 9, 2)]
+    stores.staged.append(frame(spark, schemas.STAGED, files))
+    load(registry, replace(stores, facts=table))
+    assert tuples(table.read(), "controlno") == [(1,), (1,), (2,), (2,)]
+    assert table.read().rdd.getNumPartitions() > 1
+
+    table.execute("ALTER TABLE facts DROP COLUMN pieces")
+    with pytest.raises(Py4JJavaError, match="PIECES"):
+        load(registry, replace(stores, facts=table))

@@ -35,12 +35,15 @@ def test_the_plans_for_large_runs_give_the_same_rows(spark, awkward_feed, monkey
         assert_matches_sql(QUERIES[name](spark, awkward_feed), STATEMENTS[name], awkward_feed)
 
 
-def test_only_estimates_and_models_lack_a_statement():
+def test_the_queries_without_a_statement_are_those_with_tests_of_their_own():
     assert QUERIES.keys() - STATEMENTS.keys() == {
         "approx_charge_quantiles",
         "approx_shipment_counts",
         "learn_charge_categories",
         "learn_freight_rates",
+        "restore_ledger_entries",
+        "retry_refused_files",
         "score_charge_anomalies",
         "segment_accounts",
+        "verify_loaded_values",
     }

@@ -7,18 +7,16 @@ from pathlib import Path
 import pytest
 
 from freightbook import schemas
+from freightbook.catalog import named_queries
 from freightbook.cli import main
-from freightbook.plans.ingest import ingest
-from freightbook.sources.folders import (
-    ADDRESS,
-    FolderZone,
-    read_upload_folders,
-    stream_upload_folders,
-)
+from freightbook.plans.ingest import ingest, ingest_locations
+from freightbook.sources.folders import FolderZone, object_path, read_upload_folders
+from freightbook.sources.jdbc import embedded_database
 from freightbook.sources.monthly import MonthlyFacts
 from freightbook.sources.stores import read_registry
+from freightbook.streaming.arrivals import stream_uploads
 from freightbook.streaming.progress import Journal
-from tests.support import CLOCK, charges, files_in, frame, tuples
+from tests.support import CLOCK, charges, entry, files_in, frame, tuples
 
 REGISTRY = b"client_id,client_name,client_order\n11,Zeta,0\n"
 
@@ -62,10 +60,15 @@ def test_the_folder_stream_gives_the_rows_of_the_folder_read(spark, tmp_path):
     put(tmp_path, {"sftp/x y/uploads/a %.csv": b"a", "sftp/x y/uploads/old/b.csv": b"b"})
     os.utime(tmp_path / "sftp/x y/uploads/a %.csv", (0, 1_712_415_600))
 
-    journal = Journal(spark, str(tmp_path / "journal"))
-    journal.process(stream_upload_folders(spark, folders), lambda new, _: seen.extend(tuples(new)))
+    def poll():
+        stream = stream_uploads(read_upload_folders(spark, folders), str(tmp_path / "log"))
+        Journal(spark, str(tmp_path / "journal")).process(stream, lambda new, _: seen.append(new))
+        return tuples(seen[-1])
 
-    assert seen == tuples(read_upload_folders(spark, folders).drop(ADDRESS))
+    assert poll() == tuples(read_upload_folders(spark, folders))
+    put(tmp_path, {"sftp/x y/uploads/a %.csv": b"overwritten"})
+    assert poll() == poll() == tuples(read_upload_folders(spark, folders))
+    assert len(seen) == 2
 
 
 def test_uploads_may_lie_under_several_roots(spark, tmp_path, registry, stores):
@@ -103,30 +106,75 @@ def test_an_archived_upload_is_not_fetched(spark, tmp_path, registry, stores):
     (folder / "gone.csv").unlink()
 
     statuses = tuples(ingest(uploads, registry, stores, CLOCK), "status")
-    assert statuses == [("already_archived",), ("empty_file",), ("ingested",)]
+    assert statuses == [("already_archived",), ("ingested",), ("vanished",)]
 
 
-def test_a_run_reads_and_writes_real_folders(tmp_path, command):
+def test_a_run_reads_and_writes_real_folders(spark, tmp_path, command):
     zones = ["--staged-folder", tmp_path / "staged", "--archive-folder", tmp_path / "archive"]
     options = ["--uploads", tmp_path / "sftp", "--clock", "2025-06-01 12:00", *zones]
     put(tmp_path, {"sftp/Zeta/uploads/a.csv": charges("1"), "sftp/Other/uploads/a.csv": b""})
 
     assert command("run", *options) == ["ingest: ingested 1, unknown_client 1", "load: loaded 1"]
-    assert (tmp_path / "archive/zeta_a.csv").read_bytes() == charges("1")
-    staged = (tmp_path / "staged/zeta_transformed_20250601_120000_a.csv").read_text()
-    assert staged.splitlines()[1].startswith("1000,11,")
+    assert (tmp_path / "archive" / object_path("zeta_a.csv")).read_bytes() == charges("1")
+    staged = tmp_path / "staged" / object_path("zeta_transformed_20250601_120000_a.csv")
+    assert staged.read_text().splitlines()[1].startswith("1000,11,")
     assert command("refused")[3:-2] == ["|ingest|unknown_client|Other/uploads/a.csv|"]
     assert command("ingest", *options) == ["ingest: already_archived 1, unknown_client 1"]
 
+    queries, feed = named_queries(), str(tmp_path / "feed")
+    assert queries["pending_uploads"](spark, feed).isEmpty()
+    assert tuples(queries["archive_integrity_audit"](spark, feed), "status") == [("intact",)]
+    assert tuples(queries["load_staged_files"](spark, feed), "status") == [("already_loaded",)]
+    with pytest.raises(SystemExit, match="staged store in Parquet"):
+        command("prune")
+    with pytest.raises(ValueError, match="already has its archive"):
+        command("ingest", "--archive-folder", tmp_path / "elsewhere")
+    with pytest.raises(ValueError, match="already has its ledger"):
+        command("load", "--jdbc-url", "jdbc:unused")
+
+
+def test_clients_own_locations_feed_a_sql_warehouse_that_queries_see(spark, tmp_path, command):
+    locations = f"client_name,location\nZeta,{tmp_path}/x/in\nAcme,{tmp_path}/y\n"
+    put(tmp_path, {"feed/client_locations.csv": locations.encode(), "x/in/a.csv": charges("4")})
+    assert command("run", "--jdbc-url", embedded_database(spark)) == [
+        f"Acme: no folder at {tmp_path}/y",
+        "ingest: ingested 1",
+        "load: loaded 1",
+    ]
+    batches = named_queries()["batch_reconciliation"](spark, str(tmp_path / "feed"))
+    assert tuples(batches) == [(1000, 11, "a.csv", 1, 1, 4, "matched")]
+
+
+def test_each_clients_location_is_reported(spark, tmp_path, stores):
+    names = ["a.csv", "_b", ".c", "entered", "transformed"]
+    put(tmp_path / "x/in", dict.fromkeys(names, charges("1", "2")) | {"empty": b""})
+    put(tmp_path / "y", {"a.csv": charges("1")})
+    rows = [(11, "Zeta", 0, "x/in"), (13, "Gone", 1, "z"), (12, "Acme", 2, "y")]
+    clients = spark.createDataFrame(
+        [(*client, str(tmp_path / folder)) for *client, folder in rows],
+        f"{schemas.REGISTRY}, location string",
+    )
+    stores.ledger.append(frame(spark, schemas.LEDGER, [entry(5, "entered")]))
+
+    assert tuples(ingest_locations(clients, stores, CLOCK)[1]) == [
+        (11, True, 6, 1, 4, 1, 8, 6, 8),
+        (12, True, 1, 0, 1, 0, 1, 9, 9),
+        (13, False, 0, 0, 0, 0, 0, None, None),
+    ]
+    written = files_in(tmp_path)
+    ingest_locations(clients, stores, CLOCK)
+    assert files_in(tmp_path) == written
+
 
 def test_a_feed_is_streamed_repaired_queried_and_published(spark, tmp_path, command):
     uploads = tmp_path / "feed/landing_files/Zeta/uploads"
-    put(uploads, {"a %.csv": charges("1"), "b.csv": charges("1"), "c.csv": charges("2")})
-    assert command("watch") == ["ingest: ingested 3"]
+    put(uploads, {".a %.csv": charges("1"), "_b.csv": charges("1"), "c.csv": charges("2")})
+    put(uploads, {"empty.csv": b""})
+    assert command("watch") == ["ingest: empty_file 1, ingested 3"]
 
     before = files_in(tmp_path / "feed")
     command("query", "purge_duplicate_batches", "--output", tmp_path / "preview")
-    assert tuples(spark.read.parquet(str(tmp_path / "preview")), "filename") == [("b.csv",)]
+    assert tuples(spark.read.parquet(str(tmp_path / "preview")), "filename") == [("_b.csv",)]
     assert files_in(tmp_path / "feed") == before
 
     put(uploads, {"c.csv": charges("5")})
@@ -134,6 +182,8 @@ def test_a_feed_is_streamed_repaired_queried_and_published(spark, tmp_path, comm
     assert {"/staged_files/" in path for path in command("leftovers")} == {True}
     assert command("reload") == ["reload: replaced 1"]
     assert command("purge") == ["purge: removed 1"]
+    assert command("replay") + command("restore") == ["replay: no files", "restore: no files"]
+    command("compact")
     command("publish", tmp_path / "monthly")
     published = MonthlyFacts(spark, str(tmp_path / "monthly")).read()
     assert tuples(published, "controlno", "chargeamount") == [(1000, 1.0), (1002, 5.0)]

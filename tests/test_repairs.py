@@ -1,5 +1,6 @@
 """What the maintenance jobs leave in the stores, and that repeating them changes nothing."""
 
+from datetime import datetime
 from decimal import Decimal
 from hashlib import sha256
 
@@ -7,6 +8,7 @@ import pytest
 
 from freightbook import schemas
 from freightbook.plans import totals as totals_module
+from freightbook.plans.load import load
 from freightbook.plans.parsed import QUARANTINE, sort_out_lines
 from freightbook.plans.repairs import (
     prune_loaded,
@@ -14,10 +16,14 @@ from freightbook.plans.repairs import (
     reload_corrections,
     replay_from_archive,
 )
+from freightbook.plans.restore import restore_entries
+from freightbook.plans.run import run_feed
 from freightbook.plans.totals import InvoiceTotals
+from freightbook.session import settings
 from freightbook.sources.snapshot import Snapshot
 from freightbook.sources.table import Table
 from tests.support import (
+    CLOCK,
     Interrupted,
     charges,
     entry,
@@ -25,6 +31,7 @@ from tests.support import (
     files_in,
     frame,
     interrupt,
+    parsed_file,
     staged_file,
     tuples,
     upload,
@@ -90,7 +97,7 @@ def test_purge_keeps_the_first_loaded_copy_and_all_other_rows(stores, fill, twic
     others = [entry(4, "d", filehash="same", clientid=12), entry(5, "e"), entry(6, "f")]
     fill(copies + others, [2, 3, 3, 4, 5, 6, 7, None])
 
-    removed = twice(purge_copies, stores.ledger.read(), stores.facts)
+    removed = twice(purge_copies, stores.ledger.read(), stores.facts, stores.purged)
 
     assert tuples(removed, "controlno", "kept_controlno", "rows_removed") == [(3, 2, 2)]
     assert tuples(stores.facts.read(), "controlno") == [(2,), (4,), (5,), (6,), (7,), (None,)]
@@ -136,3 +143,70 @@ def test_every_line_is_accepted_or_quarantined_unchanged(spark, tmp_path, stores
     assert set_aside.exceptAll(snapshot.parsed_lines).isEmpty()
     assert 0 < accepted.count() == snapshot.parsed_lines.count() - set_aside.count()
     assert accepted.dropna(subset=list(schemas.AMOUNT_COLUMNS)).count() == accepted.count()
+
+
+def test_a_purged_batch_stays_out(spark, registry, stores):
+    copies = [upload("Zeta", name, charges("1")) for name in ("a.csv", "b.csv")]
+    run_feed(frame(spark, schemas.UPLOADS, copies), registry, stores, CLOCK)
+    purge_copies(stores.ledger.read(), stores.facts, stores.purged)
+
+    assert tuples(load(registry, stores), "status") == [("already_loaded",)] * 2
+    assert replay_from_archive(registry, stores).isEmpty()
+    assert tuples(stores.facts.read(), "controlno") == [(1000,)]
+
+
+def test_one_clients_batch_rewrites_a_small_share_of_the_totals(spark, tmp_path):
+    facts = spark.range(4000).selectExpr(
+        "id % 40 AS childid",
+        "string(id) AS invoicenumber",
+        "'USD' AS currency",
+        "1D AS chargeamount",
+        "1L AS controlno",
+    )
+    totals = InvoiceTotals(spark, str(tmp_path))
+    many_files = {
+        "spark.sql.shuffle.partitions": "20",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, many_files):
+        totals.start_from(facts)
+    before = set(totals.read().inputFiles())
+
+    totals.merge(facts.where("childid = 7").selectExpr("*", "2L AS batch"))
+
+    assert len(before) == 20
+    assert 1 <= len(before - set(totals.read().inputFiles())) <= 2
+    assert tuples(totals.read().groupBy("lines").count()) == [(1, 3900), (2, 100)]
+
+
+def test_entries_are_restored_under_numbers_that_are_free(spark, registry, stores, fill, twice):
+    def copy_of(name, day=1):
+        return f"zeta_transformed_2025010{day}_000000_{name}"
+
+    fill([entry(1, "entered")], [])
+    good, when = charges("1", "2"), datetime(2025, 1, 1, 12, 0, 5, 999_999)
+    names = ["entered", "fine", "parsed", "unstamped", "taken", "twofold", "shared", "broken"]
+    objects = [
+        {"raw_name": raw, "archived_at": when, "content": b'a\n"' if "broken" in raw else good}
+        for raw in [*(f"zeta_{name}" for name in names), "other_fine"]
+    ]
+    stamps = {"fine": "2.0", "unstamped": "x", "taken": 1, "twofold": 4, "shared": 6, "broken": 6}
+    staged = [staged_file(copy_of(name), stamp, {}) for name, stamp in stamps.items()]
+    parsed = parsed_file(copy_of("parsed"), 3, {}, {"controlno": 2})
+    parsed += parsed_file(copy_of("fine", 2), 2, {}) + parsed_file(copy_of("twofold", 2), 5, {})
+    stores.archive.append(frame(spark, schemas.ARCHIVE, objects))
+    stores.staged.append(frame(spark, schemas.STAGED, staged))
+
+    files = twice(restore_entries, registry, stores, frame(spark, schemas.PARSED_LINES, parsed))
+
+    assert dict(tuples(files, "file_name", "status")) == {
+        "broken": "rejected",
+        "unstamped": "no_number",
+        **dict.fromkeys(["taken", "twofold", "shared"], "conflict"),
+        **dict.fromkeys(["fine", "parsed"], "restored"),
+    }
+    shared = 2, datetime(2025, 1, 1, 7, 0, 5), "pipeline transfer", sha256(good).hexdigest(), "FDX"
+    assert tuples(stores.ledger.written_since(1)) == [
+        (2, 11, "fine", *shared),
+        (3, 11, "parsed", *shared),
+    ]

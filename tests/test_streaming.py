@@ -11,7 +11,7 @@ import pytest
 
 from freightbook import schemas
 from freightbook.session import settings
-from freightbook.streaming import progress, stages
+from freightbook.streaming import progress
 from freightbook.streaming.monitors import (
     BatchProgress,
     ContentRegister,
@@ -19,7 +19,7 @@ from freightbook.streaming.monitors import (
     UploadSessions,
 )
 from freightbook.streaming.progress import STATE_ON_DISK, Journal
-from freightbook.streaming.stages import IngestStream, LoadStream
+from freightbook.streaming.stages import FeedStream, IngestStream, LoadStream
 from freightbook.streaming.totals import RunningInvoiceTotals
 from tests.support import (
     CLOCK,
@@ -99,21 +99,44 @@ def test_ingest_stream_survives_a_failure_and_repeats(spark, root, deliver, regi
         assert store.read().count() == 2
 
 
-def test_load_stream_takes_one_file_per_number(spark, root, deliver, registry, stores, monkeypatch):
+@pytest.mark.parametrize("stops_after_facts", [False, True])
+def test_load_stream_takes_one_file_per_number(
+    spark, root, deliver, registry, stores, monkeypatch, stops_after_facts
+):
+    def append_and_stop(*arguments, append=stores.facts.append):
+        interrupt(stops_after_facts and append(*arguments))
+
     with_stray_number = staged_file("b.csv", 1, {"chargeamount": "1.5"}, {"controlno": 2})
     with monkeypatch.context() as patched, pytest.raises(Interrupted):
-        patched.setattr(stages, "read_records", interrupt)
+        patched.setattr(stores.facts, "append", append_and_stop)
         stream = deliver(schemas.STAGED, with_stray_number, with_stray_number)
         LoadStream(spark, root, registry, stores).advance(stream)
-    assert stores.facts.read().count() == 2
+    job = LoadStream(spark, root, registry, stores)
+    assert job.batches().count() == stops_after_facts
 
     stores.facts.append(frame(spark, schemas.FACTS, [fact(controlno=3)]))
-    later = [staged_file(f"a{number}.csv", number, {}) for number in (1, 2, 3)]
-    job = LoadStream(spark, root, registry, stores)
+    later = [staged_file(f"a{number}.csv", number, {}) for number in (1, 2, 3, 4)]
     job.advance(deliver(schemas.STAGED, with_stray_number, *later))
 
-    assert tuples(job.batches()) == [(1, 1, "b.csv", 2, Decimal("1.5")), (2, 1, "a2.csv", 1, 0)]
-    assert tuples(stores.facts.read(), "controlno") == [(1,), (2,), (2,), (3,)]
+    assert tuples(job.batches()) == [(1, 1, "b.csv", 2, Decimal("1.5")), (4, 1, "a4.csv", 1, 0)]
+    assert tuples(stores.facts.read(), "controlno") == [(1,), (2,), (3,), (4,)]
+
+
+def test_both_stages_resume_and_journal_no_bytes(
+    spark, root, deliver, registry, stores, monkeypatch
+):
+    first = upload("Zeta", "a.csv", charges("1", "2"))
+    with monkeypatch.context() as patched, pytest.raises(Interrupted):
+        patched.setattr(stores.facts, "append", interrupt)
+        FeedStream(spark, root, registry, stores).advance(deliver(schemas.UPLOADS, first), CLOCK)
+
+    later = deliver(schemas.UPLOADS, first, upload("Zeta", "b.csv", charges("3")))
+    FeedStream(spark, root, registry, stores).advance(later, at(5))
+
+    loaded = tuples(stores.facts.read(), "controlno", "chargeamount")
+    assert loaded == [(1000, 1.0), (1000, 2.0), (1001, 3.0)]
+    kept_by_streams = [pq.read_schema(path).names for path in Path(root).rglob("*.parquet")]
+    assert kept_by_streams and not any("content" in columns for columns in kept_by_streams)
 
 
 def test_a_load_stream_started_afresh_loses_and_repeats_nothing(
