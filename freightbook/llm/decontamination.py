@@ -48,10 +48,10 @@ def find_contamination(
     window: int = WINDOW_WORDS,
     automaton_bytes: int = AUTOMATON_BYTES,
 ) -> DataFrame:
-    """``doc_id``, ``n_words``, ``n_hit``, the matched ``item_ids`` as sorted strings, and ``spans``.
+    """``doc_id``, ``n_words``, ``n_hit``, the matched ``item_ids`` sorted as text, and ``spans``.
 
     Each of a test item's ``fields``, such as its question and its answer, gives windows of
-    ``window`` words, or one window if it has fewer. A word inside any occurrence of a window is hit.
+    ``window`` words, or one window if it has fewer. A word in any occurrence of a window is hit.
     A span is a run of hit words, with ``start`` and ``end`` in code points of the original text.
 
     Null and wordless texts match nothing. An item without an id hits words but is not listed, and

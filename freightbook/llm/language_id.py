@@ -193,5 +193,5 @@ def _ngram_slots(letters: bytes) -> Iterator[list[np.ndarray]]:
     fours = np.ndarray(len(letters) - 1, "<u4", letters + b"  ", strides=(1,))
     for first in range(0, len(fours), _BYTES_AT_ONCE):
         piece = fours[first : first + _BYTES_AT_ONCE].copy()
-        ngrams = (piece & 256**size - 1 for size in NGRAM_BYTES)
-        yield [(ngram * np.uint32(0x9E3779B1) >> 32 - SLOT_BITS).astype(np.intp) for ngram in ngrams]
+        hashes = ((piece & 256**size - 1) * np.uint32(0x9E3779B1) for size in NGRAM_BYTES)
+        yield [(hashed >> 32 - SLOT_BITS).astype(np.intp) for hashed in hashes]

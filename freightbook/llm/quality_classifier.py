@@ -134,7 +134,7 @@ def _training_sample(
     """The votes and features of at most ``limit`` documents. Their texts stay on the executors."""
 
     def packed_features(texts: pa.Array) -> pa.Array:
-        rows = np.concatenate([hashed_features(some) for some in _in_parts(texts)], dtype=np.float16)
+        rows = np.concatenate(list(map(hashed_features, _in_parts(texts))), dtype=np.float16)
         return pack(rows.ravel(), FEATURES * np.arange(len(rows) + 1))
 
     drawn = docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(population)) < limit)

@@ -141,7 +141,8 @@ def _words_in_repeated_windows(words: Column) -> Column:
             lambda at: F.shiftright(F.get(keys, at).bitwiseXOR(F.get(keys, at + 1)), 32) == 0,
         )
         tied = F.flatten(F.transform(ties, lambda at: F.array(keys[at], keys[at + 1])))
-        return F.transform(F.array_distinct(tied), lambda key: key.bitwiseAND(2**31 - 1).cast("int"))
+        positions = F.transform(F.array_distinct(tied), lambda key: key.bitwiseAND(2**32 - 1))
+        return positions.cast("array<int>")
 
     def spelled(at: Column) -> Column:
         return F.struct(F.concat_ws(" ", *window(at)).alias("phrase"), at.alias("at"))

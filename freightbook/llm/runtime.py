@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import freightbook
-from freightbook.session import settings, still_unset
+from freightbook.session import apply_defaults, settings
 from freightbook.sources.filesystem import Folder
 from freightbook.sources.scratch import application_folder, materialize
 
@@ -25,8 +25,7 @@ _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "tr
 def prepare(spark: SparkSession) -> None:
     """Make the package importable in tasks, and bound Arrow batches unless the session does."""
     _ship_package(spark.sparkContext)
-    for key, value in still_unset(spark, BATCH_DEFAULTS).items():
-        spark.conf.set(key, value)
+    apply_defaults(spark, BATCH_DEFAULTS)
 
 
 def batch_function(

@@ -15,9 +15,9 @@ ODD_TEXTS = [
     "\n\n",
     "x",
     " \t\x0b\x0c\r lead and trail \r\n",
-    "no break spaces\u0085and\x1ccontrols\x00here",
-    "Ünïcödé ÉÀ İstanbul ǅ ß ΟΔΥΣΣΕΥΣ é J̌",
-    "﻿漢字だけの文。😀 emoji 👩‍🔬 \U00011f04\U00010940",
+    "no\xa0break\u2003spaces\u0085and\x1ccontrols\x00here",
+    "Ünïcödé ÉÀ İstanbul ǅ ß ΟΔΥΣΣΕΥΣ e\u0301 J\u030c",
+    "\ufeff漢字だけの文。😀 emoji 👩\u200d🔬 \U00011f04\U00010940",
     "It's they'll  'd  we'RE,a.b ,c .5 1,000.25",
     "a  <|endoftext|>  b<|endoftext|><|startoftext|> <|ENDOFTEXT|> <|endoftext",
 ]

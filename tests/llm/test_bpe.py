@@ -1,4 +1,5 @@
 import random
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,10 +23,8 @@ def library():
 
 def merged_one_by_one(word, merges):
     tokens = [bytes([byte]) for byte in word]
-    while due := [
-        (merges.index(pair), at) for at, pair in enumerate(zip(tokens, tokens[1:])) if pair in merges
-    ]:
-        at = min(due)[1]
+    while due := [pair for pair in merges if pair in pairwise(tokens)]:
+        at = list(pairwise(tokens)).index(due[0])
         tokens[at : at + 2] = [tokens[at] + tokens[at + 1]]
     return tokens
 
@@ -56,7 +55,7 @@ def test_trie_walk_equals_merging_pair_by_pair(seed):
 )
 def test_chunked_encoders_equal_the_library_on_hostile_texts(kind, name):
     dice = random.Random(5)
-    pieces = [*"  \n\t.,'sA1é", *"".join(filter(None, ODD_TEXTS)), "<|endoftext|>", "'ll", "　"]
+    pieces = [*"  \n\t.,'sA1é", *"".join(filter(None, ODD_TEXTS)), "<|endoftext|>", "'ll", "\u3000"]
     texts = ["".join(dice.choices(pieces, k=dice.randrange(30))) for _ in range(3000)]
     points = [*range(0x3100), *dice.sample(range(0xE000, 0x32000), 3000)]
     texts += [f"a{chr(point)}b {chr(point)}'s 1{chr(point)}  {chr(point)}." for point in points]

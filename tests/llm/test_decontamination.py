@@ -46,7 +46,7 @@ def rows(items):
         words = made_up_words(dice, dice.randrange(4))
         for _, item in dice.sample(items, 2):
             words += (item or "").split()[dice.choice([0, 0, 1, 12]) : dice.choice([9, 22, 99])]
-        gaps = dice.choices([" ", ", ", "\n\n", "_", " -- ", "x"], [30, 5, 5, 5, 5, 1], k=len(words))
+        gaps = dice.choices([" "] * 30 + [", ", "\n\n", "_", " -- "] * 5 + ["x"], k=len(words))
         texts.append("".join(word.replace("a", "A") + gap for word, gap in zip(words, gaps)))
     return with_odd_rows([*texts, f"{items[0][1]} and " * 1500])
 

@@ -49,7 +49,7 @@ def base_by_hand(text):
 
 def test_base_measures_equal_a_count_by_hand(spark):
     dice = random.Random(8)
-    pieces = ["a ", "b ", "A ", "é😀 ", "c\n", "\n", " \n", "\r\n", "#|", " "]
+    pieces = ["a ", "b ", "A ", "é😀 ", "c\n", "\n", " \n", "\r\n", "#|", "\xa0"]
     texts = ["".join(dice.choices(pieces, k=dice.randrange(120))) for _ in range(200)]
     unique = [f"w{number}" for number in range(50)]
     texts += map(" ".join, [unique, unique[1:], unique[:26] + ["x"] * 26, unique[:26] + ["x"] * 27])
