@@ -8,7 +8,8 @@ from freightbook.functions.names import file_hash, has_skipped_prefix, raw_name
 from freightbook.functions.sql import first_that_applies, named
 from freightbook.sources.filesystem import Folder
 from freightbook.sources.table import empty_table
-from freightbook.streaming.progress import RunningAggregate, catch_up
+from freightbook.streaming.aggregate import Measure, RunningAggregate
+from freightbook.streaming.progress import catch_up
 
 SESSION_GAP_MINUTES = 30
 PICKUP_HOURS = 48
@@ -18,22 +19,22 @@ class ContentRegister:
     """The distinct file contents that each client has uploaded. It keeps hashes, never bytes."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._contents = RunningAggregate(
-            spark,
-            root,
-            keys="client_name string, filehash string",
-            values="copies bigint, earliest struct<modified_at: timestamp_ntz, file_name: string>, "
-            "last_seen timestamp_ntz, size_bytes int",
-        )
+        measures = {
+            "copies": Measure("bigint", "count(*)", "sum(copies)"),
+            "earliest": Measure(
+                "struct<modified_at: timestamp_ntz, file_name: string>",
+                "min(struct(modified_at, file_name))",
+                "min(earliest)",
+            ),
+            "last_seen": Measure("timestamp_ntz", "max(modified_at)", "max(last_seen)"),
+            "size_bytes": Measure("int", "max(size_bytes)", "max(size_bytes)"),
+        }
+        keys = "client_name string, filehash string"
+        self._contents = RunningAggregate(spark, root, keys, measures)
 
     def advance(self, uploads: DataFrame) -> None:
-        self._contents.update(
-            uploads.select("*", *named(filehash=file_hash(), size_bytes="length(content)")),
-            copies="count(*)",
-            earliest="min(struct(modified_at, file_name))",
-            last_seen="max(modified_at)",
-            size_bytes="max(size_bytes)",
-        )
+        measured = named(filehash=file_hash(), size_bytes="length(content)")
+        self._contents.update(uploads.select("client_name", "file_name", "modified_at", *measured))
 
     def read(self) -> DataFrame:
         """Per client and hash: its copies, when they came, and the bytes that they waste."""
@@ -57,23 +58,19 @@ class UploadSessions:
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self._slots = RunningAggregate(
-            spark,
-            root,
-            keys="client_name string, slot bigint",
-            values="first_upload timestamp_ntz, last_upload timestamp_ntz, files bigint, "
-            "total_bytes bigint",
-        )
+        measures = {
+            "first_upload": Measure("timestamp_ntz", "min(modified_at)", "min(first_upload)"),
+            "last_upload": Measure("timestamp_ntz", "max(modified_at)", "max(last_upload)"),
+            "files": Measure("bigint", "count(*)", "sum(files)"),
+            "total_bytes": Measure("bigint", "sum(size_bytes)", "sum(total_bytes)"),
+        }
+        self._slots = RunningAggregate(spark, root, "client_name string, slot bigint", measures)
 
     def advance(self, uploads: DataFrame) -> None:
         seconds = seconds_between("TIMESTAMP_NTZ '0001-01-01 00:00:00'", "modified_at")
-        self._slots.update(
-            uploads.select("*", *named(slot=f"{seconds} DIV {SESSION_GAP_MINUTES * 60}")),
-            first_upload="min(modified_at)",
-            last_upload="max(modified_at)",
-            files="count(*)",
-            total_bytes="sum(length(content))",
-        )
+        slot = f"{seconds} DIV {SESSION_GAP_MINUTES * 60}"
+        measured = named(slot=slot, size_bytes="length(content)")
+        self._slots.update(uploads.select("client_name", "modified_at", *measured))
 
     def read(self) -> DataFrame:
         """One row per session, each client's open one included."""
@@ -100,20 +97,16 @@ class BatchProgress:
     """How many records of each staged file have arrived, in whatever order they come."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._shares = RunningAggregate(
-            spark,
-            root,
-            keys="staged_name string, controlno bigint",
-            values="records bigint, first_record_no bigint, last_record_no bigint",
-        )
+        measures = {
+            "records": Measure("bigint", "count(*)", "sum(records)"),
+            "first_record_no": Measure("bigint", "min(record_no)", "min(first_record_no)"),
+            "last_record_no": Measure("bigint", "max(record_no)", "max(last_record_no)"),
+        }
+        keys = "staged_name string, controlno bigint"
+        self._shares = RunningAggregate(spark, root, keys, measures)
 
     def advance(self, lines: DataFrame) -> None:
-        self._shares.update(
-            lines,
-            records="count(*)",
-            first_record_no="min(record_no)",
-            last_record_no="max(record_no)",
-        )
+        self._shares.update(lines.select("staged_name", "controlno", "record_no"))
 
     def against(self, ledger: DataFrame) -> DataFrame:
         """Each file's progress beside the ledger's count for the number in its first record."""

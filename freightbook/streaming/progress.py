@@ -1,4 +1,4 @@
-"""The two ways in which a stream's results are kept: in a journal, or in Spark's state store."""
+"""Running a stream up to date, and handing what it gave to a batch step exactly once."""
 
 from collections.abc import Callable
 from functools import cached_property
@@ -7,11 +7,9 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from freightbook.functions.sql import named
 from freightbook.session import settings, still_unset
 from freightbook.sources.filesystem import Folder
 from freightbook.sources.scratch import is_local, scratch_scope
-from freightbook.sources.table import empty_table
 
 # These streams forget nothing, so on a cluster their state belongs on disk, not on the heap.
 STATE_ON_DISK = {
@@ -98,35 +96,3 @@ class Journal:
 
     def _path(self, name: str) -> str:
         return f"{self._folder.path}/{name}"
-
-
-class RunningAggregate:
-    """A streaming ``groupBy`` whose result is read straight from its state store.
-
-    An update touches only the keys that arrived, and the result is never gathered in one place.
-    ``keys`` and ``values`` are schemas. Each value must be a count, a minimum, a maximum or a sum
-    of integers, since for those the state that Spark keeps is the result itself.
-    """
-
-    def __init__(self, spark: SparkSession, checkpoint: str, keys: str, values: str):
-        self.spark = spark
-        self._checkpoint = Folder(spark, checkpoint)
-        self._keys = keys
-        self._values = values
-
-    def update(self, stream: DataFrame, **aggregates: str) -> None:
-        """Fold in what is new in the stream, with one aggregate per value, in the same order."""
-        keys = StructType.fromDDL(self._keys).names
-        totals = stream.groupBy(*keys).agg(*named(**aggregates))
-        catch_up(totals, self._checkpoint.path, format="noop", outputMode="update")
-
-    def read(self) -> DataFrame:
-        """One row per key, as of the last finished update."""
-        if not any(name.isdigit() for name in self._checkpoint.names("commits")):
-            return empty_table(self.spark, f"{self._keys}, {self._values}")
-        return (
-            self.spark.read.format("statestore")
-            .load(self._checkpoint.path)
-            .selectExpr("key", f"CAST(value AS STRUCT<{self._values}>) AS value")
-            .select("key.*", "value.*")
-        )

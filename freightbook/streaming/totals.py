@@ -5,28 +5,17 @@ from pyspark.sql import DataFrame, SparkSession
 from freightbook.functions.amounts import add_totals, clean_amount, exact_sum
 from freightbook.functions.sql import named
 from freightbook.functions.text import fingerprint
-from freightbook.plans.totals import upsert
 from freightbook.schemas import INVOICE_COLUMNS
-from freightbook.sources.table import Table
-from freightbook.streaming.progress import Journal
+from freightbook.streaming.aggregate import Measure, RunningAggregate
 
 # A record is the same record if only the name and time of its staged file differ.
 RECORD_IDENTITY = ("record_no", "controlno", "clientid", *INVOICE_COLUMNS, "carrier")
 
-_KEY = ("clientid", "invoicenumber", "currency")
-_TOTALS = (
-    "clientid bigint, invoicenumber string, currency string, lines bigint, "
-    "unreadable_lines bigint, charge_total decimal(38, 4)"
-)
-_OF_RECORDS = {
-    "lines": "count(*)",
-    "unreadable_lines": "count_if(charge IS NULL)",
-    "charge_total": exact_sum("charge"),
-}
-_OF_TOTALS = {
-    "lines": "sum(lines)",
-    "unreadable_lines": "sum(unreadable_lines)",
-    "charge_total": add_totals("charge_total"),
+_KEYS = "clientid bigint, invoicenumber string, currency string"
+_MEASURES = {
+    "lines": Measure("bigint", "count(*)", "sum(lines)"),
+    "unreadable_lines": Measure("bigint", "count_if(charge IS NULL)", "sum(unreadable_lines)"),
+    "charge_total": Measure("decimal(38, 4)", exact_sum("charge"), add_totals("charge_total")),
 }
 
 
@@ -38,20 +27,17 @@ class RunningInvoiceTotals:
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self._journal = Journal(spark, f"{root}/journal")
-        self._totals = Table(spark, f"{root}/totals", _TOTALS)
+        self._totals = RunningAggregate(spark, root, _KEYS, _MEASURES)
 
     def advance(self, lines: DataFrame) -> None:
         records = lines.select(
-            *_KEY, *named(record=fingerprint(RECORD_IDENTITY), charge=clean_amount("chargeamount"))
+            "clientid",
+            "invoicenumber",
+            "currency",
+            *named(record=fingerprint(RECORD_IDENTITY), charge=clean_amount("chargeamount")),
         )
-        self._journal.process(records.dropDuplicates(["record"]).drop("record"), self._merge)
+        self._totals.update(records.dropDuplicates(["record"]).drop("record"))
 
     def read(self) -> DataFrame:
         """Lines, unreadable lines and charges per client, invoice and currency."""
         return self._totals.read()
-
-    def _merge(self, records: DataFrame, delivery: int) -> None:
-        if self._totals.progress(self._journal.name) < delivery:
-            changes = records.groupBy(*_KEY).agg(*named(**_OF_RECORDS))
-            upsert(self._totals, changes, _KEY, _OF_TOTALS, {self._journal.name: delivery})
