@@ -16,15 +16,23 @@ LANE_COLUMNS = ("shippercountry", "shipperstate", "recipientcountry", "recipient
 
 def total_invoices(facts: DataFrame) -> DataFrame:
     """One row per client, invoice and currency: its date, size, debits and credits."""
-    return facts.groupBy("childid", "invoicenumber", "currency").agg(
+    invoice = ["childid", "invoicenumber", "currency"]
+    sums = {
+        "debit_total": exact_sum("chargeamount", where="chargeamount > 0"),
+        "credit_total": exact_sum("chargeamount", where="chargeamount < 0"),
+        "charge_total": exact_sum("chargeamount"),
+    }
+    # Two distinct counts make Spark triple its input, so that is first cut to a row per shipment.
+    shipments = facts.groupBy(*invoice, "controlno", "trackingnumber", "invoicedate").agg(
+        *named(lines="count(*)", **sums)
+    )
+    return shipments.groupBy(*invoice).agg(
         *named(
             invoice_date=f"min({readable_date('invoicedate')})",
-            lines="count(*)",
+            lines="sum(lines)",
             shipments="count(DISTINCT trackingnumber)",
             batches="count(DISTINCT controlno)",
-            debit_total=exact_sum("chargeamount", where="chargeamount > 0"),
-            credit_total=exact_sum("chargeamount", where="chargeamount < 0"),
-            charge_total=exact_sum("chargeamount"),
+            **{name: add_totals(name) for name in sums},
         )
     )
 

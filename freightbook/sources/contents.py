@@ -19,5 +19,7 @@ def with_content(chosen: DataFrame, files: DataFrame, key: str) -> DataFrame:
     """
     if ADDRESS in files.columns:
         return download(files.select(key, ADDRESS).join(chosen, key)).drop(ADDRESS)
-    strategy = "broadcast" if chosen.count() <= MOST_FILES_TO_BROADCAST else "shuffle_hash"
+    if not (count := chosen.count()):
+        return files.select(key, "content").limit(0).join(chosen, key)
+    strategy = "broadcast" if count <= MOST_FILES_TO_BROADCAST else "shuffle_hash"
     return spread(files.select(key, "content")).join(chosen.hint(strategy), key)
