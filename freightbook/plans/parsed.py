@@ -60,7 +60,7 @@ def conform_batches(lines: DataFrame, batches: DataFrame) -> DataFrame:
 
 
 def check_lines(lines: DataFrame, registry: DataFrame, feed: Feed = DEFAULT_FEED) -> DataFrame:
-    """Add ``valid``, and ``failures``: the column, reason and value of each test that fails."""
+    """Add the cleaned ``amounts``, ``valid``, and the column, reason and value of ``failures``."""
     known = flag(lines, client_ids(registry, "clientid"), "registered")
     tests = [
         ("controlno", "no_number", "controlno IS NULL"),
@@ -83,6 +83,7 @@ def check_lines(lines: DataFrame, registry: DataFrame, feed: Feed = DEFAULT_FEED
         dates=apply_to_all(readable_date, _DATE_COLUMNS),
     ).selectExpr(
         *lines.columns,
+        "amounts",
         f"NOT ({' OR '.join(fails for _, _, fails in tests)}) AS valid",
         f"array_compact(array({failures})) AS failures",
     )
@@ -96,9 +97,11 @@ def sort_out_lines(
     feed: Feed = DEFAULT_FEED,
 ) -> None:
     """Send each record either to ``accepted`` as a fact row, or unchanged to ``quarantine``."""
-    checked = check_lines(lines, registry, feed)
+    checked = materialize(check_lines(lines, registry, feed), "checked-lines")
+    amounts = (f"amounts[{index}] AS {name}" for index, name in enumerate(AMOUNT_COLUMNS))
+    valid = checked.where("valid")
     quarantine.append(checked.where("NOT valid"))
-    accepted.append(conform(checked.where("valid"), "controlno", "clientid"))
+    accepted.append(valid.selectExpr("controlno", "clientid AS childid", *TEXT_COLUMNS, *amounts))
 
 
 def conform_parsed_lines(spark: SparkSession, snapshot_dir: str) -> DataFrame:

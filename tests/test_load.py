@@ -9,13 +9,14 @@ from freightbook import schemas
 from freightbook.functions.amounts import clean_amount
 from freightbook.operators import facts, partitioning
 from freightbook.plans.load import load, plan_files, plan_load, split_into_commits
-from freightbook.plans.run import run_feed
+from freightbook.plans.run import RUN_LOG, run_feed
 from freightbook.schemas import INVOICE_COLUMNS
 from freightbook.session import settings
 from freightbook.sources import jdbc
 from freightbook.sources.contents import with_content
 from freightbook.sources.folders import FolderZone
 from freightbook.sources.jdbc import JdbcTable, embedded_database
+from freightbook.sources.table import Table
 from tests.support import (
     CLOCK,
     Interrupted,
@@ -241,3 +242,14 @@ def test_the_database_holds_exactly_the_committed_files(spark, registry, stores)
     table.execute("ALTER TABLE facts DROP COLUMN pieces")
     with pytest.raises(Py4JJavaError, match="PIECES"):
         load(registry, replace(stores, facts=table))
+
+
+def test_the_run_log_only_counts_the_files_of_earlier_runs(spark, tmp_path, registry, stores):
+    stores.archive.append(frame(spark, schemas.ARCHIVE, [{"raw_name": f"zeta_{n}"} for n in "ab"]))
+    uploads = frame(spark, schemas.UPLOADS, [upload("Zeta", name, b"") for name in "abc"])
+    run_log = Table(spark, str(tmp_path / "log"), RUN_LOG)
+    run_feed(uploads, registry, stores, CLOCK, run_log=run_log)
+    assert tuples(run_log.read(), "status", "file", "records") == [
+        ("already_archived", None, 2),
+        ("empty_file", "Zeta/uploads/c", 0),
+    ]
