@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 BYTE_BPE = "byte_bpe_50k.json"
 WORD_BPE = "word_bpe_49k.json"
+# A looked-up row is an id and a few numbers, so this many take about a hundred megabytes.
+MOST_ROWS_TO_BROADCAST = 2_000_000
 
 
 def read_documents(spark: SparkSession, corpus_dir: str) -> DataFrame:
@@ -44,12 +46,16 @@ def unused_name(docs: DataFrame, name: str) -> str:
 
 
 def with_lookup(docs: DataFrame, values: DataFrame, column: str) -> tuple[DataFrame, Column]:
-    """The documents joined to a table with one row per ``doc_id``, and that table's ``column``.
+    """The documents joined to a stored table with one row per ``doc_id``, and its ``column``.
 
-    The value is null for a document that the table lacks. ``own_columns`` undoes the widening.
+    The value is null for a document that the table lacks. ``own_columns`` undoes the widening. The
+    table is counted: if it is small, it is broadcast and the texts stay where they are. If not,
+    they are shuffled once.
     """
     key, value = unused_name(docs, "looked_up_id"), unused_name(docs, "looked_up")
     other = values.select(F.col("doc_id").alias(key), F.col(column).alias(value))
+    if other.count() <= MOST_ROWS_TO_BROADCAST:
+        other = other.hint("broadcast")
     return docs.join(other, F.col("doc_id").eqNullSafe(F.col(key)), "left"), F.col(value)
 
 

@@ -69,8 +69,9 @@ def near_duplicate_groups(docs: DataFrame, settings: JoinSettings = JoinSettings
 
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """Keep of each group the rows with its smallest ``doc_id``, and all rows with a null id."""
-    labelled, root = with_lookup(docs, _Join.of(docs, settings).components(), "root")
-    return labelled.where(root.isNull() | (root == F.col("doc_id"))).select(*own_columns(docs))
+    followers = _Join.of(docs, settings).components().where("root != doc_id")
+    labelled, root = with_lookup(docs, followers, "root")
+    return labelled.where(root.isNull()).select(*own_columns(docs))
 
 
 def similar_pairs(
