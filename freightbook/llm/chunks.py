@@ -1,9 +1,9 @@
 """Tokenizing a batch of texts by tokenizing each of its distinct chunks once.
 
 A chunk is about one word. Texts are cut only where a pre-tokenizer that keeps letters, punctuation
-and white space apart cuts too: before the space that leads a word, between a letter and a full stop
-or comma, and at a line that follows a sentence. Finding and numbering the chunks is vectorised, and
-only new ones reach the tokenizer.
+and white space apart cuts too: before the space that leads a word, between a letter and a mark of
+punctuation, and at a line that follows a sentence. Finding and numbering the chunks is vectorised,
+and only new ones reach the tokenizer.
 """
 
 import re
@@ -12,7 +12,7 @@ from array import array
 from collections.abc import Callable
 from functools import cached_property
 from pathlib import Path
-from string import ascii_letters
+from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,8 @@ _LATIN = "".join(filter(str.isalpha, map(chr, range(0x100))))
 _ENDS_LETTER = np.zeros((256, 256), bool)
 _ENDS_LETTER[:, list(ascii_letters.encode())] = True
 _ENDS_LETTER[0xC3, [letter.encode()[1] for letter in _LATIN if letter >= "À"]] = True
+# Punctuation, less the apostrophe and the marks that special tokens are written with.
+_IS_MARK = np.isin(np.arange(256), [ord(mark) for mark in punctuation if mark not in "'<>[]|_"])
 # All bytes but those that can begin white space in UTF-8, and the "<" of special tokens.
 _BEGINS_WORD = ~np.isin(np.arange(256), [*range(0x21), ord("<"), 0xC2, 0xE1, 0xE2, 0xE3])
 _PROBE = "It's  said, e.g. by 12 of them... and\n  déjà vu.\n\n Next,one (x) y  "
@@ -127,7 +129,7 @@ def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     is_cut = np.zeros(len(data) + 1, bool)
     spaces = np.flatnonzero(data[:-1] == ord(" "))
     is_cut[spaces] = _BEGINS_WORD[data[spaces + 1]]
-    stops = 2 + np.flatnonzero((data[2:] == ord(".")) | (data[2:] == ord(",")))
+    stops = 2 + np.flatnonzero(_IS_MARK[data[2:]])
     is_cut[stops] = _ENDS_LETTER[data[stops - 2], data[stops - 1]]
     breaks = 1 + np.flatnonzero(data[1:-1] == ord("\n"))
     is_cut[breaks + 1] |= (data[breaks - 1] == ord(".")) & _BEGINS_WORD[data[breaks + 1]]
@@ -138,7 +140,7 @@ def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 def _can_cut(tokenizer: Tokenizer) -> bool:
     """Whether a text with every kind of cut gets the same ids in chunks as it does whole."""
     added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    text = _PROBE + "  ".join(added)
+    text = _PROBE + "a".join(punctuation) + "  ".join(added)
     data, offsets = unpack(pa.array([text]))
     chunks = pack(data, _cuts(data, offsets)).cast(pa.string()).to_pylist()
     in_chunks = tokenizer.encode(chunks, is_pretokenized=True, add_special_tokens=False)

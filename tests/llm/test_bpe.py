@@ -55,7 +55,7 @@ def test_trie_walk_equals_merging_pair_by_pair(seed):
 )
 def test_chunked_encoders_equal_the_library_on_hostile_texts(kind, name):
     dice = random.Random(5)
-    pieces = [*"  \n\t.,'sA1é", *"".join(filter(None, ODD_TEXTS)), "<|endoftext|>", "'ll", "\u3000"]
+    pieces = [*"  \n\t.,!='sA1é\u3000", *"".join(filter(None, ODD_TEXTS)), "<|endoftext|>", "'ll"]
     texts = ["".join(dice.choices(pieces, k=dice.randrange(30))) for _ in range(3000)]
     points = [*range(0x3100), *dice.sample(range(0xE000, 0x32000), 3000)]
     texts += [f"a{chr(point)}b {chr(point)}'s 1{chr(point)}  {chr(point)}." for point in points]
