@@ -4,10 +4,6 @@ The results are small enough to keep for every run, and any change in an operato
 shows in them.
 """
 
-import zlib
-from itertools import pairwise
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +21,6 @@ from freightbook.llm.jaccard_join import near_duplicate_groups
 from freightbook.llm.language_id import fit_language_model, identify_languages
 from freightbook.llm.quality_classifier import fit_quality_model, score_quality
 from freightbook.llm.quality_rules import apply_quality_rules
-from freightbook.llm.runtime import batch_function
 from freightbook.llm.secret_scan import BASE_RULES, find_secrets
 from freightbook.llm.suffix_dedup import remove_repeats
 from freightbook.llm.token_shards import read_token_shards, write_token_shards
@@ -125,11 +120,8 @@ def token_shard_round_trip(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Write the corpus as token shards, and give each document's place and checksum as read."""
     folder = scratch_path(spark, "token-shards")
     write_token_shards(read_documents(spark, corpus_dir), folder, tokenizer_file(WORD_BPE), END_ID)
-    return read_token_shards(spark, folder).select(
-        "doc_id",
-        "start",
-        F.size("ids").cast("long").alias("n_tokens"),
-        batch_function(spark, _crc32_of_ids, "long")("ids").alias("ids_crc32"),
+    return read_token_shards(spark, folder, packed=True).select(
+        "doc_id", "start", *named(n_tokens="length(ids) DIV 4", ids_crc32="crc32(ids)")
     )
 
 
@@ -137,9 +129,3 @@ def quality_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Each document's score and verdict by a classifier trained on the corpus's own weak labels."""
     docs = read_documents(spark, corpus_dir)
     return score_quality(docs, fit_quality_model(docs))
-
-
-def _crc32_of_ids(ids: pa.Array) -> pa.Array:
-    wide = ids.values.to_numpy().astype("<u4")
-    bounds = pairwise(ids.offsets.to_pylist())
-    return pa.array([zlib.crc32(wide[first:stop]) for first, stop in bounds], pa.int64())

@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightbook.llm.arrays import offsets_of
+from freightbook.llm.arrays import offsets_of, pack
 from freightbook.llm.chunks import LibraryEncoder
 from freightbook.llm.corpus import id_and_text
 from freightbook.llm.elias_fano import EliasFano
@@ -82,13 +82,17 @@ def write_token_shards(
     manifest.write.parquet(f"{folder}/{MANIFEST}")
 
 
-def read_token_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """``doc_id``, ``ids``, and ``start``: the number of ids of all documents before it."""
+def read_token_shards(spark: SparkSession, folder: str, packed: bool = False) -> DataFrame:
+    """``doc_id``, ``ids``, and ``start``: the number of ids of all documents before it.
+
+    The ids are an array, or if ``packed`` the bytes of little-endian unsigned 32-bit integers.
+    """
     prepare(spark)
     folder = absolute_location(folder)
     manifest = spark.read.schema("file string, start long").parquet(f"{folder}/{MANIFEST}")
     return kept_apart(manifest, "file").mapInArrow(
-        lambda batches: _read_shards(batches, folder), "doc_id long, start long, ids array<int>"
+        lambda batches: _read_shards(batches, folder, packed),
+        f"doc_id long, start long, ids {'binary' if packed else 'array<int>'}",
     )
 
 
@@ -167,7 +171,9 @@ def _fill_shard(
     return {"n_docs": len(lengths), "n_tokens": n_tokens}
 
 
-def _read_shards(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+def _read_shards(
+    batches: Iterable[pa.RecordBatch], folder: str, packed: bool
+) -> Iterator[pa.RecordBatch]:
     file_system, root = open_location(folder)
     for entry in (entry for batch in batches for entry in batch.to_pylist()):
         with file_system.open_input_file(f"{root}/{entry['file']}") as source:
@@ -180,7 +186,13 @@ def _read_shards(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa.
                     {
                         "doc_id": shard.doc_ids(first, stop),
                         "start": entry["start"] + offsets[:-1],
-                        "ids": pa.ListArray.from_arrays(offsets - offsets[0], ids.astype(np.int32)),
+                        "ids": _id_cells(ids, offsets - offsets[0], packed),
                     }
                 )
                 first = stop
+
+
+def _id_cells(ids: np.ndarray, offsets: np.ndarray, packed: bool) -> pa.Array:
+    if packed:
+        return pack(ids.astype("<u4"), offsets)
+    return pa.ListArray.from_arrays(offsets, ids.astype(np.int32))
