@@ -65,6 +65,9 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
 class TrieCodec(ChunkEncoder):
     """A byte-level BPE tokenizer file. Other kinds of tokenizer raise ``ValueError``."""
 
+    # The merge tables take a good part of the worker's memory already.
+    remembered_chunks = 170_000
+
     def __init__(self, tokenizer_path: str):
         super().__init__(tokenizer_path)
         definition = json.loads(self._definition)

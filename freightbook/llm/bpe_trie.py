@@ -12,7 +12,7 @@ from math import inf
 from typing import NamedTuple
 
 BYTES = 256
-_REMEMBERED_PAIRS = 1 << 17
+_REMEMBERED_PAIRS = 1 << 16
 
 
 class Branch(NamedTuple):

@@ -20,8 +20,6 @@ from tokenizers import Tokenizer
 
 from freightbook.llm.arrays import as_bytes, pack, unpack
 
-# A Python worker remembers this many short chunks, at about 150 bytes each.
-REMEMBERED_CHUNKS = 600_000
 _LONGEST_REMEMBERED = 32
 
 _LATIN = "".join(filter(str.isalpha, map(chr, range(0x100))))
@@ -39,6 +37,9 @@ _PROBE = "It's  said, e.g. by 12 of them... and\n  déjà vu.\n\n Next,one (x) y
 class ChunkEncoder(ABC):
     """A tokenizer file, ready to be broadcast. Tables are built where they are first used."""
 
+    # A Python worker remembers this many short chunks, at about 150 bytes each.
+    remembered_chunks = 600_000
+
     def __init__(self, tokenizer_path: str):
         self._definition = Path(tokenizer_path).read_text(encoding="utf-8")
         self._remembered: dict[bytes, bytes] = {}
@@ -64,7 +65,7 @@ class ChunkEncoder(ABC):
         found = list(map(self._remembered.get, chunks))
         new = [at for at, ids in enumerate(found) if ids is None]
         encoded = self._encode_chunks([chunks[at].decode(errors="replace") for at in new])
-        has_room = len(self._remembered) + len(new) <= REMEMBERED_CHUNKS
+        has_room = len(self._remembered) + len(new) <= self.remembered_chunks
         for at, ids in zip(new, encoded):
             found[at] = ids
             if has_room and len(chunks[at]) <= _LONGEST_REMEMBERED:
