@@ -5,7 +5,8 @@ answers every message in the order asked, so an answer needs to repeat neither k
 key that fills a third of the corpus still reaches its bucket only once per block.
 
 A block's members and their order depend on nothing but the rows themselves. So a task that is run
-again after an executor was lost asks the same questions in the same order.
+again after an executor was lost asks the same questions in the same order. Rows that agree in id
+and text cannot be told apart that way, so where they would swell a block they are folded into one.
 """
 
 from collections.abc import Callable
@@ -16,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from freightbook.functions.sql import named
 from freightbook.llm.arrays import pack, run_offsets, unpack
 from freightbook.llm.corpus import id_and_text
 from freightbook.llm.runtime import prepare
@@ -25,11 +27,16 @@ BLOCKS_PER_TASK = 8
 BLOCKS_PER_COUNTING_BUCKET = 4
 # What a row weighs besides its text, so that empty texts fill blocks too.
 ROW_BYTES = 32
+# A folded row's result is handed to as many tasks as it takes for each to make this many copies.
+COPIES_AT_ONCE = 4096
 
 
 @dataclass(frozen=True)
 class Blocks:
-    """The rows ``doc_id``, ``text`` and ``block``, shuffled once for all steps of a query."""
+    """The rows ``doc_id``, ``text`` and ``block``, shuffled once for all steps of a query.
+
+    If repeated rows were folded, each row also has its number of ``copies``.
+    """
 
     rows: DataFrame
     count: int
@@ -41,7 +48,9 @@ class Blocks:
         spark = docs.sparkSession
         prepare(spark)
         texts = id_and_text(docs)
-        size = texts.select(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 0
+        size, largest_repeat = _weigh(texts)
+        if largest_repeat > block_bytes:
+            texts = texts.groupBy("doc_id", "text").agg(*named(copies="count(*)"))
         cores = spark.sparkContext.defaultParallelism
         count = max(cores, size // block_bytes)
         tasks = max(min(count, 4 * cores), count // BLOCKS_PER_TASK)
@@ -60,6 +69,19 @@ class Blocks:
         by_block = answers.repartition(self.tasks, "block").groupBy("block")
         return self.rows.groupBy("block").cogroup(by_block).applyInArrow(in_order, schema)
 
+    def per_document(
+        self, answers: DataFrame, step: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+    ) -> DataFrame:
+        """``with_answers`` for a step that gives one row per document: one row per input row."""
+        if "copies" not in self.rows.columns:
+            return self.with_answers(answers, step, schema)
+
+        def with_copies(docs: pa.Table, received: pa.Table) -> pa.Table:
+            return step(docs, received).append_column("copies", docs["copies"])
+
+        folded = self.with_answers(answers, with_copies, f"{schema}, copies long")
+        return _unfolded(folded, self.tasks)
+
     def answer(
         self, questions: DataFrame, step: Callable[[pa.Table], pa.Table], schema: str
     ) -> DataFrame:
@@ -108,6 +130,23 @@ def addressed(docs: pa.Table, buckets: np.ndarray) -> tuple[dict, np.ndarray]:
     return {"block": block, "bucket": buckets[offsets[:-1]]}, offsets
 
 
+def _weigh(texts: DataFrame) -> tuple[int, int]:
+    """The bytes of all rows, and the most bytes that several rows with one id have together."""
+    by_id = texts.groupBy("doc_id").agg(
+        *named(n_rows="count(*)", size=f"sum(octet_length(text) + {ROW_BYTES}L)")
+    )
+    size, largest_repeat = by_id.selectExpr("sum(size)", "max(if(n_rows > 1, size, 0))").first()
+    return size or 0, largest_repeat or 0
+
+
+def _unfolded(rows: DataFrame, tasks: int) -> DataFrame:
+    """Each row as often as it has ``copies``, with the work on one row shared by the tasks."""
+    shares = f"explode(sequence(1L, copies, {COPIES_AT_ONCE}L)) AS first_copy"
+    own = f"explode(sequence(first_copy, least(copies, first_copy + {COPIES_AT_ONCE - 1}))) AS copy"
+    dealt = rows.selectExpr("*", shares).repartition(tasks)
+    return dealt.selectExpr("*", own).drop("copies", "first_copy", "copy")
+
+
 def _add_up(messages: pa.Table) -> pa.Table:
     keys, offsets = unpack(messages["keys"], np.uint32)
     counts, _ = unpack(messages["counts"], np.uint32)

@@ -99,7 +99,7 @@ class _Join:
     def of(cls, docs: DataFrame, settings: JoinSettings) -> "_Join":
         blocks = Blocks.of(docs, settings.block_bytes)
         counts = blocks.count_keys(lambda block: np.concatenate(_shingle_sets(block, settings)))
-        documents = blocks.with_answers(
+        documents = blocks.per_document(
             counts, lambda block, answers: _describe_sets(block, answers, settings), _SETS
         )
         documents = checkpointed(documents, "shingle-sets")

@@ -71,7 +71,7 @@ def remove_repeats(
     schema = "block long, bucket long, slab long, answers binary"
     verdicts = blocks.answer(questions, sort.judge, schema)
     answers = verdicts.unionByName(counts, allowMissingColumns=True)
-    return blocks.with_answers(answers, sort.cut, _RESULT)
+    return blocks.per_document(answers, sort.cut, _RESULT)
 
 
 class _Runs(NamedTuple):
