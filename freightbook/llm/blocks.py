@@ -1,8 +1,13 @@
 """Blocks of documents that put questions to the whole corpus without a row per window or shingle.
 
 A block sorts its distinct keys into hash buckets and sends each bucket one packed message. A bucket
-answers every message in the order asked, so an answer needs to repeat neither key nor position. A
-key that fills a third of the corpus still reaches its bucket only once per block.
+answers every message in the order asked, so an answer needs to repeat neither key nor position.
+
+With millions of blocks, messages would shrink to single keys, and a key that is everywhere would
+reach its bucket millions of times. So blocks form *regions* of bounded size. Where there are
+several, a message first goes to a *relay*, which merges one region's messages for a range of
+buckets and asks those as if it were one block. No task hears from more senders than a region has
+blocks, or than there are regions.
 
 A block's members and their order depend on nothing but the rows themselves. So a task that is run
 again after an executor was lost asks the same questions in the same order. Rows that agree in id
@@ -11,10 +16,12 @@ and text cannot be told apart that way, so where they would swell a block they a
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from math import ceil, isqrt
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from freightbook.functions.sql import named
@@ -25,10 +32,28 @@ from freightbook.llm.runtime import prepare
 BLOCK_BYTES = 2 << 20
 BLOCKS_PER_TASK = 8
 BLOCKS_PER_COUNTING_BUCKET = 4
+BLOCKS_PER_REGION = 1 << 15
 # What a row weighs besides its text, so that empty texts fill blocks too.
 ROW_BYTES = 32
 # A folded row's result is handed to as many tasks as it takes for each to make this many copies.
 COPIES_AT_ONCE = 4096
+# A shuffle has a piece for each pair of tasks. Tasks take more blocks before pieces get this small.
+SHUFFLE_PIECE_BYTES = 8 << 10
+
+_BlockStep = Callable[[pa.Table, pa.Table], pa.Table]
+
+
+class Exchange(Protocol):
+    """What buckets and relays do with one kind of question."""
+
+    def judge(self, messages: pa.Table) -> pa.Table:
+        """A bucket's answer to each of its messages."""
+
+    def merge(self, messages: pa.Table) -> pa.Table:
+        """The questions that a ``relay`` sends on in place of its messages."""
+
+    def hand_back(self, messages: pa.Table, answers: pa.Table) -> pa.Table:
+        """A relay's answer to each of its messages, from the answers to its own questions."""
 
 
 @dataclass(frozen=True)
@@ -41,6 +66,7 @@ class Blocks:
     rows: DataFrame
     count: int
     tasks: int
+    regions: int
 
     @classmethod
     def of(cls, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> "Blocks":
@@ -53,25 +79,22 @@ class Blocks:
             texts = texts.groupBy("doc_id", "text").agg(*named(copies="count(*)"))
         cores = spark.sparkContext.defaultParallelism
         count = max(cores, size // block_bytes)
-        tasks = max(min(count, 4 * cores), count // BLOCKS_PER_TASK)
+        for_size = min(count // BLOCKS_PER_TASK, isqrt(size // SHUFFLE_PIECE_BYTES))
+        tasks = max(min(count, 4 * cores), for_size)
         block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count))
-        return cls(texts.withColumn("block", block).repartition(tasks, "block"), count, tasks)
+        rows = texts.withColumn("block", block).repartition(tasks, "block")
+        return cls(rows, count, tasks, regions=ceil(count / BLOCKS_PER_REGION))
 
-    def with_answers(
-        self, answers: DataFrame, step: Callable[[pa.Table, pa.Table], pa.Table], schema: str
-    ) -> DataFrame:
+    def with_answers(self, answers: DataFrame, step: _BlockStep, schema: str) -> DataFrame:
         """``step(docs, answers)`` for each block, with its documents in order of ``doc_id``."""
 
         def in_order(docs: pa.Table, received: pa.Table) -> pa.Table:
-            docs = docs.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-            return step(docs, received.sort_by("bucket"))
+            return step(_by_id(docs), received.sort_by("bucket"))
 
-        by_block = answers.repartition(self.tasks, "block").groupBy("block")
+        by_block = self._grouped(answers, "block")
         return self.rows.groupBy("block").cogroup(by_block).applyInArrow(in_order, schema)
 
-    def per_document(
-        self, answers: DataFrame, step: Callable[[pa.Table, pa.Table], pa.Table], schema: str
-    ) -> DataFrame:
+    def per_document(self, answers: DataFrame, step: _BlockStep, schema: str) -> DataFrame:
         """``with_answers`` for a step that gives one row per document: one row per input row."""
         if "copies" not in self.rows.columns:
             return self.with_answers(answers, step, schema)
@@ -82,12 +105,23 @@ class Blocks:
         folded = self.with_answers(answers, with_copies, f"{schema}, copies long")
         return _unfolded(folded, self.tasks)
 
-    def answer(
-        self, questions: DataFrame, step: Callable[[pa.Table], pa.Table], schema: str
-    ) -> DataFrame:
-        """``step(messages)`` for each bucket."""
-        by_bucket = questions.repartition(self.tasks, "bucket").groupBy("bucket")
-        return by_bucket.applyInArrow(lambda messages: step(messages), schema)
+    def answer(self, questions: DataFrame, exchange: Exchange, schema: str) -> DataFrame:
+        """The answers to questions that were addressed to their bucket divided by ``regions``."""
+
+        def judged(asked: DataFrame) -> DataFrame:
+            by_bucket = self._grouped(asked, "bucket")
+            return by_bucket.applyInArrow(lambda messages: exchange.judge(messages), schema)
+
+        def hand_back(messages: pa.Table, received: pa.Table) -> pa.Table:
+            return exchange.hand_back(messages, received.sort_by("bucket"))
+
+        if self.regions == 1:
+            return judged(questions)
+        relay = f"bucket * {self.regions} + block % {self.regions} AS relay"
+        by_relay = self._grouped(questions.selectExpr("*", relay), "relay")
+        merged = by_relay.applyInArrow(lambda messages: exchange.merge(messages), questions.schema)
+        answers = self._grouped(judged(merged), "block")
+        return by_relay.cogroup(answers).applyInArrow(hand_back, schema)
 
     def count_keys(self, keys_of: Callable[[pa.Table], np.ndarray]) -> DataFrame:
         """Count well-mixed 64-bit keys over the corpus. ``corpus_counts`` reads the answers.
@@ -95,21 +129,15 @@ class Blocks:
         A bucket tells keys apart by 32 bits. So a count is now and then too high, but it is never
         too low, and all blocks get the same count for the same key.
         """
-        buckets = max(self.tasks, self.count // BLOCKS_PER_COUNTING_BUCKET)
+        count = _KeyCount(max(self.tasks, self.count // BLOCKS_PER_COUNTING_BUCKET), self.regions)
+        questions = self.rows.groupBy("block").applyInArrow(
+            lambda docs: count.ask(docs["block"][0], keys_of(_by_id(docs))),
+            "block long, bucket long, keys binary, counts binary",
+        )
+        return self.answer(questions, count, "block long, bucket long, answers binary")
 
-        def ask(docs: pa.Table) -> pa.Table:
-            docs = docs.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-            keys, counts = np.unique(keys_of(docs), return_counts=True)
-            address, offsets = addressed(docs, bucket_of(keys, buckets))
-            packed = {
-                "keys": pack(keys.astype(np.uint32), offsets),
-                "counts": pack(counts.astype(np.uint32), offsets),
-            }
-            return pa.table(address | packed)
-
-        schema = "block long, bucket long, keys binary, counts binary"
-        questions = self.rows.groupBy("block").applyInArrow(ask, schema)
-        return self.answer(questions, _add_up, "block long, bucket long, answers binary")
+    def _grouped(self, rows: DataFrame, key: str) -> GroupedData:
+        return rows.repartition(self.tasks, key).groupBy(key)
 
 
 def corpus_counts(keys: np.ndarray, answers: pa.Table) -> np.ndarray:
@@ -123,11 +151,56 @@ def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
     return ((keys >> 32) * np.uint64(buckets) >> 32).astype(np.int64)
 
 
-def addressed(docs: pa.Table, buckets: np.ndarray) -> tuple[dict, np.ndarray]:
+def addressed(sender: pa.Scalar, buckets: np.ndarray) -> tuple[dict, np.ndarray]:
     """``block`` and ``bucket`` of one message per run of ``buckets``, and the runs' offsets."""
     offsets = run_offsets(buckets)
-    block = pa.repeat(docs["block"][0], len(offsets) - 1)
-    return {"block": block, "bucket": buckets[offsets[:-1]]}, offsets
+    return {"block": pa.repeat(sender, len(offsets) - 1), "bucket": buckets[offsets[:-1]]}, offsets
+
+
+@dataclass(frozen=True)
+class _KeyCount:
+    """The exchange that counts keys. Only a relay needs all 64 bits of a key, to send it on."""
+
+    buckets: int
+    regions: int
+
+    def ask(self, block: pa.Scalar, keys: np.ndarray) -> pa.Table:
+        keys, counts = np.unique(keys, return_counts=True)
+        sent = keys if self.regions > 1 else keys.astype(np.uint32)
+        return _count_messages(block, bucket_of(keys, self.buckets) // self.regions, sent, counts)
+
+    def judge(self, messages: pa.Table) -> pa.Table:
+        keys, offsets = unpack(messages["keys"], np.uint32)
+        codes = pa.array(keys).dictionary_encode().indices.to_numpy()
+        answers = pack(_added_up(messages, codes)[codes], offsets)
+        return messages.select(["block", "bucket"]).append_column("answers", answers)
+
+    def merge(self, messages: pa.Table) -> pa.Table:
+        keys, codes = np.unique(unpack(messages["keys"], np.uint64)[0], return_inverse=True)
+        buckets, counts = bucket_of(keys, self.buckets), _added_up(messages, codes)
+        return _count_messages(messages["relay"][0], buckets, keys.astype(np.uint32), counts)
+
+    def hand_back(self, messages: pa.Table, answers: pa.Table) -> pa.Table:
+        keys, offsets = unpack(messages["keys"], np.uint64)
+        counts = pack(corpus_counts(keys, answers), offsets)
+        return messages.select(["block", "bucket"]).append_column("answers", counts)
+
+
+def _count_messages(
+    sender: pa.Scalar, buckets: np.ndarray, keys: np.ndarray, counts: np.ndarray
+) -> pa.Table:
+    address, offsets = addressed(sender, buckets)
+    packed = {"keys": pack(keys, offsets), "counts": pack(counts.astype(np.uint32), offsets)}
+    return pa.table(address | packed)
+
+
+def _added_up(messages: pa.Table, codes: np.ndarray) -> np.ndarray:
+    counts, _ = unpack(messages["counts"], np.uint32)
+    return np.bincount(codes, counts).clip(max=np.iinfo(np.uint32).max).astype(np.uint32)
+
+
+def _by_id(docs: pa.Table) -> pa.Table:
+    return docs.sort_by([("doc_id", "ascending"), ("text", "ascending")])
 
 
 def _weigh(texts: DataFrame) -> tuple[int, int]:
@@ -145,12 +218,3 @@ def _unfolded(rows: DataFrame, tasks: int) -> DataFrame:
     own = f"explode(sequence(first_copy, least(copies, first_copy + {COPIES_AT_ONCE - 1}))) AS copy"
     dealt = rows.selectExpr("*", shares).repartition(tasks)
     return dealt.selectExpr("*", own).drop("copies", "first_copy", "copy")
-
-
-def _add_up(messages: pa.Table) -> pa.Table:
-    keys, offsets = unpack(messages["keys"], np.uint32)
-    counts, _ = unpack(messages["counts"], np.uint32)
-    codes = pa.array(keys).dictionary_encode().indices.to_numpy()
-    totals = np.bincount(codes, counts).clip(max=np.iinfo(np.uint32).max).astype(np.uint32)
-    answers = pack(totals[codes], offsets)
-    return messages.select(["block", "bucket"]).append_column("answers", answers)

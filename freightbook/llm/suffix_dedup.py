@@ -44,7 +44,11 @@ _ALL_REPEATED = np.uint32(2**_SEGMENT_WINDOWS - 1)
 _POSITIONS_AT_ONCE = 1 << 15
 _SEGMENTS_PER_SLAB = 1 << 18
 _LAST_ID = np.iinfo(np.int64).max
-_QUESTIONS = "block long, bucket long, slab long, owners binary, windows binary, segments binary"
+_QUESTIONS = (
+    "block long, bucket long, slab long, owners binary, windows binary, segments binary, "
+    "onward binary"
+)
+_SENDERS = [("block", "ascending"), ("slab", "ascending")]
 _RESULT = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 
 
@@ -65,11 +69,11 @@ def remove_repeats(
     if window < 2:
         raise ValueError("A window has at least two bytes.")
     blocks = Blocks.of(docs, block_bytes)
-    sort = _WindowSort(window, hot_anchor, buckets=blocks.count)
+    sort = _WindowSort(window, hot_anchor, buckets=blocks.count, regions=blocks.regions)
     counts = checkpointed(blocks.count_keys(sort.anchors), "anchor-counts")
     questions = blocks.with_answers(counts, sort.ask, _QUESTIONS)
     schema = "block long, bucket long, slab long, answers binary"
-    verdicts = blocks.answer(questions, sort.judge, schema)
+    verdicts = blocks.answer(questions, sort, schema)
     answers = verdicts.unionByName(counts, allowMissingColumns=True)
     return blocks.per_document(answers, sort.cut, _RESULT)
 
@@ -100,38 +104,31 @@ class _Distinct:
 
 @dataclass(frozen=True)
 class _WindowSort:
-    """The steps that tasks run, on one block of documents or on one bucket of segments."""
+    """The steps that tasks run, on a block's documents or on a relay's or bucket's segments."""
 
     window: int
     hot_anchor: int
     buckets: int
+    regions: int
 
     def anchors(self, docs: pa.Table) -> np.ndarray:
         return self._anchor_runs(*unpack(docs["text"])).keys
 
     def ask(self, docs: pa.Table, counts: pa.Table) -> pa.Table:
         """Send each distinct segment that may be repeated to its bucket."""
-        messages = []
-        for slab, (_, distinct, buckets) in enumerate(self._slabs(docs, counts)):
-            order = np.argsort(buckets, kind="stable")
-            address, offsets = addressed(docs, buckets[order])
-            data, byte_offsets = unpack(distinct.segments.take(order))
-            windows = np.diff(byte_offsets) - (self.window - 1)
-            packed = {
-                "slab": np.full(len(offsets) - 1, slab),
-                "owners": pack(distinct.owners[order], offsets),
-                "windows": pack(windows.astype(np.uint8), offsets),
-                "segments": pack(data, byte_offsets[offsets]),
-            }
-            messages.append(pa.table(address | packed))
-        return pa.concat_tables(messages)
+        return pa.concat_tables(
+            self._messages(docs["block"][0], slab, distinct, *np.divmod(buckets, self.regions))
+            for slab, (_, distinct, buckets) in enumerate(self._slabs(docs, counts))
+        )
+
+    def merge(self, messages: pa.Table) -> pa.Table:
+        """Send on each distinct segment of a relay."""
+        distinct, _, buckets = self._relayed(messages.sort_by(_SENDERS))
+        return self._messages(messages["relay"][0], 0, distinct, buckets, np.zeros_like(buckets))
 
     def judge(self, messages: pa.Table) -> pa.Table:
         """Sort a bucket's suffixes, and mark each that is tied with one of an earlier document."""
-        doc_ids, message_offsets = unpack(messages["owners"], np.int64)
-        lengths = unpack(messages["windows"])[0].astype(np.int64) + (self.window - 1)
-        distinct = _Distinct(pack(unpack(messages["segments"])[0], offsets_of(lengths)), doc_ids)
-
+        distinct, message_offsets = self._received(messages)
         data, offsets = unpack(distinct.segments)
         windows = np.diff(offsets) - (self.window - 1)
         segment, place = rows_of(windows), places_in(windows)
@@ -141,8 +138,13 @@ class _WindowSort:
 
         verdicts = np.zeros(len(windows), np.uint32)
         np.add.at(verdicts, segment[later], (1 << place[later]).astype(np.uint32))
-        answers = pack(distinct.unfold(verdicts), message_offsets)
-        return messages.select(["block", "bucket", "slab"]).append_column("answers", answers)
+        return _replies(messages, distinct.unfold(verdicts), message_offsets)
+
+    def hand_back(self, messages: pa.Table, answers: pa.Table) -> pa.Table:
+        """Pass the buckets' verdicts to the blocks that asked through a relay."""
+        messages = messages.sort_by(_SENDERS)
+        distinct, message_offsets, buckets = self._relayed(messages)
+        return _replies(messages, distinct.unfold(_verdicts(answers, buckets)), message_offsets)
 
     def cut(self, docs: pa.Table, answers: pa.Table) -> pa.Table:
         """Apply the buckets' verdicts to the block's texts."""
@@ -150,9 +152,7 @@ class _WindowSort:
         repeated = np.zeros(len(data), bool)
         counts = answers.filter(pc.field("slab").is_null())
         for slab, (segments, distinct, buckets) in enumerate(self._slabs(docs, counts)):
-            received, _ = unpack(answers.filter(pc.field("slab") == slab)["answers"], np.uint32)
-            verdicts = np.empty_like(received)
-            verdicts[np.argsort(buckets, kind="stable")] = received
+            verdicts = _verdicts(answers.filter(pc.field("slab") == slab), buckets // self.regions)
             verdicts = distinct.unfold(verdicts) & (1 << segments.windows) - 1
             for place in range(_SEGMENT_WINDOWS):
                 repeated[segments.starts[verdicts >> place & 1 == 1] + place] = True
@@ -161,6 +161,37 @@ class _WindowSort:
             {"doc_id": docs["doc_id"], "n_bytes": np.diff(offsets), "spans": spans, "kept": kept}
         )
 
+    def _messages(
+        self, sender: pa.Scalar, slab: int, distinct: _Distinct, to: np.ndarray, onward: np.ndarray
+    ) -> pa.Table:
+        """One message per address. ``onward`` picks each segment's bucket among a relay's."""
+        order = np.argsort(to, kind="stable")
+        address, offsets = addressed(sender, to[order])
+        data, byte_offsets = unpack(distinct.segments.take(order))
+        windows = np.diff(byte_offsets) - (self.window - 1)
+        packed = {
+            "slab": np.full(len(offsets) - 1, slab),
+            "owners": pack(distinct.owners[order], offsets),
+            "windows": pack(windows.astype(np.uint8), offsets),
+            "segments": pack(data, byte_offsets[offsets]),
+            "onward": pack(onward[order].astype(np.min_scalar_type(self.regions)), offsets),
+        }
+        return pa.table(address | packed)
+
+    def _received(self, messages: pa.Table) -> tuple[_Distinct, np.ndarray]:
+        """The segments of some messages, and where each message's begin."""
+        doc_ids, message_offsets = unpack(messages["owners"], np.int64)
+        lengths = unpack(messages["windows"])[0].astype(np.int64) + (self.window - 1)
+        segments = pack(unpack(messages["segments"])[0], offsets_of(lengths))
+        return _Distinct(segments, doc_ids), message_offsets
+
+    def _relayed(self, messages: pa.Table) -> tuple[_Distinct, np.ndarray, np.ndarray]:
+        """What a relay ``_received``, and the bucket of each distinct segment."""
+        distinct, message_offsets = self._received(messages)
+        onward = np.empty(len(distinct.owners), np.int64)
+        onward[distinct.codes] = unpack(messages["onward"], np.min_scalar_type(self.regions))[0]
+        return distinct, message_offsets, messages["bucket"][0].as_py() * self.regions + onward
+
     def _anchor_runs(self, data: np.ndarray, offsets: np.ndarray) -> _Runs:
         """All windows of a block, in runs that have one anchor and lie in one document."""
         anchor_bytes = self.window // 2
@@ -215,6 +246,19 @@ class _WindowSort:
             yield _Runs(starts, windows, keys), distinct, buckets
 
 
+def _replies(messages: pa.Table, verdicts: np.ndarray, offsets: np.ndarray) -> pa.Table:
+    answers = pack(verdicts, offsets)
+    return messages.select(["block", "bucket", "slab"]).append_column("answers", answers)
+
+
+def _verdicts(answers: pa.Table, asked: np.ndarray) -> np.ndarray:
+    """The verdict on each segment, given the address at which it was ``asked`` about."""
+    received, _ = unpack(answers["answers"], np.uint32)
+    verdicts = np.empty_like(received)
+    verdicts[np.argsort(asked, kind="stable")] = received
+    return verdicts
+
+
 def _hash_strings(digits_after, length: int) -> np.ndarray:
     """Hash strings of one length; ``digits_after(n)`` gives each one's eight bytes from n on."""
     hashes = np.uint64(0)

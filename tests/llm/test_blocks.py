@@ -1,9 +1,11 @@
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from freightbook.llm import blocks
-from freightbook.llm.blocks import Blocks
+from freightbook.llm.blocks import Blocks, corpus_counts
 from freightbook.llm.jaccard_join import JoinSettings, near_duplicate_groups
 from tests.llm.support import documents, prose, with_odd_rows
 from tests.llm.test_jaccard_join import groups_by_brute_force
@@ -41,3 +43,43 @@ def test_each_folded_row_loses_its_passages(spark, rows):
 def test_each_folded_row_gets_its_group(spark, rows):
     groups = near_duplicate_groups(documents(spark, rows), JoinSettings(block_bytes=BLOCK_BYTES))
     assert tuples(groups) == groups_by_brute_force(rows)
+
+
+@pytest.fixture
+def in_regions(monkeypatch):
+    """Rows that share a notice and parts of passages, in regions of three blocks."""
+    monkeypatch.setattr(blocks, "BLOCKS_PER_REGION", 3)
+    dice = random.Random(23)
+    notice, passages = prose(dice, 20), [prose(dice, 80) for _ in range(6)]
+    return with_odd_rows(
+        f"{notice} {dice.choice(passages)[dice.randrange(150) :]} {prose(dice, 10 * (at % 3))}"
+        for at in range(90)
+    )
+
+
+def test_relays_count_a_key_that_is_everywhere_and_keys_that_are_not(spark, in_regions):
+    def keys_of(docs):
+        sizes = [len(text) for text in docs["text"].to_pylist()]
+        return np.array([*sizes, *[10**6] * len(sizes)], np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+
+    def counted(docs, answers):
+        keys = keys_of(docs)
+        return pa.table({"key": keys.view(np.int64), "n": corpus_counts(keys, answers).tolist()})
+
+    dealt = Blocks.of(documents(spark, in_regions), BLOCK_BYTES)
+    found = tuples(dealt.with_answers(dealt.count_keys(keys_of), counted, "key long, n long"))
+    keys = [key for key, _ in found]
+    assert dealt.regions > 3
+    assert len(keys) == 2 * len(in_regions)
+    assert found == [(key, keys.count(key)) for key in keys]
+
+
+@pytest.mark.parametrize("hot_anchor", [30, 50_000])
+def test_relays_lose_no_repeated_passage(spark, in_regions, hot_anchor):
+    assert_like_brute_force(spark, in_regions, hot_anchor=hot_anchor, block_bytes=BLOCK_BYTES)
+
+
+def test_relays_lose_no_link(spark, in_regions):
+    docs = documents(spark, in_regions)
+    groups = near_duplicate_groups(docs, JoinSettings(block_bytes=BLOCK_BYTES))
+    assert tuples(groups) == groups_by_brute_force(in_regions)
