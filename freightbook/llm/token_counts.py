@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from freightbook.functions.sql import named
 from freightbook.llm.runtime import checkpointed, prepare
 from freightbook.operators.partitioning import kept_apart
+from freightbook.sources.filesystem import Folder, literal_path
 from freightbook.sources.folders import absolute_location, open_location
 
 BLOCK_TOKENS = 1 << 22
@@ -32,14 +33,17 @@ def count_document_tokens(
 
     The end id is not counted, so two in a row enclose a document of no tokens. Ids after a file's
     last end id are a document that is not ``terminated``. An empty file has no documents, and one
-    that stops in the middle of an id fails the job.
+    that stops in the middle of an id fails the job. Subfolders are searched too, and a ``file`` is
+    named from ``folder`` on. Names that start with ``_`` or ``.`` mark unfinished writes.
     """
     prepare(spark)
     folder, id_type = absolute_location(folder), np.dtype(f"<u{id_bytes}")
-    files = spark.read.format("binaryFile").option("pathGlobFilter", file_pattern).load(folder)
+    reader = spark.read.format("binaryFile")
+    files = reader.load(literal_path(folder), pathGlobFilter=file_pattern, recursiveFileLookup=True)
+    depth = sum(map(bool, Folder(spark, folder).uri().split("/")))
     blocks = files.where("length > 0").select(
         *named(
-            file="substring_index(path, '/', -1)",
+            file=f"regexp_replace(path, '^(?:[^/]+/+){{{depth}}}', '')",
             file_tokens=f"length DIV {id_bytes}",
             block_start=f"explode(sequence(0L, (length - 1) DIV {id_bytes}, {block_tokens}L))",
         )

@@ -125,3 +125,13 @@ def test_separator_scan_of_no_files_and_of_half_an_id(spark, tmp_path):
     (tmp_path / "broken.bin").write_bytes(b"\1\0\2")
     with pytest.raises(PythonException, match="middle of an id"):
         count_document_tokens(spark, str(tmp_path), 0)
+
+
+def test_separator_scan_tells_apart_equal_names_in_subfolders(spark, tmp_path):
+    root = tmp_path / "tokens [v2]"
+    files = {"a.bin": [1, 0], "lang=de/a.bin": [1, 1, 0], "web/2024/a.bin": [0, 1, 1, 1]}
+    for name, ids in (files | {"web/_unfinished.bin": [1]}).items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        np.array(ids, "<u2").tofile(root / name)
+    expected = [row for name, ids in files.items() for row in counted_in_one_go(name, ids, 0)]
+    assert tuples(count_document_tokens(spark, str(root), 0)) == sorted(expected)
