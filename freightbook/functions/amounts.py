@@ -40,8 +40,15 @@ def clean_amount(text: str) -> str:
 
 
 def money(number: str) -> str:
-    """A double as a decimal with four places; null beyond 34 digits."""
-    return f"try_cast({number} AS {MONEY})"
+    """A double as a decimal with four places; null beyond 34 digits.
+
+    Spark's cast prints the double and parses the text. An amount of ordinary size that has four
+    places already is a whole number of ten-thousandths, which gives the same decimal much sooner.
+    """
+    units = f"rint({number} * 10000D)"
+    is_whole = f"abs({number}) < 1E9D AND {units} / 10000D = {number}"
+    scaled = f"CAST(CAST(bigint({units}) AS DECIMAL(13, 0)) * 0.0001BD AS {MONEY})"
+    return f"if({is_whole}, {scaled}, try_cast({number} AS {MONEY}))"
 
 
 def exact_sum(number: str, where: str | None = None) -> str:

@@ -20,13 +20,12 @@ def total_invoices(facts: DataFrame) -> DataFrame:
     sums = {
         "debit_total": exact_sum("chargeamount", where="chargeamount > 0"),
         "credit_total": exact_sum("chargeamount", where="chargeamount < 0"),
-        "charge_total": exact_sum("chargeamount"),
     }
     # Two distinct counts make Spark triple its input, so that is first cut to a row per shipment.
     shipments = facts.groupBy(*invoice, "controlno", "trackingnumber", "invoicedate").agg(
         *named(lines="count(*)", **sums)
     )
-    return shipments.groupBy(*invoice).agg(
+    invoices = shipments.groupBy(*invoice).agg(
         *named(
             invoice_date=f"min({readable_date('invoicedate')})",
             lines="sum(lines)",
@@ -35,6 +34,7 @@ def total_invoices(facts: DataFrame) -> DataFrame:
             **{name: add_totals(name) for name in sums},
         )
     )
+    return invoices.select("*", *named(charge_total="try_add(debit_total, credit_total)"))
 
 
 def keep_current_versions(facts: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from datetime import date, datetime, timedelta, timezone
 
 import pytest
 
-from freightbook.functions.amounts import clean_amount, exact_sum
+from freightbook.functions.amounts import MONEY, clean_amount, exact_sum, money
 from freightbook.functions.dates import readable_date, readable_timestamp, wall_clock
 from freightbook.functions.names import staged_name
 from freightbook.functions.sql import clock_literal, text_literal
@@ -103,6 +103,16 @@ def test_made_up_amounts_and_ties_are_read_as_by_hand(spark):
     assert found == {text: amount_by_hand(text) for text in texts}
 
 
+def test_money_equals_a_plain_cast(spark):
+    dice = random.Random(5)
+    values = [None, -0.0, 0.00005, 1.00005, 999_999_999.9999, -999_999_999.99996, 1e9, 1e33, 1e40]
+    values += [float("inf"), float("nan")]
+    values += [round(dice.uniform(-1, 1) * 10 ** (n % 14), n % 9) for n in range(20_000)]
+    rows = frame(spark, "x double", [{"x": value} for value in values])
+    assert rows.selectExpr(money("x")).dtypes[0][1] == "decimal(38,4)"
+    assert rows.where(f"NOT ({money('x')} <=> try_cast(x AS {MONEY}))").collect() == []
+
+
 def test_exact_sum_is_exact_and_never_silently_partial(spark):
     amounts = frame(spark, "x double", [{"x": x} for x in (1e11, 0.0001, -1e11, 0.1, 0.2, 1e40)])
     sums = [exact_sum("x", where) for where in ("x < 1e20", "x > 1e50", None)]
