@@ -7,6 +7,7 @@ from freightbook.functions.dates import readable_date
 from freightbook.functions.sql import named
 from freightbook.operators.columns import computed_once
 from freightbook.operators.joins import attach, having_key
+from freightbook.sources.scratch import materialize
 from freightbook.sources.snapshot import Snapshot
 
 DISCOUNT_COLUMNS = ("voldiscamt", "earneddiscamt", "autodiscamt", "perfpriceamt")
@@ -68,15 +69,19 @@ def match_credits(facts: DataFrame) -> DataFrame:
     """Each credit with the shipment's latest freight charge on or before the credit's date.
 
     Credits are not paired with all earlier charges. Both are reduced to one row per shipment and
-    day, and a window over those days carries the best charge forward.
+    day, and a window over those days carries the best charge forward. The facts are scanned once
+    for credits and once for freight; stored, the credits show Spark whether they are few.
     """
     shipment = ["trackingnumber", "childid", "currency"]
     billed_on = named(day=readable_date("invoicedate"))
-    credits = facts.where("chargecategory = 'CREDIT'").select("*", *billed_on)
-    credited = having_key(
-        facts.where("chargecategory IN ('FREIGHT', 'CREDIT')"),
-        credits.select(*shipment).dropna().distinct(),
-    ).select("*", *billed_on)
+    lines = facts.select(
+        *shipment, "controlno", "invoicenumber", "invoicedate", "chargecategory", "chargeamount"
+    )
+    credits = lines.where("chargecategory = 'CREDIT'").select("*", *billed_on)
+    credits = materialize(credits, "credits")
+    matchable = credits.dropna(subset=shipment)
+    freight = having_key(lines.where(IS_FREIGHT), matchable.select(*shipment).distinct())
+    credited = freight.select("*", *billed_on).union(matchable)
 
     charge = "struct(-chargeamount, invoicenumber IS NULL, invoicenumber, chargeamount, day)"
     days = credited.groupBy(*shipment, "day").agg(
