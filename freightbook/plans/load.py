@@ -26,6 +26,7 @@ from freightbook.operators.staged import (
     judge_staged,
     screen_staged,
 )
+from freightbook.schemas import FACTS
 from freightbook.sources.contents import with_content
 from freightbook.sources.jdbc import REFUSALS, JdbcTable
 from freightbook.sources.scratch import materialize
@@ -96,9 +97,7 @@ def plan_files(
     screened = materialize(screen_staged(listing, ledger_names, feed), "screened-staged-files")
     inspected = inspect_staged(fetch(_passed(screened)), feed)
     judged = materialize(judge_staged(inspected, registry, loaded_numbers(stores)), "judged-files")
-    rows = by_file_size(_passed(judged), lambda files, large: candidate_rows(fetch(files), large))
-    rows = materialize(rows, "candidate-rows")
-    checked = materialize(judge_records(_passed(judged), rows), "checked-files")
+    checked, rows = _check_records(_passed(judged), fetch)
 
     by_name, by_header, by_records = (
         files.select("staged_name", "refusal").dropna() for files in (screened, judged, checked)
@@ -121,6 +120,21 @@ def split_into_commits(plan: LoadPlan, commits: int) -> list[DataFrame]:
     return [grouped.where(f"commit_no = {number}") for number in used]
 
 
+def _check_records(
+    files: DataFrame, fetch: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, DataFrame]:
+    """The files with the ``refusal`` that their records call for, and their fact rows.
+
+    Most scheduled runs have no file left by now. They fetch and store nothing more.
+    """
+    if files.isEmpty():
+        rows = empty_table(files.sparkSession, f"staged_name string, {FACTS}")
+        return judge_records(files.limit(0), rows), rows
+    rows = by_file_size(files, lambda some, large: candidate_rows(fetch(some), large))
+    rows = materialize(rows, "candidate-rows")
+    return materialize(judge_records(files, rows), "checked-files"), rows
+
+
 def _in_commit_order(plan: LoadPlan, files: DataFrame) -> DataFrame:
     """Add ``file_no`` from 0, and whether a file ``waits`` for the others.
 

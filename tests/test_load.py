@@ -198,6 +198,19 @@ def test_a_file_that_changes_or_vanishes_meanwhile_is_refused(spark, tmp_path, r
     assert tuples(plan.rows, "controlno") == [(1,), (1,)]
 
 
+def test_a_run_without_new_files_fetches_only_once(spark, registry, stores):
+    zone, fetches = frame(spark, schemas.STAGED, [staged_file("done.csv", 2, {})]), []
+    stores.facts.append(frame(spark, schemas.FACTS, [fact(controlno=2)]))
+
+    def fetch(files):
+        fetches.append(files)
+        return with_content(files, zone, "staged_name")
+
+    plan = plan_files(zone.select("staged_name"), fetch, registry, stores)
+    assert (len(fetches), tuples(plan.refused)) == (1, [("done.csv", "already_loaded")])
+    assert tuples(plan.rows_of(plan.accepted)) == []
+
+
 def test_only_a_file_with_an_accepted_files_number_has_to_wait(spark, registry, stores):
     later_numbers = {1: 4, 2: "2.0", 3: 77, 4: "x"}
     files = [staged_file(f"{n}.csv", n, {}, {"controlno": m}) for n, m in later_numbers.items()]
