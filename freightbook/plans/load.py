@@ -125,7 +125,7 @@ def _check_records(
 ) -> tuple[DataFrame, DataFrame]:
     """The files with the ``refusal`` that their records call for, and their fact rows.
 
-    Most scheduled runs have no file left by now. They fetch and store nothing more.
+    A run that has no file left by now fetches and stores nothing more.
     """
     if files.isEmpty():
         rows = empty_table(files.sparkSession, f"staged_name string, {FACTS}")
