@@ -28,7 +28,10 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest ``doc_id`` of each group of near copies, and texts that have no words."""
+    """Keep the smallest ``doc_id`` of each group of near copies, and texts that have no words.
+
+    Of rows that agree in id and text, one stays.
+    """
     return drop_near_duplicates(docs)
 
 

@@ -68,10 +68,15 @@ def near_duplicate_groups(docs: DataFrame, settings: JoinSettings = JoinSettings
 
 
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
-    """Keep of each group the rows with its smallest ``doc_id``, and all rows with a null id."""
-    followers = _Join.of(docs, settings).components().where("root != doc_id")
-    labelled, root = with_lookup(docs, followers, "root")
-    return labelled.where(root.isNull()).select(*own_columns(docs))
+    """Keep of each group the document with its smallest ``doc_id``, and those with a null id.
+
+    Rows that agree in id and text are one document, and the first by its other columns as JSON
+    stays. Different texts under one id stay or go together.
+    """
+    join = _Join.of(docs, settings)
+    labelled, root = with_lookup(docs, join.components().where("root != doc_id"), "root")
+    leaders = labelled.where(root.isNull()).select(*own_columns(docs))
+    return _one_row_each(leaders, join.repeated_ids())
 
 
 def similar_pairs(
@@ -112,6 +117,10 @@ class _Join:
         holders = self.documents.where("digest IS NOT NULL").selectExpr("doc_id AS node", "digest")
         return link_by_key(holders, ["digest"]).distinct()
 
+    def repeated_ids(self) -> DataFrame:
+        by_id = self.documents.groupBy("doc_id").agg(*named(n_rows="count(*)"))
+        return checkpointed(by_id.where("n_rows > 1"), "repeated-ids")
+
     def links(self) -> DataFrame:
         threshold = self.settings.threshold
         members = self.members.selectExpr("*", "doc_id AS root", "true AS is_stray")
@@ -150,6 +159,17 @@ class _Join:
         return kept_apart(filled, *_CELL).groupBy(*_CELL)
 
 
+def _one_row_each(docs: DataFrame, repeated_ids: DataFrame) -> DataFrame:
+    """One row per id and text. Only rows of repeated ids move, and each task folds its own first."""
+    if repeated_ids.isEmpty():
+        return docs
+    counted, n_rows = with_lookup(docs, repeated_ids, "n_rows")
+    order = F.to_json(F.struct(*own_columns(docs.drop("text"))))
+    first = F.min_by(F.struct(*own_columns(docs)), order).alias("row")
+    folded = counted.where(n_rows.isNotNull()).groupBy("doc_id", "text").agg(first)
+    return counted.where(n_rows.isNull()).select(*own_columns(docs)).union(folded.select("row.*"))
+
+
 def _bucket_members(sets: DataFrame, settings: JoinSettings) -> DataFrame:
     """``bucket``, ``doc_id`` and its ``load`` in tiles. Sets that share a prefix shingle meet.
 

@@ -69,8 +69,10 @@ def write_token_shards(
 
     order = [F.asc_nulls_last("doc_id"), "tie_break"]
     texts = id_and_text(docs).withColumn("tie_break", F.xxhash64("text"))
+    # Equal rows may come in any order, so a great many are split by the task that read them.
     shards = (
-        texts.repartitionByRange(*order)
+        texts.withColumn("origin", F.spark_partition_id())
+        .repartitionByRange(*order, "origin")
         .sortWithinPartitions(*order)
         .mapInArrow(
             lambda batches: _write_shards(map(encode, batches), folder, shard_tokens),

@@ -124,6 +124,22 @@ def test_the_threshold_is_inclusive_and_the_smallest_id_stays(spark):
     assert tuples(kept) == [row for row in tuples(docs) if row[0] != 9]
 
 
+def test_one_of_the_rows_that_agree_in_id_and_text_stays(spark):
+    staying = [
+        (1, "a b c d e f", {"from": "crawl"}),
+        (1, "another text under the same id", None),
+        (3, None, None),
+        (4, "alone", None),
+        (None, "without an id", None),
+    ]
+    going = [(1, "a b c d e f", {"from": "mirror"}), (2, "A b c d e f", None)]
+    rows = going * 2 + staying + [row for row in staying if row[0] != 4] * 50
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row map<string, string>")
+    kept = drop_near_duplicates(docs)
+    assert kept.dtypes == docs.dtypes
+    assert in_order(map(tuple, kept.collect())) == staying
+
+
 def test_very_long_texts(spark):
     words = made_up_words(random.Random(4), 200_000)
     parts = [words, words[45_000:], words[:140_000]]

@@ -71,6 +71,15 @@ def test_shards_come_back_in_order_of_doc_id(spark, tmp_path, rows, encode, end_
         write_token_shards(documents(spark, rows), folder, path, end_id)
 
 
+def test_many_equal_rows_are_shared_by_several_tasks(spark, tmp_path, encode):
+    rows = [(5, "the same row")] * 900 + [(1, "before"), (9, "after")]
+    docs, folder = documents(spark, rows).repartition(6), str(tmp_path)
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_token_shards(docs, folder, tokenizer_file(WORD_BPE), 2)
+    assert max(tuples(spark.read.parquet(f"{folder}/manifest"), "n_docs")) < (len(rows) / 2,)
+    assert tuples(read_token_shards(spark, folder)) == laid_out(rows, encode, 2)
+
+
 def test_a_trainer_can_read_one_document_without_spark(spark, tmp_path, encode):
     docs = documents(spark, [(3, "third text"), (1, None), (2, "Second.")])
     write_token_shards(docs, str(tmp_path), tokenizer_file(WORD_BPE), 2)
