@@ -19,15 +19,23 @@ from freightbook.llm.corpus import (
 from freightbook.llm.decontamination import find_contamination
 from freightbook.llm.jaccard_join import near_duplicate_groups
 from freightbook.llm.language_id import fit_language_model, identify_languages
+from freightbook.llm.merkle_manifest import write_manifest
+from freightbook.llm.neighbours import build_index
 from freightbook.llm.quality_classifier import fit_quality_model, score_quality
 from freightbook.llm.quality_rules import apply_quality_rules
 from freightbook.llm.secret_scan import BASE_RULES, find_secrets
 from freightbook.llm.suffix_dedup import remove_repeats
 from freightbook.llm.token_shards import read_token_shards, write_token_shards
+from freightbook.llm.vectors import at_width, finite_vectors, read_embeddings, width_of
+from freightbook.llm.whitening import fit_whitening, whiten
 from freightbook.sources.scratch import scratch_path
 
 END_ID = 2
 HELD_OUT = "crc32(CAST(doc_id AS string)) % 4 <=> 2"
+# Vector entries become whole numbers in steps of 1/64, counted from a far-off origin.
+GRID_STEPS, GRID_ORIGIN = 64, 1_000_000
+IS_QUERY = "vec_id % 20 = 0"
+NEIGHBOURS = 20
 
 
 def repeated_passages(spark: SparkSession, corpus_dir: str) -> DataFrame:
@@ -129,3 +137,67 @@ def quality_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Each document's score and verdict by a classifier trained on the corpus's own weak labels."""
     docs = read_documents(spark, corpus_dir)
     return score_quality(docs, fit_quality_model(docs))
+
+
+def whitened_components(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each embedding's whitened coordinates on the grid, one row per ``component``.
+
+    ``n`` counts the distinct grid vectors. ``deviation`` is the squared distance from their mean
+    times n squared, which makes it a whole number; it is null where 64 bits cannot hold it exactly.
+    A vector with an entry too large for the grid takes no part.
+    """
+    vectors = finite_vectors(read_embeddings(spark, corpus_dir))
+    on_grid = f"if(abs(entry) < 1E17D, floor({GRID_STEPS} * double(entry)) + {GRID_ORIGIN}, NULL)"
+    grid = at_width(vectors, width_of(vectors)).select(
+        "vec_id", *named(embedding=f"transform(embedding, entry -> {on_grid})")
+    )
+    model = fit_whitening(grid)
+
+    n = F.lit(model.count).cast("long")
+    explained = F.lit(model.explained.tolist()).cast("array<double>")
+    sums = F.lit([int(total) if abs(total) < 2**53 else None for total in model.sums])
+    offsets = F.zip_with(
+        "embedding",
+        sums.cast("array<long>"),
+        lambda entry, total: F.try_subtract(F.try_multiply(n, entry), total),
+    )
+    deviation = F.aggregate(
+        offsets, F.lit(0).cast("long"), lambda so_far, by: F.try_add(so_far, F.try_multiply(by, by))
+    )
+    return (
+        whiten(grid, model)
+        .select("vec_id", "whitened", deviation.alias("deviation"))
+        .select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+        .select(
+            "vec_id",
+            (F.col("place") + 1).alias("component"),
+            n.alias("n"),
+            "deviation",
+            "whitened",
+            F.get(explained, "place").alias("explained"),
+            F.lit(model.identity_error).alias("identity_error"),
+        )
+    )
+
+
+def manifest_audit(docs: DataFrame, copy: DataFrame) -> DataFrame:
+    """Write the documents' manifest and check a copy against it, with each proof as a digest."""
+    manifest = write_manifest(docs, scratch_path(docs.sparkSession, "manifest"))
+    siblings = "array_join(transform(proof, step -> concat(step.before, step.after)), '')"
+    return manifest.verify(copy).select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        *named(proof_sha256=f"sha2({siblings}, 256)"),
+        "folded_root",
+        "verified",
+    )
+
+
+def nearest_embeddings(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The 20 largest inner products found for every twentieth id, and the measured ``recall``."""
+    rows = read_embeddings(spark, corpus_dir)
+    index = build_index(rows, scratch_path(spark, "neighbour-graph"))
+    found = index.search(rows.where(IS_QUERY), NEIGHBOURS)
+    return found.rows.withColumn("recall", F.lit(found.recall))

@@ -18,8 +18,8 @@ from freightbook.sources.scratch import application_folder, materialize
 
 # A task needs some tens of bytes of working memory for each byte of the batch at hand.
 BATCH_DEFAULTS = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
-
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Under this setting, a write removes its shuffle files as soon as it is done.
+FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def prepare(spark: SparkSession) -> None:
@@ -39,7 +39,7 @@ def batch_function(
 
 def checkpointed(rows: DataFrame, label: str) -> DataFrame:
     """The rows as written to shared storage. The shuffle files that led to them are freed."""
-    with settings(rows.sparkSession, _FREE_SHUFFLES):
+    with settings(rows.sparkSession, FREE_SHUFFLES):
         return materialize(rows, label)
 
 

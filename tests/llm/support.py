@@ -79,3 +79,19 @@ def prose(dice: random.Random, words: int, letters: str = "aeioubdgklmnrst") ->
 def assert_no_python(rows: DataFrame) -> None:
     plan = rows._jdf.queryExecution().executedPlan().toString()
     assert not any(name in plan for name in ("EvalPython", "InPandas", "InArrow"))
+
+
+def embeddings_table(rows: Iterable[tuple], entry: pa.DataType | None = None) -> pa.Table:
+    """A table of these ids and vectors, with extra columns of clashing names."""
+    rows = list(rows)
+    columns = {
+        "vec_id": pa.array([vec_id for vec_id, _ in rows], pa.int64()),
+        "embedding": pa.array([vector for _, vector in rows], pa.list_(entry or pa.float32())),
+    }
+    extra = ("block", "node", "query", "rank", "score", "whitened", "deviation", "entry", "a.b`c")
+    return pa.table(columns | dict.fromkeys(extra, pa.repeat("own", len(rows))))
+
+
+def write_embeddings(folder: Path, rows: Iterable[tuple]) -> str:
+    pq.write_table(embeddings_table(rows), folder / "embeddings.parquet")
+    return str(folder)
