@@ -1,34 +1,32 @@
 """Finding passages of test questions and answers in a corpus, with one Aho-Corasick automaton.
 
-Both sides are normalised to their words, with A-Z lowered and one space between. The automaton
-holds every window of every test item, with a space at each end so that only whole words match. A
-document is scanned once, where it lies, and its matches are mapped back to the original text.
+Both sides are normalised to their words, with A-Z lowered. The automaton holds every window of
+every test item, however large the benchmark is. It is built once, on the driver, and shared as
+``automaton`` explains. A document is scanned once, where it lies, and its matches are mapped back
+to the original text.
 """
 
-from collections.abc import Iterator, Sequence
-from functools import cached_property, reduce
-from itertools import chain
+from collections.abc import Sequence
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from freightbook.llm.arrays import as_bytes
-from freightbook.llm.corpus import own_columns, unused_name, whole_text
-from freightbook.llm.runtime import batch_function, checkpointed
-from freightbook.operators.ordering import running_total
+from freightbook.llm.arrays import offsets_of, pack, places_in, unpack
+from freightbook.llm.automaton import Automaton, SharedArrays
+from freightbook.llm.corpus import whole_text
+from freightbook.llm.runtime import batch_function
+from freightbook.llm.words import hash_words
 
 WINDOW_WORDS = 10
-# An automaton takes about 400 bytes of a task's memory for each byte of test text.
-AUTOMATON_BYTES = 512 << 10
 
 # Words are made of ASCII letters and digits and of everything beyond ASCII.
-_NORMAL_BYTES = bytes(
+_SPACED_BYTES = bytes(
     byte if byte >= 0x80 or chr(byte).isalnum() else ord(" ") for byte in range(256)
-).lower()
+)
 _SPAN = pa.struct(dict.fromkeys(("start", "end", "first_word", "n_words"), pa.int64()))
 _FINDING = pa.struct(
     {
@@ -38,7 +36,6 @@ _FINDING = pa.struct(
         "spans": pa.list_(_SPAN),
     }
 )
-_FINDING_TYPE = from_arrow_type(_FINDING).simpleString()
 
 
 def find_contamination(
@@ -46,7 +43,6 @@ def find_contamination(
     benchmark: DataFrame,
     fields: Sequence[str] = ("text",),
     window: int = WINDOW_WORDS,
-    automaton_bytes: int = AUTOMATON_BYTES,
 ) -> DataFrame:
     """``doc_id``, ``n_words``, ``n_hit``, the matched ``item_ids`` sorted as text, and ``spans``.
 
@@ -54,12 +50,12 @@ def find_contamination(
     ``window`` words, or one window if it has fewer. A word in any occurrence of a window is hit.
     A span is a run of hit words, with ``start`` and ``end`` in code points of the original text.
 
-    Null and wordless texts match nothing. An item without an id hits words but is not listed, and
-    a repeated item is listed once. Each document row is judged alone. No more than about
-    ``automaton_bytes`` of test text is broadcast at a time: a larger benchmark takes several scans.
+    Null and wordless texts match nothing, and neither does an empty benchmark. An item without an
+    id hits words but is not listed, and a repeated item is listed once. Each document row is judged
+    alone, so repeated rows each get their row and an empty table none. Other columns are ignored.
     """
-    scanned, finding = _scan(docs, benchmark, fields, window, automaton_bytes)
-    return scanned.select("doc_id", finding.alias("finding")).select("doc_id", "finding.*")
+    finding = _finding(benchmark, fields, window)
+    return docs.select("doc_id", finding.alias("finding")).select("doc_id", "finding.*")
 
 
 def drop_contaminated(
@@ -67,118 +63,80 @@ def drop_contaminated(
     benchmark: DataFrame,
     fields: Sequence[str] = ("text",),
     window: int = WINDOW_WORDS,
-    automaton_bytes: int = AUTOMATON_BYTES,
 ) -> DataFrame:
-    """The documents in which ``find_contamination`` hits no word."""
-    scanned, finding = _scan(docs, benchmark, fields, window, automaton_bytes)
-    return scanned.where(finding["n_hit"] == 0).select(*own_columns(docs))
-
-
-class WindowMatcher:
-    """Test items as (id, text), ready to be broadcast. The automaton is built where it is used."""
-
-    def __init__(self, items: Sequence[tuple[str | None, str]], window: int):
-        self._items = items
-        self._window = window
-
-    def find(self, text: bytes, earlier: Sequence[dict] = ()) -> dict:
-        """The finding on a UTF-8 text, joined with the findings of other items on it."""
-        automaton, sizes, holders = self._index
-        spaced = text.translate(_NORMAL_BYTES)
-        words = spaced.split()
-        hits = automaton.iter(_spelled(words)) if holders else ()
-        last_bytes, windows = np.fromiter(chain.from_iterable(hits), np.int64).reshape(-1, 2).T
-        if not len(windows) and not earlier:
-            return {"n_words": len(words), "n_hit": 0, "item_ids": [], "spans": []}
-
-        is_in_word = np.frombuffer(spaced, np.uint8) != ord(" ")
-        word_starts, word_ends = _runs(is_in_word)
-        afters = np.searchsorted(np.cumsum(word_ends - word_starts + 1), last_bytes) + 1
-        opened = np.bincount(afters - sizes[windows], minlength=len(words) + 1)
-        is_hit = np.cumsum(opened - np.bincount(afters, minlength=len(words) + 1)) > 0
-        item_ids = set().union(*(holders[window] for window in np.unique(windows)))
-        for finding in earlier:
-            item_ids.update(finding["item_ids"])
-            for span in finding["spans"]:
-                is_hit[span["first_word"] : span["first_word"] + span["n_words"]] = True
-
-        firsts, afters = _runs(is_hit)
-        characters = np.flatnonzero(np.frombuffer(text, np.uint8) & 0xC0 != 0x80)
-        starts, ends = np.searchsorted(characters, [word_starts[firsts], word_ends[afters - 1]])
-        return {
-            "n_words": len(words),
-            "n_hit": int(is_hit.sum()),
-            "item_ids": sorted(item_ids - {None}),
-            "spans": list(zip(starts, ends, firsts, afters - firsts)),
-        }
-
-    @cached_property
-    def _index(self) -> tuple[ahocorasick.Automaton, np.ndarray, list[set]]:
-        """The automaton of the numbered windows, and each window's word count and items."""
-        holders: dict[str, set] = {}
-        for item_id, text in self._items:
-            words = text.encode().translate(_NORMAL_BYTES).split()
-            for first in range(max(len(words) - self._window + 1, bool(words))):
-                spelled = _spelled(words[first : first + self._window])
-                holders.setdefault(spelled, set()).add(item_id)
-        automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for number, spelled in enumerate(holders):
-            automaton.add_word(spelled, number)
-        automaton.make_automaton()
-        sizes = np.array([spelled.count(" ") - 1 for spelled in holders], np.int64)
-        return automaton, sizes, list(holders.values())
-
-
-def _scan(
-    docs: DataFrame, benchmark: DataFrame, fields: Sequence[str], window: int, automaton_bytes: int
-) -> tuple[DataFrame, Column]:
-    """The documents, perhaps with further columns, and the expression of their findings."""
-    last, *others = _shares(benchmark, fields, automaton_bytes)
-    earlier = F.lit(None).cast(f"array<{_FINDING_TYPE}>")
-    if others:
-        key, name = unused_name(docs, "text_hash"), unused_name(docs, "findings")
-        text_hash = F.sha2(whole_text(), 256)
-        scans = (
-            docs.select(text_hash.alias(key), _finding(share, window, earlier).alias(name))
-            for share in others
-        )
-        hits = [checkpointed(scan.where(f"{name}.n_hit > 0").distinct(), "hits") for scan in scans]
-        by_text = reduce(DataFrame.union, hits).groupBy(key).agg(F.collect_list(name).alias(name))
-        docs = docs.join(by_text, text_hash.eqNullSafe(F.col(key)), "left")
-        earlier = F.col(name)
-    return docs, _finding(last, window, earlier)
-
-
-def _shares(benchmark: DataFrame, fields: Sequence[str], limit: int) -> Iterator[DataFrame]:
-    """The test texts in parts of at most ``limit`` bytes plus one text."""
-    texts = F.explode(F.array(*(F.col(field).cast("string") for field in fields)))
-    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), texts.alias("text"))
-    items = items.where("text != ''")
-    size = "octet_length(concat_ws('', item_id, text))"
-    total_bytes = items.selectExpr(f"sum({size})").first()[0] or 0
-    if total_bytes <= limit:
-        yield items
-        return
-    placed = running_total(items.distinct(), ["item_id", "text"], size, "end_byte")
-    placed = checkpointed(placed, "test-items")
-    for first in range(0, placed.select(F.max("end_byte")).first()[0], limit):
-        yield placed.where(F.col("end_byte").between(first + 1, first + limit)).drop("end_byte")
+    """The documents in which ``find_contamination`` hits no word, with all their columns."""
+    return docs.where(_finding(benchmark, fields, window)["n_hit"] == 0)
+
 
+def _finding(benchmark: DataFrame, fields: Sequence[str], window: int) -> Column:
+    spark = benchmark.sparkSession
+    shared = SharedArrays.of(spark, _compile(benchmark, fields, window))
 
-def _finding(items: DataFrame, window: int, earlier: Column) -> Column:
-    spark = items.sparkSession
-    matcher = spark.sparkContext.broadcast(WindowMatcher(list(map(tuple, items.collect())), window))
+    def find(texts: pa.Array) -> pa.Array:
+        *arrays, id_bytes, id_offsets = shared.open()
+        return _findings(texts, Automaton(*arrays), pack(id_bytes, id_offsets), window)
 
-    def find(texts: pa.Array, found_before: pa.Array) -> pa.Array:
-        rows = zip(as_bytes(texts), found_before.to_pylist())
-        return pa.array([matcher.value.find(text, found or ()) for text, found in rows], _FINDING)
+    return batch_function(spark, find, from_arrow_type(_FINDING).simpleString())(whole_text())
 
-    return batch_function(spark, find, _FINDING_TYPE)(whole_text(), earlier)
 
+def _compile(benchmark: DataFrame, fields: Sequence[str], window: int) -> list[np.ndarray]:
+    """The automaton's arrays, and the sorted item ids. An owner past their end has no id."""
 
-def _spelled(words: list[bytes]) -> str:
-    """Words between spaces, with one character for each byte."""
-    return (b" %b " % b" ".join(words)).decode("latin-1")
+    def hashed(texts: pa.Array) -> pa.Array:
+        words, n_words = _words_of(texts)
+        return pack(words, offsets_of(n_words))
+
+    texts = F.explode(F.array(*(F.col(field).cast("string") for field in fields)))
+    items = (
+        benchmark.select(F.col("item_id").cast("string").alias("item_id"), texts.alias("text"))
+        .where("text != ''")
+        .distinct()
+        .select("item_id", batch_function(benchmark.sparkSession, hashed, "binary")("text"))
+        .toArrow()
+    )
+    item_ids = pc.unique(items["item_id"]).drop_null().sort()
+    owners = pc.index_in(items["item_id"], item_ids).fill_null(len(item_ids)).to_numpy()
+    words, offsets = unpack(items[1], np.uint64)
+    n_words = np.diff(offsets)
+    windows = np.maximum(n_words - window + 1, n_words > 0)
+    firsts = np.repeat(offsets[:-1], windows) + places_in(windows)
+    lengths = np.repeat(np.minimum(n_words, window).astype(np.min_scalar_type(window)), windows)
+    automaton = Automaton.of(words, firsts, lengths, np.repeat(owners, windows))
+    return [*automaton.arrays(), *unpack(item_ids)]
+
+
+def _findings(texts: pa.Array, automaton: Automaton, item_ids: pa.Array, window: int) -> pa.Array:
+    (content, edges), (words, n_words) = unpack(texts), _words_of(texts)
+    states, offsets = automaton.scan(words, n_words, window), offsets_of(n_words)
+    matched = automaton.matched[states]
+    findings = [(count, 0, [], []) for count in n_words.tolist()]
+    for row in np.unique(np.searchsorted(offsets, np.flatnonzero(matched), "right") - 1):
+        own = slice(offsets[row], offsets[row + 1])
+        owners = automaton.owners_at(states[own][matched[own] > 0])
+        spans = _spans(content[edges[row] : edges[row + 1]], matched[own])
+        listed = item_ids.take(owners[owners < len(item_ids)]).to_pylist()
+        findings[row] = (n_words[row], sum(span[3] for span in spans), listed, spans)
+    return pa.array(findings, _FINDING)
+
+
+def _spans(text: np.ndarray, matched: np.ndarray) -> list[tuple]:
+    """The runs of hit words in a UTF-8 text, from the length of the match that each word ends."""
+    afters = np.flatnonzero(matched) + 1
+    opened = np.bincount(afters - matched[afters - 1], minlength=len(matched) + 1)
+    firsts, afters = _runs(np.cumsum(opened - np.bincount(afters, minlength=len(opened))) > 0)
+    word_starts, word_ends = _runs(_spaced(text) != ord(" "))
+    characters = np.flatnonzero(text & 0xC0 != 0x80)
+    starts, ends = np.searchsorted(characters, [word_starts[firsts], word_ends[afters - 1]])
+    return list(zip(starts, ends, firsts, afters - firsts))
+
+
+def _words_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    content, edges = unpack(texts)
+    return hash_words(pack(_spaced(content), edges).view(pa.string()))
+
+
+def _spaced(content: np.ndarray) -> np.ndarray:
+    return np.frombuffer(content.tobytes().translate(_SPACED_BYTES), np.uint8)
 
 
 def _runs(flags: np.ndarray) -> np.ndarray:

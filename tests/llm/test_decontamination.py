@@ -51,17 +51,38 @@ def rows(items):
     return with_odd_rows([*texts, f"{items[0][1]} and " * 1500])
 
 
-@pytest.mark.parametrize("automaton_bytes", [300, 1 << 20], ids=["several_scans", "one_scan"])
-def test_findings_equal_brute_force(spark, rows, items, automaton_bytes):
+def test_findings_equal_brute_force(spark, rows, items):
     docs, benchmark = documents(spark, rows), spark.createDataFrame(items, ITEMS)
     expected = in_order((doc_id, *finding_by_brute_force(text, items)) for doc_id, text in rows)
-    assert tuples(find_contamination(docs, benchmark, automaton_bytes=automaton_bytes)) == expected
+    assert tuples(find_contamination(docs, benchmark)) == expected
 
     clean = {doc_id for doc_id, _, n_hit, *_ in expected if not n_hit}
-    kept = drop_contaminated(docs, benchmark, automaton_bytes=automaton_bytes)
+    kept = drop_contaminated(docs, benchmark)
     assert tuples(kept) == [row for row in tuples(docs) if row[0] in clean]
 
 
+def test_patterns_that_overlap_in_every_way_equal_brute_force(spark):
+    dice = random.Random(12)
+    items = [(n, " ".join(dice.choices("ab", k=dice.randrange(5, 16)))) for n in range(25)]
+    rows = [(n, " ".join(dice.choices("aaabbbc", k=dice.randrange(200)))) for n in range(100)]
+    found = find_contamination(documents(spark, rows), spark.createDataFrame(items, ITEMS))
+    assert tuples(found) == [(n, *finding_by_brute_force(text, items)) for n, text in rows]
+
+
+def test_a_benchmark_of_megabytes_takes_one_scan_and_no_join(spark):
+    dice = random.Random(13)
+    vocabulary = made_up_words(dice, 5000)
+    items = [(n, " ".join(dice.choices(vocabulary, k=50))) for n in range(10_000)]
+    leaked = items[::500]
+    rows = [(n, f"Before. {text[9:200]} after") for n, text in leaked] + [(-1, "clean text")]
+
+    found = find_contamination(documents(spark, rows), spark.createDataFrame(items, ITEMS))
+
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1 and not re.search("Exchange|Join", plan)
+    assert tuples(found) == sorted((n, *finding_by_brute_force(text, leaked)) for n, text in rows)
+
+
 def test_spans_cut_questions_and_answers_out_of_the_original(spark):
     text = "Déjà 😀: WHAT is...six  times seven?! Sixty, or forty-two; not fortytwo."
     item = [("q1", "What is six times seven?", "Forty two")]
