@@ -9,23 +9,26 @@ it raises the likelihood by more than a penalty (after Lui, Lau and Baldwin, 201
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from freightbook.llm.arrays import as_bytes
+from freightbook.llm.arrays import as_bytes, offsets_of, places_in, rows_of
 from freightbook.llm.corpus import whole_text
 from freightbook.llm.runtime import batch_function, prepare
+from freightbook.sources.scratch import measured
 
 UNDETERMINED = "und"
 NGRAM_BYTES = (2, 4)
-# A model has one number per language and slot, so these two bound what is collected and broadcast.
+# N-grams are hashed to slots. A model keeps 8 bytes for each slot that a language has been seen in.
 SLOT_BITS = 18
-MAX_LANGUAGES = 256
+MODEL_BYTES = 64 << 20
 STRETCH_BYTES = 24
 # A further language must add this much log-likelihood, plus half the log of the stretches' number.
 LANGUAGE_PENALTY = 8.0
@@ -49,10 +52,17 @@ _VERDICT = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "mixture"
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The log-probability of each hashed n-gram (row) in each of the ``languages`` (column)."""
+    """How much likelier each of the ``languages`` makes the n-grams that it has been seen with.
+
+    The entries of slot s lie from ``offsets[s]`` to the next offset. Each names a language by its
+    ``column``, and has the log of the ``gain`` over a language that was never seen in that slot.
+    """
 
     languages: list[str]
-    log_probabilities: np.ndarray
+    slot_bits: int
+    offsets: np.ndarray
+    column: np.ndarray
+    gain: np.ndarray
 
     def identify(self, text: str) -> tuple[str, float, list[tuple[str, float]]]:
         """The main language, its score, and the chosen languages with their shares."""
@@ -68,38 +78,49 @@ class LanguageModel:
 
     def _score_stretches(self, letters: bytes) -> np.ndarray:
         parts = []
-        for slots in _ngram_slots(letters):
+        for slots in _ngram_slots(letters, self.slot_bits):
             firsts = np.arange(0, len(slots[0]), STRETCH_BYTES)
-            per_byte = sum(self.log_probabilities.take(of_order, axis=0) for of_order in slots)
+            per_byte = sum(map(self._gains, slots))
             parts.append(np.add.reduceat(per_byte, firsts))
         return np.concatenate(parts) / _OVERLAP
 
+    def _gains(self, slots: np.ndarray) -> np.ndarray:
+        """Each slot's gain (row) in each language (column). A small model is spelled out once."""
+        if len(self.languages) > _LANGUAGES_IN_MEMORY:
+            return self._spelled_out(slots)
+        return self._all_gains.take(slots, axis=0)
+
+    @cached_property
+    def _all_gains(self) -> np.ndarray:
+        return self._spelled_out(np.arange(1 << self.slot_bits))
 
-def fit_language_model(labelled: DataFrame) -> LanguageModel:
-    """Count the n-grams of every ``text`` whose ``lang`` is not null.
+    def _spelled_out(self, slots: np.ndarray) -> np.ndarray:
+        counts = self.offsets[slots + 1] - self.offsets[slots]
+        entries = np.repeat(self.offsets[slots], counts) + places_in(counts)
+        gains = np.zeros((len(slots), len(self.languages)), np.float32)
+        gains[rows_of(counts), self.column[entries]] = self.gain[entries]
+        return gains
 
-    Tasks add up their own counts first, so a dominant language costs no more than another.
+
+def fit_language_model(labelled: DataFrame, model_bytes: int = MODEL_BYTES) -> LanguageModel:
+    """Count the n-grams of every ``text`` whose ``lang`` is not null, for any number of languages.
+
+    Repeated rows count each time, and texts without a letter not at all. Tasks add up their own
+    counts first, so a dominant language costs no more than another. While the model would exceed
+    ``model_bytes``, neighbouring slots are merged; no count is left out.
     """
     prepare(labelled.sparkSession)
     rows = labelled.select(F.col("lang").cast("string").alias("lang"), whole_text().alias("text"))
-    rows = rows.where("lang IS NOT NULL")
-    found = rows.select("lang").distinct().take(MAX_LANGUAGES + 1)
-    if len(found) > MAX_LANGUAGES:
-        raise ValueError(f"A model tells at most {MAX_LANGUAGES} languages apart.")
-    languages = sorted(row.lang for row in found)
-    totals = (
-        rows.mapInArrow(
-            lambda batches: _count_ngrams(batches, languages), "language int, slot int, seen long"
-        )
-        .groupBy("slot", "language")
-        .sum("seen")
-        .toArrow()
+    counts = rows.where("lang IS NOT NULL").mapInArrow(
+        _count_ngrams, "lang string, slot int, seen long"
     )
-    slots, columns, seen = (column.to_numpy() for column in totals.columns)
-    counts = np.zeros((1 << SLOT_BITS, len(languages)), np.float32)
-    counts[slots, columns] = seen
-    learned = np.unique(columns)
-    return LanguageModel([languages[at] for at in learned], _smoothed(counts[:, learned]))
+    for slot_bits in range(SLOT_BITS, 0, -1):
+        summed = counts.groupBy("lang", "slot").agg(F.sum("seen").alias("seen"))
+        totals, size = measured(summed, "ngram-counts", entries="count(*)")
+        if 8 * size["entries"] <= model_bytes:
+            break
+        counts = totals.withColumn("slot", F.shiftright("slot", 1))
+    return _smoothed(totals.toArrow().sort_by("slot"), slot_bits)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -107,7 +128,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     The score is the main language's share of the text, times the probability that the right
     languages were chosen. A text without a letter, or any text if the model has learned nothing, is
-    ``und`` with score 0. Ties go to the first language by name. Only the text of a row is read.
+    ``und`` with score 0. Ties go to the first language by name. Only the text of a row is read, so
+    repeated rows get the same verdict, other columns do not matter, and no rows give none.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -152,35 +174,37 @@ def _fit_mixture(likelihoods: np.ndarray) -> tuple[np.ndarray, float]:
     return shares, np.log(likelihoods @ shares).sum()
 
 
-def _count_ngrams(
-    batches: Iterable[pa.RecordBatch], languages: list[str]
-) -> Iterator[pa.RecordBatch]:
+def _count_ngrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = defaultdict(lambda: np.zeros(1 << SLOT_BITS, np.int64))
 
     def flush() -> Iterator[pa.RecordBatch]:
         while counts:
             language, seen = counts.popitem()
             slots = np.flatnonzero(seen).astype(np.int32)
-            column = np.full_like(slots, languages.index(language))
-            yield pa.record_batch({"language": column, "slot": slots, "seen": seen[slots]})
+            labels = pa.repeat(language, len(slots))
+            yield pa.record_batch({"lang": labels, "slot": slots, "seen": seen[slots]})
 
     for batch in batches:
         for language, content in zip(batch["lang"].to_pylist(), as_bytes(batch["text"])):
             if _LETTER.search(text := content.decode(errors="replace")):
-                for slots in _ngram_slots(_normalised(text)):
+                for slots in _ngram_slots(_normalised(text), SLOT_BITS):
                     np.add.at(counts[language], np.concatenate(slots), 1)
             if len(counts) > _LANGUAGES_IN_MEMORY:
                 yield from flush()
     yield from flush()
 
 
-def _smoothed(counts: np.ndarray) -> np.ndarray:
-    """Log-probabilities under which an n-gram that was never seen favours no language."""
-    own = counts / counts.sum(axis=0)
-    average = own.sum(axis=1, keepdims=True) / max(1, own.shape[1])
-    background = (average + 1 / len(counts)) / 2
-    blended = (1 - _BACKGROUND) * own + _BACKGROUND * background
-    return np.ascontiguousarray(np.log(blended), np.float32)
+def _smoothed(totals: pa.Table, slot_bits: int) -> LanguageModel:
+    """A model under which an n-gram that was never seen favours no language."""
+    languages = pc.unique(totals["lang"]).sort()
+    column = pc.index_in(totals["lang"], languages).to_numpy()
+    slots, seen = totals["slot"].to_numpy(), totals["seen"].to_numpy()
+    own = seen / np.bincount(column, seen)[column]
+    average = np.bincount(slots, own)[slots] / max(1, len(languages))
+    background = (average + 1 / (1 << slot_bits)) / 2
+    gain = np.log1p((1 - _BACKGROUND) * own / (_BACKGROUND * background)).astype(np.float32)
+    offsets = offsets_of(np.bincount(slots, minlength=1 << slot_bits))
+    return LanguageModel(languages.to_pylist(), slot_bits, offsets, column, gain)
 
 
 def _normalised(text: str) -> bytes:
@@ -188,10 +212,10 @@ def _normalised(text: str) -> bytes:
     return b" %b " % b" ".join(text.lower().encode().translate(_LETTER_BYTES).split())
 
 
-def _ngram_slots(letters: bytes) -> Iterator[list[np.ndarray]]:
+def _ngram_slots(letters: bytes, slot_bits: int) -> Iterator[list[np.ndarray]]:
     """Piece by piece, for each n-gram length, the slot of the n-gram at each byte."""
     fours = np.ndarray(len(letters) - 1, "<u4", letters + b"  ", strides=(1,))
     for first in range(0, len(fours), _BYTES_AT_ONCE):
         piece = fours[first : first + _BYTES_AT_ONCE].copy()
         hashes = ((piece & 256**size - 1) * np.uint32(0x9E3779B1) for size in NGRAM_BYTES)
-        yield [(hashed >> 32 - SLOT_BITS).astype(np.intp) for hashed in hashes]
+        yield [(hashed >> 32 - slot_bits).astype(np.intp) for hashed in hashes]

@@ -1,3 +1,4 @@
+import math
 import random
 import zlib
 
@@ -60,6 +61,37 @@ def test_only_texts_without_a_letter_are_undetermined(spark, model):
         assert 0 < score <= 1 if has_letter else score == 0
 
 
+def test_hundreds_of_languages_fit_a_model_of_bounded_size(spark):
+    dice = random.Random(14)
+    letters = "abcdefghijklmnopqrstuvwxyzабвгдежзиклмнопрстуф"
+    alphabets = {f"made-up-{n:03d}": "".join(dice.sample(letters, 5)) for n in range(300)}
+    rows = [(lang, prose(dice, 200, alphabet)) for lang, alphabet in alphabets.items()]
+    labelled = spark.createDataFrame(rows, LABELLED)
+    docs = documents(spark, enumerate(prose(dice, 30, own) for own in alphabets.values()))
+
+    whole = fit_language_model(labelled)
+    merged = fit_language_model(labelled, model_bytes=8 * len(whole.gain) - 1)
+
+    assert merged.slot_bits < whole.slot_bits and len(merged.gain) < len(whole.gain)
+    for model in (whole, merged):
+        found = tuples(identify_languages(docs, model), "doc_id", "lang_pred")
+        assert np.mean([lang == f"made-up-{doc_id:03d}" for doc_id, lang in found]) >= 0.99
+
+
+def test_a_tie_goes_to_the_first_language_however_often_rows_repeat(spark):
+    labelled = spark.createDataFrame([("zz", "same")] * 4 + [("aa", "same")], LABELLED)
+    assert fit_language_model(labelled).identify("same")[:2] == ("aa", 0.5)
+
+
+def test_proportions_equal_those_of_a_plain_loop():
+    scores = np.random.default_rng(15).normal(size=(90, 2)) + np.repeat(9 * np.eye(2), [60, 30], 0)
+    likelihoods = [[math.exp(score - max(row)) + 1e-3 for score in row] for row in scores]
+    first = 0.5
+    for _ in range(200):
+        first = sum(first * a / (first * a + (1 - first) * b) for a, b in likelihoods) / len(scores)
+    assert select_languages(scores)[1] == pytest.approx([first, 1 - first], abs=1e-4)
+
+
 def test_empty_tables(spark, model):
     untrained = fit_language_model(spark.createDataFrame([], LABELLED))
     found = identify_languages(documents(spark, [(1, "words")]), untrained)
