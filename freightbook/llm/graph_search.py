@@ -160,7 +160,7 @@ class _Step:
         return self._errands(beams["of"], rows, beams["nodes"][rows, places])
 
     def follow(self, held: pa.Table, sent: pa.Table) -> pa.Table:
-        """Each visitor, sent on along the links. A seed has no score yet, so the node itself too."""
+        """Each visitor, sent on along the links. A seed has no score yet, so to itself too."""
         queries, rows, nodes = self._read_errands(sent)
         links = receive(held, self.shape.linked_node)["links"][nodes // self.shape.blocks]
         ahead = np.column_stack([nodes, links])

@@ -39,7 +39,7 @@ _HEADER = "index.json"
 
 @dataclass(frozen=True)
 class Neighbours:
-    """A search's ``rows``, the ``recall`` measured on a sample of them, and the ``beam`` it took."""
+    """A search's ``rows``, the ``recall`` measured on a sample, and the ``beam`` it took."""
 
     rows: DataFrame
     recall: float

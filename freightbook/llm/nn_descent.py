@@ -216,7 +216,7 @@ class _Round:
         return self._to_nodes(linked)
 
     def _circles(self, lists: np.ndarray, sent: pa.Table) -> np.ndarray:
-        """Places that no reversed edge fills go to random nodes, which tie far clusters together."""
+        """Places that no reversed edge fills go to random nodes, which link far clusters."""
         shape, edges = self.shape, self._sample(receive(sent, self._edge))
         strangers = self._dice(lists["node"][:, None], np.arange(shape.degree)) % shape.nodes
         circles = as_records(
@@ -232,7 +232,7 @@ class _Round:
     def _pairs_over_bar(
         self, places: np.ndarray, fresh: np.ndarray, vectors: np.ndarray, bars: np.ndarray
     ) -> np.ndarray:
-        """A member whose list has no bar yet would take everyone, so it is offered only the best."""
+        """A member whose list has no bar yet would take everyone, so it gets only the best."""
         size, gathered, bar = places.shape[1], vectors[places], bars[places]
         with np.errstate(over="ignore", invalid="ignore"):
             scores = gathered @ np.ascontiguousarray(gathered.transpose(0, 2, 1))

@@ -127,8 +127,9 @@ def test_changed_missing_and_added_rows_are_told_apart(spark, tmp_path):
         (None, False, True): 1,
     }
     assert sorted(row.doc_id for row in manifest.unlisted(copy).collect()) == [2, 4, 9]
-    one = manifest.proofs(copy.where("doc_id = 3")).select(fold_proof(F.col("leaf"), F.col("proof")))
-    assert one.collect() == [(manifest.header.root,)]
+    folded = fold_proof(F.col("leaf"), F.col("proof"))
+    one = manifest.proofs(copy.where("doc_id = 3"))
+    assert one.select(folded).collect() == [(manifest.header.root,)]
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None, None, None, None)]], ids=["empty", "lone"])
