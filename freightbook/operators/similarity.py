@@ -7,9 +7,11 @@ all sets hold comes last, and so brings no sets together. No similar pair is los
 
 The pairs that pass are scored from MinHash signatures: the smallest hashes of all of a set's items.
 So a pair costs the same however large its sets are. Sets that fit their signatures score exactly.
+So do all sets if no signatures are asked for; a pair then costs as much as its smaller set.
 """
 
 from fractions import Fraction
+from math import sqrt
 
 from pyspark.sql import DataFrame
 
@@ -20,7 +22,7 @@ from freightbook.operators.partitioning import kept_apart
 from freightbook.sources.scratch import materialize
 
 SIGNATURE_SIZE = 1000
-# An estimate is off by 0.016 or less in standard deviation, and passes with this much to spare.
+# At that size, an estimate's standard error is at most 0.016. It passes with this much to spare.
 ESTIMATE_MARGIN = 0.05
 
 # Items of about equal rarity are ordered in this many steps.
@@ -29,20 +31,26 @@ _STEPS_PER_RARITY = 1024
 _TILE_ROWS = 256
 
 
-def similar_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
+def similar_sets(
+    members: DataFrame, threshold: Fraction, signature_size: int | None = SIGNATURE_SIZE
+) -> DataFrame:
     """``set_a`` < ``set_b`` and their ``similarity``, from rows of ``set_id`` and ``item``.
 
-    ``item`` is a fingerprint, and rows may repeat.
+    ``item`` is a fingerprint, and rows may repeat. Without a ``signature_size``, all is exact.
     """
     distinct = materialize(members.select("set_id", "item").distinct(), "set-members")
     shared, sets = _shared_items(distinct)
     originals = sets.where("set_id = original").select("set_id", "size")
     items = materialize(shared.join(originals, "set_id"), "shared-items")
     candidates = materialize(_candidates(items, threshold), "candidate-pairs")
-    passes = f"""if(greatest(size_a, size_b) < {SIGNATURE_SIZE},
-        overlap * {threshold.denominator} >= compared * {threshold.numerator},
-        overlap >= compared * {float(threshold) - ESTIMATE_MARGIN}D)"""
-    similar = _compare_signatures(candidates, distinct).where(passes)
+    passes = f"overlap * {threshold.denominator} >= compared * {threshold.numerator}"
+    if signature_size is None:
+        similar = _compare_items(candidates, items).where(passes)
+    else:
+        least = float(threshold) - ESTIMATE_MARGIN * sqrt(SIGNATURE_SIZE / signature_size)
+        is_exact = f"greatest(size_a, size_b) < {signature_size}"
+        passes = f"if({is_exact}, {passes}, overlap >= compared * {least}D)"
+        similar = _compare_signatures(candidates, distinct, signature_size).where(passes)
     similar = materialize(similar.selectExpr("a", "b", "overlap / compared AS similarity"), "pairs")
     equal = sets.where("set_id = original AND copies > 1").selectExpr("set_id", "set_id", "1D")
     return _for_all_copies(similar.union(equal), sets)
@@ -100,17 +108,27 @@ def _candidates(items: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
-def _compare_signatures(candidates: DataFrame, members: DataFrame) -> DataFrame:
+def _compare_items(candidates: DataFrame, items: DataFrame) -> DataFrame:
+    """Add the size of each pair's union as ``compared``, and its ``overlap``."""
+    of_a, of_b = (items.selectExpr(f"set_id AS {side}", "item") for side in "ab")
+    return (
+        having_key(kept_apart(candidates, "a", "b").join(of_a, "a"), of_b)
+        .groupBy(*candidates.columns)
+        .agg(*named(overlap="count(*)", compared="size_a + size_b - count(*)"))
+    )
+
+
+def _compare_signatures(candidates: DataFrame, members: DataFrame, size: int) -> DataFrame:
     """Add how many items are ``compared``, and the ``overlap`` among them.
 
     Those are all items up to the ``reach`` of both signatures: the hash to which each is complete.
     """
     involved = candidates.selectExpr("explode(array(a, b)) AS set_id").distinct()
-    reach = f"if(count(*) < {SIGNATURE_SIZE}, {2**63 - 1}L, max(item.high))"
+    reach = f"if(count(*) < {size}, {2**63 - 1}L, max(item.high))"
     signatures = (
         having_key(members, involved)
         .select("*", *named(place="row_number() OVER (PARTITION BY set_id ORDER BY item.high)"))
-        .where(f"place <= {SIGNATURE_SIZE}")
+        .where(f"place <= {size}")
         .groupBy("set_id")
         .agg(*named(hashes="collect_list(item.high)", reach=reach))
     )

@@ -8,7 +8,7 @@ from freightbook.functions.sql import named
 from freightbook.functions.text import fingerprint
 from freightbook.operators.components import connected_components, link_by_key
 from freightbook.operators.joins import attach, having_key
-from freightbook.operators.similarity import similar_sets
+from freightbook.operators.similarity import SIGNATURE_SIZE, similar_sets
 from freightbook.sources.scratch import materialize
 from freightbook.sources.snapshot import Snapshot
 
@@ -16,15 +16,21 @@ from freightbook.sources.snapshot import Snapshot
 LINE_COLUMNS = ("invoicenumber", "trackingnumber", "chargedescription", "chargeamount")
 
 
-def find_similar_batches(facts: DataFrame, threshold: Fraction = Fraction(7, 10)) -> DataFrame:
+def find_similar_batches(
+    facts: DataFrame,
+    threshold: Fraction = Fraction(7, 10),
+    signature_size: int | None = SIGNATURE_SIZE,
+) -> DataFrame:
     """The pairs of batches that share at least ``threshold`` of the distinct lines in either.
 
-    The share is exact for batches of under a thousand lines, and a close estimate for larger ones.
+    The share is exact for batches of fewer than ``signature_size`` lines, and a close estimate for
+    larger ones. Without a size it is always exact, at a cost that grows with each pair's lines.
     """
     members = facts.where("controlno IS NOT NULL AND trackingnumber IS NOT NULL").select(
         *named(set_id="controlno", item=fingerprint(LINE_COLUMNS))
     )
-    return similar_sets(members, threshold).toDF("controlno_a", "controlno_b", "similarity")
+    pairs = similar_sets(members, threshold, signature_size)
+    return pairs.toDF("controlno_a", "controlno_b", "similarity")
 
 
 def group_invoices(facts: DataFrame) -> DataFrame:

@@ -103,6 +103,21 @@ def test_sets_larger_than_their_signatures_are_scored_closely(spark):
         assert found.get((a, b), truth) == pytest.approx(truth, abs=0.05)
 
 
+def test_large_pairs_at_the_threshold_are_nearly_all_estimated_and_all_found_exactly(spark):
+    # Of 300 pairs of 3,400 items each, 200 share just 70% of their union and 100 one item fewer.
+    shift = "if(id % 2 = 0, 0, if(id < 400, 600, 601))"
+    rows = spark.range(600).selectExpr("id", f"explode(sequence({shift}, {shift} + 3399)) AS value")
+    values = rows.selectExpr("id AS set_id", "id DIV 2 AS pair", "value")
+    items = values.selectExpr("set_id", f"{fingerprint(['pair', 'value'])} AS item")
+
+    exact = tuples(similar_sets(items, Fraction(7, 10), signature_size=None))
+    estimated = tuples(similar_sets(items, Fraction(7, 10)))
+
+    assert exact == [(first, first + 1, 0.7) for first in range(0, 400, 2)]
+    assert len({row[:2] for row in exact} & {row[:2] for row in estimated}) >= 199
+    assert all(abs(share - 0.7) < 0.06 for _, _, share in estimated)
+
+
 def test_a_join_to_grouped_rows_splits_the_hot_key(spark):
     rows = spark.range(0, 60_000, numPartitions=8).selectExpr(
         "if(id % 3 = 0, id, NULL) AS key", "sha2(string(id), 256) AS payload"
