@@ -1,5 +1,7 @@
 """What uploads and archived originals hold: their records, encoding, defects and changes."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from freightbook.config import DEFAULT_FEED, Feed
@@ -15,20 +17,35 @@ from freightbook.operators.csv_files import (
     record_lines,
 )
 from freightbook.operators.ledger import ledger_entries
+from freightbook.operators.originals import describe_originals, records_of_chunks
 from freightbook.operators.partitioning import spread
-from freightbook.schemas import INVOICE_COLUMNS
-from freightbook.sources.contents import with_content
+from freightbook.schemas import INVOICE_COLUMNS, ORIGINAL, UPLOAD
+from freightbook.sources.contents import ORIGIN, FileSource, choose, with_content
+from freightbook.sources.folders import ADDRESS
 from freightbook.sources.scratch import materialize
 from freightbook.sources.snapshot import Snapshot
+from freightbook.sources.zones import stored_chunks
 
 
 def invoice_records(uploads: DataFrame, feed: Feed = DEFAULT_FEED) -> DataFrame:
     """The records of uploads of any layout as one table of text, traced to file and position.
 
-    Files that are malformed or repeat a header name give no rows.
+    Files that are malformed or repeat a header name give no rows. Large real files are read by
+    byte ranges, which many tasks share.
     """
-    parsed = parse_files(spread(uploads), feed.upload_encoding)
-    return read_records(parsed, ["file_path"], INVOICE_COLUMNS, only_if=HAS_CLEAR_COLUMNS)
+
+    def of_cells(files: DataFrame) -> DataFrame:
+        parsed = parse_files(files, feed.upload_encoding)
+        return read_records(parsed, ["file_path"], INVOICE_COLUMNS, only_if=HAS_CLEAR_COLUMNS)
+
+    if ADDRESS not in uploads.columns:
+        return of_cells(spread(uploads))
+    source = FileSource(uploads, UPLOAD, feed)
+    listed = choose(source.listing.select("file_path", ORIGIN), "true", "uploads")
+    records, chunks = of_cells(source.cells(listed)), source.chunks(listed)
+    if chunks is None:
+        return records
+    return records.unionByName(records_of_chunks(chunks, "file_path", feed))
 
 
 def detect_encodings(uploads: DataFrame) -> DataFrame:
@@ -79,19 +96,33 @@ def find_ragged_records(uploads: DataFrame, feed: Feed = DEFAULT_FEED) -> DataFr
 
 
 def verify_archive(
-    archive: DataFrame, ledger: DataFrame, registry: DataFrame, feed: Feed = DEFAULT_FEED
+    archive: DataFrame,
+    ledger: DataFrame,
+    registry: DataFrame,
+    feed: Feed = DEFAULT_FEED,
+    chunks: DataFrame | None = None,
 ) -> DataFrame:
-    """Each archived object's hash and record count, judged against its ledger entry."""
+    """Each archived object's hash and record count, judged against its ledger entry.
+
+    Large objects are verified in bounded memory. ``chunks`` are those of a packed archive.
+    """
     entries = (
         ledger_entries(ledger).join(registry, "client_id").select("*", *named(raw_name=raw_name()))
     )
-    objects = parse_files(spread(archive), feed.upload_encoding).select(
+    source = FileSource(archive, ORIGINAL, feed, chunks)
+    describe = partial(describe_originals, feed=feed)
+    if source.may_hold_large:
+        listed = choose(source.listing.select("raw_name", ORIGIN), "true", "archive")
+        described = source.examine(listed, source.chunks(listed), describe, "defect")
+    else:
+        described = describe(spread(archive))
+    objects = described.select(
         "raw_name",
-        *named(actual_hash=file_hash(), actual_records="if(malformed, NULL, recordcount)"),
+        *named(actual_hash="filehash", actual_records="if(defect IS NULL, recordcount, NULL)"),
     )
     status = first_that_applies(
         no_entry="entry_controlno IS NULL",
-        hash_mismatch="entry_hash != actual_hash",
+        hash_mismatch="entry_hash != coalesce(actual_hash, '')",
         malformed_csv="actual_records IS NULL",
         count_mismatch="entry_recordcount != actual_records",
         unverified="entry_hash IS NULL OR entry_recordcount IS NULL",
@@ -172,7 +203,8 @@ def ragged_records(spark: SparkSession, snapshot_dir: str) -> DataFrame:
 def archive_integrity_audit(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Whether the archived originals still match what the ledger says of them."""
     snapshot = Snapshot(spark, snapshot_dir)
-    return verify_archive(snapshot.archive, snapshot.ledger, snapshot.registry)
+    chunks = stored_chunks(snapshot.chunks, ORIGINAL)
+    return verify_archive(snapshot.archive, snapshot.ledger, snapshot.registry, chunks=chunks)
 
 
 def corrected_file_diff(spark: SparkSession, snapshot_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from freightbook.catalog import named_queries
 from freightbook.config import DEFAULT_FEED, Feed
 from freightbook.plans.compaction import TARGET_FILE_BYTES, compact
+from freightbook.plans.evidence import fetch_evidence
 from freightbook.plans.ingest import ingest
 from freightbook.plans.load import load
 from freightbook.plans.repairs import (
@@ -25,12 +26,16 @@ from freightbook.plans.repairs import (
 from freightbook.plans.restore import restore_entries
 from freightbook.plans.run import RUN_LOG, refusals, run_feed
 from freightbook.session import build_session
+from freightbook.sources.file_list import publish_file_list
 from freightbook.sources.folders import ADDRESS, absolute_location, check_locations
+from freightbook.sources.jdbc import JdbcTable
 from freightbook.sources.monthly import MonthlyFacts
 from freightbook.sources.scratch import scratch_scope
 from freightbook.sources.stores import (
+    STRICT_CSV,
     TABLES,
     Stores,
+    open_store,
     open_stores,
     open_table,
     place_store,
@@ -42,6 +47,10 @@ from freightbook.sources.table import Table
 from freightbook.streaming.arrivals import stream_uploads
 from freightbook.streaming.stages import FeedStream
 
+CHANGING_FACTS = ("run", "load", "watch", "replay", "reload", "purge")
+# A pass waits for a trigger or two of each stage's query, so those come more often than passes.
+TRIGGERS_PER_PASS = 20
+
 
 class Commands:
     """One method per command; its docstring is the command's help."""
@@ -51,6 +60,11 @@ class Commands:
         self.options = options
         for store, place in _places(vars(options)).items():
             place_store(spark, options.root, store, place)
+        if vars(options).get("database_numbers"):
+            ledger = open_store(spark, options.root, "ledger")
+            if not isinstance(ledger, JdbcTable):
+                raise SystemExit("--database-numbers needs the ledger in a database.")
+            ledger.create(generate_from=self._feed().first_control_number)
 
     def run(self) -> None:
         """Ingest new uploads, load the staged zone, and log what became of each file."""
@@ -86,17 +100,34 @@ class Commands:
 
     def watch(self) -> None:
         """Stream the upload folders through both stages."""
-        root, stores = f"{self.options.root}/stream", self._stores("staged", "facts")
-        while True:
-            stream = FeedStream(self.spark, root, self._registry(), stores, self._feed())
+        root, stores = f"{self.options.root}/stream", self._stores("staged")
+        stream = FeedStream(self.spark, root, self._registry(), stores, self._feed())
+
+        def arrivals() -> DataFrame:
             with scratch_scope(self.spark):
                 uploads = self._uploads()
                 if ADDRESS not in uploads.columns:
                     raise SystemExit("watch needs real upload folders.")
-                stream.advance(stream_uploads(uploads, f"{root}/arrivals"), datetime.now(UTC))
-            if self.options.every is None:
-                return _print_counts("ingest", stream.ingest.outcomes())
-            time.sleep(self.options.every)
+                return stream_uploads(uploads, f"{root}/arrivals")
+
+        if self.options.every is None:
+            stream.advance(arrivals(), datetime.now(UTC))
+            return _print_counts("ingest", stream.ingest.outcomes())
+        with stream.following(arrivals(), self.options.every / TRIGGERS_PER_PASS):
+            while True:
+                stream.ingest.registry = stream.load.registry = self._registry()
+                stream.advance(arrivals(), datetime.now(UTC))
+                self.publish_files()
+                time.sleep(self.options.every)
+
+    def evidence(self) -> None:
+        """Fetch the clients' own records of disputed shipments, and copy their original files."""
+        reader = self.spark.read.schema("controlno bigint, trackingnumber string")
+        requests, output = reader.csv(self.options.requests, **STRICT_CSV), self.options.output
+        inputs = self._registry(), self._stores(), f"{output}/originals", self._feed()
+        answers = fetch_evidence(requests, *inputs)
+        answers.write.parquet(f"{output}/records")
+        _print_counts("evidence", answers.dropDuplicates(requests.columns))
 
     def reload(self) -> None:
         """Replace the batches of uploads that clients have corrected."""
@@ -144,6 +175,12 @@ class Commands:
         else:
             result.show(truncate=60)
 
+    def publish_files(self) -> None:
+        """Tell outside readers which data files a fact table in Parquet has now."""
+        facts = open_store(self.spark, self.options.root, "facts")
+        if isinstance(facts, Table) and facts.version():
+            publish_file_list(facts)
+
     def _registry(self) -> DataFrame:
         return read_registry(self.spark, self.options.root)
 
@@ -192,6 +229,9 @@ def parse_arguments(arguments: Sequence[str] | None) -> argparse.Namespace:
     stores.add_argument("--archive-folder", help="keep archived originals here, one file each")
     stores.add_argument("--jdbc-url", help="keep the ledger and the facts in this database")
     stores.add_argument("--jdbc-options", help="JSON file with user and password")
+    stores.add_argument(
+        "--database-numbers", action="store_true", help="let a new ledger generate the numbers"
+    )
     stores.add_argument("--ledger-table", default="control_ledger")
     stores.add_argument("--fact-table", default="invoice_facts")
 
@@ -201,9 +241,12 @@ def parse_arguments(arguments: Sequence[str] | None) -> argparse.Namespace:
     command("load", feed, stores, commits)
     command("restore", feed)
     command("replay", feed, stores)
-    command("watch", feed, uploads).add_argument(
+    command("watch", feed, uploads, stores).add_argument(
         "--every", type=float, help="seconds between passes; default: catch up once and stop"
     )
+    evidence = command("evidence", feed)
+    evidence.add_argument("requests", help="CSV file with the header controlno,trackingnumber")
+    evidence.add_argument("output", help="new folder for the records and the original files")
     command("reload", feed, uploads)
     command("purge")
     command("prune")
@@ -227,7 +270,10 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         for name, query in named_queries().items():
             print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
     else:
-        getattr(Commands(spark or build_session(), options), options.command)()
+        commands = Commands(spark or build_session(), options)
+        getattr(commands, options.command)()
+        if options.command in CHANGING_FACTS:
+            commands.publish_files()
 
 
 def _places(options: dict) -> dict[str, dict[str, str]]:

@@ -17,6 +17,8 @@ class Feed:
         staged_suffix: Only staged files whose name ends with this are loaded.
         denied_name_tokens: Staged files whose name holds one of these belong to other feeds.
         refuse_duplicate_content: Whether ingest refuses a renamed copy of a client's known file.
+        largest_cell_bytes: A real file up to this size is read whole, by one task.
+        chunk_bytes: A larger one is cut into chunks of about this size, which tasks share.
     """
 
     carrier: str = "FDX"
@@ -28,6 +30,13 @@ class Feed:
     staged_suffix: str = ".csv"
     denied_name_tokens: tuple[str, ...] = ("clienta", "clientb", "clientc")
     refuse_duplicate_content: bool = False
+    largest_cell_bytes: int = 16 << 20
+    chunk_bytes: int = 2 << 20
+
+    @property
+    def has_single_byte_separators(self) -> bool:
+        """Whether an upload's records can be found in its bytes, so that it can be cut up."""
+        return not self.upload_encoding.upper().startswith(("UTF-16", "UTF-32"))
 
 
 DEFAULT_FEED = Feed()

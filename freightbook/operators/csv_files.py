@@ -109,11 +109,12 @@ def read_records(
     return lines.select("*", *named(ordered=in_order)).selectExpr(*keep, "record_no", *picked)
 
 
-def stamp_files(parsed: DataFrame, carrier: str) -> DataFrame:
+def stamp_files(parsed: DataFrame, carrier: str, with_header: str = "true") -> DataFrame:
     """Add ``stamped``: the file as UTF-8 CSV with its ``controlno``, ``client_id`` and carrier.
 
     The two numbers go in front of every record and the carrier behind it, or in place of the
-    values of the file's own carrier column. All other fields stay as the client wrote them.
+    values of the file's own carrier column. All other fields stay as the client wrote them. The
+    header is left off where the condition ``with_header`` is false.
     """
     code = csv_text.as_field(carrier)
     padded = f"concat(line, repeat(',', size(names) - {csv_text.field_count('line')}))"
@@ -127,4 +128,5 @@ def stamp_files(parsed: DataFrame, carrier: str) -> DataFrame:
         keys="concat(string(controlno), ',', string(client_id), ',')",
         carrier_at="array_position(names, 'carrier') - 1",
     )
-    return prepared.select("*", *named(stamped=f"CAST(concat({header}, {records}) AS BINARY)"))
+    stamped = f"CAST(concat(if({with_header}, {header}, ''), {records}) AS BINARY)"
+    return prepared.select("*", *named(stamped=stamped))

@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame
 LARGE_FILE_RECORDS = 25_000
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Shuffle a scan only if it has too few splits to keep half of the cores busy.
+def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+    """Shuffle a scan, or rows that come from one, if its splits cannot keep half the cores busy.
 
     Invoice text compresses so well that a day's uploads can be a single split. A large table has
     splits enough and is read as it lies.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    splits = (rows if scan is None else scan).rdd.getNumPartitions()
+    return rows.repartition(cores) if 2 * splits < cores else rows
 
 
 def kept_apart(rows: DataFrame, *keys: str) -> DataFrame:
@@ -26,11 +27,17 @@ def kept_apart(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
-def by_file_size(files: DataFrame, to_rows: Callable[[DataFrame, bool], DataFrame]) -> DataFrame:
+def by_file_size(
+    files: DataFrame,
+    to_rows: Callable[[DataFrame, bool], DataFrame],
+    most_records: int | None = None,
+) -> DataFrame:
     """``to_rows(files, is_large)`` of the ordinary files, and of any with a huge ``recordcount``.
 
-    A huge file is worth shuffling, so that it does not hold up one task. The others are not.
+    A huge file is worth shuffling, so that it does not hold up one task. The others are not. A
+    caller that knows the ``most_records`` of any file saves the search for huge ones.
     """
     rows = to_rows(files.where(f"recordcount <= {LARGE_FILE_RECORDS}"), False)
     large = files.where(f"recordcount > {LARGE_FILE_RECORDS}")
-    return rows if large.isEmpty() else rows.unionByName(to_rows(large, True))
+    has_none = large.isEmpty() if most_records is None else most_records <= LARGE_FILE_RECORDS
+    return rows if has_none else rows.unionByName(to_rows(large, True))

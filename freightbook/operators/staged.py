@@ -63,7 +63,8 @@ def screen_staged(
 def inspect_staged(staged: DataFrame, feed: Feed = DEFAULT_FEED) -> DataFrame:
     """Put in place of each file's ``content`` what its header and first record say.
 
-    ``routing_status`` names the first defect of those, or is null. No amount is looked at.
+    ``routing_status`` names the first defect of those, or is null. No amount is looked at, so
+    no file is known to be one that ``has_bad_amount`` yet.
     """
     routing_status = first_that_applies(
         vanished="content IS NULL",
@@ -80,7 +81,10 @@ def inspect_staged(staged: DataFrame, feed: Feed = DEFAULT_FEED) -> DataFrame:
         "childid",
         "recordcount",
         *named(
-            checksum=_CHECKSUM, routing_status=routing_status, lacks_column=LACKS_INVOICE_COLUMN
+            checksum=_CHECKSUM,
+            routing_status=routing_status,
+            lacks_column=LACKS_INVOICE_COLUMN,
+            has_bad_amount="false",
         ),
     )
 
@@ -97,9 +101,10 @@ def judge_staged(inspected: DataFrame, registry: DataFrame, loaded_numbers: Data
         wrong_carrier_or_client="NOT registered",
         already_loaded="loaded",
         missing_columns="lacks_column",
+        bad_amount="has_bad_amount",
     )
     return look_up_staged(inspected, registry, loaded_numbers).select(
-        *inspected.drop("routing_status", "lacks_column").columns,
+        *inspected.drop("routing_status", "lacks_column", "has_bad_amount").columns,
         *named(refusal=f"coalesce(routing_status, {later_reason})"),
     )
 
@@ -114,10 +119,14 @@ def judge_records(files: DataFrame, rows: DataFrame) -> DataFrame:
     """Each file's number, size and ``charge_total``, and the ``refusal`` that its rows call for."""
     unreadable = " OR ".join(f"{name} IS NULL" for name in AMOUNT_COLUMNS)
     totals = rows.groupBy("staged_name").agg(
-        *named(has_bad_amount=f"bool_or({unreadable})", charge_total=exact_sum("chargeamount"))
+        *named(
+            rows_read="count(*)",
+            has_bad_amount=f"bool_or({unreadable})",
+            charge_total=exact_sum("chargeamount"),
+        )
     )
     refusal = first_that_applies(
-        changed_meanwhile="has_bad_amount IS NULL", bad_amount="has_bad_amount"
+        changed_meanwhile="NOT rows_read <=> recordcount", bad_amount="has_bad_amount"
     )
     return attach(files, totals, ["staged_name"]).select(
         "staged_name", "controlno", "recordcount", "charge_total", *named(refusal=refusal)

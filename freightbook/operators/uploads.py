@@ -11,7 +11,7 @@ from freightbook.functions.names import file_hash, has_skipped_prefix, raw_name
 from freightbook.functions.sql import first_that_applies, named, text_list, text_literal
 from freightbook.operators.csv_files import parse_files
 from freightbook.operators.joins import attach, flag, narrowed_to
-from freightbook.operators.ledger import ledger_entries, next_number
+from freightbook.operators.ledger import ledger_entries
 from freightbook.operators.ordering import number_rows
 from freightbook.schemas import RESERVED_COLUMNS
 
@@ -96,13 +96,15 @@ def find_copies(valid: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
-def assign_numbers(accepted: DataFrame, ledger: DataFrame, feed: Feed = DEFAULT_FEED) -> DataFrame:
+def assign_numbers(accepted: DataFrame, first: int | None) -> DataFrame:
     """Add ``controlno`` and ``reused``: the entry's number, or the next one in visiting order.
 
-    The result is stored, so the numbers stay the same however often it is read.
+    The result is stored, so the numbers stay the same however often it is read. Without a ``first``
+    number, new files get none yet, because the ledger generates them.
     """
-    first = next_number(ledger, feed).first().controlno
     marked = accepted.selectExpr("*", "entry_controlno IS NOT NULL AS reused")
+    if first is None:
+        return marked.selectExpr("*", "entry_controlno AS controlno")
     return (
         number_rows(marked, ["reused", *VISITING_ORDER], "next_free", first)
         .selectExpr("*", "coalesce(entry_controlno, next_free) AS controlno")

@@ -2,6 +2,7 @@
 
 from math import ceil
 
+from freightbook.sources.file_list import publish_file_list
 from freightbook.sources.table import Table
 
 TARGET_FILE_BYTES = 128 << 20
@@ -12,8 +13,9 @@ def compact(table: Table, cluster_by: str, target_bytes: int = TARGET_FILE_BYTES
 
     Each rewrite is one commit, so readers see every row once wherever the job stops. Rows are
     arranged by ``cluster_by``, which lets a later repair of one batch touch few files. Afterwards
-    at most one small file is left, so compacting again rewrites nothing. The space of the replaced
-    files is freed as far as ``Table.free_space`` may; ``Table.leftovers`` lists the rest.
+    at most one small file is left, so compacting again rewrites nothing. The new files are
+    published for outside readers. The space of the replaced ones is then freed as far as
+    ``Table.free_space`` may; ``Table.leftovers`` lists the rest.
     """
     replaced = 0
     # Small files are mostly overhead, so their merged files can turn out small again.
@@ -25,6 +27,7 @@ def compact(table: Table, cluster_by: str, target_bytes: int = TARGET_FILE_BYTES
         merged = keyed.repartitionByRange(files, cluster_by, "_salt")
         table.replace_files(small, merged.sortWithinPartitions(cluster_by))
         replaced += len(small)
+    publish_file_list(table)
     table.free_space()
     return replaced
 

@@ -19,17 +19,19 @@ from freightbook.functions.duckdb_sql import (
     trim,
     unreadable_files,
 )
-from freightbook.schemas import AMOUNT_COLUMNS, FACT_COLUMNS, TEXT_COLUMNS
+from freightbook.reports.duckdb_sql import DISCOUNT_AUDIT
+from freightbook.schemas import AMOUNT_COLUMNS, FACT_COLUMNS, INVOICE_COLUMNS, TEXT_COLUMNS
 
 STAGED_NAME = "lower(client_name) || '_transformed_20250601_120000_' || file_name"
 _BATCH_TOTALS = f"count(*) AS fact_rows, {total('chargeamount')} AS charge_total"
 
 # Common table expressions that hide the stores of the same names.
-EMPTY_STORES = """
-control_ledger AS (FROM main.control_ledger LIMIT 0),
-raw_archive AS (FROM main.raw_archive LIMIT 0),
+NOTHING_STAGED_OR_LOADED = """
 staged_files AS (FROM main.staged_files LIMIT 0),
 invoice_facts AS (FROM main.invoice_facts LIMIT 0)"""
+EMPTY_STORES = f"""
+control_ledger AS (FROM main.control_ledger LIMIT 0),
+raw_archive AS (FROM main.raw_archive LIMIT 0),{NOTHING_STAGED_OR_LOADED}"""
 
 INGEST_STEPS = f"""
 uploads AS MATERIALIZED {csv_files("landing_files")},
@@ -216,6 +218,49 @@ SELECT controlno, childid, count(*) AS fact_rows, count(DISTINCT trackingnumber)
     coalesce(sum(length(chargedescription)), 0)::BIGINT AS description_chars
 FROM appended GROUP BY ALL"""
 
+READ_PUBLISHED_FACTS = f"""
+WITH {LOAD_STEPS} SELECT controlno, fact_rows, charge_total FROM final_batches"""
+
+# The first of two overlapping runs numbers the uploads from before May, and the second the rest.
+_NUMBER_IN_OVERLAP = """coalesce(
+    entry_controlno, (FROM highest) + count(*) FILTER (WHERE entry_controlno IS NULL)
+        OVER (ORDER BY modified_at >= '2025-05-01', client_order, client_name, file_name))"""
+
+INGEST_OVERLAPPING_RUNS = f"""
+WITH {NOTHING_STAGED_OR_LOADED}, {RUN_STEPS}
+SELECT file_path, {_NUMBER_IN_OVERLAP} AS controlno,
+    (entry_controlno IS NULL)::BIGINT AS entries_added, {_NUMBER_IN_OVERLAP} AS staged_controlno,
+    filehash AS archived_hash, fact_rows, charge_total
+FROM ingested JOIN final_entries USING (controlno)"""
+
+# What ingest_into_sql_warehouse gives, but for the numbers that the database is free to choose.
+WAREHOUSE_ENTRIES = f"""
+WITH {NOTHING_STAGED_OR_LOADED}, {RUN_STEPS}
+SELECT l.* EXCLUDE (controlno, is_new), NOT l.is_new AS reused, fact_rows, charge_total,
+    entry_controlno AS kept_controlno
+FROM ledger l JOIN ingested USING (controlno) JOIN final_entries USING (controlno)"""
+
+_DETAILS = [name for name in INVOICE_COLUMNS if name != "trackingnumber"]
+
+FETCH_DISPUTE_EVIDENCE = f"""
+WITH objects AS MATERIALIZED {csv_files("raw_archive")},
+requests AS (
+    SELECT controlno, trackingnumber, raw_name, sha256(content) AS actual_hash, CASE
+        WHEN clientid IS NULL THEN 'no_entry'
+        WHEN raw_name IS NULL THEN 'not_archived'
+        WHEN filehash <> actual_hash THEN 'hash_mismatch'
+        WHEN malformed OR repeats_name THEN 'rejected' END AS obstacle
+    FROM (SELECT DISTINCT controlno, trackingnumber FROM ({DISCOUNT_AUDIT}))
+    LEFT JOIN control_ledger USING (controlno)
+    LEFT JOIN client_registry ON client_id = clientid
+    LEFT JOIN objects ON raw_name = lower(client_name) || '_' || filename
+    WHERE controlno IS NOT NULL AND trackingnumber IS NOT NULL)
+SELECT controlno, q.trackingnumber,
+    coalesce(obstacle, if(record_no IS NULL, 'not_found', 'found')) AS status,
+    q.raw_name, actual_hash, record_no, {each('"@"', _DETAILS)}
+FROM requests q LEFT JOIN {csv_records("objects", "raw_name")} r
+    ON obstacle IS NULL AND r.raw_name = q.raw_name AND r.trackingnumber = q.trackingnumber"""
+
 INGEST_AND_LOAD = f"WITH {RUN_STEPS} SELECT * FROM final_entries"
 
 BACKFILL_FROM_LANDING = f"WITH {EMPTY_STORES}, {RUN_STEPS} SELECT * FROM appended"

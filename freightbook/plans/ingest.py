@@ -3,11 +3,14 @@
 A run first settles everything in a plan, and then writes the ledger, the staged zone and the
 archive, in that order. The archive marks a file as done, so a run that stops anywhere is finished
 by the next one, which finds the ledger entry and reuses its number.
+
+Runs may overlap. The ledger takes a plan's entries only if no other run has written to it since the
+plan was made. If one has, the plan is revised, which needs names and numbers but no file again.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -15,7 +18,8 @@ from freightbook.config import DEFAULT_FEED, Feed
 from freightbook.functions.names import staged_name
 from freightbook.functions.sql import clock_literal, named
 from freightbook.operators.csv_files import parse_files, stamp_files
-from freightbook.operators.joins import narrowed_to
+from freightbook.operators.csv_ranges import as_pieces
+from freightbook.operators.ledger import ledger_entries
 from freightbook.operators.uploads import (
     assign_numbers,
     find_copies,
@@ -24,33 +28,88 @@ from freightbook.operators.uploads import (
     ledger_rows,
     screen_names,
 )
-from freightbook.sources.contents import with_content
+from freightbook.schemas import ORIGINAL, STAGED_COPY, UPLOAD
+from freightbook.sources.chunks import with_bytes, write_chunks
+from freightbook.sources.conflicts import despite_conflicts
+from freightbook.sources.contents import ORIGIN, FileSource, choose, join_content
 from freightbook.sources.folders import check_locations, read_client_locations
-from freightbook.sources.scratch import materialize
+from freightbook.sources.jdbc import JdbcTable
+from freightbook.sources.probes import entries_with, highest_number
+from freightbook.sources.scratch import materialize, measured, scratch_path
 from freightbook.sources.stores import Store, Stores
 from freightbook.sources.table import empty_table
+from freightbook.sources.zones import write_objects
 
 OUTCOMES = (
     "file_path string, status string, controlno bigint, recordcount bigint, reused boolean, "
     "filehash string, duplicate_of string"
 )
 
+_NAMES = ("file_path", "client_name", "file_name")
+_COUNTS = {
+    "valid": "count_if(status = 'ingested')",
+    "unentered": "count_if(status = 'ingested' AND entry_controlno IS NULL)",
+}
+
+
+@dataclass(frozen=True)
+class Intake:
+    """The waiting uploads as a run has read them, once, into scratch storage.
+
+    These are the very bytes that were hashed, even if a client overwrites its file during the run.
+
+    Attributes:
+        files: Their names and findings, and the ``content`` of the valid ones that fit a cell.
+        chunks: The chunk rows of the large ones, or null if there are none.
+    """
+
+    files: DataFrame
+    chunks: DataFrame | None
+    registry: DataFrame
+    feed: Feed
+
 
 @dataclass(frozen=True)
 class IngestPlan:
     """What a run will write. It is stored, so it stays the same while the stores change.
 
     Attributes:
-        outcomes: One row per upload, with the columns of ``OUTCOMES``.
+        versions: Those of the ``ledger`` and the ``archive`` for which the plan holds.
+        passed_over: The uploads whose ``name_status`` settles them.
+        judged: The others, with their ``status``; ``copies`` names those refused as duplicates.
         accepted: The names, number, record count and hash of each file to ingest.
-        originals: ``file_path``, ``raw_name`` and ``content`` of those files. They are the very
-            bytes that were hashed, even if a client overwrites its file during the run.
+        originals: ``file_path``, ``raw_name`` and ``content`` of those files.
+        n_accepted: How many they are, and ``n_new`` how many of them have no entry yet.
     """
 
-    outcomes: DataFrame
+    intake: Intake
+    versions: dict[str, int]
+    passed_over: DataFrame
+    judged: DataFrame
+    copies: DataFrame
     accepted: DataFrame
     originals: DataFrame
-    feed: Feed
+    n_accepted: int
+    n_new: int
+
+    @property
+    def outcomes(self) -> DataFrame:
+        """One row per upload, with the columns of ``OUTCOMES``."""
+        examined = (
+            self.judged.join(self.copies, "file_path", "left")
+            .join(self.accepted.select("file_path", "controlno", "reused"), "file_path", "left")
+            .selectExpr(
+                "file_path",
+                "if(duplicate_of IS NULL, status, 'duplicate_content') AS status",
+                "controlno",
+                "if(controlno IS NULL, NULL, recordcount) AS recordcount",
+                "coalesce(reused, false) AS reused",
+                "filehash",
+                "duplicate_of",
+            )
+        )
+        others = self.passed_over.select("file_path", *named(status="name_status", reused="false"))
+        return examined.unionByName(others, allowMissingColumns=True)
 
 
 def ingest(
@@ -62,12 +121,11 @@ def ingest(
 ) -> DataFrame:
     """Ingest every new upload once, and return what became of each upload.
 
-    ``uploads`` comes from a table or from ``read_upload_folders``. A defective file is reported,
-    uses no number and holds up no other file. A run that finds nothing new writes nothing.
+    ``uploads`` comes from a table or from ``read_upload_folders``; a real file may have any size. A
+    defective file is reported, uses no number and holds up no other file. A run that finds nothing
+    new writes nothing.
     """
-    plan = plan_ingest(uploads, registry, stores, feed)
-    carry_out(plan, stores, clock)
-    return plan.outcomes
+    return carry_out(plan_ingest(uploads, registry, stores, feed), stores, clock).outcomes
 
 
 def ingest_locations(
@@ -106,83 +164,164 @@ def plan_ingest(
     uploads: DataFrame, registry: DataFrame, stores: Stores, feed: Feed = DEFAULT_FEED
 ) -> IngestPlan:
     """Decide on every upload, writing to no store. Only waiting files are hashed and parsed."""
-    ledger = stores.ledger.read()
-    listing = uploads.select("file_path", "client_name", "file_name")
-    screened = screen_names(listing, registry, stores.archive.read(), ledger, feed)
+    return plan_uploads(FileSource(uploads, UPLOAD, feed), registry, stores, feed)
 
-    def examine(waiting: DataFrame) -> DataFrame:
-        return inspect_uploads(with_content(waiting, uploads, "file_path"), feed)
 
-    return settle(screened, examine, ledger, feed)
+def plan_uploads(
+    source: FileSource, registry: DataFrame, stores: Stores, feed: Feed = DEFAULT_FEED
+) -> IngestPlan:
+    """The same for the uploads of any source, such as one delivery of a stream."""
+    versions = _versions(stores)
+    screened = _screen(source.listing.select(*_NAMES, ORIGIN), registry, stores, feed)
+    waiting = choose(screened, "name_status IS NULL", "screened-uploads")
+    if (chunks := source.chunks(waiting)) is not None:
+        folder = scratch_path(registry.sparkSession, "chunk-files")
+        chunks = materialize(write_chunks(with_bytes(chunks), folder), "chunks")
+    inspect = partial(inspect_uploads, feed=feed)
+    examined = source.examine(waiting, chunks, inspect, "content_status")
+    bytes_to_keep = "if(content_status IS NULL, content, NULL) AS content"
+    judged = judge_uploads(examined).selectExpr(f"* EXCEPT (content, {ORIGIN})", bytes_to_keep)
+    judged, counts = measured(judged, "judged-uploads", **_COUNTS)
+    intake = Intake(judged, chunks, registry, feed)
+    return _settle(intake, versions, _passed_over(waiting.listed), judged, counts, stores.ledger)
 
 
-def settle(
-    screened: DataFrame, examine: Callable[[DataFrame], DataFrame], ledger: DataFrame, feed: Feed
-) -> IngestPlan:
-    """Make the plan for screened names. ``examine`` fetches and inspects the waiting files."""
-    screened = materialize(screened, "screened-uploads")
-    examined = examine(screened.where("name_status IS NULL"))
-    bytes_to_keep = "if(status = 'ingested', content, NULL) AS content"
-    judged = judge_uploads(examined).selectExpr("* EXCEPT (content)", bytes_to_keep)
-    judged = materialize(judged, "judged-uploads")
-    valid = judged.where("status = 'ingested'")
-    if feed.refuse_duplicate_content:
-        copies = materialize(find_copies(valid, ledger), "copies")
-    else:
-        copies = empty_table(judged.sparkSession, "file_path string, duplicate_of string")
-    taken = valid.join(copies, "file_path", "left_anti")
-    accepted = assign_numbers(taken.drop("content"), ledger, feed)
-
-    outcomes = (
-        judged.join(copies, "file_path", "left")
-        .join(accepted.select("file_path", "controlno", "reused"), "file_path", "left")
-        .selectExpr(
-            "file_path",
-            "if(duplicate_of IS NULL, status, 'duplicate_content') AS status",
-            "controlno",
-            "if(controlno IS NULL, NULL, recordcount) AS recordcount",
-            "coalesce(reused, false) AS reused",
-            "filehash",
-            "duplicate_of",
-        )
-    )
-    passed_over = screened.where("name_status IS NOT NULL").selectExpr(
-        "file_path", "name_status AS status", "false AS reused"
-    )
-    outcomes = outcomes.unionByName(passed_over, allowMissingColumns=True)
-    return IngestPlan(outcomes, accepted, taken.select("file_path", "raw_name", "content"), feed)
+def revise(plan: IngestPlan, stores: Stores) -> IngestPlan:
+    """The plan for the same bytes on the stores as they are now."""
+    intake, versions = plan.intake, _versions(stores)
+    findings = plan.judged.select(*_NAMES, "recordcount", "filehash", "content_status")
+    screened = materialize(_screen(findings, intake.registry, stores, intake.feed), "screened")
+    judged = judge_uploads(screened.where("name_status IS NULL"))
+    judged, counts = measured(judged, "judged-uploads", **_COUNTS)
+    passed_over = plan.passed_over.union(_passed_over(screened))
+    return _settle(intake, versions, passed_over, judged, counts, stores.ledger)
 
 
-def carry_out(plan: IngestPlan, stores: Stores, clock: datetime) -> None:
-    """Do a plan's three writes in the order that makes a restart safe."""
-    if plan.accepted.isEmpty():
-        return
-    enter_in_ledger(plan, stores.ledger, clock)
-    stage_copies(plan, stores.staged, clock)
-    archive_originals(plan, stores.archive, clock)
+def carry_out(plan: IngestPlan, stores: Stores, clock: datetime) -> IngestPlan:
+    """Do a plan's three writes in the order that makes a restart safe; return the plan as done."""
+    plan = enter_in_ledger(plan, stores, clock)
+    stage_copies(plan, stores, clock)
+    archive_originals(plan, stores, clock)
+    return plan
+
+
+def enter_in_ledger(plan: IngestPlan, stores: Stores, clock: datetime) -> IngestPlan:
+    """Append an entry for each accepted file that has none, and return the plan that now holds.
 
+    It has other numbers than the given one if another run came first or the ledger generates them.
+    """
+
+    def attempt() -> IngestPlan:
+        is_current = stores.ledger.version() == plan.versions["ledger"]
+        return _enter(plan if is_current else revise(plan, stores), stores.ledger, clock)
 
-def enter_in_ledger(plan: IngestPlan, ledger: Store, clock: datetime) -> None:
-    """Append an entry for each accepted file that has none."""
-    entries = ledger_rows(plan.accepted, clock_literal(clock), plan.feed)
-    if not entries.isEmpty():
-        ledger.append(entries)
+    return despite_conflicts(attempt) if plan.n_accepted else plan
 
 
-def stage_copies(plan: IngestPlan, staged: Store, clock: datetime) -> None:
+def stage_copies(plan: IngestPlan, stores: Stores, clock: datetime) -> None:
     """Write a stamped UTF-8 CSV of each accepted file, unless its staged name is taken."""
-    now = clock_literal(clock)
+    if not plan.n_accepted:
+        return
+    now, feed = clock_literal(clock), plan.intake.feed
     wanted = plan.accepted.select(
         "file_path", "controlno", "client_id", *named(staged_name=staged_name(now))
     )
-    taken = narrowed_to(staged.read(), wanted, staged_name="staged_name")
-    free = wanted if taken.isEmpty() else wanted.join(taken, "staged_name", "left_anti")
-    files = with_content(free, plan.originals, "file_path")
-    stamped = stamp_files(parse_files(files, plan.feed.upload_encoding), plan.feed.carrier)
-    staged.append(stamped.selectExpr("staged_name", f"{now} AS staged_at", "stamped AS content"))
+
+    def stamped(files: DataFrame, with_header: str = "true") -> DataFrame:
+        parsed = parse_files(files, feed.upload_encoding)
+        copies = stamp_files(parsed, feed.carrier, with_header)
+        return copies.drop("content").withColumnRenamed("stamped", "content")
+
+    copies = stamped(join_content(wanted, plan.n_accepted, plan.intake.files, "file_path"))
+    if (chunks := _chunks_of(wanted, plan)) is not None:
+        chunks = stamped(as_pieces(chunks, "file_path"), with_header="chunk_no = 0")
+        chunks = chunks.withColumnRenamed("staged_name", "name")
+    names = wanted.select("staged_name")
+    write_objects(stores, STAGED_COPY, names, copies.select("staged_name", "content"), chunks, now)
+
+
+def archive_originals(plan: IngestPlan, stores: Stores, clock: datetime) -> None:
+    """Store the bytes of each accepted file, unless another run has done so since the plan."""
+    if not plan.n_accepted:
+        return
+    if (chunks := _chunks_of(plan.accepted.select("file_path", "raw_name"), plan)) is not None:
+        chunks = with_bytes(chunks.selectExpr("raw_name AS name", "chunk_no", "extent"))
+    names, objects = plan.accepted.select("raw_name"), plan.originals.drop("file_path")
+    now, absent_at = clock_literal(clock), plan.versions["archive"]
+    write_objects(stores, ORIGINAL, names, objects, chunks, now, absent_at)
+
+
+def _versions(stores: Stores) -> dict[str, int]:
+    """Taken before the stores are read, so that a write in between counts as a conflict."""
+    return {"ledger": stores.ledger.version(), "archive": stores.archive.version()}
+
+
+def _screen(listing: DataFrame, registry: DataFrame, stores: Stores, feed: Feed) -> DataFrame:
+    if isinstance(stores.ledger, JdbcTable):
+        entries = stores.ledger.rows_with(listing.selectExpr("file_name AS filename"))
+    else:
+        entries = stores.ledger.read()
+    return screen_names(listing, registry, stores.archive.read(), entries, feed)
+
+
+def _passed_over(screened: DataFrame) -> DataFrame:
+    return screened.where("name_status IS NOT NULL").select("file_path", "name_status")
+
+
+def _settle(
+    intake: Intake,
+    versions: dict[str, int],
+    passed_over: DataFrame,
+    judged: DataFrame,
+    counts: dict[str, int],
+    ledger: Store,
+) -> IngestPlan:
+    """Set renamed copies aside if the feed says so, and number the valid files that are left."""
+    feed, valid = intake.feed, judged.where("status = 'ingested'")
+    copies, n_copies = empty_table(valid.sparkSession, "file_path string, duplicate_of string"), 0
+    if feed.refuse_duplicate_content:
+        known = entries_with(ledger, valid.select("filehash"))
+        copies, found = measured(find_copies(valid, known), "copies", files="count(*)")
+        n_copies = found["files"]
+    taken = valid.join(copies, "file_path", "left_anti")
+    n_accepted, n_new = counts["valid"] - n_copies, counts["unentered"] - n_copies
+
+    first = None
+    if n_new and not _generates_numbers(ledger):
+        highest = highest_number(ledger)
+        first = feed.first_control_number if highest is None else highest + 1
+    accepted = assign_numbers(taken.drop("content"), first)
+    if "content" not in taken.columns:
+        taken = join_content(taken, n_accepted, intake.files, "file_path")
+    originals = taken.select("file_path", "raw_name", "content")
+    return IngestPlan(
+        intake, versions, passed_over, judged, copies, accepted, originals, n_accepted, n_new
+    )
+
+
+def _enter(plan: IngestPlan, ledger: Store, clock: datetime) -> IngestPlan:
+    if not plan.n_new:
+        return plan
+    entries = ledger_rows(plan.accepted, clock_literal(clock), plan.intake.feed)
+    if not _generates_numbers(ledger):
+        ledger.append(entries, on_version=plan.versions["ledger"])
+        return plan
+    ledger.append(entries.drop("controlno"), on_version=plan.versions["ledger"])
+    held = entries_with(ledger, plan.accepted.selectExpr("file_name AS filename"))
+    keys = ["client_id", "file_name"]
+    numbers = ledger_entries(held).selectExpr(*keys, "entry_controlno AS controlno")
+    numbered = plan.accepted.drop("controlno").join(numbers, keys)
+    return replace(plan, accepted=materialize(numbered, "numbered"))
+
+
+def _generates_numbers(ledger: Store) -> bool:
+    return isinstance(ledger, JdbcTable) and ledger.generates_numbers()
 
 
-def archive_originals(plan: IngestPlan, archive: Store, clock: datetime) -> None:
-    """Store the bytes of each accepted file. The plan holds no name that the archive has."""
-    now = clock_literal(clock)
-    archive.append(plan.originals.selectExpr("raw_name", f"{now} AS archived_at", "content"))
+def _chunks_of(files: DataFrame, plan: IngestPlan) -> DataFrame | None:
+    """The chunk rows of the large ones among some accepted files, with those files' columns."""
+    if plan.intake.chunks is None:
+        return None
+    chunks = plan.intake.chunks.join(files.withColumnRenamed("file_path", "name"), "name")
+    chunks, size = measured(chunks, "chunks", rows="count(*)")
+    return chunks if size["rows"] else None

@@ -1,13 +1,13 @@
 """Load: append every acceptable staged file to the fact table, whole and once per control number.
 
-Files are sifted from cheap to costly. Names are tested before any bytes are fetched. Header and
-first record then give the number, which tells whether a file is loaded already. Only the files that
-are left have their records split and their amounts cleaned. Those rows are stored, judged and
-appended, so the rows that reach the fact table are the very rows that were checked.
+Files are sifted from cheap to costly. Names are tested first, and a file that an earlier run has
+inspected is judged from memory, so a run fetches only what is new. Header and first record give the
+number, which tells whether a file is loaded already. Only the files that are left have their
+records split and their amounts cleaned. Those rows are stored, judged and appended, so the rows
+that reach the fact table are the very rows that were checked.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -15,23 +15,29 @@ from pyspark.sql import DataFrame
 from freightbook.config import DEFAULT_FEED, Feed
 from freightbook.functions.amounts import NO_MONEY
 from freightbook.functions.sql import first_that_applies, named
-from freightbook.operators.joins import attach, flag, having_key, lacking_key, narrowed_to
+from freightbook.operators.csv_ranges import as_pieces
+from freightbook.operators.joins import attach, flag, having_key, lacking_key
 from freightbook.operators.ordering import number_rows
 from freightbook.operators.partitioning import by_file_size
 from freightbook.operators.staged import (
     candidate_rows,
+    facts_of_staged,
     first_per_number,
     inspect_staged,
     judge_records,
     judge_staged,
     screen_staged,
 )
-from freightbook.schemas import FACTS
-from freightbook.sources.contents import with_content
-from freightbook.sources.jdbc import REFUSALS, JdbcTable
-from freightbook.sources.scratch import materialize
-from freightbook.sources.stores import Stores, loaded_numbers
-from freightbook.sources.table import empty_table
+from freightbook.plans.inspections import recall, remember
+from freightbook.schemas import FACTS, INSPECTIONS, STAGED_COPY
+from freightbook.sources.conflicts import despite_conflicts
+from freightbook.sources.contents import ORIGIN, Choice, FileSource, choose
+from freightbook.sources.jdbc import REFUSALS, Delivery, JdbcTable
+from freightbook.sources.probes import entries_with, loaded_among
+from freightbook.sources.scratch import materialize, measured
+from freightbook.sources.stores import Stores
+from freightbook.sources.table import Table, empty_table
+from freightbook.sources.zones import open_zone
 
 
 @dataclass(frozen=True)
@@ -39,14 +45,18 @@ class LoadPlan:
     """What a load may append. It is stored, so it stays the same while the fact table grows.
 
     Attributes:
-        refused: ``staged_name`` and ``refusal`` of the files that failed a test.
-        acceptable: ``staged_name``, ``controlno``, ``recordcount``, ``charge_total`` of the rest.
+        refused: ``staged_name``, ``refusal`` and ``content_read`` of the files that failed a test.
+        acceptable: The rest, with ``controlno``, ``recordcount`` and ``charge_total``.
         rows: The fact rows of at least those files, each with its file's ``staged_name``.
+        has_work: Whether any file is acceptable.
+        facts_version: The version of the fact table for which all this holds.
     """
 
     refused: DataFrame
     acceptable: DataFrame
     rows: DataFrame
+    has_work: bool
+    facts_version: int
 
     @property
     def accepted(self) -> DataFrame:
@@ -63,46 +73,67 @@ def load(
 ) -> DataFrame:
     """Load the staged zone, and return what became of each staged file.
 
-    That is its ``status``, ``controlno``, ``rows_loaded`` and ``charge_total``, and the ``error``
-    of a database that refused it. A refused file holds up no other, and a run that finds nothing
-    new writes nothing. A long load into Parquet can be cut into several ``commits``; one into a
-    database always is. A restart keeps the commits that were finished.
+    That is its ``status``, ``controlno``, ``rows_loaded`` and ``charge_total``, whether the run had
+    its ``content_read``, and the ``error`` of a database that refused it. A refused file holds up
+    no other, and a run that finds nothing new reads no file and writes nothing. A long load into
+    Parquet can be cut into several ``commits``; one into a database always is. A restart keeps the
+    commits that were finished. If another run changes the fact table meanwhile, this one restarts.
     """
-    plan = plan_load(registry, stores, feed)
-    if isinstance(stores.facts, JdbcTable):
-        errors = _offer_to_database(plan, stores.facts)
-    else:
-        errors = empty_table(registry.sparkSession, REFUSALS)
-        for files in split_into_commits(plan, commits):
-            stores.facts.append(plan.rows_of(files))
-    return _outcomes(plan, errors)
+    return despite_conflicts(lambda: carry_out(plan_load(registry, stores, feed), stores, commits))
 
 
 def plan_load(registry: DataFrame, stores: Stores, feed: Feed = DEFAULT_FEED) -> LoadPlan:
-    """Decide on every file of the staged zone, writing to no store."""
-    staged = stores.staged.read()
-    fetch = partial(with_content, files=staged, key="staged_name")
-    return plan_files(staged.select("staged_name"), fetch, registry, stores, feed)
+    """Decide on every file of the staged zone. Of the stores, only the inspections change."""
+    zone = open_zone(stores, STAGED_COPY, feed)
+    return plan_files(zone, registry, stores, feed, stores.inspections)
 
 
 def plan_files(
-    listing: DataFrame,
-    fetch: Callable[[DataFrame], DataFrame],
+    source: FileSource,
     registry: DataFrame,
     stores: Stores,
     feed: Feed = DEFAULT_FEED,
+    inspections: Table | None = None,
 ) -> LoadPlan:
-    """Decide on the listed staged files. ``fetch`` adds the ``content`` to some of their rows."""
-    ledger_names = narrowed_to(stores.ledger.distinct("filename"), listing, filename="staged_name")
-    screened = materialize(screen_staged(listing, ledger_names, feed), "screened-staged-files")
-    inspected = inspect_staged(fetch(_passed(screened)), feed)
-    judged = materialize(judge_staged(inspected, registry, loaded_numbers(stores)), "judged-files")
-    checked, rows = _check_records(_passed(judged), fetch)
-
+    """Decide on some staged files. For a whole zone, ``inspections`` are used and kept current."""
+    spark, facts_version = registry.sparkSession, stores.facts.version()
+    listing = source.listing.select("staged_name", ORIGIN)
+    entered = entries_with(stores.ledger, listing.selectExpr("staged_name AS filename"))
+    screened = screen_staged(listing, entered.select("filename").distinct(), feed)
+    memory = empty_table(spark, INSPECTIONS) if inspections is None else inspections.read()
+    unread = choose(recall(screened, memory, feed), "refusal IS NULL AND NOT remembered", "zone")
+
+    inspected = _passed(unread.listed).where("remembered")
+    if unread:
+        new = unread.select("staged_name", "version", "remembered")
+        inspect = partial(inspect_staged, feed=feed)
+        found = source.examine(new, source.chunks(new), inspect, "routing_status")
+        inspected = inspected.unionByName(materialize(found, "inspected-files"))
+    loaded = loaded_among(stores, inspected.where("routing_status IS NULL").select("controlno"))
+    most_records = "max(if(refusal IS NULL, recordcount, 0))"
+    judged = judge_staged(inspected, registry, loaded)
+    passing = choose(judged, "refusal IS NULL", "judged-files", most_records=most_records)
+    checked, rows, counts = _check_records(source, passing)
+
+    by_records = checked.where("refusal IS NOT NULL" if counts["refused"] else "false")
+    if inspections is not None and (unread or counts["refused"]):
+        remember(inspections, inspected, by_records)
+    stages = (unread.listed, "false"), (passing.listed, "NOT remembered"), (by_records, "true")
     by_name, by_header, by_records = (
-        files.select("staged_name", "refusal").dropna() for files in (screened, judged, checked)
+        files.select("staged_name", "refusal", *named(content_read=was_read)).dropna()
+        for files, was_read in stages
     )
-    return LoadPlan(by_name.union(by_header).union(by_records), _passed(checked), rows)
+    refused = by_name.union(by_header).union(by_records)
+    return LoadPlan(refused, _passed(checked), rows, counts["passed"] > 0, facts_version)
+
+
+def carry_out(plan: LoadPlan, stores: Stores, commits: int = 1) -> DataFrame:
+    """Append a plan's files and return the outcomes; ``WriteConflict`` if it is out of date."""
+    if isinstance(stores.facts, JdbcTable):
+        return _outcomes(plan, offer_to_database(plan, stores.facts))
+    for version, files in enumerate(split_into_commits(plan, commits), plan.facts_version):
+        stores.facts.append(plan.rows_of(files), on_version=version)
+    return _outcomes(plan, empty_table(plan.rows.sparkSession, REFUSALS))
 
 
 def split_into_commits(plan: LoadPlan, commits: int) -> list[DataFrame]:
@@ -111,28 +142,54 @@ def split_into_commits(plan: LoadPlan, commits: int) -> list[DataFrame]:
     The files that have to wait all go into the last group, so that a restart after any group
     decides as one whole run would.
     """
+    if not plan.has_work:
+        return []
     if commits <= 1:
-        return [] if plan.acceptable.isEmpty() else [plan.accepted]
+        return [plan.accepted]
     queue = _in_commit_order(plan, plan.accepted)
-    group = f"if(waits, {commits - 1}, file_no * {commits} DIV {max(queue.count(), 1)})"
+    group = f"if(waits, {commits - 1}, file_no * {commits} DIV {queue.count()})"
     grouped = queue.select("*", *named(commit_no=group))
     used = sorted(row.commit_no for row in grouped.select("commit_no").distinct().collect())
     return [grouped.where(f"commit_no = {number}") for number in used]
 
 
-def _check_records(
-    files: DataFrame, fetch: Callable[[DataFrame], DataFrame]
-) -> tuple[DataFrame, DataFrame]:
-    """The files with the ``refusal`` that their records call for, and their fact rows.
+def offer_to_database(
+    plan: LoadPlan, facts: JdbcTable, delivery: Delivery | None = None
+) -> DataFrame:
+    """Commit what the database takes. Where it refuses a file, that number's next one is tried."""
+    errors, untried = empty_table(facts.spark, REFUSALS), plan.acceptable
+    version = plan.facts_version
+    while not untried.isEmpty():
+        offered = _in_commit_order(plan, first_per_number(untried))
+        refused, version = facts.append_files(offered, plan.rows, version, delivery)
+        if refused.isEmpty():
+            break
+        errors = materialize(errors.union(refused), "database-refusals")
+        still_free = having_key(offered, refused.select("staged_name")).select("controlno")
+        untried = lacking_key(having_key(untried, still_free), refused.select("staged_name"))
+        untried = materialize(untried, "untried-files")
+    return errors
+
 
-    A run that has no file left by now fetches and stores nothing more.
+def _check_records(source: FileSource, passing: Choice) -> tuple[DataFrame, DataFrame, dict]:
+    """The files with the ``refusal`` that their records call for, their fact rows, and how many
+    ``passed`` and were ``refused``. A run that has no file left by now stores nothing more.
     """
-    if files.isEmpty():
+    files = passing.rows.drop("refusal")
+    if not passing:
         rows = empty_table(files.sparkSession, f"staged_name string, {FACTS}")
-        return judge_records(files.limit(0), rows), rows
-    rows = by_file_size(files, lambda some, large: candidate_rows(fetch(some), large))
+        return judge_records(files.limit(0), rows), rows, {"passed": 0, "refused": 0}
+
+    def rows_of_cells(some: DataFrame, deal_out: bool) -> DataFrame:
+        return candidate_rows(source.cells(replace(passing, rows=some)), deal_out)
+
+    rows = by_file_size(files, rows_of_cells, passing.measures["most_records"])
+    if (chunks := source.chunks(passing)) is not None:
+        rows = rows.unionByName(facts_of_staged(as_pieces(chunks, "staged_name")))
     rows = materialize(rows, "candidate-rows")
-    return materialize(judge_records(files, rows), "checked-files"), rows
+    counted = {"passed": "count_if(refusal IS NULL)", "refused": "count(refusal)"}
+    checked, counts = measured(judge_records(files, rows), "checked-files", **counted)
+    return checked, rows, counts
 
 
 def _in_commit_order(plan: LoadPlan, files: DataFrame) -> DataFrame:
@@ -147,19 +204,6 @@ def _in_commit_order(plan: LoadPlan, files: DataFrame) -> DataFrame:
     return number_rows(marked, ["waits", "controlno"], "file_no", first=0)
 
 
-def _offer_to_database(plan: LoadPlan, facts: JdbcTable) -> DataFrame:
-    """Commit what the database takes. Where it refuses a file, that number's next one is tried."""
-    errors, untried = empty_table(facts.spark, REFUSALS), plan.acceptable
-    while not untried.isEmpty():
-        offered = _in_commit_order(plan, first_per_number(untried))
-        refused = facts.append_files(offered, plan.rows)
-        errors = materialize(errors.union(refused), "database-refusals")
-        still_free = having_key(offered, refused.select("staged_name")).select("controlno")
-        untried = lacking_key(having_key(untried, still_free), refused.select("staged_name"))
-        untried = materialize(untried, "untried-files")
-    return errors
-
-
 def _outcomes(plan: LoadPlan, errors: DataFrame) -> DataFrame:
     offered = attach(plan.acceptable, errors, ["staged_name"])
     loaded = first_per_number(offered.where("error IS NULL")).select("staged_name")
@@ -173,11 +217,14 @@ def _outcomes(plan: LoadPlan, errors: DataFrame) -> DataFrame:
             controlno="if(loaded OR error IS NOT NULL, controlno, NULL)",
             rows_loaded="if(loaded, recordcount, 0)",
             charge_total=f"if(loaded, charge_total, {NO_MONEY})",
+            content_read="true",
         ),
         "error",
     )
     failed = plan.refused.select(
-        "staged_name", *named(status="refusal", rows_loaded="0L", charge_total=NO_MONEY)
+        "staged_name",
+        "content_read",
+        *named(status="refusal", rows_loaded="0L", charge_total=NO_MONEY),
     )
     return passed.unionByName(failed, allowMissingColumns=True)
 

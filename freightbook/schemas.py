@@ -1,5 +1,7 @@
 """Columns and types of the feed's stores."""
 
+from typing import NamedTuple
+
 # The columns of a client's invoice file, in the order of the fact table.
 INVOICE_COLUMNS = (
     "trackingnumber",
@@ -76,3 +78,25 @@ PARSED_LINES = (
     "staged_name string, record_no bigint, staged_at timestamp_ntz, controlno bigint, "
     "clientid bigint, " + ", ".join(f"{name} string" for name in (*INVOICE_COLUMNS, "carrier"))
 )
+INSPECTIONS = (
+    "staged_name string, version string, controlno bigint, childid bigint, recordcount bigint, "
+    "checksum bigint, routing_status string, lacks_column boolean, has_bad_amount boolean, "
+    "write_no bigint"
+)
+CHUNKS = (
+    "zone string, name string, stored_at timestamp_ntz, chunk_no bigint, path string, "
+    "size_bytes bigint"
+)
+
+
+class FileKind(NamedTuple):
+    """Where files of a kind are kept, and the columns that hold their name and their time."""
+
+    store: str
+    name: str
+    time: str
+
+
+UPLOAD = FileKind("uploads", "file_path", "modified_at")
+STAGED_COPY = FileKind("staged", "staged_name", "staged_at")
+ORIGINAL = FileKind("archive", "raw_name", "archived_at")

@@ -1,25 +1,200 @@
-"""Getting the bytes of just the files that a job has chosen."""
+"""Getting the bytes of just the files that a job has chosen.
 
-from pyspark.sql import DataFrame
+Files are real, or packed as rows of Parquet data files. Either way a job first works on a *listing*
+without bytes. For packed files that is the name column, which together with the data file of each
+row is an index from names to data files: only those that hold a chosen file are opened for bytes.
+"""
 
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from freightbook.config import DEFAULT_FEED, Feed
+from freightbook.functions.sql import named, text_list
+from freightbook.operators.csv_ranges import as_pieces, of_whole_files, split_at_records
+from freightbook.operators.joins import flag, having_key
 from freightbook.operators.partitioning import spread
+from freightbook.schemas import STAGED_COPY, FileKind
+from freightbook.sources.chunks import digests
 from freightbook.sources.folders import ADDRESS, download
+from freightbook.sources.scratch import materialize, measured
 
 # A chosen row is a few names and numbers, so this many take some tens of megabytes.
 MOST_FILES_TO_BROADCAST = 200_000
+# The column of a listing that says where a file's bytes are, and whether they ``is_large``.
+ORIGIN = "origin"
+
+_IS_LARGE = f"{ORIGIN}.is_large"
+
+
+@dataclass(frozen=True)
+class Choice:
+    """The ``rows`` that were chosen of a stored listing, and what was measured as it was written.
+
+    Attributes:
+        listed: All rows of the listing.
+        small: How many chosen files fit a cell, and ``large`` how many do not.
+        data_files: The Parquet files that hold the small ones. Spark has listed these already.
+        measures: Any further aggregates that were asked for.
+    """
+
+    listed: DataFrame
+    rows: DataFrame
+    small: int
+    large: int
+    data_files: Sequence[str]
+    measures: dict
+
+    def __bool__(self) -> bool:
+        return bool(self.small or self.large)
+
+    def select(self, *columns: str) -> "Choice":
+        """The same files, with only these columns besides their origin."""
+        return replace(self, rows=self.rows.select(*columns, ORIGIN))
+
+
+def choose(listing: DataFrame, condition: str, label: str, **measures: str) -> Choice:
+    """Store rows that have an ``origin``, and choose those that meet a condition."""
+    is_small = f"({condition}) AND NOT {_IS_LARGE}"
+    listed, found = measured(
+        listing,
+        label,
+        small=f"count_if({is_small})",
+        large=f"count_if(({condition}) AND {_IS_LARGE})",
+        data_files=f"collect_set(if({is_small}, {ORIGIN}.place.data_file, NULL))",
+        **measures,
+    )
+    sizes = found["small"], found["large"], found["data_files"]
+    return Choice(listed, listed.where(condition), *sizes, found)
+
+
+class FileSource:
+    """Files of one ``kind``, of any size: their ``listing``, and ways to read a choice of them.
+
+    A file is large if it is real and longer than the feed's ``largest_cell_bytes``, or if it is
+    among the ``stored_chunks`` of a packed zone.
+    """
+
+    def __init__(
+        self,
+        files: DataFrame,
+        kind: FileKind,
+        feed: Feed = DEFAULT_FEED,
+        stored_chunks: DataFrame | None = None,
+    ):
+        self.key = kind.name
+        self.is_real = ADDRESS in files.columns
+        self.may_hold_large = self.is_real or stored_chunks is not None
+        self._files = files
+        self._chunk_bytes = feed.chunk_bytes
+        self._stored_chunks = stored_chunks
+
+        listing = files.select(*files.drop("content").columns, self._place().alias("place"))
+        size_bytes = f"{ADDRESS}.size_bytes" if self.is_real else "bigint(NULL)"
+        if self.is_real and (kind == STAGED_COPY or feed.has_single_byte_separators):
+            is_large = f"{size_bytes} > {feed.largest_cell_bytes}"
+        elif self.is_real or stored_chunks is None:
+            is_large = "false"
+        else:
+            chunked = stored_chunks.where("chunk_no = 0").select("name", "stored_at")
+            is_large = "is_chunked"
+            listing = flag(listing, chunked.toDF(kind.name, kind.time), is_large)
+        origin = named(modified_at=kind.time, size_bytes=size_bytes, is_large=is_large)
+        self.listing = listing.withColumn(ORIGIN, F.struct("place", *origin))
+
+    def cells(self, choice: Choice) -> DataFrame:
+        """The chosen files that are not large, each with its ``content``."""
+        rows = choice.rows.where(f"NOT {_IS_LARGE}")
+        if not choice.small:
+            return rows.limit(0).select("*", *named(content="binary(NULL)"))
+        if self.is_real:
+            return download(rows.selectExpr("*", f"{ORIGIN}.place.{ADDRESS}")).drop(ADDRESS)
+        return self._unpack(rows, choice)
+
+    def chunks(self, choice: Choice) -> DataFrame | None:
+        """The stored chunk rows of the chosen large files; null if there are none."""
+        if not choice.large:
+            return None
+        large = choice.rows.where(_IS_LARGE).selectExpr(f"{self.key} AS name", f"{ORIGIN}.*")
+        if not self.is_real:
+            wanted = large.selectExpr("name", "modified_at AS stored_at")
+            return materialize(having_key(self._stored_chunks, wanted).drop("stored_at"), "chunks")
+        at = f"place.{ADDRESS}"
+        whole = f"struct({at}.location, {at}.path, 0L AS start, size_bytes, modified_at)"
+        return split_at_records(large.select("name", *named(extent=whole)), self._chunk_bytes)
+
+    def examine(
+        self,
+        choice: Choice,
+        chunks: DataFrame | None,
+        inspect: Callable[[DataFrame], DataFrame],
+        status: str,
+    ) -> DataFrame:
+        """What ``inspect`` adds to each chosen file, which for a large one is read from ``chunks``.
+
+        That includes a ``recordcount``, a column ``status`` and perhaps a ``filehash``. Where it
+        leaves the ``content`` in place, that of a large file is null.
+        """
+        found = inspect(self.cells(choice))
+        if chunks is None:
+            return found
+        pieces = inspect(as_pieces(chunks, self.key)).drop("filehash")
+        large = choice.rows.join(of_whole_files(pieces, self.key, status), self.key)
+        if "filehash" in found.columns:
+            hashes = digests(chunks).selectExpr(f"name AS {self.key}", "filehash")
+            large = large.join(hashes, self.key)
+        return found.unionByName(large, allowMissingColumns=True)
+
+    def _place(self) -> Column:
+        if self.is_real:
+            return F.struct(*named(data_file="string(NULL)"), ADDRESS)
+        return F.struct(_data_file(self._files))
+
+    def _unpack(self, rows: DataFrame, choice: Choice) -> DataFrame:
+        return join_content(rows, choice.small, _within(self._files, choice.data_files), self.key)
 
 
 def with_content(chosen: DataFrame, files: DataFrame, key: str) -> DataFrame:
-    """Add to each chosen row the ``content`` of the file with its ``key``.
+    """Add to each chosen row the ``content`` of the file with its ``key``, as one cell.
 
-    Spark cannot be left to plan this join: it judges files by their compressed size, or by that of
-    their listing, and might broadcast their bytes. So the chosen rows are counted. If they are few,
-    they are broadcast and the bytes stay where they are; if not, the bytes are shuffled once but
-    never sorted. Real files are fetched only after the join.
+    This is for jobs that have names rather than a listing. Real files are fetched after the join.
     """
     if ADDRESS in files.columns:
         return download(files.select(key, ADDRESS).join(chosen, key)).drop(ADDRESS)
-    if not (count := chosen.count()):
-        return files.select(key, "content").limit(0).join(chosen, key)
-    strategy = "broadcast" if count <= MOST_FILES_TO_BROADCAST else "shuffle_hash"
-    return spread(files.select(key, "content")).join(chosen.hint(strategy), key)
+    count = chosen.count()
+    if count and len(files.inputFiles()) > 1:
+        held = having_key(files.select(key, _data_file(files)), chosen.select(key))
+        holders = [row.data_file for row in held.select("data_file").distinct().collect()]
+        files = _within(files, list(filter(None, holders))) if holders else files.limit(0)
+    return join_content(chosen, count, files, key)
+
+
+def join_content(chosen: DataFrame, count: int, files: DataFrame, key: str) -> DataFrame:
+    """Join at most ``count`` chosen rows to packed files.
+
+    Spark cannot be left to plan this join: it judges files by their compressed size, and might
+    broadcast their bytes. If the chosen rows are few, they are broadcast and the bytes stay where
+    they are; if not, the bytes are shuffled once but never sorted.
+    """
+    scan = files.select(key, "content")
+    if not count:
+        return scan.limit(0).join(chosen, key)
+    if count > MOST_FILES_TO_BROADCAST:
+        return scan.join(chosen.hint("shuffle_hash"), key)
+    return spread(scan.join(chosen.hint("broadcast"), key), scan)
+
+
+def _data_file(files: DataFrame) -> Column:
+    """Each row's ``data_file``; null if the rows do not come straight from a scan."""
+    try:
+        return files.metadataColumn("_metadata")["file_path"].alias("data_file")
+    except AnalysisException:
+        return F.lit(None).cast("string").alias("data_file")
+
+
+def _within(files: DataFrame, data_files: Sequence[str]) -> DataFrame:
+    """A scan that is planned over only these of its data files, if any are named."""
+    return files.where(f"_metadata.file_path IN ({text_list(data_files)})") if data_files else files

@@ -1,10 +1,13 @@
 """Small bookkeeping files on whichever file system Spark writes its data to."""
 
+import os
 import re
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_DRAFT = "_draft-"
+
 
 def literal_path(path: str) -> str:
     """A path in which Spark's readers take no character for a wildcard."""
@@ -12,7 +15,7 @@ def literal_path(path: str) -> str:
 
 
 class Folder:
-    """A folder behind a Hadoop URI. It never removes or overwrites anything."""
+    """A folder behind a Hadoop URI. It overwrites nothing, and removes only its own drafts."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
@@ -36,19 +39,24 @@ class Folder:
             stream.close()
 
     def create(self, name: str, content: str | bytes = "") -> None:
-        """Make a file that readers see whole or not at all. Fails if the name is taken."""
-        draft = f"_draft-{uuid4().hex}"
+        """Make a file that readers see whole or not at all. Of rivals for a name, one succeeds."""
+        draft = f"{_DRAFT}{uuid4().hex}"
         stream = self._fs.create(self._at(draft), False)
         try:
             stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
-        self.rename(draft, name)
+        try:
+            self.rename(draft, name)
+        finally:
+            self._fs.delete(self._at(draft), False)
 
     def rename(self, name: str, new_name: str) -> None:
         """Give a file or subfolder another name. Fails if that name is taken."""
         target = self._at(new_name)
         self._fs.mkdirs(target.getParent())
+        if name.startswith(_DRAFT) and self._link(name, new_name):
+            return
         if self._fs.exists(target) or not self._fs.rename(self._at(name), target):
             raise FileExistsError(f"{self.path}/{new_name}")
 
@@ -57,5 +65,18 @@ class Folder:
         uri = self._fs.makeQualified(self._to_path(self.path)).toUri()
         return f"{uri.getScheme()}://{uri.getAuthority() or ''}{uri.getPath()}"
 
+    def _link(self, name: str, new_name: str) -> bool:
+        """On a mounted disk, a rename would overwrite a rival's file, whereas a hard link fails."""
+        scheme, _, root = self.uri().partition("://")
+        if scheme != "file":
+            return False
+        try:
+            os.link(f"{root}/{name}", f"{root}/{new_name}")
+        except FileExistsError:
+            raise
+        except OSError:
+            return False
+        return True
+
     def _at(self, name: str):
         return self._to_path(f"{self.path}/{name}")

@@ -112,7 +112,11 @@ class FolderZone:
     def distinct(self, column: str) -> DataFrame:
         return self.read().select(column).distinct()
 
-    def append(self, rows: DataFrame) -> None:
+    def version(self) -> int:
+        """Always 0: a name is checked as its object is written, so no plan can be out of date."""
+        return 0
+
+    def append(self, rows: DataFrame, *, on_version: int | None = None) -> None:
         """Write each row's ``content`` under its name, whole, unless that name exists.
 
         So a task that runs again after losing its executor only finishes what is left.
@@ -127,6 +131,22 @@ def object_path(name: str) -> str:
     return f"{zlib.crc32(name.encode()) % ZONE_SHARDS:02x}/{name}"
 
 
+def store_object(file_system: fs.FileSystem, root: str, name: str, parts: Iterable[bytes]) -> None:
+    """Write one object of the zone under ``root`` from its parts, whole, unless it exists."""
+    if "/" in name:
+        raise ValueError(f"An object name may not hold a slash: {name!r}")
+    target = f"{root}/{object_path(name)}"
+    if any(place.is_file for place in file_system.get_file_info([target, f"{root}/{name}"])):
+        return
+    draft = f"{root}/{_UNFINISHED}/{uuid4().hex}"
+    for path in (draft, target):
+        file_system.create_dir(path.rpartition("/")[0])
+    with file_system.open_output_stream(draft, compression=None) as sink:
+        for part in parts:
+            sink.write(part)
+    file_system.move(draft, target)
+
+
 def download(files: DataFrame) -> DataFrame:
     """Add the ``content`` at each row's address, in tasks of about ``BYTES_PER_TASK``."""
     total_bytes = files.selectExpr(f"coalesce(sum({ADDRESS}.size_bytes), 0)").first()[0]
@@ -213,17 +233,7 @@ def _fetch_objects(locations: pa.Array, paths: pa.Array) -> pa.Array:
 
 def _store_objects(batches: Iterable[pa.RecordBatch], location: str) -> Iterator[pa.RecordBatch]:
     file_system, root = open_location(location)
-    file_system.create_dir(f"{root}/{_UNFINISHED}")
     for batch in batches:
         for name, content in zip(batch[0].to_pylist(), batch[1]):
-            if "/" in name:
-                raise ValueError(f"An object name may not hold a slash: {name!r}")
-            target = f"{root}/{object_path(name)}"
-            places = file_system.get_file_info([target, f"{root}/{name}"])
-            if not any(place.is_file for place in places):
-                file_system.create_dir(target.rpartition("/")[0])
-                draft = f"{root}/{_UNFINISHED}/{uuid4().hex}"
-                with file_system.open_output_stream(draft, compression=None) as sink:
-                    sink.write(content.as_buffer())
-                file_system.move(draft, target)
+            store_object(file_system, root, name, [content.as_buffer()])
         yield pa.record_batch({"objects": [batch.num_rows]})

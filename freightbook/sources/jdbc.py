@@ -1,44 +1,61 @@
-"""The ledger or the fact table in a SQL database."""
+"""The ledger or the fact table in a SQL database.
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
-from functools import cached_property
+Tasks only ever fill work tables, and the database moves their rows on in transactions. The same
+goes for questions: a run's keys are put in a work table and joined where the indexes are, so what
+comes back follows the size of the run, not of the history. Two tables are kept beside each::
+
+    <name>_state      its version and the streams' bookmarks
+    <name>_receipts   the files that streams have loaded into it
+
+Both change in the very transaction that adds the rows.
+"""
+
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 from itertools import batched, pairwise
-from typing import Any, NamedTuple
-from urllib.parse import urlparse
+from typing import NamedTuple
 from uuid import uuid4
 
-from py4j.java_gateway import is_instance_of
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
-from freightbook.functions.sql import named
+from freightbook.functions.sql import named, text_literal
+from freightbook.operators.joins import having_key
 from freightbook.operators.ordering import running_total
-from freightbook.sources.scratch import is_local, materialize, scratch_path
+from freightbook.sources.conflicts import WriteConflict
+from freightbook.sources.database import Database, Transaction
+from freightbook.sources.scratch import materialize, measured, scratch_path
 from freightbook.sources.table import Table, empty_table
 
 WRITE_ATTEMPTS = 3
 ROWS_PER_ROUND_TRIP = 10_000
 ROWS_PER_TRANSACTION = 100_000
 REFUSALS = "staged_name string, error string"
+# The columns that runs look rows up by. They are indexed, and their text has a bounded length.
+KEY_COLUMNS = ("controlno", "filename", "filehash", "journal")
+LONGEST_KEY = 1024
 
 _ERRORS = "file_no bigint, error string"
-# The SQLSTATE classes in which a database objects to the rows themselves: their values, a
-# constraint, a trigger or a check option. Any other failure stops the job.
-_OBJECTIONS = ("22", "23", "27", "44", "45", "P0")
-# Read by Derby as it starts: write no log to the working directory, and never wait for the disk.
-_SCRATCH_DERBY = {
-    "derby.stream.error.method": "java.io.OutputStream.nullOutputStream",
-    "derby.system.durability": "test",
-}
+# Some databases have no decimals of more than 31 digits.
+_RECEIPTS = (
+    "controlno bigint, staged_name string, recordcount bigint, charge_total decimal(31, 4), "
+    "journal string, delivery int"
+)
+_VERSION = "version"
+
+
+class Delivery(NamedTuple):
+    """The ``number`` of a delivery in the stream whose journal has the name ``journal``."""
+
+    journal: str
+    number: int
 
 
 class JdbcTable:
     """A SQL table with a ``controlno`` column, read and written over several connections.
 
-    ``options`` are those of Spark's JDBC source, such as ``user`` and ``password``, and the
-    database's JDBC jar must be on the class path. A table that does not exist reads as empty and
-    is created by the first append. One that exists must accept explicit control numbers.
+    ``options`` are those of Spark's JDBC source, such as ``user`` and ``password``. A table that
+    does not exist reads as empty and is created by the first append.
     """
 
     def __init__(
@@ -55,6 +72,8 @@ class JdbcTable:
         self.name = name
         self.options = dict(options or {})
         self.connections = connections
+        self._database = Database(spark, url, self.options)
+        self._state = f"{name}_state"
         self._empty = empty_table(spark, schema)
         self._types = dict(self._empty.dtypes)
 
@@ -81,106 +100,235 @@ class JdbcTable:
             return self.read().select(column).distinct()
         return self._select(f"(SELECT DISTINCT controlno FROM {self.name}) t", [column])
 
-    def create(self) -> None:
-        """Make the table, with an index on its control numbers, unless it exists."""
+    def rows_with(self, keys: DataFrame) -> DataFrame:
+        """The distinct rows that have one of the values of a single key column, compared exactly.
+
+        The database finds them. It may ignore case or trailing spaces, so Spark sifts its answer.
+        """
+        (column,) = keys.columns
+        if not self._exists():
+            return self._empty
+        is_asked = f"{self._comparable(self.name, column)} = k.{self._database.quoted(column)}"
+        question = f"SELECT t.*, k.reader FROM {{}} k JOIN {self.name} t ON {is_asked}"
+        return having_key(self._ask(question, keys, list(self._types)), keys).distinct()
+
+    def numbers_among(self, numbers: DataFrame) -> DataFrame:
+        """Those ``controlno`` that any row has, each once. The database stops at the first row."""
+        if not self._exists():
+            return self._empty.select("controlno")
+        is_held = f"EXISTS (SELECT 1 FROM {self.name} t WHERE t.controlno = k.controlno)"
+        return self._ask(f"SELECT k.* FROM {{}} k WHERE {is_held}", numbers, ["controlno"])
+
+    def highest_number(self) -> int | None:
+        """The highest ``controlno``; null without one."""
+        return self._number(f"SELECT MAX(controlno) FROM {self.name}") if self._exists() else None
+
+    def generates_numbers(self) -> bool:
+        """Whether ``controlno`` is an identity column, which the database fills."""
+        return self._exists() and self._database.traits(self.name, "controlno").is_generated
+
+    def version(self) -> int:
+        """How many transactions of this library have added rows."""
+        return self.progress(_VERSION)
+
+    def progress(self, name: str) -> int:
+        """The position recorded under a progress name; 0 if there is none."""
+        is_kept = self._database.has_table(self._state)
+        return (self._number(self._bookmark(name)) if is_kept else None) or 0
+
+    def receipts(self, journal: str) -> DataFrame:
+        """One row for each file that a stream has committed, with its ``delivery``."""
+        return self._receipts().read().where(f"journal = {text_literal(journal)}").drop("journal")
+
+    def create(self, generate_from: int | None = None) -> None:
+        """Make the table and its indexes, unless it exists. Do that before any runs overlap.
+
+        With ``generate_from``, the database numbers rows that come without a ``controlno``.
+        """
         if not self._exists():
-            self._write(self._in_database_case(self._empty), self.name)
-            self._index(self.name, "controlno")
+            own = self._empty if generate_from is None else self._empty.drop("controlno")
+            self._make(self.name, own, LONGEST_KEY)
+            if generate_from is not None:
+                identity = f"GENERATED BY DEFAULT AS IDENTITY (START WITH {generate_from})"
+                self.execute(f"ALTER TABLE {self.name} ADD COLUMN controlno BIGINT {identity}")
+            for column in self._types.keys() & KEY_COLUMNS:
+                self._index(self.name, column)
+        if not self._database.has_table(self._state):
+            columns = "bookmark VARCHAR(100) NOT NULL PRIMARY KEY, reached NUMERIC(19) NOT NULL"
+            self.execute(f"CREATE TABLE {self._state} ({columns})")
 
     def execute(self, statement: str) -> None:
         """Run one statement in a transaction of its own."""
-        with self._connection() as connection:
-            connection.createStatement().executeLargeUpdate(statement)
-            connection.commit()
-
-    def append(self, rows: DataFrame) -> None:
-        """Add all rows in one transaction, each exactly once."""
-        rows = materialize(rows.to(self._empty.schema), "rows-to-insert")
-        with self._work_table(rows, rows.count()) as work_table:
-            self.execute(self._insert_from(work_table))
+        with self._database.transaction() as transaction:
+            transaction.update(statement)
+
+    def append(
+        self, rows: DataFrame, progress: dict[str, int] | None = None, on_version: int | None = None
+    ) -> None:
+        """Add all rows in one transaction, each exactly once. They may lack a generated number."""
+        wanted = self._empty if "controlno" in rows.columns else self._empty.drop("controlno")
+        rows, size = measured(rows.to(wanted.schema), "rows-to-insert", rows="count(*)")
+        self.create()
+        with self._work_table(rows, size["rows"]) as work_table:
+            self._commit([self._insert_from(work_table, rows.columns)], progress, on_version)
 
-    def append_files(self, files: DataFrame, rows: DataFrame) -> DataFrame:
-        """Add each file's rows whole or not at all, and return the ``REFUSALS`` of the database.
+    def append_files(
+        self, files: DataFrame, rows: DataFrame, on_version: int, delivery: Delivery | None = None
+    ) -> tuple[DataFrame, int]:
+        """Add each file's rows whole or not at all; return the ``REFUSALS`` and the new version.
 
         ``files`` has ``staged_name``, ``recordcount`` and a gapless ``file_no``. They are committed
         in that order, about ``ROWS_PER_TRANSACTION`` rows at a time. A refused transaction is
         halved until the files at fault stand alone, so they keep no other file out.
+
+        The files of a ``delivery`` each get a receipt. If none is refused, the last one's
+        transaction also records the delivery as done.
         """
-        numbered = rows.join(files.select("staged_name", "file_no"), "staged_name")
-        expected = files.selectExpr("coalesce(sum(recordcount), 0)").first()[0]
+        n_files, n_rows = files.selectExpr("count(*)", "coalesce(sum(recordcount), 0)").first()
         groups = (
             running_total(files, ["file_no"], "recordcount", "rows_so_far")
             .groupBy(*named(group_no=f"(rows_so_far - 1) DIV {ROWS_PER_TRANSACTION}"))
             .agg(*named(low="min(file_no)", high="max(file_no)"))
             .orderBy("group_no")
         )
+        cargo = [(self, rows.join(files.select("staged_name", "file_no"), "staged_name"), n_rows)]
+        if delivery:
+            receipts = files.selectExpr(
+                "* EXCEPT (charge_total)",
+                "try_cast(charge_total AS decimal(31, 4)) AS charge_total",
+                f"{text_literal(delivery.journal)} AS journal",
+                f"{delivery.number} AS delivery",
+            )
+            cargo.append((self._receipts(), receipts, n_files))
+        version, done = on_version, dict([delivery] if delivery else [])
+
+        def move(inserts: list[str], low: int, high: int) -> Iterator[tuple[int, str]]:
+            nonlocal version
+            chosen = [f"{insert} WHERE file_no BETWEEN {low} AND {high}" for insert in inserts]
+            try:
+                self._commit(chosen, done if high == n_files - 1 else None, version)
+                version += 1
+            except Py4JJavaError as failure:
+                if not self._database.objects_to_rows(failure):
+                    raise
+                if low == high:
+                    done.clear()
+                    yield low, failure.java_exception.getMessage()
+                else:
+                    yield from move(inserts, low, (low + high) // 2)
+                    yield from move(inserts, (low + high) // 2 + 1, high)
+
         refused = Table(self.spark, scratch_path(self.spark, "errors"), _ERRORS)
-        with self._work_table(numbered.select(*self._types, "file_no"), expected) as work_table:
-            self._index(work_table, "file_no")
+        with ExitStack() as stack:
+            inserts = [stack.enter_context(table._by_file(*load)) for table, *load in cargo]
             errors = (
                 error
                 for group in groups.toLocalIterator()
-                for error in self._move_files(work_table, group.low, group.high)
+                for error in move(inserts, group.low, group.high)
             )
             for some in batched(errors, ROWS_PER_ROUND_TRIP):
                 refused.append(self.spark.createDataFrame(list(some), refused.schema))
-        return refused.read().join(files, "file_no").select("staged_name", "error")
-
-    def _move_files(self, work_table: str, low: int, high: int) -> Iterator[tuple[int, str]]:
-        chosen = f"{self._quoted('file_no')} BETWEEN {low} AND {high}"
+        return refused.read().join(files, "file_no").select("staged_name", "error"), version
+
+    def _commit(
+        self, inserts: Sequence[str], progress: dict[str, int] | None, on_version: int | None
+    ) -> None:
+        """The version goes up first. That locks its row, so other writers wait and then see it."""
+        with self._database.transaction() as transaction:
+            self._set_bookmark(transaction, _VERSION, "reached + 1", 1)
+            if on_version not in (None, transaction.number(self._bookmark(_VERSION)) - 1):
+                raise WriteConflict(f"{self.name} is no longer at version {on_version}.")
+            for insert in inserts:
+                transaction.update(insert)
+            for name, position in (progress or {}).items():
+                self._set_bookmark(transaction, name, str(position), position)
+
+    def _set_bookmark(self, transaction: Transaction, name: str, value: str, first: int) -> None:
+        change = f"UPDATE {self._state} SET reached = {value} WHERE bookmark = {_sql_text(name)}"
+        if transaction.update(change):
+            return
         try:
-            self.execute(f"{self._insert_from(work_table)} WHERE {chosen}")
+            transaction.update(f"INSERT INTO {self._state} VALUES ({_sql_text(name)}, {first})")
         except Py4JJavaError as failure:
-            cause, gateway = failure.java_exception, self.spark.sparkContext._gateway
-            is_sql = is_instance_of(gateway, cause, "java.sql.SQLException")
-            if not is_sql or not (cause.getSQLState() or "").startswith(_OBJECTIONS):
-                raise
-            if low == high:
-                yield low, cause.getMessage()
-            else:
-                middle = (low + high) // 2
-                yield from self._move_files(work_table, low, middle)
-                yield from self._move_files(work_table, middle + 1, high)
+            if self._database.objects_to_rows(failure):
+                raise WriteConflict(f"Another run wrote to {self.name} first.") from failure
+            raise
+
+    def _bookmark(self, name: str) -> str:
+        return f"SELECT reached FROM {self._state} WHERE bookmark = {_sql_text(name)}"
+
+    def _receipts(self) -> "JdbcTable":
+        name = f"{self.name}_receipts"
+        return JdbcTable(self.spark, self.url, name, _RECEIPTS, self.options, self.connections)
+
+    def _ask(self, question: str, keys: DataFrame, columns: list[str]) -> DataFrame:
+        """The stored answer to a query in which ``{}`` stands for a table of the distinct keys."""
+        (key,) = keys.columns
+        dealt = keys.dropna().distinct().select(key, *named(reader=f"hash({key}) & 2147483647"))
+        dealt, size = measured(dealt, "keys", keys="count(*)", longest=f"max(octet_length({key}))")
+        if not size["keys"]:
+            return self._empty.select(columns)
+        step = 2**31 // min(self.connections, 1 + size["keys"] // ROWS_PER_ROUND_TRIP) + 1
+        shares = [f"reader BETWEEN {low} AND {low + step - 1}" for low in range(0, 2**31, step)]
+        with self._work_table(dealt, size["keys"], max(size["longest"], 1)) as work_table:
+            answer = self._select(f"({question.format(work_table)}) answer", columns, shares)
+            return materialize(answer, "database-answer")
+
+    @contextmanager
+    def _by_file(self, rows: DataFrame, expected: int) -> Iterator[str]:
+        """A statement that inserts the rows, and takes a condition on their ``file_no``."""
+        self.create()
+        with self._work_table(rows.select(*self._types, "file_no"), expected) as work_table:
+            self._index(work_table, "file_no")
+            yield self._insert_from(work_table, list(self._types))
 
     @contextmanager
-    def _work_table(self, rows: DataFrame, expected: int) -> Iterator[str]:
+    def _work_table(
+        self, rows: DataFrame, expected: int, longest_key: int | None = None
+    ) -> Iterator[str]:
         """A new table that holds each of the rows once, for the length of a block.
 
         Spark commits each task's rows separately, and a task that is run again after losing its
         executor inserts them again. So tasks fill this table, and start afresh if its count is off.
         """
-        self.create()
-        rows = self._in_database_case(rows)
         for _ in range(WRITE_ATTEMPTS):
             work_table = f"{self.name}_{uuid4().hex[:12]}"
-            self._write(rows.limit(0), work_table)
+            self._make(work_table, rows, longest_key)
             try:
                 self._write(rows, work_table)
-                if self._count(work_table) == expected:
+                if self._number(f"SELECT COUNT(*) FROM {work_table}") == expected:
                     yield work_table
                     return
             finally:
                 self.execute(f"DROP TABLE {work_table}")
         raise RuntimeError(f"Tasks kept repeating their rows; {self.name} is unchanged.")
 
-    def _insert_from(self, work_table: str) -> str:
-        columns = ", ".join(map(self._quoted, self._types))
-        return f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {work_table}"
+    def _insert_from(self, work_table: str, columns: list[str]) -> str:
+        names = ", ".join(map(self._database.quoted, columns))
+        values = ", ".join(self._comparable(work_table, column) for column in columns)
+        return f"INSERT INTO {self.name} ({names}) SELECT {values} FROM {work_table} t"
 
-    def _index(self, table: str, column: str) -> None:
-        self.execute(f"CREATE INDEX ix_{uuid4().hex[:12]} ON {table} ({self._quoted(column)})")
+    def _comparable(self, table: str, column: str) -> str:
+        """A column of a table that goes by ``t``. A key that is a CLOB becomes a VARCHAR."""
+        value = f"t.{self._database.quoted(column)}"
+        if column in KEY_COLUMNS and self._database.traits(table, column).is_long_text:
+            return f"CAST({value} AS VARCHAR({LONGEST_KEY}))"
+        return value
 
-    def _count(self, table: str) -> int:
-        with self._connection() as connection:
-            answer = connection.createStatement().executeQuery(f"SELECT COUNT(*) FROM {table}")
-            answer.next()
-            return answer.getLong(1)
+    def _make(self, table: str, like: DataFrame, longest_key: int | None) -> None:
+        keys = [name for name, kind in like.dtypes if name in KEY_COLUMNS and kind == "string"]
+        bounded = ", ".join(f"{self._database.folded(key)} VARCHAR({longest_key})" for key in keys)
+        types = {"createTableColumnTypes": bounded} if keys and longest_key else {}
+        self._save(like.limit(0), table, types)
 
     def _write(self, rows: DataFrame, table: str) -> None:
         options = {"batchsize": ROWS_PER_ROUND_TRIP, "numPartitions": self.connections}
-        rows.write.format("jdbc").options(**options | self.options).options(
-            url=self.url, dbtable=table
-        ).mode("append").save()
+        self._save(rows, table, options)
+
+    def _save(self, rows: DataFrame, table: str, options: dict) -> None:
+        """Spark quotes the columns that it creates, so they must be in the database's own case."""
+        writer = rows.toDF(*map(self._database.folded, rows.columns)).write.format("jdbc")
+        writer.options(**options | self.options).save(mode="append", url=self.url, dbtable=table)
 
     def _select(
         self, source: str, columns: list[str], ranges: list[str] | None = None
@@ -193,72 +341,18 @@ class JdbcTable:
         )
         return rows.selectExpr(*(f"CAST({c} AS {self._types[c]}) AS {c}" for c in columns))
 
-    def _exists(self) -> bool:
-        *qualifiers, table = map(self._folded, self.name.split("."))
-        catalog, schema = [None, None, *qualifiers][-2:]
-        with self._connection() as connection:
-            schema = schema or connection.getSchema()
-            return connection.getMetaData().getTables(catalog, schema, table, None).next()
-
-    def _in_database_case(self, rows: DataFrame) -> DataFrame:
-        """Spark quotes the columns that it creates, so they must be in the database's own case."""
-        return rows.toDF(*map(self._folded, rows.columns))
-
-    def _folded(self, identifier: str) -> str:
-        return self._dialect.fold(identifier)
-
-    def _quoted(self, identifier: str) -> str:
-        return f"{self._dialect.quote}{self._folded(identifier)}{self._dialect.quote}"
-
-    @cached_property
-    def _dialect(self) -> "_Dialect":
-        with self._connection() as connection:
-            about = connection.getMetaData()
-            fold = str
-            if about.storesUpperCaseIdentifiers():
-                fold = str.upper
-            elif about.storesLowerCaseIdentifiers():
-                fold = str.lower
-            return _Dialect(fold, about.getIdentifierQuoteString().strip())
-
-    @contextmanager
-    def _connection(self) -> Iterator[Any]:
-        """A connection whose work is rolled back unless it is committed."""
-        java = self.spark._jvm.java
-        properties = java.util.Properties()
-        for key, value in self.options.items():
-            properties.setProperty(key, value)
-        connection = java.sql.DriverManager.getConnection(self.url, properties)
-        try:
-            connection.setAutoCommit(False)
-            yield connection
-        finally:
-            connection.rollback()
-            connection.close()
-
-
-class _Dialect(NamedTuple):
-    """How a database stores an unquoted name, and how it quotes one."""
+    def _index(self, table: str, column: str) -> None:
+        quoted = self._database.quoted(column)
+        self.execute(f"CREATE INDEX ix_{uuid4().hex[:12]} ON {table} ({quoted})")
 
-    fold: Callable[[str], str]
-    quote: str
+    def _number(self, query: str) -> int | None:
+        with self._database.transaction() as transaction:
+            return transaction.number(query)
 
+    def _exists(self) -> bool:
+        return self._database.has_table(self.name)
 
-def embedded_database(spark: SparkSession) -> str:
-    """The address of a new scratch Derby database inside Spark's own process.
 
-    It opens no port, so executors in other processes cannot reach it: it is for local mode only.
-    """
-    folder = urlparse(scratch_path(spark, "warehouse"), scheme="file")
-    if not is_local(spark) or folder.scheme != "file":
-        raise ValueError("An embedded database needs local mode and disk; pass a JDBC address.")
-    url, java = f"jdbc:derby:{folder.path}", spark._jvm.java
-    unset = [key for key in _SCRATCH_DERBY if java.lang.System.getProperty(key) is None]
-    try:
-        for key in unset:
-            java.lang.System.setProperty(key, _SCRATCH_DERBY[key])
-        java.sql.DriverManager.getConnection(f"{url};create=true").close()
-    finally:
-        for key in unset:
-            java.lang.System.clearProperty(key)
-    return url
+def _sql_text(value: str) -> str:
+    """A string as standard SQL writes it, which is not as Spark does."""
+    return "'" + value.replace("'", "''") + "'"

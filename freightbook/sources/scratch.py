@@ -9,7 +9,9 @@ from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
 from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+
+from freightbook.functions.sql import named
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -52,6 +54,12 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def measured(rows: DataFrame, label: str, /, **aggregates: str) -> tuple[DataFrame, dict]:
+    """``materialize`` the rows, and take aggregates of them on the way, without a further job."""
+    observation = Observation()
+    return materialize(rows.observe(observation, *named(**aggregates)), label), observation.get
+
+
 def write_new(rows: DataFrame, folder: str) -> None:
     """Write Parquet to a folder that must not exist yet, and remember that this run made it."""
     rows.write.parquet(folder)

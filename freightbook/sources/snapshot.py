@@ -25,6 +25,9 @@ from freightbook.sources.table import Table
 # The run clock, in UTC, of jobs that run on a snapshot. It is fixed so that their results repeat.
 SNAPSHOT_CLOCK = datetime(2025, 6, 1, 12)
 
+# The stores that only serve others, and are kept with any of those.
+_GOES_WITH = {"purged": {"facts"}, "inspections": {"staged"}, "chunks": {"staged", "archive"}}
+
 
 class Snapshot:
     """The tables of the feed in ``folder``, each as it is when it is first asked for."""
@@ -63,19 +66,25 @@ class Snapshot:
     def facts(self) -> DataFrame:
         return open_store(self.spark, self.folder, "facts").read()
 
-    def stores(self, *kept: str) -> Stores[Table]:
+    @cached_property
+    def chunks(self) -> Table:
+        return open_table(self.spark, self.folder, "chunks")
+
+    def stores(self, *kept: str, root: str | None = None) -> Stores[Table]:
         """Scratch stores. Those named in ``kept`` start from the feed's, the others empty.
 
-        The purged numbers go with the facts. A store that is not a Parquet table is copied first.
+        A store that is not a Parquet table is copied first. Opening the same ``root`` again gives
+        the same stores, as another process would see them.
         """
-        root = scratch_path(self.spark, "stores")
+        root = root or scratch_path(self.spark, "stores")
 
         def table(store: str) -> Table:
-            if ("facts" if store == "purged" else store) not in kept:
+            if _GOES_WITH.get(store, {store}).isdisjoint(kept):
                 return open_table(self.spark, root, store)
             source = open_store(self.spark, self.folder, store)
             if not isinstance(source, Table):
-                rows, source = source.read(), open_table(self.spark, f"{root}/copies", store)
+                copies = scratch_path(self.spark, "copies")
+                rows, source = source.read(), open_table(self.spark, copies, store)
                 source.append(rows)
             return source.branch(f"{root}/{store}")
 

@@ -2,7 +2,7 @@
 
 import json
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from pathlib import Path
 from typing import Protocol
 
@@ -16,8 +16,9 @@ from freightbook.sources.folders import FolderZone, read_client_locations, read_
 from freightbook.sources.jdbc import JdbcTable
 from freightbook.sources.table import Table
 
+STRICT_CSV = {"header": True, "enforceSchema": False, "mode": "FAILFAST"}
+
 _LOCATIONS = "locations"
-_STRICT_CSV = {"header": True, "enforceSchema": False, "mode": "FAILFAST"}
 
 
 class Store(Protocol):
@@ -29,8 +30,14 @@ class Store(Protocol):
     def distinct(self, column: str) -> DataFrame:
         """The values that a column holds."""
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows. No reader ever sees a part of one client file."""
+    def version(self) -> int:
+        """A number that changes with every write that another run's plan could depend on."""
+
+    def append(self, rows: DataFrame, *, on_version: int | None = None) -> None:
+        """Add rows. No reader ever sees a part of one client file.
+
+        If the store has moved on from ``on_version``, nothing is added: a ``WriteConflict``.
+        """
 
 
 @dataclass(frozen=True)
@@ -43,6 +50,8 @@ class Stores[Kind: Store]:
         archive: The original bytes of each ingested file. A name here means "done".
         facts: The charge lines of all loaded files.
         purged: The numbers of batches that were removed on purpose, and must not be loaded again.
+        inspections: What the load has found in each staged file, so that it need not read it again.
+        chunks: Where the bytes are of those objects of packed zones that are too large for a cell.
     """
 
     ledger: Kind
@@ -50,6 +59,8 @@ class Stores[Kind: Store]:
     archive: Kind
     facts: Kind
     purged: Table
+    inspections: Table
+    chunks: Table
 
 
 # The folder name and schema of each store's Parquet table.
@@ -59,6 +70,8 @@ TABLES = {
     "archive": ("raw_archive", schemas.ARCHIVE),
     "facts": ("invoice_facts", schemas.FACTS),
     "purged": ("purged_batches", "controlno bigint"),
+    "inspections": ("staged_inspections", schemas.INSPECTIONS),
+    "chunks": ("object_chunks", schemas.CHUNKS),
 }
 
 
@@ -112,12 +125,19 @@ def open_stores(spark: SparkSession, root: str) -> Stores:
     return Stores(**{store: open_store(spark, root, store) for store in TABLES})
 
 
+def with_warehouse(stores: Stores, url: str, options: Mapping[str, str] | None = None) -> Stores:
+    """The stores, but with the ledger and the fact table in the SQL database at a JDBC address."""
+    spark = stores.purged.spark
+    ledger, facts = (JdbcTable(spark, url, *TABLES[name], options) for name in ("ledger", "facts"))
+    return replace(stores, ledger=ledger, facts=facts)
+
+
 def read_registry(spark: SparkSession, root: str) -> DataFrame:
     """The clients of the feed under ``root``, from ``client_registry.csv`` or ``.parquet``."""
     reader = spark.read.schema(schemas.REGISTRY)
     if not Folder(spark, root).exists("client_registry.csv"):
         return reader.parquet(f"{root}/client_registry.parquet")
-    return _checked(reader.csv(f"{root}/client_registry.csv", **_STRICT_CSV))
+    return _checked(reader.csv(f"{root}/client_registry.csv", **STRICT_CSV))
 
 
 def _checked(registry: DataFrame) -> DataFrame:
@@ -134,7 +154,7 @@ def read_locations(spark: SparkSession, root: str) -> DataFrame | None:
     if not Folder(spark, root).exists("client_locations.csv"):
         return None
     reader = spark.read.schema("client_name string, location string")
-    clients = reader.csv(f"{root}/client_locations.csv", **_STRICT_CSV)
+    clients = reader.csv(f"{root}/client_locations.csv", **STRICT_CSV)
     counts = ["count(*)", "count(DISTINCT client_name)", "count(DISTINCT location)"]
     if len(set(clients.selectExpr(*counts).first())) > 1:
         raise ValueError("Each client needs one location, and each location one client.")

@@ -1,26 +1,29 @@
 """A Parquet table that takes each write whole or not at all.
 
 A plain append can fail with half of its files in place, and a half-loaded batch would be skipped
-as loaded for ever. So each write goes to a numbered folder of its own, and counts only once a small
-record is put beside it::
+as loaded for ever. So each write goes to a folder of its own, and counts only once a small numbered
+record names it::
 
-    commit-00000001/rows/part-*.parquet
+    commit-00000001/rows-<id>/part-*.parquet
     commit-00000001/commit.json
 
-A write that replaces files records which earlier ones still count, so a read goes back no further
-than the latest such write. Writes overwrite and delete nothing: a DataFrame from ``read`` keeps
-showing the table as it was, even while the same job writes to it. A table has one writer at a time.
+Only one writer can create the record with the next number, so writers may overlap. A write that
+replaces files records which earlier ones still count, and a read goes back no further than the
+latest such write. Writes overwrite and delete nothing: a DataFrame from ``read`` keeps showing the
+table as it was, even while the same job writes to it.
 """
 
 import json
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
 from urllib.parse import unquote
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from freightbook.operators.joins import having_key, lacking_key
+from freightbook.sources.conflicts import WriteConflict, despite_conflicts
 from freightbook.sources.filesystem import Folder, literal_path
 from freightbook.sources.scratch import remove_if_written_here, write_new
 
@@ -29,12 +32,13 @@ _PREFIX = "commit-"
 
 @dataclass(frozen=True)
 class _Commit:
-    """``keeps`` lists the earlier data files that still count, or is null if all of them do.
+    """A write's folder of ``rows``, the earlier data files that it ``keeps``, and its bookmark.
 
-    They are named from the table's parent folder where possible, so that a feed can be moved.
-    ``progress`` is the writer's bookmark.
+    ``keeps`` is null if all of them still count. They are named from the table's parent folder
+    where possible, so that a feed can be moved.
     """
 
+    rows: str
     keeps: list[str] | None = None
     progress: dict[str, int] = field(default_factory=dict)
 
@@ -50,8 +54,8 @@ class Table:
         self.spark = spark
         self.schema = schema
         self._folder = Folder(spark, path)
-        self._uri = self._folder.uri()
-        self._parent = self._uri.rpartition("/")[0] + "/"
+        self.uri = self._folder.uri()
+        self._parent = self.uri.rpartition("/")[0] + "/"
         self._base = [base] if base else []
         self._known_commits: dict[int, _Commit] = {}
 
@@ -73,11 +77,12 @@ class Table:
 
     def written_since(self, version: int) -> DataFrame:
         """The rows of the writes after ``version``, without a scan of the older ones."""
-        return self.read_files([self._rows_path(n) for n in self._commits() if n > version])
+        later = (commit for number, commit in self._commits().items() if number > version)
+        return self.read_files([self._path(commit.rows) for commit in later])
 
     def stream(self) -> DataFrame:
         """Each written row, at least once, as a stream. The base is not part of it."""
-        pattern = f"{self._folder.path}/{_PREFIX}*/rows"
+        pattern = f"{self._folder.path}/{_PREFIX}*/rows*"
         return self.spark.readStream.schema(self.schema).parquet(pattern)
 
     def distinct(self, column: str) -> DataFrame:
@@ -92,18 +97,24 @@ class Table:
         """The furthest position recorded under a progress name; 0 if there is none."""
         return max((commit.progress.get(name, 0) for commit in self._commits().values()), default=0)
 
+    def data_files(self) -> list[str]:
+        """The files that hold the current rows."""
+        return _files_of(self.read())
+
     def file_sizes(self) -> dict[str, int]:
         """The bytes of each current data file."""
-        files = _files_of(self.read())
+        files = self.data_files()
         if not files:
             return {}
         listing = self.spark.read.format("binaryFile").load(list(map(literal_path, files)))
         sizes = dict(listing.selectExpr("substring_index(path, '/', -1)", "length").collect())
         return {path: sizes[_file_name(path)] for path in files}
 
-    def append(self, rows: DataFrame, progress: dict[str, int] | None = None) -> None:
-        """Add rows, matching their columns to the table's by name."""
-        self._commit(rows, _Commit(progress=progress or {}))
+    def append(
+        self, rows: DataFrame, progress: dict[str, int] | None = None, on_version: int | None = None
+    ) -> None:
+        """Add rows, matching columns by name. With ``on_version``, only if that is the latest."""
+        self._commit(rows, on_version, progress=progress or {})
 
     def replace(self, keys: DataFrame, rows: DataFrame | None = None) -> None:
         """Drop every row that has one of the keys and add ``rows``, in one step."""
@@ -134,53 +145,71 @@ class Table:
         self.replace_files(touched, change(self.read_files(touched)), progress)
 
     def replace_files(
-        self, paths: Iterable[str], rows: DataFrame, progress: dict[str, int] | None = None
+        self, paths: Collection[str], rows: DataFrame, progress: dict[str, int] | None = None
     ) -> None:
         """Put ``rows`` in place of some of the current data files, in one step."""
-        staying = sorted(set(_files_of(self.read())) - set(paths))
-        keeps = [path.removeprefix(self._parent) for path in staying]
-        self._commit(rows, _Commit(keeps, progress or {}))
+        version, current = self.version(), set(self.data_files())
+        if not current.issuperset(paths):
+            raise WriteConflict(f"Another run has replaced some of these files of {self.uri}.")
+        keeps = [path.removeprefix(self._parent) for path in sorted(current.difference(paths))]
+        self._commit(rows, version, keeps=keeps, progress=progress or {})
 
     def leftovers(self) -> list[str]:
         """The table's replaced data files and unfinished writes, which its owner may delete."""
-        unfinished = set(self._started()) - self._commits().keys()
-        begun = [self._rows_path(n) for n in unfinished if self._folder.exists(_rows_name(n))]
-        return sorted({*_files_of(self.written_since(0)), *begun} - set(_files_of(self.read())))
+        finished = {commit.rows for commit in self._commits().values()}
+        held = (f"{top}/{name}" for top in self._listed() for name in self._folder.names(top))
+        begun = [self._path(name) for name in held if "/rows" in name and name not in finished]
+        return sorted({*_files_of(self.written_since(0)), *begun} - set(self.data_files()))
 
     def free_space(self) -> None:
         """Remove those leftovers that this very run wrote. Earlier reads may then fail."""
         remove_if_written_here(self.spark, self.leftovers())
 
-    def _commit(self, rows: DataFrame, commit: _Commit) -> None:
-        number = max(self._started(), default=0) + 1
-        write_new(rows.to(StructType.fromDDL(self.schema)), self._rows_path(number))
-        self._record(number, commit)
+    def _commit(self, rows: DataFrame, on_version: int | None, **notes) -> None:
+        number = self._next_number(on_version)
+        commit = _Commit(f"{_PREFIX}{number:08d}/rows-{uuid4().hex}", **notes)
+        write_new(rows.to(StructType.fromDDL(self.schema)), self._path(commit.rows))
+        despite_conflicts(lambda: self._record(self._next_number(on_version), commit))
+
+    def _next_number(self, on_version: int | None) -> int:
+        if on_version not in (None, version := self.version()):
+            raise WriteConflict(f"{self.uri} is no longer at version {on_version}.")
+        return version + 1
 
     def _record(self, number: int, commit: _Commit) -> None:
-        self._folder.create(_record_name(number), json.dumps(asdict(commit)))
+        try:
+            self._folder.create(_record_name(number), json.dumps(asdict(commit)))
+        except FileExistsError as taken:
+            raise WriteConflict(f"Another run made version {number} of {self.uri}.") from taken
 
     def _sources(self) -> list[str]:
         later = []
-        for number, commit in sorted(self._commits().items(), reverse=True):
-            later.append(self._rows_path(number))
+        for _, commit in sorted(self._commits().items(), reverse=True):
+            later.append(self._path(commit.rows))
             if commit.keeps is not None:
                 return [p if "://" in p else self._parent + p for p in commit.keeps] + later
         return self._base + later
 
-    def _started(self) -> list[int]:
-        """The numbers of all writes, including those that never finished."""
-        names = self._folder.names()
-        return [int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX)]
+    def _listed(self) -> list[str]:
+        return [name for name in self._folder.names() if name.startswith(_PREFIX)]
 
     def _commits(self) -> dict[int, _Commit]:
-        for number in self._started():
-            record = _record_name(number)
-            if number not in self._known_commits and self._folder.exists(record):
-                self._known_commits[number] = _Commit(**json.loads(self._folder.read(record)))
+        """The folder is listed until a record is found. Later ones follow without gaps."""
+        if not self._known_commits:
+            for name in self._listed():
+                self._learn(int(name.removeprefix(_PREFIX)))
+        while self._known_commits and self._learn(max(self._known_commits) + 1):
+            pass
         return self._known_commits
 
-    def _rows_path(self, number: int) -> str:
-        return f"{self._uri}/{_rows_name(number)}"
+    def _learn(self, number: int) -> bool:
+        if is_there := self._folder.exists(record := _record_name(number)):
+            notes = {"rows": f"{_PREFIX}{number:08d}/rows"} | json.loads(self._folder.read(record))
+            self._known_commits[number] = _Commit(**notes)
+        return is_there
+
+    def _path(self, name: str) -> str:
+        return f"{self.uri}/{name}"
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:

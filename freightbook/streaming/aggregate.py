@@ -7,10 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from freightbook.functions.sql import named
-from freightbook.plans.totals import upsert
+from freightbook.sources.scratch import measured
 from freightbook.sources.table import Table
 from freightbook.streaming.progress import Journal
 
+DELIVERIES_BETWEEN_FOLDS = 16
+SMALL_FILE_BYTES = 1 << 20
+
+_FOLDED_ROWS = "folded-rows"
+
 
 class Measure(NamedTuple):
     """A column's type, its aggregate over arriving rows, and the one that merges two results."""
@@ -23,8 +28,9 @@ class Measure(NamedTuple):
 class RunningAggregate:
     """One row per key under ``root``; ``keys`` is a schema.
 
-    Each delivery is reduced to one row per key and merged in once, even if it is handed over again.
-    Only the data files that hold its keys are rewritten.
+    Each delivery is reduced to one row per key and appended once, even if it is handed over again,
+    so it writes no more than it brings. A read combines these partial results. They are folded for
+    good whenever they have doubled, which costs a constant share of each row ever appended.
     """
 
     def __init__(self, spark: SparkSession, root: str, keys: str, measures: Mapping[str, Measure]):
@@ -40,11 +46,25 @@ class RunningAggregate:
 
     def read(self) -> DataFrame:
         """The result as of the last finished update."""
-        return self._totals.read()
+        return self._combined(self._totals.read())
 
     def _merge(self, rows: DataFrame, delivery: int) -> None:
         if self._totals.progress(self._journal.name) < delivery:
             of_rows = {name: measure.of_rows for name, measure in self._measures.items()}
-            of_results = {name: measure.of_results for name, measure in self._measures.items()}
             changes = rows.groupBy(*self._keys).agg(*named(**of_rows))
-            upsert(self._totals, changes, self._keys, of_results, {self._journal.name: delivery})
+            self._totals.append(changes, {self._journal.name: delivery})
+        if delivery % DELIVERIES_BETWEEN_FOLDS == 0:
+            self._fold()
+
+    def _fold(self) -> None:
+        """Until the rows have doubled, only the small files are merged, so that they stay few."""
+        totals, sizes = self._totals, self._totals.file_sizes()
+        if totals.read_files(sizes).count() >= 2 * totals.progress(_FOLDED_ROWS):
+            rows, size = measured(self._combined(totals.read_files(sizes)), "totals", n="count(*)")
+            totals.replace_files(sizes, rows, {_FOLDED_ROWS: size["n"]})
+        elif len(small := [path for path in sizes if sizes[path] < SMALL_FILE_BYTES]) > 1:
+            totals.replace_files(small, self._combined(totals.read_files(small)))
+
+    def _combined(self, partial: DataFrame) -> DataFrame:
+        of_results = {name: measure.of_results for name, measure in self._measures.items()}
+        return partial.groupBy(*self._keys).agg(*named(**of_results))

@@ -1,15 +1,20 @@
-"""Running a stream up to date, and handing what it gave to a batch step exactly once."""
+"""Running a stream, and handing what it gave to a batch step exactly once."""
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import cached_property
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from freightbook.session import settings, still_unset
-from freightbook.sources.filesystem import Folder
+from freightbook.sources.filesystem import Folder, literal_path
 from freightbook.sources.scratch import is_local, scratch_scope
+from freightbook.sources.table import Table
 
 # These streams forget nothing, so on a cluster their state belongs on disk, not on the heap.
 STATE_ON_DISK = {
@@ -19,17 +24,28 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Where Spark's file sink lists each batch's files. Every tenth list repeats all earlier ones.
+_SINK_LISTS = "rows/_spark_metadata"
+_CUMULATIVE = ".compact"
+
 
 def catch_up(stream: DataFrame, checkpoint: str, **sink: str) -> None:
     """Run a stream from its checkpoint over all that has arrived, and stop it.
 
     ``sink`` holds arguments of ``DataStreamWriter.start``, such as ``format`` and ``path``.
     """
-    writer = stream.writeStream.trigger(availableNow=True)
+    with _running(stream, {"availableNow": True}, checkpoint, **sink) as query:
+        query.awaitTermination()
+
+
+@contextmanager
+def _running(
+    stream: DataFrame, trigger: dict, checkpoint: str, **sink: str
+) -> Iterator[StreamingQuery]:
     with settings(stream.sparkSession, _state_settings(stream.sparkSession)):
-        query = writer.start(checkpointLocation=checkpoint, **sink)
+        query = stream.writeStream.trigger(**trigger).start(checkpointLocation=checkpoint, **sink)
     try:
-        query.awaitTermination()
+        yield query
     finally:
         query.stop()
 
@@ -45,28 +61,53 @@ def _state_settings(spark: SparkSession) -> dict[str, str]:
 class Journal:
     """Hands a stream's output to a batch step, one numbered delivery at a time.
 
-    Spark's file sink writes each output row to the journal exactly once. A delivery that was
-    interrupted is handed over again, with the same number and the same rows, before the stream
-    moves on. That is the guarantee of ``foreachBatch``, without the listening port that it opens
-    in Python, and the step can read its input many times without running the stream again.
+    Spark's file sink writes each output row exactly once. A delivery is the files that it has
+    finished since the last one, and only those are read. One that was interrupted is handed over
+    again, with the same number and the same rows, before the next. That is the guarantee of
+    ``foreachBatch``, without the listening port that it opens in Python.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self._folder = Folder(spark, root)
+        self._sink = dict(checkpoint=f"{root}/checkpoint", format="parquet", path=f"{root}/rows")
+        self._query: StreamingQuery | None = None
+        self._handled = max(map(int, self._folder.names("handled")), default=0)
 
     def process(self, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> None:
         """Call ``handle(rows, delivery)`` for what is new in the stream, if anything is."""
-        if self._folder.exists("rows"):
-            self._hand_over(stream.schema, handle)
-        catch_up(
-            stream.selectExpr("*", f"{self.handled() + 1} AS delivery"),
-            self._path("checkpoint"),
-            format="parquet",
-            path=self._path("rows"),
-            partitionBy="delivery",
-        )
         self._hand_over(stream.schema, handle)
+        if self._query is None:
+            catch_up(stream, **self._sink)
+        else:
+            self._query.processAllAvailable()
+        self._close_delivery(self._finished_by_sink)
+        self._hand_over(stream.schema, handle)
+
+    def process_table(self, table: Table, handle: Callable[[DataFrame, int], None]) -> None:
+        """The same for a table: first all its rows, then those of later writes. No query runs."""
+
+        def written(last: dict) -> tuple[int, list[str]]:
+            version = table.version()
+            rows = table.read() if last["batch"] < 0 else table.written_since(last["batch"])
+            return version, rows.inputFiles()
+
+        self._hand_over(table.schema, handle)
+        self._close_delivery(written)
+        self._hand_over(table.schema, handle)
+
+    @contextmanager
+    def following(self, stream: DataFrame, seconds: float) -> Iterator[None]:
+        """Keep one query running for a block, so that ``process`` starts none of its own.
+
+        It looks for new input every so many ``seconds``.
+        """
+        trigger = {"processingTime": f"{round(1000 * seconds)} milliseconds"}
+        try:
+            with _running(stream, trigger, **self._sink) as self._query:
+                yield
+        finally:
+            self._query = None
 
     @cached_property
     def name(self) -> str:
@@ -81,18 +122,42 @@ class Journal:
 
     def handled(self) -> int:
         """The number of the last delivery that was handled to the end."""
-        return max(map(int, self._folder.names("handled")), default=0)
-
-    def _hand_over(self, schema: StructType, handle: Callable[[DataFrame, int], None]) -> None:
-        """Handle the next delivery. If it has no rows yet, it stays open."""
+        while self._folder.exists(f"handled/{self._handled + 1}"):
+            self._handled += 1
+        return self._handled
+
+    def _close_delivery(self, since: Callable[[dict], tuple[int, list[str]]]) -> None:
+        """Fix the files of the next delivery for good, if there are any since the last one."""
+        last = self._delivery(self.handled())
+        batch, files = since(last)
+        if files:
+            record = dict(batch=batch, files_so_far=last["files_so_far"] + len(files), files=files)
+            self._folder.create(f"deliveries/{self.handled() + 1}", json.dumps(record))
+
+    def _finished_by_sink(self, last: dict) -> tuple[int, list[str]]:
+        lists = (name for name in self._folder.names(_SINK_LISTS) if name[0].isdigit())
+        by_batch, files = {int(name.removesuffix(_CUMULATIVE)): name for name in lists}, []
+        latest = max(by_batch, default=-1)
+        for name in (by_batch[batch] for batch in range(latest, last["batch"], -1)):
+            entries = self._folder.read(f"{_SINK_LISTS}/{name}").splitlines()[1:]
+            files[:0] = (json.loads(entry)["path"] for entry in entries)
+            if name.endswith(_CUMULATIVE):
+                return latest, files[last["files_so_far"] :]
+        return latest, files
+
+    def _hand_over(self, schema: StructType | str, handle: Callable[[DataFrame, int], None]):
+        """Handle the delivery that is closed but not handled yet, if there is one."""
         delivery = self.handled() + 1
-        labelled = StructType([*schema, StructField("delivery", IntegerType())])
-        journal = self.spark.read.schema(labelled).parquet(self._path("rows"))
-        rows = journal.where(f"delivery = {delivery}").drop("delivery")
+        if not self._folder.exists(f"deliveries/{delivery}"):
+            return
+        files = (literal_path(unquote(uri)) for uri in self._delivery(delivery)["files"])
+        rows = self.spark.read.schema(schema).parquet(*files)
         if not rows.isEmpty():
             with scratch_scope(self.spark):
                 handle(rows, delivery)
-            self._folder.create(f"handled/{delivery}")
+        self._folder.create(f"handled/{delivery}")
 
-    def _path(self, name: str) -> str:
-        return f"{self._folder.path}/{name}"
+    def _delivery(self, number: int) -> dict:
+        if not number:
+            return {"batch": -1, "files_so_far": 0}
+        return json.loads(self._folder.read(f"deliveries/{number}"))

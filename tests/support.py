@@ -8,6 +8,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from freightbook import schemas
@@ -104,10 +105,29 @@ def fact(**values) -> dict:
     return dict.fromkeys(AMOUNT_COLUMNS, 0.0) | values
 
 
+def put(root: Path, files: dict[str, bytes]) -> None:
+    for name, content in files.items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_bytes(content)
+
+
 def files_in(folder: Path) -> list[Path]:
     return sorted(path for path in folder.rglob("*") if path.is_file())
 
 
+def spoil(data_files: list[str], column: str) -> None:
+    """Destroy one column's pages in Parquet files. Footers and other columns stay readable."""
+    for path in (Path(uri.removeprefix("file://")) for uri in data_files):
+        content, footer = bytearray(path.read_bytes()), pq.read_metadata(path)
+        for group in map(footer.row_group, range(footer.num_row_groups)):
+            pages = group.column(footer.schema.names.index(column))
+            start = pages.dictionary_page_offset or pages.data_page_offset
+            size = pages.total_compressed_size
+            content[start : start + size] = bytes(size)
+        path.write_bytes(content)
+        path.with_name(f".{path.name}.crc").unlink(missing_ok=True)
+
+
 class Interrupted(Exception):
     """Stands for a job that is killed at this point."""
 
@@ -120,11 +140,11 @@ class Unreachable:
     """A store that can be read, but fails on every append after the first ``allowed``."""
 
     def __init__(self, store, allowed: int = 0):
-        self.read, self.distinct = store.read, store.distinct
+        self.read, self.distinct, self.version = store.read, store.distinct, store.version
         self._appends = iter([store.append] * allowed)
 
-    def append(self, rows: DataFrame) -> None:
-        next(self._appends, interrupt)(rows)
+    def append(self, rows: DataFrame, **conditions) -> None:
+        next(self._appends, interrupt)(rows, **conditions)
 
 
 def run_sql(sql: str, folder: str) -> pa.Table:

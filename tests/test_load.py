@@ -13,9 +13,10 @@ from freightbook.plans.run import RUN_LOG, run_feed
 from freightbook.schemas import INVOICE_COLUMNS
 from freightbook.session import settings
 from freightbook.sources import jdbc
-from freightbook.sources.contents import with_content
+from freightbook.sources.contents import FileSource
+from freightbook.sources.database import embedded_database
 from freightbook.sources.folders import FolderZone
-from freightbook.sources.jdbc import JdbcTable, embedded_database
+from freightbook.sources.jdbc import JdbcTable
 from freightbook.sources.table import Table
 from tests.support import (
     CLOCK,
@@ -186,12 +187,13 @@ def test_a_file_that_changes_or_vanishes_meanwhile_is_refused(spark, tmp_path, r
         lambda: (tmp_path / "changes.csv").write_bytes(replacement),
     ]
 
-    def fetch(files):
-        before_each_fetch.pop(0)()
-        return with_content(files, zone, "staged_name")
+    class Meddled(FileSource):
+        def cells(self, choice):
+            before_each_fetch.pop(0)()
+            return super().cells(choice)
 
-    plan = plan_files(zone.select("staged_name"), fetch, registry, stores)
-    assert dict(tuples(plan.refused)) == {
+    plan = plan_files(Meddled(zone, schemas.STAGED_COPY), registry, stores)
+    assert dict(tuples(plan.refused, "staged_name", "refusal")) == {
         "changes.csv": "changed_meanwhile",
         "vanishes.csv": "vanished",
     }
@@ -202,12 +204,13 @@ def test_a_run_without_new_files_fetches_only_once(spark, registry, stores):
     zone, fetches = frame(spark, schemas.STAGED, [staged_file("done.csv", 2, {})]), []
     stores.facts.append(frame(spark, schemas.FACTS, [fact(controlno=2)]))
 
-    def fetch(files):
-        fetches.append(files)
-        return with_content(files, zone, "staged_name")
+    class Counted(FileSource):
+        def cells(self, choice):
+            fetches.append(choice)
+            return super().cells(choice)
 
-    plan = plan_files(zone.select("staged_name"), fetch, registry, stores)
-    assert (len(fetches), tuples(plan.refused)) == (1, [("done.csv", "already_loaded")])
+    plan = plan_files(Counted(zone, schemas.STAGED_COPY), registry, stores)
+    assert (len(fetches), tuples(plan.refused)) == (1, [("done.csv", "already_loaded", True)])
     assert tuples(plan.rows_of(plan.accepted)) == []
 
 

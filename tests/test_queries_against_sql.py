@@ -39,6 +39,7 @@ def test_the_queries_without_a_statement_are_those_with_tests_of_their_own():
     assert QUERIES.keys() - STATEMENTS.keys() == {
         "approx_charge_quantiles",
         "approx_shipment_counts",
+        "ingest_into_sql_warehouse",
         "learn_charge_categories",
         "learn_freight_rates",
         "restore_ledger_entries",

@@ -2,31 +2,36 @@
 
 import os
 from datetime import datetime
-from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
-from freightbook import schemas
+from freightbook import cli, schemas
 from freightbook.catalog import named_queries
 from freightbook.cli import main
 from freightbook.plans.ingest import ingest, ingest_locations
+from freightbook.sources.database import embedded_database
+from freightbook.sources.file_list import published_files
 from freightbook.sources.folders import FolderZone, object_path, read_upload_folders
-from freightbook.sources.jdbc import embedded_database
 from freightbook.sources.monthly import MonthlyFacts
 from freightbook.sources.stores import read_registry
 from freightbook.streaming.arrivals import stream_uploads
 from freightbook.streaming.progress import Journal
-from tests.support import CLOCK, charges, entry, files_in, frame, tuples
+from tests.support import (
+    CLOCK,
+    Interrupted,
+    charges,
+    entry,
+    files_in,
+    frame,
+    interrupt,
+    put,
+    tuples,
+)
 
 REGISTRY = b"client_id,client_name,client_order\n11,Zeta,0\n"
 
 
-def put(root: Path, files: dict[str, bytes]) -> None:
-    for name, content in files.items():
-        (root / name).parent.mkdir(parents=True, exist_ok=True)
-        (root / name).write_bytes(content)
-
-
 @pytest.fixture
 def command(spark, tmp_path, capsys):
     """Runs a command on a feed with one client, and returns what it prints."""
@@ -118,6 +123,7 @@ def test_a_run_reads_and_writes_real_folders(spark, tmp_path, command):
     assert (tmp_path / "archive" / object_path("zeta_a.csv")).read_bytes() == charges("1")
     staged = tmp_path / "staged" / object_path("zeta_transformed_20250601_120000_a.csv")
     assert staged.read_text().splitlines()[1].startswith("1000,11,")
+    assert len(published_files(spark, str(tmp_path / "feed/invoice_facts"))) >= 1
     assert command("refused")[3:-2] == ["|ingest|unknown_client|Other/uploads/a.csv|"]
     assert command("ingest", *options) == ["ingest: already_archived 1, unknown_client 1"]
 
@@ -145,6 +151,24 @@ def test_clients_own_locations_feed_a_sql_warehouse_that_queries_see(spark, tmp_
     assert tuples(batches) == [(1000, 11, "a.csv", 1, 1, 4, "matched")]
 
 
+def test_a_running_watch_sees_new_clients_and_loads_a_sql_warehouse(
+    spark, tmp_path, command, monkeypatch
+):
+    put(tmp_path / "feed", {"landing_files/Zeta/uploads/transformed": b""})
+    later = {
+        "client_registry.csv": REGISTRY + b"12,Acme,1\n",
+        "landing_files/Acme/uploads/a.csv": charges("4"),
+    }
+    between_passes = iter([lambda: put(tmp_path / "feed", later), interrupt])
+    monkeypatch.setattr(cli, "time", SimpleNamespace(sleep=lambda _: next(between_passes)()))
+    with pytest.raises(Interrupted):
+        command("watch", "--every", 1, "--jdbc-url", embedded_database(spark), "--database-numbers")
+
+    assert not spark.streams.active
+    batches = named_queries()["batch_reconciliation"](spark, str(tmp_path / "feed"))
+    assert tuples(batches) == [(1000, 12, "a.csv", 1, 1, 4, "matched")]
+
+
 def test_each_clients_location_is_reported(spark, tmp_path, stores):
     names = ["a.csv", "_b", ".c", "entered", "transformed"]
     put(tmp_path / "x/in", dict.fromkeys(names, charges("1", "2")) | {"empty": b""})

@@ -11,7 +11,7 @@ import pytest
 
 from freightbook import schemas
 from freightbook.session import settings
-from freightbook.streaming import progress
+from freightbook.streaming import aggregate, progress
 from freightbook.streaming.monitors import (
     BatchProgress,
     ContentRegister,
@@ -79,6 +79,22 @@ def test_a_journal_recovers_from_a_stream_that_never_started(spark, root, delive
     assert seen == [(1,)]
 
 
+def test_one_long_lived_query_hands_over_only_each_deliverys_files(spark, root, deliver):
+    journal, seen, runs = Journal(spark, f"{root} %20"), [], set()
+
+    def note(rows, number):
+        seen.append((number, tuples(rows), len(rows.inputFiles())))
+        runs.update(query.runId for query in spark.streams.active)
+
+    with journal.following(deliver("n int", {"n": 1}), seconds=0.02):
+        journal.process(deliver("n int"), note)
+        for n in range(2, 13):
+            journal.process(deliver("n int", {"n": n}), note)
+    assert len(runs) == 1 and not spark.streams.active
+    Journal(spark, f"{root} %20").process(deliver("n int", {"n": 13}), note)
+    assert seen[0][:2] == (1, [(1,)]) and seen[1:] == [(n, [(n,)], 1) for n in range(2, 14)]
+
+
 def test_ingest_stream_survives_a_failure_and_repeats(spark, root, deliver, registry, stores):
     first, broken = upload("Zeta", "a.csv", charges("1")), upload("Zeta", "b.csv", b'a\n"')
     failing = replace(stores, archive=Unreachable(stores.archive))
@@ -159,6 +175,22 @@ def test_a_late_copy_can_be_the_first_file(spark, root, deliver):
     assert register == [("Zeta", 3, "c", at(-10**6), CLOCK, 6), ("zeta", 1, "a", CLOCK, CLOCK, 0)]
 
 
+def test_known_contents_are_appended_and_seldom_folded(spark, root, deliver, monkeypatch):
+    def rows_written(*contents):
+        before = set(Path(root).glob("totals/**/*.parquet"))
+        files = [upload("Zeta", "a", b"%d" % content) for content in contents]
+        ContentRegister(spark, root).advance(deliver(schemas.UPLOADS, *files))
+        written = set(Path(root).glob("totals/**/*.parquet")) - before
+        return sum(pq.read_metadata(path).num_rows for path in written)
+
+    monkeypatch.setattr(aggregate, "DELIVERIES_BETWEEN_FOLDS", 3)
+    monkeypatch.setattr(aggregate, "SMALL_FILE_BYTES", 10_000)
+    deliveries = [range(1000), range(10), [0], [0], [0], [0]]
+    assert [rows_written(*contents) for contents in deliveries] == [1000, 10, 1001, 1, 1, 2]
+    copies = dict(ContentRegister(spark, root).read().groupBy("copies").count().collect())
+    assert copies == {1: 990, 2: 9, 6: 1}
+
+
 def test_a_late_upload_joins_two_sessions(spark, root, deliver):
     def sessions_after(*minutes):
         files = [upload("Zeta", f"{minute}", b"ab", at(minute)) for minute in minutes]

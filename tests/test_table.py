@@ -3,11 +3,13 @@ from datetime import date
 from pathlib import Path
 from urllib.parse import urlparse
 
+import duckdb
 import pytest
 from pyspark.errors import SparkRuntimeException
 
 from freightbook import schemas
 from freightbook.plans.compaction import compact
+from freightbook.sources.file_list import publish_file_list
 from freightbook.sources.filesystem import Folder
 from freightbook.sources.monthly import MonthlyFacts
 from freightbook.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_scope
@@ -172,3 +174,35 @@ def test_compaction_removes_no_file_of_an_earlier_run(spark, tmp_path, table, ro
     inherited, held = Table(spark, str(earlier), SCHEMA), files_in(earlier)
     assert compact(inherited, "batch") == len(inherited.leftovers()) == 2
     assert set(held) < set(files_in(earlier))
+
+
+def test_an_outside_reader_of_the_published_list_sees_each_row_once(
+    spark, tmp_path, table, rows, monkeypatch
+):
+    def read_from_outside():
+        lists = f"read_json('{earlier}/_current/*.json', filename = true)"
+        [(files,)] = duckdb.sql(f"SELECT arg_max(files, filename) FROM {lists}").fetchall()
+        return duckdb.sql(f"FROM read_parquet({files}) ORDER BY batch").fetchall()
+
+    for batch in (1, 2):
+        table.append(rows((batch, "a")).coalesce(1))
+    earlier = shutil.copytree(tmp_path / "table", tmp_path / "earlier")
+    inherited = Table(spark, str(earlier), SCHEMA)
+    publish_file_list(inherited)
+    with monkeypatch.context() as patched, pytest.raises(Interrupted):
+        patched.setattr(Folder, "create", interrupt)
+        compact(inherited, "batch")
+    assert read_from_outside() == [(1, "a"), (2, "a")]
+
+    compact(inherited, "batch")
+    assert duckdb.sql(f"SELECT count(*) FROM '{earlier}/**/*.parquet'").fetchall() == [(4,)]
+    for replaced in inherited.leftovers():
+        Path(urlparse(replaced).path).unlink()
+    assert read_from_outside() == [(1, "a"), (2, "a")]
+
+
+def test_a_table_whose_records_name_no_folder_is_still_read(spark, tmp_path, table, rows):
+    rows((1, "old")).write.parquet(str(tmp_path / "table/commit-00000003/rows"))
+    (tmp_path / "table/commit-00000003/commit.json").write_text('{"keeps": null, "progress": {}}')
+    table.append(rows((2, "new")), on_version=3)
+    assert tuples(Table(spark, str(tmp_path / "table"), SCHEMA).read()) == [(1, "old"), (2, "new")]
