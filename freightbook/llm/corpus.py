@@ -45,18 +45,21 @@ def unused_name(docs: DataFrame, name: str) -> str:
     return name
 
 
-def with_lookup(docs: DataFrame, values: DataFrame, column: str) -> tuple[DataFrame, Column]:
+def with_lookup(
+    docs: DataFrame, values: DataFrame, column: str, own_key: Column | None = None
+) -> tuple[DataFrame, Column]:
     """The documents joined to a stored table with one row per ``doc_id``, and its ``column``.
 
     The value is null for a document that the table lacks. ``own_columns`` undoes the widening. The
     table is counted: if it is small, it is broadcast and the texts stay where they are. If not,
-    they are shuffled once.
+    they are shuffled once. A document is looked up by its id, or else by ``own_key``.
     """
     key, value = unused_name(docs, "looked_up_id"), unused_name(docs, "looked_up")
     other = values.select(F.col("doc_id").alias(key), F.col(column).alias(value))
     if other.count() <= MOST_ROWS_TO_BROADCAST:
         other = other.hint("broadcast")
-    return docs.join(other, F.col("doc_id").eqNullSafe(F.col(key)), "left"), F.col(value)
+    own_key = F.col("doc_id") if own_key is None else own_key
+    return docs.join(other, own_key.eqNullSafe(F.col(key)), "left"), F.col(value)
 
 
 def own_columns(docs: DataFrame) -> list[Column]:

@@ -15,10 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freightbook.functions.sql import text_list
+from freightbook.llm import corpus
 from freightbook.llm.corpus import own_columns, unused_name, whole_text, with_lookup
 from freightbook.llm.expressions import let, running
 from freightbook.llm.trigram_query import EVERY_TEXT, AllOf, Query, trigram_query, trigrams_in
-from freightbook.sources.scratch import materialize
+from freightbook.sources.scratch import materialize, measured
 
 MASK = "[SECRET]"
 _SPANS = "array<struct<start: int, rule: int, end: int, kind: string>>"
@@ -76,7 +77,7 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     Spans count code points from 0 and exclude their ``end``; those of different ``kind`` may
     overlap. A null or empty text has none. Rows with the same or a null id each get their own.
     """
-    looked_up, admitted = with_lookup(docs, _candidates(docs, rules), "rules")
+    looked_up, admitted = _with_candidacy(docs, rules)
     return looked_up.select("doc_id", _spans(rules, admitted).alias("spans"))
 
 
@@ -90,7 +91,7 @@ def mask_secrets(
 
     A masked text's ``length_column`` is set anew. Other rows stay as they are, null texts included.
     """
-    looked_up, admitted = with_lookup(docs, _candidates(docs, rules), "rules")
+    looked_up, admitted = _with_candidacy(docs, rules)
     masked = let(
         _spans(rules, admitted), lambda spans: F.when(F.size(spans) > 0, _masked(spans, mask))
     )
@@ -127,9 +128,20 @@ def candidate_rules(postings: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return held.select("doc_id", admitted.alias("rules")).where("size(rules) > 0")
 
 
-def _candidates(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def _with_candidacy(docs: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, Column]:
+    """The documents, still where they lie, and the rules that each is a candidate for.
+
+    Candidates that are too many to broadcast are pooled by a hash of their ids. A pool admits all
+    its documents for any rule that admits one. That costs more verifying, and changes no result.
+    """
     postings = trigram_postings(docs, set().union(*(trigrams_in(rule.query) for rule in rules)))
-    return materialize(candidate_rules(postings, rules), "secret-candidates")
+    candidates, size = measured(candidate_rules(postings, rules), "candidates", rows="count(*)")
+    if size["rows"] <= corpus.MOST_ROWS_TO_BROADCAST:
+        return with_lookup(docs, candidates, "rules")
+    pool = F.pmod(F.xxhash64("doc_id"), F.lit(max(corpus.MOST_ROWS_TO_BROADCAST, 1)))
+    pooled = candidates.select(pool.alias("doc_id"), F.explode("rules").alias("rule"))
+    pools = pooled.groupBy("doc_id").agg(F.collect_set("rule").alias("rules"))
+    return with_lookup(docs, materialize(pools, "candidate-pools"), "rules", pool)
 
 
 def _satisfies(trigrams: Column, query: Query) -> Column:
