@@ -1,6 +1,7 @@
 """Preparing a text corpus for training a language model.
 
 The operators take a DataFrame with an integer ``doc_id`` and a ``text``. They read whole texts,
-take a null text for an empty one, and give one result row per input row. Other columns are ignored
-whatever their names, and the functions that filter or rewrite documents pass them through.
+take a null text for an empty one, and give one result row per input row, so none for an empty
+table. Other columns are ignored whatever their names, and the functions that filter or rewrite
+documents pass them through. Those on embeddings take a ``vec_id`` and an ``embedding`` instead.
 """

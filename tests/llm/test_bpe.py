@@ -1,4 +1,5 @@
 import random
+from hashlib import sha256
 from itertools import pairwise
 
 import numpy as np
@@ -12,7 +13,8 @@ from freightbook.llm.bpe import TrieCodec, decode_documents, encode_documents
 from freightbook.llm.bpe_trie import MergeTable, build_trie
 from freightbook.llm.chunks import LibraryEncoder
 from freightbook.llm.corpus import BYTE_BPE, WORD_BPE, tokenizer_file
-from tests.llm.support import ODD_TEXTS, documents, in_order, read_rows, with_odd_rows
+from freightbook.llm.queries import bpe_round_trip
+from tests.llm.support import ODD_TEXTS, documents, in_order, read_rows, with_odd_rows, write_corpus
 from tests.support import tuples
 
 
@@ -93,3 +95,14 @@ def test_other_kinds_of_tokenizer_are_refused():
 
 def test_no_documents(spark):
     assert encode_documents(documents(spark, []), tokenizer_file(BYTE_BPE)).collect() == []
+
+
+def test_the_querys_digests_are_those_of_the_librarys_ids_and_text(spark, tmp_path, library):
+    def digests(text):
+        ids = library.encode(text or "", add_special_tokens=False).ids
+        listed, decoded = ",".join(map(str, ids)), library.decode(ids, skip_special_tokens=False)
+        return len(ids), *(sha256(value.encode()).hexdigest() for value in (listed, decoded))
+
+    rows = with_odd_rows(["Plain words.", "a<|endoftext|>b"])
+    found = tuples(bpe_round_trip(spark, write_corpus(tmp_path, rows)))
+    assert found == in_order((doc_id, *digests(text)) for doc_id, text in rows)

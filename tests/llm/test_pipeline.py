@@ -7,7 +7,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from freightbook.llm.corpus import BYTE_BPE, read_documents, tokenizer_file
 from freightbook.llm.secret_scan import MASK
-from tests.llm.support import made_up_words, prose, with_odd_rows, write_corpus
+from tests.llm.support import in_order, made_up_words, prose, with_odd_rows, write_corpus
 from tests.support import tuples
 
 
@@ -44,5 +44,17 @@ def test_stages_keep_the_columns_of_odd_documents(spark, tmp_path, name, stage):
     assert set(tuples(result, "n_chars <=> length(text)", "masked")) == {(True, "own")}
 
 
+def test_the_last_three_stages_keep_null_texts_and_repeated_rows(spark, tmp_path):
+    rows = with_odd_rows(["a leaked answer", "Plain words here."])
+    corpus = write_corpus(tmp_path, rows, [(1, "Leaked answer")])
+    docs = read_documents(spark, corpus)
+    stages = corpus_pipeline.STAGES[2:]
+    clean, masked, encoded = (stage(spark, docs, corpus) for _, stage in stages)
+
+    assert tuples(clean, "doc_id", "text") == in_order(row for row in rows if row != rows[0])
+    assert tuples(masked, "doc_id", "text") == in_order(rows)
+    assert tuples(encoded, "doc_id", "n_tokens > 0") == in_order((n, bool(t)) for n, t in rows)
+
+
 def test_an_empty_corpus_gives_no_rows(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [])).collect() == []
