@@ -2,7 +2,9 @@
 
 Junk goes first, so that it cannot be the copy that stands for a group. Secrets are masked last, so
 that duplicates and test passages are judged on the texts as they came. Every stage takes the
-session, the documents that the stage before kept, and the folder of the corpus tables.
+session, the documents that the stage before kept, and the folder of the corpus tables. An empty
+table stays empty, texts of any length are taken whole, and all stages but the last pass on any
+further columns, whatever their names.
 
     spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <corpus> <output>
 """
@@ -36,17 +38,26 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of the benchmark. An empty benchmark drops nothing."""
+    """Drop documents that hold a passage of the benchmark. An empty benchmark drops nothing.
+
+    Null and empty texts stay, and repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_benchmark(spark, sf_dir))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask credentials and correct ``n_chars`` where that changes a text. No document goes."""
+    """Mask credentials and correct ``n_chars`` where that changes a text.
+
+    No document goes: a null text stays null, and repeated rows are each masked.
+    """
     return mask_secrets(docs, length_column="n_chars" if "n_chars" in docs.columns else None)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id``, its byte-level BPE ``ids`` and ``n_tokens``, which is 0 for a null text."""
+    """``doc_id``, its byte-level BPE ``ids`` and ``n_tokens``, which is 0 for a null text.
+
+    Every row gives one, repeated ones too, and other columns are left behind.
+    """
     encoded = encode_documents(docs, tokenizer_file(BYTE_BPE))
     return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 
