@@ -20,7 +20,7 @@ from freightbook.operators.ledger import ledger_entries
 from freightbook.operators.originals import describe_originals, records_of_chunks
 from freightbook.operators.partitioning import spread
 from freightbook.schemas import INVOICE_COLUMNS, ORIGINAL, UPLOAD
-from freightbook.sources.contents import ORIGIN, FileSource, choose, with_content
+from freightbook.sources.contents import FileSource, with_content
 from freightbook.sources.folders import ADDRESS
 from freightbook.sources.scratch import materialize
 from freightbook.sources.snapshot import Snapshot
@@ -41,7 +41,7 @@ def invoice_records(uploads: DataFrame, feed: Feed = DEFAULT_FEED) -> DataFrame:
     if ADDRESS not in uploads.columns:
         return of_cells(spread(uploads))
     source = FileSource(uploads, UPLOAD, feed)
-    listed = choose(source.listing.select("file_path", ORIGIN), "true", "uploads")
+    listed = source.everything()
     records, chunks = of_cells(source.cells(listed)), source.chunks(listed)
     if chunks is None:
         return records
@@ -112,7 +112,7 @@ def verify_archive(
     source = FileSource(archive, ORIGINAL, feed, chunks)
     describe = partial(describe_originals, feed=feed)
     if source.may_hold_large:
-        listed = choose(source.listing.select("raw_name", ORIGIN), "true", "archive")
+        listed = source.everything()
         described = source.examine(listed, source.chunks(listed), describe, "defect")
     else:
         described = describe(spread(archive))

@@ -4,15 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from freightbook.config import DEFAULT_FEED, Feed
 from freightbook.functions.amounts import add_totals, exact_sum
-from freightbook.functions.names import file_hash, raw_name
+from freightbook.functions.names import raw_name
 from freightbook.functions.sql import first_that_applies, named
 from freightbook.functions.text import fingerprint
-from freightbook.operators.facts import check_originals, facts_of_originals
+from freightbook.operators.checked_originals import CheckedOriginals
 from freightbook.operators.joins import having_key
-from freightbook.schemas import AMOUNT_COLUMNS, TEXT_COLUMNS
-from freightbook.sources.contents import with_content
+from freightbook.schemas import AMOUNT_COLUMNS, ORIGINAL, TEXT_COLUMNS
+from freightbook.sources.contents import FileSource
 from freightbook.sources.scratch import materialize
 from freightbook.sources.snapshot import Snapshot
+from freightbook.sources.zones import stored_chunks
 
 _COMPARED = ("childid", *TEXT_COLUMNS, *(f"rint({name} * 1E4D) + 0D" for name in AMOUNT_COLUMNS))
 _FIGURES = {
@@ -29,28 +30,27 @@ def compare_with_originals(
     archive: DataFrame,
     facts: DataFrame,
     feed: Feed = DEFAULT_FEED,
+    chunks: DataFrame | None = None,
 ) -> DataFrame:
     """Per loaded ledger entry: how its fact rows differ from the records of its archived original.
 
     Repeated rows count each time, and order does not matter. The figures are null unless the
     original is there, has the entry's hash and is sound. Rows meet as 16-byte fingerprints, which
-    also spread a huge batch over all tasks.
+    also spread a huge batch over all tasks. ``chunks`` are those of a packed archive.
     """
     entries = (
         having_key(ledger, facts.select("controlno").distinct())
         .selectExpr("controlno", "clientid AS client_id", "filename AS file_name", "filehash")
         .join(registry, "client_id", "left")
-        .select("controlno", "client_id", "filehash", *named(raw_name=raw_name()))
+        .select("controlno", "client_id", *named(entry_hash="filehash", raw_name=raw_name()))
     )
     entries = materialize(entries, "loaded-entries")
-    obstacle = first_that_applies(hash_mismatch=f"filehash != {file_hash()}", rejected="NOT sound")
-    originals = check_originals(with_content(entries, archive, "raw_name"), feed).select(
-        "controlno", "client_id", "content", "recordcount", *named(obstacle=obstacle)
-    )
-    originals = materialize(originals, "checked-originals")
+    checked = CheckedOriginals.of(entries, FileSource(archive, ORIGINAL, feed, chunks), feed)
+    obstacle = first_that_applies(hash_mismatch="entry_hash != filehash", rejected="NOT sound")
+    originals = checked.files.select("*", *named(obstacle=obstacle))
 
     trusted = originals.where("obstacle IS NULL")
-    sent = _fingerprinted(facts_of_originals(trusted, feed), sign=-1)
+    sent = _fingerprinted(checked.facts(trusted), sign=-1)
     stored = having_key(_fingerprinted(facts, sign=1), trusted.select("controlno"))
     gap = exact_sum("sign * chargeamount")
     figures = (
@@ -81,6 +81,5 @@ def _fingerprinted(rows: DataFrame, sign: int) -> DataFrame:
 def verify_loaded_values(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Changed, lost and added rows of loaded batches, which equal counts and hashes would hide."""
     snapshot = Snapshot(spark, snapshot_dir)
-    return compare_with_originals(
-        snapshot.ledger, snapshot.registry, snapshot.archive, snapshot.facts
-    )
+    tables = snapshot.ledger, snapshot.registry, snapshot.archive, snapshot.facts
+    return compare_with_originals(*tables, chunks=stored_chunks(snapshot.chunks, ORIGINAL))

@@ -82,7 +82,7 @@ def as_pieces(chunks: DataFrame, key: str) -> DataFrame:
 
     That is null if the file has gone or changed. An unread chunk is one record with an open quote.
     """
-    headers = chunks.where("chunk_no = 0").selectExpr("name", "extent AS header")
+    headers = chunks.where("chunk_no = 0").selectExpr("name", "extent AS header").distinct()
     parts = "if(chunk_no = 0, array(extent), array(header, extent))"
     content = "if(unread IS NULL, content, concat(content, X'22'))"
     return (

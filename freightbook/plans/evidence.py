@@ -13,7 +13,7 @@ from freightbook.operators.originals import describe_originals, records_of_chunk
 from freightbook.reports.billing import check_discounts
 from freightbook.schemas import INVOICE_COLUMNS, ORIGINAL
 from freightbook.sources.chunks import assemble
-from freightbook.sources.contents import ORIGIN, choose
+from freightbook.sources.contents import ORIGIN
 from freightbook.sources.folders import FolderZone
 from freightbook.sources.probes import entries_with
 from freightbook.sources.scratch import materialize, scratch_path
@@ -49,8 +49,7 @@ def fetch_evidence(
     entries = materialize(entries, "disputed-entries")
 
     archive = open_zone(stores, ORIGINAL, feed)
-    listed = having_key(archive.listing.select("raw_name", ORIGIN), entries.select("raw_name"))
-    wanted = choose(listed, "true", "wanted-originals")
+    wanted = archive.named_by(entries.select("raw_name").distinct())
     chunks = archive.chunks(wanted)
     objects = archive.examine(wanted, chunks, partial(describe_originals, feed=feed), "defect")
     objects = materialize(objects.where("filehash IS NOT NULL"), "fetched-originals")
@@ -63,7 +62,8 @@ def fetch_evidence(
     )
     batches = entries.join(objects.drop("content"), "raw_name", "left")
     judged = attach(requests, batches, ["controlno"]).select("*", *named(obstacle=obstacle))
-    records = _records(objects, chunks, feed).withColumnRenamed("raw_name", "searched")
+    records = having_key(_records(objects, chunks, feed), requests.select("trackingnumber"))
+    records = materialize(records.withColumnRenamed("raw_name", "searched"), "disputed-records")
     answers = (
         judged.select("*", *named(searched="if(obstacle IS NULL, raw_name, NULL)"))
         .join(records, ["searched", "trackingnumber"], "left")

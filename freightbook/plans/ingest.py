@@ -29,13 +29,13 @@ from freightbook.operators.uploads import (
     screen_names,
 )
 from freightbook.schemas import ORIGINAL, STAGED_COPY, UPLOAD
-from freightbook.sources.chunks import with_bytes, write_chunks
+from freightbook.sources.chunks import frozen, with_bytes
 from freightbook.sources.conflicts import despite_conflicts
 from freightbook.sources.contents import ORIGIN, FileSource, choose, join_content
 from freightbook.sources.folders import check_locations, read_client_locations
 from freightbook.sources.jdbc import JdbcTable
 from freightbook.sources.probes import entries_with, highest_number
-from freightbook.sources.scratch import materialize, measured, scratch_path
+from freightbook.sources.scratch import materialize, measured
 from freightbook.sources.stores import Store, Stores
 from freightbook.sources.table import empty_table
 from freightbook.sources.zones import write_objects
@@ -175,8 +175,7 @@ def plan_uploads(
     screened = _screen(source.listing.select(*_NAMES, ORIGIN), registry, stores, feed)
     waiting = choose(screened, "name_status IS NULL", "screened-uploads")
     if (chunks := source.chunks(waiting)) is not None:
-        folder = scratch_path(registry.sparkSession, "chunk-files")
-        chunks = materialize(write_chunks(with_bytes(chunks), folder), "chunks")
+        chunks = frozen(chunks)
     inspect = partial(inspect_uploads, feed=feed)
     examined = source.examine(waiting, chunks, inspect, "content_status")
     bytes_to_keep = "if(content_status IS NULL, content, NULL) AS content"

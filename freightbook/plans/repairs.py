@@ -7,23 +7,21 @@ when it runs again. A rewrite touches only the data files that hold an affected
 from pyspark.sql import DataFrame, SparkSession
 
 from freightbook.config import DEFAULT_FEED, Feed
-from freightbook.functions.names import file_hash, raw_name
+from freightbook.functions.names import raw_name
 from freightbook.functions.sql import first_that_applies, named
-from freightbook.operators.facts import (
-    batch_totals,
-    check_originals,
-    facts_of_originals,
-    with_batch_totals,
-)
+from freightbook.operators.checked_originals import CheckedOriginals
+from freightbook.operators.facts import batch_totals, with_batch_totals
 from freightbook.operators.joins import attach, having_key
 from freightbook.operators.ledger import ledger_entries
 from freightbook.operators.partitioning import spread
 from freightbook.operators.staged import stamped_numbers
-from freightbook.sources.contents import with_content
+from freightbook.schemas import ORIGINAL, UPLOAD
+from freightbook.sources.contents import FileSource
 from freightbook.sources.scratch import materialize
 from freightbook.sources.snapshot import Snapshot
 from freightbook.sources.stores import Stores, loaded_numbers
 from freightbook.sources.table import Table
+from freightbook.sources.zones import open_zone
 
 
 def reload_corrections(
@@ -35,24 +33,25 @@ def reload_corrections(
     ``rejected`` if not. The ledger takes the new hash last, so an interrupted run is done again.
     Returns ``file_path``, ``controlno`` and ``status``.
     """
-    hashed = uploads.select("file_path", "client_name", "file_name", *named(new_hash=file_hash()))
+    source = FileSource(uploads, UPLOAD, feed)
     changed = (
-        hashed.join(registry, "client_name")
+        uploads.select("file_path", "client_name", "file_name")
+        .join(source.hashes(), "file_path")
+        .join(registry, "client_name")
         .join(ledger_entries(ledger.read()), ["client_id", "file_name"])
-        .where("entry_hash != new_hash")
+        .where("entry_hash != filehash")
         .selectExpr("file_path", "client_id", "entry_controlno AS controlno")
     )
-    files = with_content(materialize(changed, "changed"), uploads, "file_path")
-    checked = materialize(check_originals(files, feed), "corrections")
+    checked = CheckedOriginals.of(changed, source, feed)
 
-    sound = checked.where("sound")
+    sound = checked.files.where("sound")
     if not sound.isEmpty():
         numbers = sound.select("controlno")
-        figures = sound.select("controlno", "recordcount", *named(filehash=file_hash()))
+        figures = sound.select("controlno", "recordcount", "filehash")
         entries = ledger.read().drop("recordcount", "filehash").join(figures, "controlno")
-        facts.replace(numbers, facts_of_originals(sound, feed))
+        facts.replace(numbers, checked.facts(sound))
         ledger.replace(numbers, entries)
-    return checked.selectExpr(
+    return checked.files.selectExpr(
         "file_path", "controlno", "if(sound, 'replaced', 'rejected') AS status"
     )
 
@@ -64,7 +63,7 @@ def replay_from_archive(
 
     Returns ``controlno`` and ``status`` of each such entry of a registered client.
     """
-    ledger = stores.ledger.read()
+    facts_version, ledger = stores.facts.version(), stores.ledger.read()
     unloaded = (
         ledger.selectExpr("controlno", "clientid AS client_id", "filename AS file_name")
         .join(registry, "client_id")
@@ -78,18 +77,16 @@ def replay_from_archive(
     )
     unloaded = materialize(unloaded, "unloaded")
 
-    objects = with_content(unloaded.where("NOT repeated"), stores.archive.read(), "raw_name")
+    archive = open_zone(stores, ORIGINAL, feed)
+    originals = CheckedOriginals.of(unloaded.where("NOT repeated"), archive, feed)
     verdict = first_that_applies(
-        hash_mismatch=f"entry_hash != {file_hash()}", rejected="NOT sound", otherwise="replayed"
+        hash_mismatch="entry_hash != filehash", rejected="NOT sound", otherwise="replayed"
     )
-    checked = check_originals(objects, feed).select(
-        "controlno", "client_id", "content", "recordcount", *named(status=verdict)
-    )
-    checked = materialize(checked, "replays")
+    checked = originals.files.select("*", *named(status=verdict))
 
     replayed = checked.where("status = 'replayed'")
     if not replayed.isEmpty():
-        stores.facts.append(facts_of_originals(replayed, feed))
+        stores.facts.append(originals.facts(replayed), on_version=facts_version)
     return unloaded.join(checked.select("controlno", "status"), "controlno", "left").selectExpr(
         "controlno", "coalesce(status, if(repeated, 'repeated_entry', 'not_archived')) AS status"
     )

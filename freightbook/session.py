@@ -10,8 +10,6 @@ DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A cell can be a whole file, so the usual 4,096 rows could be gigabytes.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
-    # Each write of a table is a folder, and listing this many is quicker than a job that does so.
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
 }
 
 

@@ -25,6 +25,7 @@ from freightbook.sources.folders import (
     open_location,
     store_object,
 )
+from freightbook.sources.scratch import materialize, scratch_path
 
 # Tasks receive this module's functions with the job, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -85,6 +86,12 @@ def write_chunks(rows: DataFrame, location: str) -> DataFrame:
     return rows.mapInArrow(write, f"{others.schema.toDDL()}, extent {EXTENT_TYPE}")
 
 
+def frozen(chunks: DataFrame) -> DataFrame:
+    """The same chunks, copied to scratch storage, where nobody overwrites them."""
+    folder = scratch_path(chunks.sparkSession, "chunk-files")
+    return materialize(write_chunks(with_bytes(chunks), folder), "chunks")
+
+
 def digests(chunks: DataFrame) -> DataFrame:
     """``name``, ``filehash`` and ``size_bytes`` of each file as read; null if a chunk has gone.
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freightbook.config import DEFAULT_FEED, Feed
+from freightbook.functions.names import file_hash
 from freightbook.functions.sql import named, text_list
 from freightbook.operators.csv_ranges import as_pieces, of_whole_files, split_at_records
 from freightbook.operators.joins import flag, having_key
@@ -105,6 +106,24 @@ class FileSource:
         origin = named(modified_at=kind.time, size_bytes=size_bytes, is_large=is_large)
         self.listing = listing.withColumn(ORIGIN, F.struct("place", *origin))
 
+    def everything(self) -> Choice:
+        """All of these files, each with its key."""
+        return choose(self.listing.select(self.key, ORIGIN), "true", "listed-files")
+
+    def named_by(self, wanted: DataFrame) -> Choice:
+        """The rows that name one of these files by its key."""
+        listed = self.listing.select(self.key, ORIGIN)
+        return choose(wanted.join(listed, self.key), "true", "wanted-files")
+
+    def hashes(self) -> DataFrame:
+        """The key, ``filehash`` and ``size_bytes`` of every file, from all of its bytes."""
+        measures = named(filehash=file_hash(), size_bytes="bigint(length(content))")
+        if not self.may_hold_large:
+            return self._files.select(self.key, *measures)
+        listed = self.everything()
+        of_cells, chunks = self.cells(listed).select(self.key, *measures), self.chunks(listed)
+        return of_cells if chunks is None else of_cells.union(digests(chunks))
+
     def cells(self, choice: Choice) -> DataFrame:
         """The chosen files that are not large, each with its ``content``."""
         rows = choice.rows.where(f"NOT {_IS_LARGE}")
@@ -119,6 +138,7 @@ class FileSource:
         if not choice.large:
             return None
         large = choice.rows.where(_IS_LARGE).selectExpr(f"{self.key} AS name", f"{ORIGIN}.*")
+        large = large.distinct()
         if not self.is_real:
             wanted = large.selectExpr("name", "modified_at AS stored_at")
             return materialize(having_key(self._stored_chunks, wanted).drop("stored_at"), "chunks")

@@ -80,11 +80,6 @@ class Table:
         later = (commit for number, commit in self._commits().items() if number > version)
         return self.read_files([self._path(commit.rows) for commit in later])
 
-    def stream(self) -> DataFrame:
-        """Each written row, at least once, as a stream. The base is not part of it."""
-        pattern = f"{self._folder.path}/{_PREFIX}*/rows*"
-        return self.spark.readStream.schema(self.schema).parquet(pattern)
-
     def distinct(self, column: str) -> DataFrame:
         """The values that a column holds."""
         return self.read().select(column).distinct()

@@ -11,13 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freightbook.config import DEFAULT_FEED, Feed
-from freightbook.functions.names import file_hash
 from freightbook.functions.sql import named, text_literal
 from freightbook.operators.joins import having_key, lacking_key
 from freightbook.schemas import FileKind
-from freightbook.sources.chunks import assemble, digests, write_chunks
+from freightbook.sources.chunks import assemble, write_chunks
 from freightbook.sources.conflicts import despite_conflicts
-from freightbook.sources.contents import ORIGIN, FileSource, choose
+from freightbook.sources.contents import FileSource
 from freightbook.sources.folders import FolderZone
 from freightbook.sources.scratch import materialize, scratch_path
 from freightbook.sources.stores import Store, Stores
@@ -48,14 +47,6 @@ def stored_chunks(chunks: Table, kind: FileKind) -> DataFrame | None:
     )
 
 
-def measure_objects(zone: FileSource) -> DataFrame:
-    """The name, ``filehash`` and ``size_bytes`` of every object, from all of its stored bytes."""
-    listed = choose(zone.listing.select(zone.key, ORIGIN), "true", "objects")
-    measures = named(filehash=file_hash(), size_bytes="bigint(length(content))")
-    of_cells, chunks = zone.cells(listed).select(zone.key, *measures), zone.chunks(listed)
-    return of_cells if chunks is None else of_cells.union(digests(chunks))
-
-
 def write_objects(
     stores: Stores,
     kind: FileKind,

@@ -10,16 +10,18 @@ import pytest
 
 from freightbook import schemas
 from freightbook.audits.files import archive_integrity_audit, invoice_records
+from freightbook.audits.loaded_values import compare_with_originals
 from freightbook.config import DEFAULT_FEED
 from freightbook.operators import csv_ranges
 from freightbook.operators.csv_ranges import IN_QUOTES, QUOTE_OPENS, scan_range
 from freightbook.plans.evidence import fetch_evidence
 from freightbook.plans.ingest import carry_out, ingest, plan_ingest
+from freightbook.plans.repairs import reload_corrections, replay_from_archive
 from freightbook.plans.run import run_feed
 from freightbook.sources import chunks
 from freightbook.sources.folders import FolderZone, object_path, read_upload_folders
 from freightbook.sources.stores import open_stores
-from freightbook.sources.zones import measure_objects, open_zone
+from freightbook.sources.zones import open_zone, stored_chunks
 from freightbook.streaming.arrivals import stream_uploads
 from freightbook.streaming.stages import FeedStream
 from tests.support import CLOCK, charges, files_in, invoice_csv, put, tuples
@@ -71,7 +73,7 @@ def test_tiny_ranges_give_the_records_of_whole_files(spark, tmp_path):
 def state_after_run(spark, uploads, registry, stores, feed) -> list:
     outcomes = run_feed(uploads, registry, stores, CLOCK, feed)
     zones = (open_zone(stores, kind, feed) for kind in (schemas.STAGED_COPY, schemas.ORIGINAL))
-    held = [stores.ledger.read(), stores.facts.read(), *map(measure_objects, zones)]
+    held = [stores.ledger.read(), stores.facts.read(), *(zone.hashes() for zone in zones)]
     return [tuples(rows) for rows in (outcomes.ingest, outcomes.load, *held)]
 
 
@@ -132,14 +134,26 @@ def test_unreadable_large_files_are_refused_unread(spark, tmp_path, registry, st
     assert statuses == ["malformed_csv", "oversized_record", "vanished", "reserved_column"]
 
 
-def test_the_bytes_that_were_hashed_are_the_ones_archived(spark, tmp_path, registry, stores):
+def test_the_hashed_bytes_are_archived_and_serve_the_repairs(spark, tmp_path, registry, stores):
     uploads = upload_folders(spark, tmp_path / "sftp", {"a.csv": EXPORT})
     plan = plan_ingest(uploads, registry, stores, IN_CHUNKS)
     put(tmp_path / "sftp/Zeta/uploads", {"a.csv": b"overwritten"})
     carry_out(plan, stores, CLOCK)
-    archived = tuples(measure_objects(open_zone(stores, schemas.ORIGINAL)))
+    archived = tuples(open_zone(stores, schemas.ORIGINAL).hashes())
     assert archived == [("zeta_a.csv", hashlib.sha256(EXPORT).hexdigest(), len(EXPORT))]
 
+    assert tuples(replay_from_archive(registry, stores)) == [(1000, "replayed")]
+    held = stores.ledger.read(), registry, stores.archive.read(), stores.facts.read()
+    compared = compare_with_originals(*held, chunks=stored_chunks(stores.chunks, schemas.ORIGINAL))
+    assert tuples(compared, "status", "rows_matched") == [("verified", 10)]
+
+    for amount, status, total in ((b"1-", "rejected", 36), (b"104", "replaced", 136)):
+        corrected = {"a.csv": EXPORT.replace(b'",4,', b'",%b,' % amount)}
+        uploads = upload_folders(spark, tmp_path / "sftp", corrected)
+        reloaded = reload_corrections(uploads, registry, stores.ledger, stores.facts, IN_CHUNKS)
+        assert tuples(reloaded, "status") == [(status,)]
+        assert tuples(stores.facts.read(), "count(*)", "sum(chargeamount)") == [(10, total)]
+
 
 def test_a_digest_holds_one_chunk_at_a_time(tmp_path):
     block, count = bytes(range(256)) * 4096, 64
