@@ -7,8 +7,9 @@ the corpus is first dealt into buckets in a way that parts no similar pair, and
    (Bayardo, Ma and Srikant, 2007). A set whose prefix is all its own is finished here, and
    boilerplate, being common, stays out of prefixes. Equal sets are folded into one.
 2. Each prefix shingle picks a bucket, and a set goes to the buckets of its prefix. Shingles that
-   occur together are led to the same bucket, so most sets go to one.
-3. A bucket too large for one task is cut into *tiles*, and a task takes two of them.
+   occur together are led to the same bucket, so most sets go to one. A bucket that boilerplate
+   has crowded is split by its members' other shingles (see ``prefix_buckets``).
+3. A bucket still too large for one task is cut into *tiles*, and a task takes two of them.
 
 Shingles are compared by 64-bit hashes. No bucket, list of candidates or text is ever cut short.
 """
@@ -27,6 +28,7 @@ from freightbook.functions.sql import named
 from freightbook.llm.arrays import offsets_of, run_offsets, unpack
 from freightbook.llm.blocks import BLOCK_BYTES, Blocks, corpus_counts
 from freightbook.llm.corpus import own_columns, with_lookup
+from freightbook.llm.prefix_buckets import bucket_members
 from freightbook.llm.runtime import checkpointed
 from freightbook.llm.signature_tree import SignatureTree
 from freightbook.llm.words import hash_shingles, hash_words
@@ -59,6 +61,7 @@ def near_duplicate_groups(docs: DataFrame, settings: JoinSettings = JoinSettings
     Words are split at ASCII white space, with A-Z lowered. A text shorter than a shingle has its
     whole sequence as its one shingle, and one without words links with nothing. Rows that share an
     id are one member of a group, linked through any of their texts. A null id gets a null group.
+    An empty table gives no rows, and other columns are ignored, whatever their names.
     """
     join = _Join.of(docs, settings)
     labels = join.components()
@@ -111,7 +114,8 @@ class _Join:
         alike = {name: f"first({name})" for name in ("n_shingles", "shared", "prefix")}
         sets = documents.where("shared IS NOT NULL").groupBy("digest")
         sets = checkpointed(sets.agg(*named(doc_id="min(doc_id)", **alike)), "distinct-sets")
-        return cls(settings, documents, sets, _bucket_members(sets, settings))
+        members = bucket_members(sets, settings.tile_sets, settings.tile_shingles)
+        return cls(settings, documents, sets, members)
 
     def copies(self) -> DataFrame:
         holders = self.documents.where("digest IS NOT NULL").selectExpr("doc_id AS node", "digest")
@@ -170,27 +174,6 @@ def _one_row_each(docs: DataFrame, repeated_ids: DataFrame) -> DataFrame:
     return counted.where(n_rows.isNull()).select(*own_columns(docs)).union(folded.select("row.*"))
 
 
-def _bucket_members(sets: DataFrame, settings: JoinSettings) -> DataFrame:
-    """``bucket``, ``doc_id`` and its ``load`` in tiles. Sets that share a prefix shingle meet.
-
-    A shingle's bucket is named after the first set that has it in its prefix. Then each bucket
-    moves, whole, into the first bucket of any of its members. It moves just one step, because
-    chains of loosely related texts would otherwise collect in one bucket.
-    """
-    load = f"greatest(n_shingles / {settings.tile_shingles}, 1 / {settings.tile_sets})"
-    # As decimals, loads add up to the same number of tiles whenever a task is repeated.
-    load = f"CAST({load} AS decimal(18, 9)) AS load"
-    postings = sets.selectExpr("doc_id", load, "explode(prefix) AS shingle")
-    firsts = postings.groupBy("shingle").agg(*named(bucket="min(doc_id)", holders="count(*)"))
-    members = attach(postings, firsts.where("holders > 1").drop("holders"), ["shingle"])
-    members = checkpointed(members.where("bucket IS NOT NULL").drop("shingle").distinct(), "hubs")
-
-    homes = members.groupBy("doc_id").agg(*named(home="min(bucket)"))
-    moves = attach(members, homes, ["doc_id"]).groupBy("bucket").agg(*named(target="min(home)"))
-    moved = attach(members, moves, ["bucket"]).selectExpr("target AS bucket", "doc_id", "load")
-    return checkpointed(moved.distinct(), "bucket-members")
-
-
 def _ring_cells(members: DataFrame) -> DataFrame:
     """Each tile with its two neighbours. With up to three tiles, those are all pairs."""
     tiled = members.selectExpr("*", "doc_id AS root", "pmod(xxhash64(doc_id), tiles) AS tile")
@@ -264,9 +247,9 @@ def _describe_sets(docs: pa.Table, answers: pa.Table, settings: JoinSettings) ->
         digests[row] = xxh3_128_digest(own)
         if digests[row] not in described:
             described.add(digests[row])
-            rarest = np.argsort(counts[is_shared], kind="stable")[: spare + 1]
-            shared[row] = own[is_shared].tobytes()
-            prefixes[row] = own[is_shared][rarest].view(np.int64)
+            rarest_first = own[is_shared][np.argsort(counts[is_shared], kind="stable")]
+            shared[row] = rarest_first.tobytes()
+            prefixes[row] = rarest_first[: spare + 1].view(np.int64)
     return pa.table(
         {
             "doc_id": docs["doc_id"],

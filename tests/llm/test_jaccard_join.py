@@ -98,6 +98,16 @@ def test_groups_equal_brute_force(spark, rows, how):
     assert tuples(near_duplicate_groups(documents(spark, rows), how)) == groups_by_brute_force(rows)
 
 
+def test_pages_built_from_templates_equal_brute_force(spark):
+    dice = random.Random(5)
+    paragraphs = [" ".join(made_up_words(dice, dice.randint(20, 40))) for _ in range(12)]
+    rows = list(enumerate(" ".join(dice.sample(paragraphs, 5)) for _ in range(400)))
+    expected = groups_by_brute_force(rows)
+    assert 100 < len({root for *_, root in expected}) < 350
+    found = near_duplicate_groups(documents(spark, rows), JoinSettings(tile_sets=24))
+    assert tuples(found) == expected
+
+
 def test_pairs_and_copies_hold_every_link(spark, rows):
     links, copies = similar_pairs(documents(spark, rows), SMALL_TILES)
     expected = links_by_brute_force(rows)
