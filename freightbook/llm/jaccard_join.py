@@ -27,7 +27,8 @@ from xxhash import xxh3_128_digest
 from freightbook.functions.sql import named
 from freightbook.llm.arrays import offsets_of, run_offsets, unpack
 from freightbook.llm.blocks import BLOCK_BYTES, Blocks, corpus_counts
-from freightbook.llm.corpus import own_columns, with_lookup
+from freightbook.llm.corpus import own_columns
+from freightbook.llm.id_lists import with_listed
 from freightbook.llm.prefix_buckets import bucket_members
 from freightbook.llm.runtime import checkpointed
 from freightbook.llm.signature_tree import SignatureTree
@@ -74,11 +75,12 @@ def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings(
     """Keep of each group the document with its smallest ``doc_id``, and those with a null id.
 
     Rows that agree in id and text are one document, and the first by its other columns as JSON
-    stays. Different texts under one id stay or go together.
+    stays. Different texts under one id stay or go together. However many documents go, the list of
+    them is brought to the texts, which are not shuffled for it.
     """
     join = _Join.of(docs, settings)
-    labelled, root = with_lookup(docs, join.components().where("root != doc_id"), "root")
-    leaders = labelled.where(root.isNull()).select(*own_columns(docs))
+    marked, is_copy = with_listed(docs, join.components().where("root != doc_id"))
+    leaders = marked.where(~is_copy).select(*own_columns(docs))
     return _one_row_each(leaders, join.repeated_ids())
 
 
@@ -167,11 +169,11 @@ def _one_row_each(docs: DataFrame, repeated_ids: DataFrame) -> DataFrame:
     """One row per id and text. Only rows of repeated ids move, and each task folds its own first."""
     if repeated_ids.isEmpty():
         return docs
-    counted, n_rows = with_lookup(docs, repeated_ids, "n_rows")
+    marked, is_repeated = with_listed(docs, repeated_ids)
     order = F.to_json(F.struct(*own_columns(docs.drop("text"))))
     first = F.min_by(F.struct(*own_columns(docs)), order).alias("row")
-    folded = counted.where(n_rows.isNotNull()).groupBy("doc_id", "text").agg(first)
-    return counted.where(n_rows.isNull()).select(*own_columns(docs)).union(folded.select("row.*"))
+    folded = marked.where(is_repeated).groupBy("doc_id", "text").agg(first)
+    return marked.where(~is_repeated).select(*own_columns(docs)).union(folded.select("row.*"))
 
 
 def _ring_cells(members: DataFrame) -> DataFrame:
