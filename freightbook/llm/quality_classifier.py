@@ -103,7 +103,8 @@ def hashed_features(texts: pa.Array) -> np.ndarray:
     """One row per text, all zero if it has no word.
 
     Three families are hashed into it, each as the roots of its members' shares: words, trigrams of
-    byte shapes, and how often each pair of words occurs in the text, on a log scale.
+    byte shapes, and how often each pair of words occurs in the text, on a log scale. Words that
+    hash to the same feature count as one word.
     """
     size = len(texts)
     words, n_words = hash_words(texts)

@@ -1,12 +1,15 @@
 import random
 from collections import Counter
+from math import exp, prod, sqrt
 
 import numpy as np
 import pytest
+from xxhash import xxh3_64_intdigest
 
+from freightbook.llm.arrays import scramble
 from freightbook.llm.quality_classifier import drop_low_quality, fit_quality_model, score_quality
 from freightbook.llm.queries import quality_scores
-from freightbook.llm.weak_labels import BAD, LABELLERS, LabelModel, cast_votes
+from freightbook.llm.weak_labels import ABSTAIN, BAD, GOOD, LABELLERS, LabelModel, cast_votes
 from tests.llm.support import documents, made_up_words, prose, read_rows, with_odd_rows
 from tests.support import tuples
 
@@ -22,6 +25,56 @@ def junk(dice):
     ]
 
 
+def beliefs_by_plain_loop(rows):
+    """The probability that each row of votes is of a good text, by EM one row at a time."""
+
+    def accuracy(votes, weights, truth):
+        right = sum(weight for vote, weight in zip(votes, weights) if vote == truth)
+        cast = sum(weight for vote, weight in zip(votes, weights) if vote != ABSTAIN)
+        return (right + 0.7) / (cast + 1)
+
+    def likelihoods(weights, truth):
+        share = (sum(weights) + 1) / (len(rows) + 2)
+        accuracies = (accuracy(votes, weights, truth) for votes in zip(*rows))
+        chances = [{truth: right, -truth: 1 - right, ABSTAIN: 1} for right in accuracies]
+        return [share * prod(of[vote] for of, vote in zip(chances, row)) for row in rows]
+
+    beliefs = [0.2 ** row.count(BAD) for row in rows]
+    for _ in range(500):
+        if_good = likelihoods(beliefs, GOOD)
+        if_bad = likelihoods([1 - belief for belief in beliefs], BAD)
+        beliefs = [good / (good + bad) for good, bad in zip(if_good, if_bad)]
+    return beliefs
+
+
+def shape_of(byte):
+    char = "a" if byte >= 0x80 else chr(byte)
+    marks = (" \t", "\n\r", ".,;:", "!?", "'\"()-")
+    fits = [char.islower(), char.isupper(), char.isdigit(), *(char in some for some in marks)]
+    return fits.index(True) + 1 if any(fits) else 0
+
+
+def score_by_plain_loop(text, model):
+    data = (text or "").encode()
+    words, shapes = data.lower().split(), list(map(shape_of, data))
+    if not words:
+        return 0.0
+    hash_of = scramble(np.arange(1, 7 + 9**3, dtype=np.uint64)).tolist()
+    pairs = list(zip(words, words[1:])) or words
+    seen = Counter(pairs)
+    families = (
+        [xxh3_64_intdigest(word) % len(model.weights) for word in words],
+        [hash_of[min(seen[pair].bit_length() - 1, 5)] for pair in pairs],
+        [hash_of[6 + 81 * a + 9 * b + c] for a, b, c in zip(shapes, shapes[1:], shapes[2:])],
+    )
+    log_odds = model.bias + sum(
+        model.weights[feature % len(model.weights)] * sqrt(count / len(family))
+        for family in families
+        for feature, count in Counter(family).items()
+    )
+    return 1 / (1 + exp(-log_odds))
+
+
 @pytest.fixture(scope="module")
 def training_rows():
     dice = random.Random(16)
@@ -49,6 +102,22 @@ def test_label_model_recovers_accuracies_without_seeing_the_truth():
     assert np.mean((fitted.posterior(votes) > 0.5) == is_good) > by_majority + 0.02
 
 
+def test_label_model_equals_a_plain_loop_over_all_rows():
+    dice = np.random.default_rng(3)
+    truth = np.where(dice.random((300, 1)) < 0.7, GOOD, BAD)
+    votes = np.where(dice.random((300, 5)) < [0.95, 0.9, 0.85, 0.8, 0.6], truth, -truth)
+    votes *= dice.random(votes.shape) < [0.9, 0.9, 0.8, 0.5, 0]
+    fitted = LabelModel.fit(*np.unique(votes, axis=0, return_counts=True))
+    assert fitted.posterior(votes) == pytest.approx(beliefs_by_plain_loop(votes.tolist()), abs=1e-4)
+
+
+def test_scores_equal_a_plain_loop_over_each_text(spark, model, training_rows):
+    texts = [text for _, text in training_rows]
+    scored = score_quality(documents(spark, enumerate(texts)), model)
+    found = [score for _, score, _ in tuples(scored)]
+    assert found == pytest.approx([score_by_plain_loop(text, model) for text in texts], abs=1e-9)
+
+
 def test_each_kind_of_junk_meets_several_objections(spark):
     dice = random.Random(17)
     texts = [prose(dice, 100), "SHORT!!", *junk(dice)]
