@@ -36,6 +36,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
     No special token is added, but the string of one in a text gives its id. Each row is encoded on
     its own, so repeated rows and null ids pass through.
+    An empty table gives no rows, and no other column affects the result, whatever its name.
     """
     spark = docs.sparkSession
     codec = spark.sparkContext.broadcast(TrieCodec(tokenizer_path))

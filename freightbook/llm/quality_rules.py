@@ -50,6 +50,7 @@ def apply_quality_rules(docs: DataFrame, limits: Limits = Limits()) -> DataFrame
     3-word window that occurs twice) describe the text as given, and decide ``base_failed``.
     ``n_<rule>_lines`` and ``lost_chars`` tell what cleaning removed. A null or empty text measures
     zero and fails. Each row is judged alone, so repeated rows and null ids pass through.
+    An empty table gives no rows, and no other column affects the result, whatever its name.
     """
     measured = docs.select(
         "doc_id",

@@ -76,6 +76,7 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 
     Spans count code points from 0 and exclude their ``end``; those of different ``kind`` may
     overlap. A null or empty text has none. Rows with the same or a null id each get their own.
+    An empty table gives no rows, and no other column affects the result, whatever its name.
     """
     looked_up, admitted = _with_candidacy(docs, rules)
     return looked_up.select("doc_id", _spans(rules, admitted).alias("spans"))

@@ -65,6 +65,7 @@ def remove_repeats(
     judged on the input and never cross documents. A null, empty or short text loses nothing. Rows
     with the same id take nothing from each other, and a null id comes after all others.
     ``hot_anchor`` and ``block_bytes`` change only how the work is shared.
+    An empty table gives no rows, and no other column affects the result, whatever its name.
     """
     if window < 2:
         raise ValueError("A window has at least two bytes.")

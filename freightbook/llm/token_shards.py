@@ -53,6 +53,7 @@ def write_token_shards(
     A null or empty text is just the end id. Rows with the same id are all written, ordered by a
     hash of their texts, and null ids come last. A shard ends with the batch of documents that takes
     it past ``shard_tokens``. A folder that already holds a dataset raises ``FileExistsError``.
+    An empty table reads back as no rows, and no other column affects the result, whatever its name.
     """
     spark, folder = docs.sparkSession, absolute_location(folder)
     if Folder(spark, folder).exists(MANIFEST):
