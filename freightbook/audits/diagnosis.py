@@ -1,7 +1,8 @@
 """Every test of ingest and load, shown separately for each file.
 
 A run reports only the first test that a file fails. These views show all of them, so that a client
-can be told in one message everything that has to be fixed.
+can be told in one message everything that has to be fixed. Files may be of any size; ``chunks`` are
+those of a packed staged zone.
 """
 
 from datetime import datetime
@@ -11,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from freightbook.config import DEFAULT_FEED, Feed
 from freightbook.functions.dates import wall_clock
 from freightbook.functions.names import (
-    file_hash,
     has_denied_token,
     has_skipped_prefix,
     has_staged_suffix,
@@ -20,11 +20,10 @@ from freightbook.functions.names import (
 from freightbook.functions.sql import clock_literal, named
 from freightbook.functions.text import normalized_code
 from freightbook.operators.columns import computed_once
-from freightbook.operators.csv_files import HAS_CLEAR_COLUMNS, parse_files, positions, read_records
+from freightbook.operators.csv_files import parse_files, positions, read_records
 from freightbook.operators.facts import HAS_BAD_AMOUNT, LACKS_INVOICE_COLUMN
 from freightbook.operators.joins import flag
 from freightbook.operators.ledger import next_number
-from freightbook.operators.partitioning import spread
 from freightbook.operators.staged import (
     LACKS_ROUTING_COLUMN,
     look_up_staged,
@@ -32,8 +31,10 @@ from freightbook.operators.staged import (
     route_staged,
 )
 from freightbook.operators.uploads import HAS_RESERVED_COLUMN, screen_names
-from freightbook.schemas import AMOUNT_COLUMNS, FACT_COLUMNS
+from freightbook.schemas import AMOUNT_COLUMNS, FACT_COLUMNS, STAGED_COPY, UPLOAD
+from freightbook.sources.pieces import Pieces, of_first_record
 from freightbook.sources.snapshot import SNAPSHOT_CLOCK, Snapshot
+from freightbook.sources.zones import stored_chunks
 
 
 def upload_findings(
@@ -45,13 +46,15 @@ def upload_findings(
     feed: Feed = DEFAULT_FEED,
 ) -> DataFrame:
     """Per upload: the names that a run at ``clock`` would give it, and the result of each test."""
-    examined = parse_files(spread(uploads), feed.upload_encoding).select(
-        "file_path",
-        "recordcount",
-        "repeats_name",
-        "malformed",
-        *named(filehash=file_hash(), has_reserved_column=HAS_RESERVED_COLUMN),
+
+    def examine(files: DataFrame) -> DataFrame:
+        parsed = parse_files(files, feed.upload_encoding)
+        return parsed.select("*", *named(has_reserved_column=HAS_RESERVED_COLUMN))
+
+    examined = Pieces(uploads, UPLOAD, feed).per_file(
+        examine, hashed=True, has_reserved_column="bool_or(has_reserved_column)"
     )
+    examined = examined.drop(*uploads.drop("file_path").columns)
     screened = screen_names(uploads, registry, archive, ledger, feed)
     return screened.join(examined, "file_path").select(
         "file_path",
@@ -79,34 +82,56 @@ def staged_findings(
     ledger: DataFrame,
     facts: DataFrame,
     feed: Feed = DEFAULT_FEED,
+    chunks: DataFrame | None = None,
 ) -> DataFrame:
     """Per staged file: what its first record says, and the result of each test."""
     ledger_names = ledger.selectExpr("filename AS staged_name").distinct()
     loaded_numbers = facts.select("controlno").distinct()
-    routed = computed_once(route_staged(spread(staged)), amounts_at=positions(AMOUNT_COLUMNS))
-    examined = routed.select(
+    defects = "lacks_routing_column", "lacks_invoice_column", "has_bad_amount"
+    found = Pieces(staged, STAGED_COPY, feed, chunks).per_file(
+        _examine_staged,
+        **{name: f"bool_or({name})" for name in defects},
+        **{name: of_first_record(name) for name in ("controlno", "childid", "carrier_text")},
+    )
+    examined = found.select(
         "staged_name",
         *named(has_suffix=has_staged_suffix(feed), has_denied_token=has_denied_token(feed)),
         "repeats_name",
         "malformed",
-        *named(
-            lacks_routing_column=LACKS_ROUTING_COLUMN, lacks_invoice_column=LACKS_INVOICE_COLUMN
-        ),
+        "lacks_routing_column",
+        "lacks_invoice_column",
         "recordcount",
         "controlno",
         "childid",
-        *named(carrier=normalized_code("nullif(carrier_text, '')"), has_bad_amount=HAS_BAD_AMOUNT),
+        *named(carrier=normalized_code("nullif(carrier_text, '')")),
+        "has_bad_amount",
     )
     return look_up_staged(flag(examined, ledger_names, "in_ledger"), registry, loaded_numbers)
 
 
-def staged_records(staged: DataFrame) -> DataFrame:
+def _examine_staged(staged: DataFrame) -> DataFrame:
+    return computed_once(route_staged(staged), amounts_at=positions(AMOUNT_COLUMNS)).select(
+        "*",
+        *named(
+            lacks_routing_column=LACKS_ROUTING_COLUMN,
+            lacks_invoice_column=LACKS_INVOICE_COLUMN,
+            has_bad_amount=HAS_BAD_AMOUNT,
+        ),
+    )
+
+
+def staged_records(
+    staged: DataFrame, feed: Feed = DEFAULT_FEED, chunks: DataFrame | None = None
+) -> DataFrame:
     """The records of staged files of any layout as one table of uncleaned text.
 
     Files that are malformed or repeat a header name give no rows.
     """
-    parsed = parse_staged(spread(staged))
-    return read_records(parsed, ["staged_name"], [*FACT_COLUMNS, "carrier"], HAS_CLEAR_COLUMNS)
+    columns = [*FACT_COLUMNS, "carrier"]
+    parsed = Pieces(staged, STAGED_COPY, feed, chunks).parsed(parse_staged)
+    return read_records(parsed, ["staged_name", "earlier"], columns, only_if="clear").selectExpr(
+        "staged_name", "earlier + record_no AS record_no", *columns
+    )
 
 
 def diagnose_uploads(spark: SparkSession, snapshot_dir: str) -> DataFrame:
@@ -120,12 +145,14 @@ def diagnose_uploads(spark: SparkSession, snapshot_dir: str) -> DataFrame:
 def diagnose_staged_files(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """All that the load finds right or wrong with each staged file."""
     snapshot = Snapshot(spark, snapshot_dir)
-    return staged_findings(snapshot.staged, snapshot.registry, snapshot.ledger, snapshot.facts)
+    held = snapshot.staged, snapshot.registry, snapshot.ledger, snapshot.facts
+    return staged_findings(*held, chunks=stored_chunks(snapshot.chunks, STAGED_COPY))
 
 
 def read_staged_csv(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """The staged records as the load reads them, to find the value behind a refusal."""
-    return staged_records(Snapshot(spark, snapshot_dir).staged)
+    snapshot = Snapshot(spark, snapshot_dir)
+    return staged_records(snapshot.staged, chunks=stored_chunks(snapshot.chunks, STAGED_COPY))
 
 
 def next_control_number(spark: SparkSession, snapshot_dir: str) -> DataFrame:

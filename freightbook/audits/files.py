@@ -1,4 +1,7 @@
-"""What uploads and archived originals hold: their records, encoding, defects and changes."""
+"""What uploads and archived originals hold: their records, encoding, defects and changes.
+
+Files may be of any size: many tasks share a large one.
+"""
 
 from functools import partial
 
@@ -6,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from freightbook.config import DEFAULT_FEED, Feed
 from freightbook.functions import csv_text
-from freightbook.functions.names import file_hash, raw_name
+from freightbook.functions.names import raw_name
 from freightbook.functions.sql import first_that_applies, named
 from freightbook.functions.text import fingerprint
 from freightbook.operators.columns import computed_once
@@ -17,11 +20,12 @@ from freightbook.operators.csv_files import (
     record_lines,
 )
 from freightbook.operators.ledger import ledger_entries
-from freightbook.operators.originals import describe_originals, records_of_chunks
+from freightbook.operators.originals import describe_originals, original_parser, records_of_chunks
 from freightbook.operators.partitioning import spread
 from freightbook.schemas import INVOICE_COLUMNS, ORIGINAL, UPLOAD
-from freightbook.sources.contents import FileSource, with_content
+from freightbook.sources.contents import FileSource
 from freightbook.sources.folders import ADDRESS
+from freightbook.sources.pieces import Pieces
 from freightbook.sources.scratch import materialize
 from freightbook.sources.snapshot import Snapshot
 from freightbook.sources.zones import stored_chunks
@@ -48,50 +52,71 @@ def invoice_records(uploads: DataFrame, feed: Feed = DEFAULT_FEED) -> DataFrame:
     return records.unionByName(records_of_chunks(chunks, "file_path", feed))
 
 
-def detect_encodings(uploads: DataFrame) -> DataFrame:
-    """Each upload's real encoding, and how many characters a Latin-1 read would garble."""
-    # Read as Latin-1, each byte of 128 or more becomes two bytes of UTF-8.
-    measured = uploads.select(
-        "file_path",
-        *named(
-            size_bytes="bigint(length(content))",
-            high_bytes="bigint(octet_length(decode(content, 'ISO-8859-1')) - length(content))",
-            has_mark=f"startswith(content, {csv_text.BYTE_ORDER_MARK})",
-            as_utf8="try_validate_utf8(CAST(content AS STRING))",
-        ),
+def detect_encodings(uploads: DataFrame, feed: Feed = DEFAULT_FEED) -> DataFrame:
+    """Each upload's real encoding, and how many characters a Latin-1 read would garble.
+
+    All of that is null for a real file that has gone or changed since it was listed.
+    """
+    counts = "size_bytes", "high_bytes", "characters"
+    sums = {name: f"if(count({name}) = count(*), sum({name}), NULL)" for name in counts}
+    measured = Pieces(uploads, UPLOAD, feed).byte_totals(
+        _measure_bytes, has_mark="bool_or(has_mark)", **sums
     )
     encoding = first_that_applies(
         empty="size_bytes = 0",
         ascii="high_bytes = 0",
-        latin1="as_utf8 IS NULL",
+        latin1="characters IS NULL",
         utf8_bom="has_mark",
         otherwise="utf8",
     )
-    beyond_ascii = "length(as_utf8) - (size_bytes - high_bytes) - int(has_mark)"
-    return measured.select(
+    beyond_ascii = "coalesce(characters - (size_bytes - high_bytes) - int(has_mark), 0)"
+    return measured.selectExpr(
         "file_path",
         "size_bytes",
         "high_bytes",
-        *named(encoding=encoding, garbled_chars=f"coalesce({beyond_ascii}, 0)"),
+        f"nvl2(size_bytes, {encoding}, NULL) AS encoding",
+        f"nvl2(size_bytes, {beyond_ascii}, NULL) AS garbled_chars",
+    )
+
+
+def _measure_bytes(stretches: DataFrame) -> DataFrame:
+    """``characters`` is null unless the bytes are UTF-8."""
+    # Read as Latin-1, each byte of 128 or more becomes two bytes of UTF-8.
+    return stretches.select(
+        "*",
+        *named(
+            size_bytes="bigint(length(content))",
+            high_bytes="bigint(octet_length(decode(content, 'ISO-8859-1')) - length(content))",
+            has_mark=f"is_first AND startswith(content, {csv_text.BYTE_ORDER_MARK})",
+            characters="bigint(length(try_validate_utf8(CAST(content AS STRING))))",
+        ),
     )
 
 
 def find_ragged_records(uploads: DataFrame, feed: Feed = DEFAULT_FEED) -> DataFrame:
-    """Every record that is cut off inside quotes, or longer or shorter than its header."""
-    parsed = parse_files(spread(uploads), feed.upload_encoding)
+    """Every record that is cut off inside quotes, or longer or shorter than its header.
+
+    The chunk around a record that is too long to be read counts as one ``unreadable`` record.
+    """
+    parsed = Pieces(uploads, UPLOAD, feed).parsed(original_parser(feed))
     sized = parsed.selectExpr("*", "size(names) AS header_fields")
     records = computed_once(
-        record_lines(sized, ["file_path", "header_fields"]),
-        record_fields=csv_text.field_count("line"),
+        record_lines(sized, ["file_path", "header_fields", "earlier", "is_unread"]),
+        record_fields=f"if(is_unread, NULL, {csv_text.field_count('line')})",
         is_open=csv_text.has_open_quote("line"),
     )
     problem = first_that_applies(
+        unreadable="is_unread",
         open_quote="is_open",
         too_long="record_fields > header_fields",
         too_short="record_fields < header_fields",
     )
-    return records.select(
-        "file_path", "record_no", "header_fields", "record_fields", *named(problem=problem)
+    return records.selectExpr(
+        "file_path",
+        "earlier + record_no AS record_no",
+        "header_fields",
+        "record_fields",
+        f"{problem} AS problem",
     ).where("problem IS NOT NULL")
 
 
@@ -138,28 +163,30 @@ def verify_archive(
 
 
 def diff_against_archive(
-    uploads: DataFrame, archive: DataFrame, feed: Feed = DEFAULT_FEED
+    uploads: DataFrame,
+    archive: DataFrame,
+    feed: Feed = DEFAULT_FEED,
+    chunks: DataFrame | None = None,
 ) -> DataFrame:
     """The records kept, added and removed in each upload that differs from its archived version.
 
     Only the invoice columns count, and repeated records count each time. Hashes find the changed
-    files, so only their bytes are brought together.
+    files, so only their bytes are parsed. ``chunks`` are those of a packed archive.
     """
-    archived_hashes = archive.select("raw_name", *named(archived_hash=file_hash()))
+    archived = FileSource(archive, ORIGINAL, feed, chunks).hashes()
     changed = (
-        uploads.select("file_path", *named(raw_name=raw_name(), upload_hash=file_hash()))
-        .join(archived_hashes, "raw_name")
-        .where("upload_hash != archived_hash")
+        uploads.select("file_path", *named(raw_name=raw_name()))
+        .join(FileSource(uploads, UPLOAD, feed).hashes(), "file_path")
+        .join(archived.selectExpr("raw_name", "filehash AS archived_hash"), "raw_name")
+        .where("filehash != archived_hash")
         .select("file_path", "raw_name")
     )
     changed = materialize(changed, "overwritten")
-    new = with_content(changed, uploads, "file_path").selectExpr("*", "true AS is_new")
-    old = with_content(changed, archive, "raw_name").selectExpr("*", "false AS is_new")
-    versions = parse_files(new.unionByName(old), feed.upload_encoding)
-    versions = materialize(
-        versions.select("file_path", "is_new", "lines", "names", *named(clear=HAS_CLEAR_COLUMNS)),
-        "versions",
-    )
+    parse = original_parser(feed)
+    new = Pieces(uploads, UPLOAD, feed, wanted=changed).parsed(parse)
+    old = Pieces(archive, ORIGINAL, feed, chunks, wanted=changed).parsed(parse)
+    versions = new.selectExpr("*", "true AS is_new").union(old.selectExpr("*", "false AS is_new"))
+    versions = materialize(versions, "versions")
 
     counts = {
         "records_kept": "sum(least(before, after))",
@@ -210,4 +237,5 @@ def archive_integrity_audit(spark: SparkSession, snapshot_dir: str) -> DataFrame
 def corrected_file_diff(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """What changed in the uploads that a client overwrote after they were archived."""
     snapshot = Snapshot(spark, snapshot_dir)
-    return diff_against_archive(snapshot.uploads, snapshot.archive)
+    chunks = stored_chunks(snapshot.chunks, ORIGINAL)
+    return diff_against_archive(snapshot.uploads, snapshot.archive, chunks=chunks)

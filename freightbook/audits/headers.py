@@ -1,4 +1,7 @@
-"""What is wrong with, or has changed in, the header lines that clients send."""
+"""What is wrong with, or has changed in, the header lines that clients send.
+
+Of a large file, only the header is read.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,16 +10,21 @@ from freightbook.functions.sql import named, text_list
 from freightbook.operators.csv_files import absent_names, parse_headers
 from freightbook.operators.ordering import with_history
 from freightbook.operators.staged import HEADER_RENAMES
-from freightbook.schemas import INVOICE_COLUMNS, ROUTING_COLUMNS
+from freightbook.schemas import INVOICE_COLUMNS, ROUTING_COLUMNS, STAGED_COPY, UPLOAD
+from freightbook.sources.pieces import Pieces
 from freightbook.sources.scratch import materialize
 from freightbook.sources.snapshot import Snapshot
+from freightbook.sources.zones import stored_chunks
 
 
-def describe_headers(staged: DataFrame) -> DataFrame:
+def describe_headers(
+    staged: DataFrame, feed: Feed = DEFAULT_FEED, chunks: DataFrame | None = None
+) -> DataFrame:
     """Per staged file: the columns detected, and those that are missing, extra or repeated."""
     expected = f"array({text_list(ROUTING_COLUMNS + INVOICE_COLUMNS)})"
     later_mentions = "filter(names, (name, at) -> array_position(names, name) <= at)"
-    return parse_headers(staged, STAGED_ENCODING, HEADER_RENAMES).select(
+    headers = Pieces(staged, STAGED_COPY, feed, chunks).headers()
+    return parse_headers(headers, STAGED_ENCODING, HEADER_RENAMES).select(
         "staged_name",
         *named(
             column_count="size(names)",
@@ -32,7 +40,7 @@ def describe_headers(staged: DataFrame) -> DataFrame:
 def find_layout_changes(uploads: DataFrame, feed: Feed = DEFAULT_FEED) -> DataFrame:
     """The uploads whose columns differ, in name or order, from the client's previous upload."""
     layouts = (
-        parse_headers(uploads, feed.upload_encoding)
+        parse_headers(Pieces(uploads, UPLOAD, feed).headers(), feed.upload_encoding)
         .where("size(names) > 0")
         .select("file_path", "client_name", "modified_at", "file_name", "names")
     )
@@ -69,7 +77,7 @@ def suggest_header_names(
     candidates = f"transform(array({known}), name -> {candidate})"
     nearest = f"array_min(filter({candidates}, candidate -> candidate.distance <= {max_edits}))"
     return (
-        parse_headers(uploads, feed.upload_encoding)
+        parse_headers(Pieces(uploads, UPLOAD, feed).headers(), feed.upload_encoding)
         .select("*", *named(header_name=f"explode(array_except(names, array('', {known})))"))
         .groupBy("client_name", "header_name")
         .agg(*named(files="count(*)", first_seen="min(modified_at)"))
@@ -84,7 +92,8 @@ def _listed(names: str) -> str:
 
 def staged_header_report(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """The columns of each staged file, so that a file refused for its header can be fixed."""
-    return describe_headers(Snapshot(spark, snapshot_dir).staged)
+    snapshot = Snapshot(spark, snapshot_dir)
+    return describe_headers(snapshot.staged, chunks=stored_chunks(snapshot.chunks, STAGED_COPY))
 
 
 def header_drift(spark: SparkSession, snapshot_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from freightbook.config import DEFAULT_FEED, Feed
 from freightbook.functions.amounts import exact_sum, or_no_money
 from freightbook.functions.names import raw_name_parts, staged_name_parts
 from freightbook.functions.sql import first_that_applies, named
@@ -14,10 +15,12 @@ from freightbook.operators.facts import batch_totals
 from freightbook.operators.joins import attach, flag
 from freightbook.operators.ledger import client_ids, client_prefixes, ledger_entries
 from freightbook.operators.ordering import running_count
-from freightbook.operators.partitioning import spread
 from freightbook.operators.staged import stamped_numbers
+from freightbook.schemas import STAGED_COPY
+from freightbook.sources.pieces import Pieces
 from freightbook.sources.scratch import materialize
 from freightbook.sources.snapshot import Snapshot
+from freightbook.sources.zones import stored_chunks
 
 
 def reconcile_batches(ledger: DataFrame, facts: DataFrame) -> DataFrame:
@@ -122,9 +125,16 @@ def find_number_gaps(ledger: DataFrame, facts: DataFrame) -> DataFrame:
     )
 
 
-def check_stamped_numbers(staged: DataFrame, ledger: DataFrame, registry: DataFrame) -> DataFrame:
+def check_stamped_numbers(
+    staged: DataFrame,
+    ledger: DataFrame,
+    registry: DataFrame,
+    feed: Feed = DEFAULT_FEED,
+    chunks: DataFrame | None = None,
+) -> DataFrame:
     """Each staged file's stamped number beside the number that the ledger gave that file."""
-    stamped = stamped_numbers(spread(staged)).where("controlno IS NOT NULL")
+    copies = Pieces(staged, STAGED_COPY, feed, chunks)
+    stamped = stamped_numbers(copies).where("controlno IS NOT NULL")
     stamped = materialize(stamped.select("staged_name", "controlno"), "stamped-numbers")
     numbers = (
         stamped.groupBy("controlno")
@@ -204,7 +214,8 @@ def control_number_gaps(spark: SparkSession, snapshot_dir: str) -> DataFrame:
 def control_number_conflicts(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Staged files with another file's number or none, before the load drops one of them."""
     snapshot = Snapshot(spark, snapshot_dir)
-    return check_stamped_numbers(snapshot.staged, snapshot.ledger, snapshot.registry)
+    chunks = stored_chunks(snapshot.chunks, STAGED_COPY)
+    return check_stamped_numbers(snapshot.staged, snapshot.ledger, snapshot.registry, chunks=chunks)
 
 
 def foreign_rows_audit(spark: SparkSession, snapshot_dir: str) -> DataFrame:

@@ -25,6 +25,7 @@ from freightbook.plans.repairs import (
 )
 from freightbook.plans.restore import restore_entries
 from freightbook.plans.run import RUN_LOG, refusals, run_feed
+from freightbook.schemas import STAGED_COPY
 from freightbook.session import build_session
 from freightbook.sources.file_list import publish_file_list
 from freightbook.sources.folders import ADDRESS, absolute_location, check_locations
@@ -44,6 +45,7 @@ from freightbook.sources.stores import (
     read_uploads,
 )
 from freightbook.sources.table import Table
+from freightbook.sources.zones import stored_chunks
 from freightbook.streaming.arrivals import stream_uploads
 from freightbook.streaming.stages import FeedStream
 
@@ -146,7 +148,8 @@ class Commands:
     def prune(self) -> None:
         """Take the safely loaded files out of the staged zone."""
         stores = self._stores("staged")
-        verdicts = prune_loaded(stores.staged, stores.ledger.read(), stores.facts.read())
+        chunks = stored_chunks(stores.chunks, STAGED_COPY)
+        verdicts = prune_loaded(stores.staged, stores.ledger.read(), stores.facts.read(), chunks)
         _print_counts("prune", verdicts.selectExpr("if(removed, 'removed', 'kept') AS status"))
 
     def compact(self) -> None:

@@ -56,18 +56,14 @@ def split_at_records(files: DataFrame, range_bytes: int) -> DataFrame:
     """
     longest = LONGEST_RECORD_BYTES + range_bytes
 
-    def find_bodies(extents: pa.Array) -> pa.Array:
-        return pa.array([_header_end(whole, longest) for whole in extents.to_pylist()], pa.int64())
-
     def cut(ranges: pa.Table) -> pa.Table:
         return _cut(ranges, longest)
 
-    headed = dealt_out(files).withColumn("body", F.arrow_udf(find_bodies, "bigint")("extent"))
     starts = f"explode(sequence(body, greatest(body, extent.size_bytes - 1), {range_bytes}))"
     stretch = f"""struct(extent.location, extent.path, start,
         least(extent.size_bytes - start, {range_bytes}) AS size_bytes, extent.modified_at)"""
     ranges = (
-        materialize(headed, "file-bodies")
+        _with_bodies(files, longest)
         .select("name", "extent", *named(start=starts))
         .select("name", "start", *named(extent=stretch))
     )
@@ -77,6 +73,13 @@ def split_at_records(files: DataFrame, range_bytes: int) -> DataFrame:
     return materialize(by_file(scanned).applyInArrow(cut, columns), "chunks")
 
 
+def header_chunks(files: DataFrame) -> DataFrame:
+    """``name`` and the ``extent`` of just the header of such files. Their records are not read."""
+    header = f"""struct(extent.location, extent.path, extent.start,
+        least(body, {LONGEST_RECORD_BYTES}) AS size_bytes, extent.modified_at)"""
+    return _with_bodies(files, LONGEST_RECORD_BYTES).select("name", *named(extent=header))
+
+
 def as_pieces(chunks: DataFrame, key: str) -> DataFrame:
     """Stored chunks with their ``name`` as ``key``, and as ``content`` a CSV file of their records.
 
@@ -133,6 +136,16 @@ def _ends_in_quotes(text: bytes) -> bool:
     return toggles_since_outside % 2 == 1
 
 
+def _with_bodies(files: DataFrame, longest: int) -> DataFrame:
+    """The files, stored with the offset of their ``body``."""
+
+    def find_bodies(extents: pa.Array) -> pa.Array:
+        return pa.array([_header_end(whole, longest) for whole in extents.to_pylist()], pa.int64())
+
+    headed = dealt_out(files).withColumn("body", F.arrow_udf(find_bodies, "bigint")("extent"))
+    return materialize(headed, "file-bodies")
+
+
 def _header_end(whole: dict, longest: int) -> int:
     """Where the records begin. Without an end in reach, the whole file counts as its header."""
     size_bytes, reach = whole["size_bytes"], 1 << 12

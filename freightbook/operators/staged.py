@@ -17,6 +17,7 @@ from freightbook.operators.facts import LACKS_INVOICE_COLUMN, conform
 from freightbook.operators.joins import attach, flag
 from freightbook.operators.ledger import client_ids
 from freightbook.schemas import AMOUNT_COLUMNS, FACT_COLUMNS, ROUTING_COLUMNS
+from freightbook.sources.pieces import IS_BROKEN, Pieces, of_first_record
 
 # Ingest stamps a ``clientid``, which the fact table calls ``childid``.
 HEADER_RENAMES = {"clientid": "childid"}
@@ -148,16 +149,18 @@ def facts_of_staged(staged: DataFrame, deal_out: bool = False) -> DataFrame:
     return conform(records, readable_key("controlno"), readable_key("childid"), ["staged_name"])
 
 
-def stamped_numbers(staged: DataFrame) -> DataFrame:
+def stamped_numbers(staged: Pieces) -> DataFrame:
     """``staged_name``, ``size_bytes``, ``recordcount`` and the first record's ``controlno``.
 
     The number is null if it is unreadable, its column is absent or repeated, or the file malformed.
     """
+    number = f"if({IS_BROKEN}, NULL, {of_first_record('controlno')})"
+    return staged.per_file(_with_stamped_number, controlno=number).select(
+        "staged_name", "controlno", "recordcount", "size_bytes"
+    )
+
+
+def _with_stamped_number(staged: DataFrame) -> DataFrame:
     parsed = computed_once(parse_staged(staged), number_text=first_value("controlno"))
     trusted = "size(filter(names, name -> name = 'controlno')) = 1 AND NOT malformed"
-    numbered = computed_once(
-        parsed, controlno=f"if({trusted}, {readable_key('number_text')}, NULL)"
-    )
-    return numbered.selectExpr(
-        "staged_name", "controlno", "recordcount", "bigint(length(content)) AS size_bytes"
-    )
+    return computed_once(parsed, controlno=f"if({trusted}, {readable_key('number_text')}, NULL)")

@@ -13,15 +13,15 @@ from freightbook.operators.checked_originals import CheckedOriginals
 from freightbook.operators.facts import batch_totals, with_batch_totals
 from freightbook.operators.joins import attach, having_key
 from freightbook.operators.ledger import ledger_entries
-from freightbook.operators.partitioning import spread
 from freightbook.operators.staged import stamped_numbers
-from freightbook.schemas import ORIGINAL, UPLOAD
+from freightbook.schemas import ORIGINAL, STAGED_COPY, UPLOAD
 from freightbook.sources.contents import FileSource
+from freightbook.sources.pieces import Pieces
 from freightbook.sources.scratch import materialize
 from freightbook.sources.snapshot import Snapshot
 from freightbook.sources.stores import Stores, loaded_numbers
 from freightbook.sources.table import Table
-from freightbook.sources.zones import open_zone
+from freightbook.sources.zones import open_zone, stored_chunks
 
 
 def reload_corrections(
@@ -128,16 +128,20 @@ def purge_copies(ledger: DataFrame, facts: Table, purged: Table) -> DataFrame:
     )
 
 
-def prune_loaded(staged: Table, ledger: DataFrame, facts: DataFrame) -> DataFrame:
+def prune_loaded(
+    staged: Table, ledger: DataFrame, facts: DataFrame, chunks: DataFrame | None = None
+) -> DataFrame:
     """Take out of the staged zone each file that is provably loaded in full under its own number.
 
     Returns ``staged_name``, ``controlno``, ``removed`` and ``size_bytes`` of every staged file.
+    ``chunks`` are those of the zone's large files.
     """
     loaded = ledger.join(batch_totals(facts), "controlno").select(
         "controlno", "filename", "fact_rows"
     )
     is_safe = "endswith(staged_name, concat('_', filename)) AND fact_rows = recordcount"
-    verdicts = attach(stamped_numbers(spread(staged.read())), loaded, ["controlno"]).selectExpr(
+    stamped = stamped_numbers(Pieces(staged.read(), STAGED_COPY, stored_chunks=chunks))
+    verdicts = attach(stamped, loaded, ["controlno"]).selectExpr(
         "staged_name", "controlno", f"coalesce({is_safe}, false) AS removed", "size_bytes"
     )
     verdicts = materialize(verdicts, "prune-verdicts")
@@ -186,4 +190,5 @@ def purge_duplicate_batches(spark: SparkSession, snapshot_dir: str) -> DataFrame
 def prune_staged_zone(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Clear the staged zone of safely loaded files, so that later loads stop reading them."""
     snapshot = Snapshot(spark, snapshot_dir)
-    return prune_loaded(snapshot.stores("staged").staged, snapshot.ledger, snapshot.facts)
+    chunks = stored_chunks(snapshot.chunks, STAGED_COPY)
+    return prune_loaded(snapshot.stores("staged").staged, snapshot.ledger, snapshot.facts, chunks)

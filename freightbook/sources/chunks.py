@@ -76,6 +76,27 @@ def with_bytes(rows: DataFrame, extents: str = "array(extent)") -> DataFrame:
     return wanted.mapInArrow(_read_chunks, f"{others.schema.toDDL()}, content binary")
 
 
+def character_ranges(files: DataFrame, range_bytes: int) -> DataFrame:
+    """``name``, ``is_first`` and ``content`` of the ranges of files with one ``extent`` each.
+
+    Every cut moves past the up to three bytes that can continue a UTF-8 character. So a file is
+    valid UTF-8 exactly if all its ranges are.
+    """
+
+    def continuing(offset: int) -> str:
+        following = f"hex(substr(content, {offset + 1}, 3))"
+        return f"length(regexp_extract({following}, '^(?:[89AB].)*', 0)) div 2"
+
+    starts = f"explode(sequence(0L, extent.size_bytes - 1, {range_bytes}))"
+    stretch = f"""struct(extent.location, extent.path, start,
+        least(extent.size_bytes - start, {range_bytes + 3}) AS size_bytes, extent.modified_at)"""
+    ranges = files.select("name", "extent", *named(start=starts))
+    read = with_bytes(ranges.select("name", *named(is_first="start = 0", extent=stretch)))
+    skipped = f"if(is_first, 0, {continuing(0)})"
+    own = f"substr(content, {skipped} + 1, {range_bytes} + {continuing(range_bytes)} - {skipped})"
+    return read.select("name", "is_first", *named(content=own))
+
+
 def write_chunks(rows: DataFrame, location: str) -> DataFrame:
     """Put an ``extent`` in place of ``content``, which goes to a new file under ``location``.
 

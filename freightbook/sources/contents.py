@@ -137,14 +137,16 @@ class FileSource:
         """The stored chunk rows of the chosen large files; null if there are none."""
         if not choice.large:
             return None
-        large = choice.rows.where(_IS_LARGE).selectExpr(f"{self.key} AS name", f"{ORIGIN}.*")
-        large = large.distinct()
-        if not self.is_real:
-            wanted = large.selectExpr("name", "modified_at AS stored_at")
-            return materialize(having_key(self._stored_chunks, wanted).drop("stored_at"), "chunks")
+        if self.is_real:
+            return split_at_records(self.extents(choice), self._chunk_bytes)
+        wanted = self._large(choice).selectExpr("name", "modified_at AS stored_at")
+        return materialize(having_key(self._stored_chunks, wanted).drop("stored_at"), "chunks")
+
+    def extents(self, choice: Choice) -> DataFrame:
+        """The ``name`` of each chosen large real file, and one ``extent`` for all its bytes."""
         at = f"place.{ADDRESS}"
         whole = f"struct({at}.location, {at}.path, 0L AS start, size_bytes, modified_at)"
-        return split_at_records(large.select("name", *named(extent=whole)), self._chunk_bytes)
+        return self._large(choice).select("name", *named(extent=whole))
 
     def examine(
         self,
@@ -168,6 +170,10 @@ class FileSource:
             large = large.join(hashes, self.key)
         return found.unionByName(large, allowMissingColumns=True)
 
+    def _large(self, choice: Choice) -> DataFrame:
+        large = choice.rows.where(_IS_LARGE)
+        return large.selectExpr(f"{self.key} AS name", f"{ORIGIN}.*").distinct()
+
     def _place(self) -> Column:
         if self.is_real:
             return F.struct(*named(data_file="string(NULL)"), ADDRESS)

@@ -18,6 +18,7 @@ from freightbook.sources.chunks import assemble, write_chunks
 from freightbook.sources.conflicts import despite_conflicts
 from freightbook.sources.contents import FileSource
 from freightbook.sources.folders import FolderZone
+from freightbook.sources.pieces import Pieces
 from freightbook.sources.scratch import materialize, scratch_path
 from freightbook.sources.stores import Store, Stores
 from freightbook.sources.table import Table
@@ -31,6 +32,14 @@ def open_zone(stores: Stores, kind: FileKind, feed: Feed = DEFAULT_FEED) -> File
     return FileSource(objects, kind, feed, stored_chunks(stores.chunks, kind))
 
 
+def zone_pieces(
+    stores: Stores, kind: FileKind, feed: Feed = DEFAULT_FEED, wanted: DataFrame | None = None
+) -> Pieces:
+    """The same objects, or just the ``wanted`` ones, for jobs that read them without loading."""
+    objects = getattr(stores, kind.store).read()
+    return Pieces(objects, kind, feed, stored_chunks(stores.chunks, kind), wanted)
+
+
 def stored_chunks(chunks: Table, kind: FileKind) -> DataFrame | None:
     """The chunk rows of a packed zone's large objects, with the time each was ``stored_at``.
 
