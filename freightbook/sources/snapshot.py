@@ -9,7 +9,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from freightbook.schemas import PARSED_LINES
+from freightbook.config import DEFAULT_FEED, Feed
+from freightbook.schemas import ORIGINAL, PARSED_LINES, STAGED_COPY
 from freightbook.sources.filesystem import Folder
 from freightbook.sources.scratch import scratch_path
 from freightbook.sources.stores import (
@@ -21,22 +22,25 @@ from freightbook.sources.stores import (
     read_uploads,
 )
 from freightbook.sources.table import Table
+from freightbook.sources.zones import pack_zone
 
 # The run clock, in UTC, of jobs that run on a snapshot. It is fixed so that their results repeat.
 SNAPSHOT_CLOCK = datetime(2025, 6, 1, 12)
 
 # The stores that only serve others, and are kept with any of those.
 _GOES_WITH = {"purged": {"facts"}, "inspections": {"staged"}, "chunks": {"staged", "archive"}}
+_ZONES = {kind.store: kind for kind in (STAGED_COPY, ORIGINAL)}
 
 
 class Snapshot:
     """The tables of the feed in ``folder``, each as it is when it is first asked for."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, feed: Feed = DEFAULT_FEED):
         if not Folder(spark, folder).exists("."):
             raise FileNotFoundError(folder)
         self.spark = spark
         self.folder = folder
+        self._feed = feed
 
     @cached_property
     def registry(self) -> DataFrame:
@@ -73,19 +77,31 @@ class Snapshot:
     def stores(self, *kept: str, root: str | None = None) -> Stores[Table]:
         """Scratch stores. Those named in ``kept`` start from the feed's, the others empty.
 
-        A store that is not a Parquet table is copied first. Opening the same ``root`` again gives
-        the same stores, as another process would see them.
+        A store that is not a Parquet table is copied first, its large files in chunks. Opening the
+        same ``root`` again gives the same stores, as another process would see them.
         """
         root = root or scratch_path(self.spark, "stores")
+        starts = self._as_tables(
+            [store for store in TABLES if not _GOES_WITH.get(store, {store}).isdisjoint(kept)]
+        )
 
         def table(store: str) -> Table:
-            if _GOES_WITH.get(store, {store}).isdisjoint(kept):
-                return open_table(self.spark, root, store)
-            source = open_store(self.spark, self.folder, store)
-            if not isinstance(source, Table):
-                copies = scratch_path(self.spark, "copies")
-                rows, source = source.read(), open_table(self.spark, copies, store)
-                source.append(rows)
-            return source.branch(f"{root}/{store}")
+            if store in starts:
+                return starts[store].branch(f"{root}/{store}")
+            return open_table(self.spark, root, store)
 
         return Stores(**{store: table(store) for store in TABLES})
+
+    def _as_tables(self, stores: list[str]) -> dict[str, Table]:
+        tables = {store: open_store(self.spark, self.folder, store) for store in stores}
+        for store in stores:
+            if isinstance(source := tables[store], Table):
+                continue
+            copies = scratch_path(self.spark, "copies")
+            tables[store] = open_table(self.spark, copies, store)
+            if store in _ZONES:
+                tables["chunks"] = tables["chunks"].branch(f"{copies}/chunks")
+                pack_zone(source, _ZONES[store], tables[store], tables["chunks"], self._feed)
+            else:
+                tables[store].append(source.read())
+        return tables

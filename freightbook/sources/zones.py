@@ -14,9 +14,9 @@ from freightbook.config import DEFAULT_FEED, Feed
 from freightbook.functions.sql import named, text_literal
 from freightbook.operators.joins import having_key, lacking_key
 from freightbook.schemas import FileKind
-from freightbook.sources.chunks import assemble, write_chunks
+from freightbook.sources.chunks import assemble, with_bytes, write_chunks
 from freightbook.sources.conflicts import despite_conflicts
-from freightbook.sources.contents import FileSource
+from freightbook.sources.contents import ORIGIN, FileSource
 from freightbook.sources.folders import FolderZone
 from freightbook.sources.pieces import Pieces
 from freightbook.sources.scratch import materialize, scratch_path
@@ -24,6 +24,7 @@ from freightbook.sources.stores import Store, Stores
 from freightbook.sources.table import Table
 
 _CHUNK_FILES = "files"
+_OR_FAIL = "coalesce(content, binary(raise_error(concat('A chunk has gone: ', name))))"
 
 
 def open_zone(stores: Stores, kind: FileKind, feed: Feed = DEFAULT_FEED) -> FileSource:
@@ -73,8 +74,7 @@ def write_objects(
     """
     zone = getattr(stores, kind.store)
     if chunks is not None:
-        is_there = "coalesce(content, binary(raise_error(concat('A chunk has gone: ', name))))"
-        chunks = chunks.select("name", "chunk_no", *named(content=is_there))
+        chunks = chunks.select("name", "chunk_no", *named(content=_OR_FAIL))
     if isinstance(zone, FolderZone):
         if chunks is not None:
             drafts = write_chunks(chunks, scratch_path(zone.spark, "chunk-files"))
@@ -83,12 +83,36 @@ def write_objects(
         return zone.append(objects)
     if chunks is not None:
         labels = named(zone=text_literal(kind.store), stored_at=now)
-        written = write_chunks(chunks, quote(f"{stores.chunks.uri}/{_CHUNK_FILES}", safe=":/@"))
+        written = write_chunks(chunks, _chunk_folder(stores.chunks))
         listed = written.select("name", "chunk_no", "extent.path", "extent.size_bytes", *labels)
         append_absent(stores.chunks, listed, names.select(F.col(kind.name).alias("name"), *labels))
     append_absent(zone, objects.select("*", *named(**{kind.time: now})), names, absent_at)
 
 
+def pack_zone(
+    zone: FolderZone, kind: FileKind, objects: Table, chunks: Table, feed: Feed = DEFAULT_FEED
+) -> None:
+    """Copy the objects of a folder zone, with their times, to the two tables of a packed one.
+
+    A chunk that is too long to be read is copied as an open quote, so that its file stays unsound.
+    """
+    source = FileSource(zone.read(), kind, feed)
+    listed, time = source.everything(), f"{ORIGIN}.modified_at AS {kind.time}"
+    rows = source.cells(listed).selectExpr(kind.name, time, "content")
+    if (extents := source.chunks(listed)) is not None:
+        large = listed.rows.where(f"{ORIGIN}.is_large").selectExpr(kind.name, time)
+        read = with_bytes(extents.join(large.toDF("name", "stored_at"), "name"))
+        read = read.withColumn("content", F.expr(f"if(unread IS NULL, {_OR_FAIL}, X'22')"))
+        written = write_chunks(read, _chunk_folder(chunks)).withColumn("zone", F.lit(kind.store))
+        chunks.append(written.select("*", "extent.path", "extent.size_bytes"))
+        rows = rows.unionByName(large, allowMissingColumns=True)
+    objects.append(rows)
+
+
+def _chunk_folder(chunks: Table) -> str:
+    return quote(f"{chunks.uri}/{_CHUNK_FILES}", safe=":/@")
+
+
 def append_absent(
     table: Store, rows: DataFrame, keys: DataFrame, absent_at: int | None = None
 ) -> None:

@@ -13,16 +13,17 @@ from freightbook.audits.headers import describe_headers, find_layout_changes, su
 from freightbook.audits.reconciliation import check_stamped_numbers
 from freightbook.config import DEFAULT_FEED
 from freightbook.operators import csv_ranges
+from freightbook.plans.load import load
 from freightbook.plans.repairs import prune_loaded
 from freightbook.plans.restore import restore_entries
 from freightbook.plans.run import run_feed
 from freightbook.sources.chunks import with_bytes
 from freightbook.sources.folders import FolderZone
 from freightbook.sources.snapshot import Snapshot
-from freightbook.sources.stores import open_stores
-from freightbook.sources.zones import stored_chunks
-from tests.support import CLOCK, frame, invoice_csv, put, tuples
-from tests.test_large_files import EXPORT, IN_CHUNKS, UPLOADS, upload_folders
+from freightbook.sources.stores import open_stores, place_store
+from freightbook.sources.zones import open_zone, stored_chunks
+from tests.support import CLOCK, frame, invoice_csv, put, staged_file, tuples
+from tests.test_large_files import EXPORT, IN_CHUNKS, TRICKY, UPLOADS, upload_folders
 
 MISSPELT = invoice_csv(*[{"zone": "1"}] * 200, columns=["zone", "chargeamont"])
 
@@ -80,7 +81,7 @@ def test_staged_audits_read_packed_chunks_and_real_ranges(spark, tmp_path, regis
     for name, _, content in tuples(with_bytes(chunks), "name", "chunk_no", "content"):
         contents[name] += content
     rows = [{"staged_name": key, "staged_at": CLOCK, "content": contents[key]} for key in contents]
-    joined = frame(spark, "staged_name string, staged_at timestamp_ntz, content binary", rows)
+    joined = frame(spark, schemas.STAGED, rows)
     real = FolderZone.staged(spark, str(tmp_path / "staged"))
     real.append(joined)
 
@@ -96,6 +97,35 @@ def test_staged_audits_read_packed_chunks_and_real_ranges(spark, tmp_path, regis
         assert tuples(audit(real.read(), *others, feed=IN_CHUNKS)) == whole
 
 
+def test_a_dry_run_copies_folder_zones_in_chunks(spark, tmp_path, registry, monkeypatch):
+    monkeypatch.setattr(csv_ranges, "LONGEST_RECORD_BYTES", 900)
+    root = str(tmp_path / "feed")
+    for store in ("staged", "archive"):
+        place_store(spark, root, store, {"folder": str(tmp_path / store)})
+    live = open_stores(spark, root)
+    staged = [
+        staged_file("sound.csv", 1, TRICKY, TRICKY),
+        staged_file("huge.csv", 2, TRICKY, {"zone": "x" * 2000}, TRICKY),
+        staged_file("small.csv", 3, {}, columns=["zone"]),
+    ]
+    live.staged.append(frame(spark, schemas.STAGED, staged))
+    live.archive.append(frame(spark, schemas.ARCHIVE, [{"raw_name": "a", "content": EXPORT}]))
+
+    dry = Snapshot(spark, root, IN_CHUNKS).stores("staged", "archive")
+
+    assert tuples(dry.staged.read().dropna(), "staged_name") == [("small.csv",)]
+    listed = "staged_name", "staged_at"
+    assert tuples(dry.staged.read(), *listed) == tuples(live.staged.read(), *listed)
+    archived = tuples(open_zone(dry, schemas.ORIGINAL).hashes())
+    assert archived == [("a", hashlib.sha256(EXPORT).hexdigest(), len(EXPORT))]
+    assert dict(tuples(load(registry, dry), "staged_name", "status")) == {
+        "sound.csv": "loaded",
+        "huge.csv": "malformed_csv",
+        "small.csv": "missing_columns",
+    }
+    assert dry.facts.read().count() == 2 and live.facts.read().isEmpty()
+
+
 def test_chunked_files_are_restored_pruned_and_compared(spark, tmp_path, registry, after_run):
     stores = after_run.stores("staged", "archive")
     assert set(tuples(restore_entries(registry, stores), "status")) == {("restored",)}
