@@ -1,42 +1,47 @@
 """Greedy search of a neighbour graph that no task holds whole, for many queries at once.
 
 Each query keeps a *beam*: the best nodes that it has scored. In a round, it visits all of them that
-it has not visited yet. A visit is joined to its node's links, each link to its node's vector, and
-the scores that beat the beam's worst come back to the query. A query ends when its beam has no
-unvisited node left. Queries travel to the nodes: a block gets a query's vector once, however many
-of its nodes the query wants.
+it has not visited yet. A visit brings back its node's links. Each distinct link is joined to its
+node's vector, and the scores that beat the beam's worst come back too. A query ends when its beam
+has no unvisited node left. Queries travel to the nodes: a block gets a query's vector once, however
+many of its nodes the query wants.
+
+Only as many queries go at once as fit a *wave*, whose shuffle files are freed before the next. The
+others wait, which changes nothing in what they find.
 """
 
 from dataclasses import dataclass, replace
+from functools import partial
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 
 from freightbook.functions.sql import named
-from freightbook.llm.arrays import places_in, run_offsets, scramble
+from freightbook.llm.arrays import offsets_of, places_in, run_offsets, scramble
 from freightbook.llm.nn_descent import GraphShape
 from freightbook.llm.parcels import (
     PARCELS,
     STATE,
     Rounds,
+    Shelf,
     Step,
     as_records,
+    at_blocks,
     best_of,
     by_block,
-    join_parcels,
+    each_block,
     keep,
-    map_parcels,
     receive,
     send,
 )
-from freightbook.llm.runtime import checkpointed
 from freightbook.llm.vectors import as_matrix, entry_type
-from freightbook.sources.scratch import scratch_scope
 
 SCORES = "query bigint, node bigint, score double"
-QUERIES_PER_BLOCK = 512
+# A *home* keeps the beams of at most this many queries, and adds at most these bytes to a wave.
+QUERIES_PER_HOME = 4096
+HOME_BYTES = 48 << 20
 # Up to this many queries, a block can serve all of them. Beyond it, a busy block is copied to
 # several *lanes*, each of which gets about this many bytes of the pairs that it has to score.
 QUERIES_WITHOUT_LANES = 4096
@@ -44,7 +49,7 @@ LANE_BYTES = 32 << 20
 
 # Pairs of a query and a node, and each of those queries once.
 _ERRANDS = f"{PARCELS}, queries binary"
-_SCORED_AT_ONCE = 2048
+_SCORED_AT_ONCE = 512
 
 
 class Walk:
@@ -54,13 +59,12 @@ class Walk:
     that follow it.
     """
 
-    def __init__(
-        self, graph: DataFrame, shape: GraphShape, queries: DataFrame, beam: int, seeds: int
-    ):
-        count, cores = queries.count(), graph.sparkSession.sparkContext.defaultParallelism
-        homes = max(ceil(count / QUERIES_PER_BLOCK), min(count, cores))
-        self._graph = graph
-        self._step = step = _Step(shape, count, entry_type(queries), homes, beam)
+    def __init__(self, graph: Shelf, shape: GraphShape, queries: DataFrame, beam: int, seeds: int):
+        self._spark = queries.sparkSession
+        count, cores = queries.count(), self._spark.sparkContext.defaultParallelism
+        homes = max(ceil(count / QUERIES_PER_HOME), min(count, cores))
+        share = min(ceil(shape.wave_bytes / homes), HOME_BYTES)
+        self._step = step = _Step(graph, shape, count, entry_type(queries), homes, share, beam)
         dealt = queries.select(
             "query", "embedding", *named(node="coalesce(node, -1)", block=f"int(query % {homes})")
         )
@@ -69,49 +73,50 @@ class Walk:
 
     def finish(self, count: int) -> DataFrame:
         """Go on until every query has ended, and give the ``SCORES`` of each one's best nodes."""
-        step, beams = self._step, self._beams
+        beams, homes = self._beams, self._step.homes
         while beams.unsettled:
-            with scratch_scope(self._graph.sparkSession):
-                visits = map_parcels(beams.state, step.visit, _ERRANDS)
-                probes = self._at_nodes(visits, step.follow, _ERRANDS, 2 * step.shape.degree + 1)
-                finds = self._at_nodes(probes, step.score, PARCELS, 1)
-                beams.advance(join_parcels(beams.state, finds, step.homes, step.merge, STATE))
-        return map_parcels(beams.state, lambda held: step.best(held, count), SCORES)
+            step = replace(self._step, beams=beams.state)
+            visits = each_block(self._spark, homes, step.visit)
+            links = self._at_nodes(visits, step.follow, step.shape.degree + 1)
+            finds = self._at_nodes(at_blocks(links, homes, step.probe, _ERRANDS), step.score, 1)
+            beams.advance(at_blocks(finds, homes, step.merge, STATE))
+        step = replace(self._step, beams=beams.state)
+        return each_block(self._spark, homes, lambda home: step.best(home, count), SCORES)
 
     def widen(self, beam: int) -> None:
         """Let the queries go on from where they are with a wider beam."""
-        narrow = self._step
-        self._step = wide = replace(narrow, beam=beam)
-        widened = map_parcels(self._beams.state, lambda held: wide.take_over(held, narrow), STATE)
+        narrow = replace(self._step, beams=self._beams.state)
+        self._step = wide = replace(self._step, beam=beam)
+        widened = each_block(self._spark, wide.homes, partial(wide.take_over, narrow), STATE)
         self._beams.advance(widened)
 
-    def _at_nodes(self, errands: DataFrame, step: Step, schema: str, growth: int) -> DataFrame:
-        """Join errands to the graph. A step makes ``growth`` pairs of each pair that it gets."""
-        if self._step.queries <= QUERIES_WITHOUT_LANES:
-            return join_parcels(self._graph, errands, self._step.shape.blocks, step, schema)
-        errands = checkpointed(errands, "errands")
-        needed = f"ceil(sum(length(records) + length(queries)) * {growth} / {LANE_BYTES})"
-        lanes = checkpointed(errands.groupBy("block").agg(*named(lanes=needed)), "lanes")
-        tasks = lanes.selectExpr("sum(lanes)").first()[0]
-
-        def in_lanes(parcels: DataFrame, lane: str) -> GroupedData:
-            dealt = parcels.join(lanes, "block").select(*parcels.columns, *named(lane=lane))
-            return dealt.repartition(tasks, "block", "lane").groupBy("block", "lane")
+    def _at_nodes(self, errands: DataFrame, step: Step, growth: int) -> DataFrame:
+        """Join errands to the graph. A step makes ``growth`` bytes of each byte that it gets.
 
-        held = in_lanes(self._graph, "explode(sequence(0, lanes - 1))")
-        sent = in_lanes(errands, "pmod(xxhash64(records), lanes)")
-        return held.cogroup(sent).applyInArrow(lambda left, right: step(left, right), schema)
+        The homes' queries are alike, so one home's parcel tells how busy its block is.
+        """
+        blocks, lane = self._step.shape.blocks, "0"
+        if self._step.queries > QUERIES_WITHOUT_LANES:
+            size = " + ".join(f"length({cell})" for cell in errands.drop("block").columns)
+            lanes = f"ceil(({size}) / {LANE_BYTES} * {growth * self._step.homes})"
+            lane = f"pmod(xxhash64(records), {lanes})"
+        dealt = errands.select("*", *named(task=f"int((block + {lane}) % {blocks})"))
+        in_lanes = dealt.repartitionById(blocks, "task").groupBy("task", "block")
+        return in_lanes.applyInArrow(lambda sent: step(sent["block"][0].as_py(), sent), PARCELS)
 
 
 @dataclass(frozen=True)
 class _Step:
     """What a block does at each join of a round. Query q lives in home q mod ``homes``."""
 
+    graph: Shelf
     shape: GraphShape
     queries: int
     entry: str
     homes: int
+    share: int
     beam: int
+    beams: Shelf | None = None
 
     @property
     def _query(self) -> np.dtype:
@@ -129,6 +134,11 @@ class _Step:
     def _pair(self) -> np.dtype:
         return self.shape.record(query=np.int32 if self.queries < 2**31 else np.int64)
 
+    @property
+    def _links(self) -> np.dtype:
+        links = self.shape.number, 2 * self.shape.degree
+        return self.shape.record(query=self._pair["query"], links=links)
+
     @property
     def _find(self) -> np.dtype:
         return self.shape.record(query=self._pair["query"], score="f8")
@@ -144,47 +154,61 @@ class _Step:
         beams["unvisited"][:, :seeds] = True
         return self._keep(beams)
 
-    def take_over(self, held: pa.Table, narrow: "_Step") -> pa.Table:
+    def take_over(self, narrow: "_Step", home: int) -> pa.Table:
         """All nodes are visited again, since links that missed the old bar may pass the new one."""
-        old = receive(held, narrow._beam)
+        old = narrow.beams.get(home, narrow._beam)
         beams = self._empty(old["of"])
         for field in ("nodes", "scores"):
             beams[field][:, : narrow.beam] = old[field]
         beams["unvisited"] = beams["scores"] > -np.inf
         return self._keep(beams)
 
-    def visit(self, held: pa.Table) -> pa.Table:
-        """Each query, sent to the unvisited nodes of its beam."""
-        beams = receive(held, self._beam)
+    def visit(self, home: int) -> pa.Table:
+        """The number of each query on turn, sent to the unvisited nodes of its beam."""
+        beams = self.beams.get(home, self._beam)
+        beams = beams.take(self._on_turn(beams))
         rows, places = np.nonzero(beams["unvisited"])
-        return self._errands(beams["of"], rows, beams["nodes"][rows, places])
-
-    def follow(self, held: pa.Table, sent: pa.Table) -> pa.Table:
-        """Each visitor, sent on along the links. A seed has no score yet, so to itself too."""
-        queries, rows, nodes = self._read_errands(sent)
-        links = receive(held, self.shape.linked_node)["links"][nodes // self.shape.blocks]
-        ahead = np.column_stack([nodes, links])
-        return self._errands(queries, np.repeat(rows, ahead.shape[1]), ahead.ravel())
-
-    def score(self, held: pa.Table, sent: pa.Table) -> pa.Table:
+        nodes, queries = beams["nodes"][rows, places], beams["of"]["query"][rows]
+        return send(as_records(self._pair, node=nodes, query=queries), nodes % self.shape.blocks)
+
+    def follow(self, block: int, sent: pa.Table) -> pa.Table:
+        """The links of each visited node, sent to the visitor's home."""
+        visits = receive(sent, self._pair)
+        rows, queries = visits["node"] // self.shape.blocks, visits["query"]
+        links = self.graph.get(block, self.shape.linked_node)["links"][rows]
+        found = as_records(self._links, node=visits["node"], query=queries, links=links)
+        return send(found, queries % self.homes)
+
+    def probe(self, home: int, sent: pa.Table) -> pa.Table:
+        """Each query, sent along its links. A seed has no score yet, so to the visited node too."""
+        queries, found = self.beams.get(home, self._beam)["of"], receive(sent, self._links)
+        ahead = np.column_stack([found["node"], found["links"]])
+        rows = np.repeat(found["query"] // self.homes, ahead.shape[1])
+        return self._errands(queries, rows, ahead.ravel())
+
+    def score(self, block: int, sent: pa.Table) -> pa.Table:
         """The exact scores that pass their query's bar, sent home."""
         queries, rows, nodes = self._read_errands(sent)
-        vectors, scores = receive(held, self.shape.linked_node)["vector"], np.zeros(len(rows))
+        vectors = self.graph.get(block, self.shape.linked_node)["vector"].copy()
+        asking, places = queries["vector"].astype(np.float64), nodes // self.shape.blocks
+        scores = np.zeros(len(rows))
         for first in range(0, len(rows), _SCORED_AT_ONCE):
             some = slice(first, first + _SCORED_AT_ONCE)
-            sides = queries["vector"][rows[some]], vectors[nodes[some] // self.shape.blocks]
-            scores[some] = np.einsum("ij,ij->i", *(side.astype(np.float64) for side in sides))
+            sides = asking.take(rows[some], 0), vectors.take(places[some], 0).astype(np.float64)
+            scores[some] = np.einsum("ij,ij->i", *sides)
         passing = np.flatnonzero(scores >= queries["bar"][rows])
         best = passing[best_of(rows[passing], nodes[passing], scores[passing], self.beam)]
         numbers = queries["query"][rows[best]]
         finds = as_records(self._find, query=numbers, node=nodes[best], score=scores[best])
         return send(finds, numbers % self.homes)
 
-    def merge(self, held: pa.Table, sent: pa.Table) -> pa.Table:
-        """Each beam with the best of its nodes and its finds. Those that are new are unvisited."""
-        old, finds = receive(held, self._beam), receive(sent, self._find)
+    def merge(self, home: int, sent: pa.Table) -> pa.Table:
+        """Each beam on turn with the best of its nodes and its finds. New ones are unvisited."""
+        held, finds = self.beams.get(home, self._beam).copy(), receive(sent, self._find)
+        on_turn = self._on_turn(held)
+        old, finders = held.take(on_turn), np.searchsorted(on_turn, finds["query"] // self.homes)
         is_scored = old["scores"] > -np.inf
-        rows = np.concatenate([np.nonzero(is_scored)[0], finds["query"] // self.homes])
+        rows = np.concatenate([np.nonzero(is_scored)[0], finders])
         nodes = np.concatenate([old["nodes"][is_scored], finds["node"]])
         scores = np.concatenate([old["scores"][is_scored], finds["score"]])
         best, pairs = best_of(rows, nodes, scores, self.beam), rows * self.shape.nodes + nodes
@@ -194,14 +218,22 @@ class _Step:
         beams["nodes"][places], beams["scores"][places] = nodes[best], scores[best]
         visited = pairs[: is_scored.sum()]
         beams["unvisited"][places] = ~np.isin(pairs[best], visited, assume_unique=True)
-        return self._keep(beams)
+        held[on_turn] = beams
+        return self._keep(held)
 
-    def best(self, held: pa.Table, count: int) -> pa.Table:
-        beams = receive(held, self._beam)
+    def best(self, home: int, count: int) -> pa.Table:
+        beams = self.beams.get(home, self._beam)
         places = np.nonzero(beams["scores"][:, :count] > -np.inf)
         queries, nodes = beams["of"]["query"][places[0]], beams["nodes"][places]
         return scores_table(queries, nodes, beams["scores"][places])
 
+    def _on_turn(self, beams: np.ndarray) -> np.ndarray:
+        """The rows of the first unfinished queries, as many as fill a home's share of a wave."""
+        pairs = beams["unvisited"].sum(1) * (2 * self.shape.degree + 1)
+        vectors = np.minimum(pairs, self.shape.blocks)
+        ahead = offsets_of(2 * pairs * self._pair.itemsize + vectors * self._query.itemsize)[:-1]
+        return np.flatnonzero((pairs > 0) & (ahead < self.share))
+
     def _errands(self, queries: np.ndarray, rows: np.ndarray, nodes: np.ndarray) -> pa.Table:
         """Send the queries at ``rows`` to the ``nodes`` beside them, each pair once."""
         rows, nodes = _distinct_pairs(rows, nodes, self.shape.nodes)
@@ -215,7 +247,7 @@ class _Step:
         pairs, queries = receive(sent, self._pair), receive(sent, self._query, "queries")
         numbers, firsts = np.unique(queries["query"], return_index=True)
         rows = np.searchsorted(numbers, pairs["query"])
-        return queries[firsts], *_distinct_pairs(rows, pairs["node"], self.shape.nodes)
+        return queries[firsts], rows, pairs["node"]
 
     def _empty(self, queries: np.ndarray) -> np.ndarray:
         return as_records(self._beam, of=queries, scores=-np.inf)

@@ -5,7 +5,7 @@ query, so any number of copies neither fills a neighbour list nor is searched fo
 """
 
 import json
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from math import ceil
 
 import numpy as np
@@ -15,14 +15,15 @@ from pyspark.sql import functions as F
 
 from freightbook.functions.sql import named
 from freightbook.llm.graph_search import SCORES, Walk, scores_table
-from freightbook.llm.nn_descent import GraphShape, descend
-from freightbook.llm.parcels import PARCELS, best_of, map_parcels, receive
+from freightbook.llm.nn_descent import GraphShape, descend, pack_vectors
+from freightbook.llm.parcels import PARCELS, Shelf, best_of, each_block
 from freightbook.llm.runtime import FREE_SHUFFLES, checkpointed, prepare
 from freightbook.llm.vectors import as_matrix, at_width, entry_type, finite_vectors, width_of
 from freightbook.operators.joins import attach, flag
 from freightbook.operators.ordering import number_rows
 from freightbook.session import settings
 from freightbook.sources.filesystem import Folder, literal_path
+from freightbook.sources.scratch import scratch_path, scratch_scope
 from freightbook.sources.table import empty_table
 
 DEGREE = 32
@@ -30,11 +31,12 @@ SETTLED_SHARE = 0.8
 BEAM = 192
 TARGET_RECALL = 0.95
 RECALL_SAMPLE = 256
-# A block is as large as lets the vectors of all its circles fit this many bytes.
-BLOCK_BYTES = 128 << 20
+# A block's vectors and links take at most this many bytes.
+BLOCK_BYTES = 32 << 20
 
 _NEIGHBOURS = "query_id bigint, rank int, vec_id bigint, score double"
 _HEADER = "index.json"
+_COMPARED_AT_ONCE = 8192
 
 
 @dataclass(frozen=True)
@@ -52,7 +54,7 @@ class GraphIndex:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.shape = GraphShape(**json.loads(Folder(spark, folder).read(_HEADER)))
-        self._graph = spark.read.schema(PARCELS).parquet(literal_path(f"{folder}/graph"))
+        self._graph = _open_graph(spark, f"{folder}/graph")
         self._members = spark.read.parquet(literal_path(f"{folder}/members"))
 
     def search(
@@ -98,11 +100,11 @@ class GraphIndex:
     def _brute_force(self, sample: DataFrame, count: int) -> DataFrame:
         """The ``SCORES`` of each sampled query's true best nodes, from one pass over the blocks."""
         kind, queries = self.shape.linked_node, sample.select("query", "embedding").toArrow()
-        matrix = as_matrix(queries["embedding"], self.shape.width)
+        graph, matrix = self._graph, as_matrix(queries["embedding"], self.shape.width)
         shared = self.spark.sparkContext.broadcast((queries["query"].to_numpy(), matrix))
 
-        def best_in_block(held: pa.Table) -> pa.Table:
-            (numbers, vectors), nodes = shared.value, receive(held, kind)
+        def best_among(nodes: np.ndarray) -> pa.Table:
+            numbers, vectors = shared.value
             scores = vectors @ nodes["vector"].astype(np.float64).T
             last = max(len(nodes) - count, 0)
             rows, places = np.nonzero(scores >= np.partition(scores, last)[:, [last]])
@@ -110,7 +112,12 @@ class GraphIndex:
             rows, places = rows[best], places[best]
             return scores_table(numbers[rows], nodes["node"][places], scores[rows, places])
 
-        of_blocks = map_parcels(self._graph, best_in_block, SCORES)
+        def best_in_block(block: int) -> pa.Table:
+            nodes = graph.get(block, kind)
+            parts = np.array_split(nodes, ceil(len(nodes) / _COMPARED_AT_ONCE))
+            return pa.concat_tables(map(best_among, parts))
+
+        of_blocks = each_block(self.spark, self.shape.blocks, best_in_block, SCORES)
         return _first(of_blocks, "query", "score DESC, node", count).drop("rank")
 
 
@@ -122,25 +129,44 @@ def build_index(
     Rows take no part if their ``vec_id`` or ``embedding`` is null, or the vector is zero or holds a
     null or non-finite entry. Short vectors are padded with zeros, and other columns are ignored.
     Rows that agree in id and vector count once; different vectors under one id each count. An index
-    of no rows finds nothing.
+    of no rows finds nothing. Tasks read the folder and scratch storage through ``pyarrow.fs``.
     """
-    spark, taking_part = rows.sparkSession, _taking_part(rows)
+    spark = rows.sparkSession
     prepare(spark)
-    width = width_of(taking_part)
-    vectors, members = _number_vectors(at_width(taking_part, width), "node")
-    nodes, entry = vectors.count(), entry_type(vectors)
-    circle_bytes = nodes * 2 * degree * (width * np.dtype(entry).itemsize + 16)
-    blocks = max(ceil(circle_bytes / BLOCK_BYTES), spark.sparkContext.defaultParallelism)
-    shape = GraphShape(nodes, width, entry, min(degree, max(nodes - 1, 0)), min(blocks, nodes))
-
-    graph = descend(vectors, shape, settled_share) if nodes else empty_table(spark, PARCELS)
-    with settings(spark, FREE_SHUFFLES):
-        members.write.parquet(f"{folder}/members")
-        graph.write.parquet(f"{folder}/graph")
+    with scratch_scope(spark), settings(spark, FREE_SHUFFLES):
+        packed, graph = Shelf(scratch_path(spark, "vectors")), empty_table(spark, PARCELS)
+        shape = _store_nodes(_taking_part(rows), degree, packed, f"{folder}/members")
+        if shape.nodes:
+            graph = descend(spark, packed, shape, settled_share)
+        graph.write.parquet(f"{folder}/graph", partitionBy="block")
     Folder(spark, folder).create(_HEADER, json.dumps(asdict(shape)))
     return GraphIndex(spark, folder)
 
 
+def _store_nodes(rows: DataFrame, degree: int, packed: Shelf, members_folder: str) -> GraphShape:
+    """Store the distinct vectors in blocks, and each id's node. No other copy of them is left."""
+    spark, width = rows.sparkSession, width_of(rows)
+    with scratch_scope(spark):
+        vectors, members = _number_vectors(at_width(rows, width), "node")
+        nodes, cores = vectors.count(), spark.sparkContext.defaultParallelism
+        shape = GraphShape(nodes, width, entry_type(vectors), min(degree, max(nodes - 1, 0)), 0)
+        members.write.parquet(members_folder)
+        if nodes:
+            per_core = ceil(nodes * shape.linked_node.itemsize / BLOCK_BYTES / cores)
+            shape = replace(shape, blocks=min(per_core * cores, nodes))
+            packed.put(pack_vectors(vectors, shape))
+    return shape
+
+
+def _open_graph(spark: SparkSession, folder: str) -> Shelf:
+    """A graph that was stored without a subfolder for each block is copied to one that has them."""
+    if not any(name.endswith(".parquet") for name in Folder(spark, folder).names()):
+        return Shelf(Folder(spark, folder).uri().removeprefix("file://"))
+    copy = Shelf(scratch_path(spark, "graph"))
+    copy.put(spark.read.schema(PARCELS).parquet(literal_path(folder)))
+    return copy
+
+
 def _taking_part(rows: DataFrame) -> DataFrame:
     is_not_zero = "exists(embedding, entry -> entry != 0)"
     return finite_vectors(rows).where(f"vec_id IS NOT NULL AND {is_not_zero}")

@@ -11,13 +11,18 @@ joins of packed blocks (see ``parcels``):
 A circle has twice ``degree`` members, however many lists name its node, and a block sends a node at
 most ``degree`` edges or proposals, so a hub swells no task. Every choice is a hash of node numbers:
 a task that is run again makes the same ones.
+
+Each vector is in many circles, so a whole round would put many copies of it on disk at once. The
+circles therefore take turns in *waves*, and each wave's shuffle files are freed before the next.
 """
 
 from dataclasses import dataclass, replace
+from itertools import pairwise
+from math import ceil, log1p
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from freightbook.functions.sql import named
 from freightbook.llm.arrays import places_in, run_offsets, scramble
@@ -25,21 +30,27 @@ from freightbook.llm.parcels import (
     PARCELS,
     STATE,
     Rounds,
+    Shelf,
     as_records,
+    at_blocks,
     best_of,
     by_block,
+    each_block,
     join_parcels,
     keep,
-    map_parcels,
     receive,
     send,
 )
 from freightbook.llm.vectors import as_matrix
 
+# A wave may shuffle this many bytes more than the vectors themselves take.
+SPARE_BYTES = 256 << 20
+
 # Circles are scored in batches of this many bytes of vectors, which stay in the processor's cache.
 _BATCH_BYTES = 1 << 20
 # A task reduces its proposals to each node's best whenever this many more have come together.
 _LOOSE_PROPOSALS = 1 << 20
+_LOOKED_UP_AT_ONCE = 8192
 
 
 @dataclass(frozen=True)
@@ -57,6 +68,16 @@ class GraphShape:
         """The type of a node's number."""
         return np.int32 if self.nodes < 2**31 else np.int64
 
+    @property
+    def wave_bytes(self) -> int:
+        """About how much one wave of building or searching the graph shuffles."""
+        return self.nodes * self.bare_node.itemsize + SPARE_BYTES
+
+    @property
+    def bare_node(self) -> np.dtype:
+        """A node that has no links yet."""
+        return self.record(vector=(self.entry, self.width))
+
     @property
     def linked_node(self) -> np.dtype:
         """A node of the finished graph."""
@@ -67,44 +88,73 @@ class GraphShape:
         return np.dtype([("node", self.number), *fields.items()])
 
 
-def descend(vectors: DataFrame, shape: GraphShape, settled_share: float) -> DataFrame:
-    """Parcels of ``shape.linked_node`` for rows of a gapless ``node`` and its ``embedding``.
+def pack_vectors(vectors: DataFrame, shape: GraphShape) -> DataFrame:
+    """Parcels of ``shape.bare_node`` for rows of a gapless ``node`` and its ``embedding``."""
+
+    def packed(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("node")
+        nodes, matrix = rows["node"].to_numpy(), as_matrix(rows["embedding"], shape.width)
+        return send(as_records(shape.bare_node, node=nodes, vector=matrix), nodes % shape.blocks)
+
+    dealt = vectors.select("node", "embedding", *named(block=f"int(node % {shape.blocks})"))
+    return by_block(dealt, shape.blocks).applyInArrow(packed, PARCELS)
+
+
+def descend(
+    spark: SparkSession, vectors: Shelf, shape: GraphShape, settled_share: float
+) -> DataFrame:
+    """Parcels of ``shape.linked_node`` for the stored parcels of ``pack_vectors``.
 
     Rounds go on until one leaves at least ``settled_share`` of all list entries as they were. A
     node's links are then its last circle.
     """
-    step, blocks = _Round(shape, 0), shape.blocks
-    dealt = vectors.select("node", "embedding", *named(block=f"int(node % {blocks})"))
-    started = by_block(dealt, blocks).applyInArrow(lambda rows: step.start(rows), STATE)
-    lists = Rounds(started, "neighbour-lists")
+    step, blocks = _Round(shape, vectors, _waves(shape)), shape.blocks
+    lists = Rounds(each_block(spark, blocks, step.start, STATE), "neighbour-lists")
+    cuts = [shape.nodes * wave // step.waves for wave in range(step.waves + 1)]
     while True:
         step = replace(step, number=step.number + 1)
-        reversed_edges = map_parcels(lists.state, step.reverse, PARCELS)
         if lists.unsettled <= (1 - settled_share) * shape.nodes * shape.degree:
-            return join_parcels(lists.state, reversed_edges, blocks, step.link)
-        circles = join_parcels(lists.state, reversed_edges, blocks, step.encircle)
-        questions = map_parcels(circles, step.ask, PARCELS)
-        members = join_parcels(lists.state, questions, blocks, step.tell)
-        proposals = join_parcels(circles, members, blocks, step.compare)
-        lists.advance(join_parcels(lists.state, proposals, blocks, step.merge, STATE))
+            step = replace(step, lists=lists.state, turn=range(shape.nodes))
+            return at_blocks(each_block(spark, blocks, step.reverse), blocks, step.link)
+        for first, end in pairwise(cuts):
+            step = replace(step, lists=lists.state, turn=range(first, end))
+            reversed_edges = each_block(spark, blocks, step.reverse)
+            circles = at_blocks(reversed_edges, blocks, step.encircle)
+            questions = at_blocks(reversed_edges, blocks, step.ask)
+            members = at_blocks(questions, blocks, step.tell)
+            proposals = join_parcels(circles, members, blocks, step.compare)
+            lists.advance(at_blocks(proposals, blocks, step.merge, STATE))
+
+
+def _waves(shape: GraphShape) -> int:
+    """Enough for circles of random members, of which a block's circles share the fewest."""
+    # A member travels as a question, and then as a node with its bar.
+    member_bytes = shape.bare_node.itemsize + 12
+    share_of_nodes = shape.wave_bytes / (shape.blocks * shape.nodes * member_bytes)
+    if share_of_nodes >= 1:
+        return 1
+    return max(ceil(2 * shape.degree / shape.blocks / -log1p(-share_of_nodes)), 1)
 
 
 @dataclass(frozen=True)
 class _Round:
-    """What a block does at each join of one round."""
+    """What a block does at each join of one round, for the circles of the nodes on ``turn``."""
 
     shape: GraphShape
-    number: int
+    vectors: Shelf
+    waves: int
+    lists: Shelf | None = None
+    number: int = 0
+    turn: range = range(0)
 
     @property
     def _list(self) -> np.dtype:
-        """A node's best neighbours so far. One is ``fresh`` until it has been in a circle."""
+        """A node's best neighbours so far, each with the waves for which it stays ``fresh``."""
         shape = self.shape
         return shape.record(
-            vector=(shape.entry, shape.width),
             others=(shape.number, shape.degree),
             scores=(shape.entry, shape.degree),
-            fresh=(bool, shape.degree),
+            fresh=(np.min_scalar_type(self.waves), shape.degree),
         )
 
     @property
@@ -129,50 +179,46 @@ class _Round:
     def _proposal(self) -> np.dtype:
         return self.shape.record(other=self.shape.number, score=self.shape.entry)
 
-    def start(self, rows: pa.Table) -> pa.Table:
+    def start(self, block: int) -> pa.Table:
         """Unscored lists of distinct random nodes: one from each stretch of all the others."""
-        shape, rows = self.shape, rows.sort_by("node")
-        nodes = rows["node"].to_numpy()
+        shape = self.shape
+        nodes = np.arange(block, shape.nodes, shape.blocks)
         stretches = 1 + np.arange(shape.degree + 1) * (shape.nodes - 1) // max(shape.degree, 1)
         steps = stretches[:-1] + self._dice(nodes[:, None], stretches[:-1]) % np.diff(stretches)
         lists = as_records(
             self._list,
             node=nodes,
-            vector=as_matrix(rows["embedding"], shape.width),
             others=(nodes[:, None] + steps) % shape.nodes,
             scores=-np.inf,
-            fresh=True,
-        )
-        return keep(lists, nodes[0] % shape.blocks, lists["fresh"].size)
-
-    def reverse(self, held: pa.Table) -> pa.Table:
-        """Each edge, sent to the node that it points at."""
-        lists = receive(held, self._list)
-        sources = np.repeat(lists["node"], self.shape.degree)
-        edges = as_records(
-            self._edge, node=lists["others"].ravel(), other=sources, fresh=lists["fresh"].ravel()
+            fresh=self.waves,
         )
+        return keep(lists, block, lists["fresh"].size)
+
+    def reverse(self, block: int) -> pa.Table:
+        """Each edge that points at a node on turn, sent to that node."""
+        lists = self.lists.get(block, self._list)
+        places = np.nonzero(self._is_on_turn(lists["others"]))
+        sources, fresh = lists["node"][places[0]], lists["fresh"][places] > 0
+        edges = as_records(self._edge, node=lists["others"][places], other=sources, fresh=fresh)
         return self._to_nodes(self._sample(edges))
 
-    def encircle(self, held: pa.Table, sent: pa.Table) -> pa.Table:
-        """The circles that have a fresh member. The others have been compared already."""
-        circles = self._circles(receive(held, self._list), sent)
-        return self._to_nodes(circles[circles["fresh"].any(1)])
+    def encircle(self, block: int, sent: pa.Table) -> pa.Table:
+        """The circles that the block has to compare."""
+        return self._to_nodes(self._fresh_circles(block, sent))
 
-    def ask(self, held: pa.Table) -> pa.Table:
-        """One question for each node that is in any of the block's circles."""
-        members = np.sort(receive(held, self._circle)["members"], axis=None)
+    def ask(self, block: int, sent: pa.Table) -> pa.Table:
+        """One question for each node that is in any of those circles."""
+        members = np.sort(self._fresh_circles(block, sent)["members"], axis=None)
         distinct = members[run_offsets(members)[:-1]]
-        asker = held["block"][0].as_py()
-        return self._to_nodes(as_records(self._question, node=distinct, asker=asker))
+        return self._to_nodes(as_records(self._question, node=distinct, asker=block))
 
-    def tell(self, held: pa.Table, sent: pa.Table) -> pa.Table:
+    def tell(self, block: int, sent: pa.Table) -> pa.Table:
         """The vector and the bar of each node asked for."""
-        lists, questions = receive(held, self._list), receive(sent, self._question)
-        rows = questions["node"] // self.shape.blocks
-        vectors, bars = lists["vector"][rows], lists["scores"][rows, -1]
-        members = as_records(self._member, node=questions["node"], vector=vectors, bar=bars)
-        return send(members, questions["asker"])
+        nodes = self.vectors.get(block, self.shape.bare_node)
+        bars = self.lists.get(block, self._list)["scores"][:, -1]
+        members = as_records(self._member, node=nodes["node"], vector=nodes["vector"], bar=bars)
+        questions = receive(sent, self._question)
+        return send(members.take(questions["node"] // self.shape.blocks), questions["asker"])
 
     def compare(self, held: pa.Table, sent: pa.Table) -> pa.Table:
         """For each member, the best of its fellow members that would enter its list."""
@@ -192,37 +238,56 @@ class _Round:
         best["node"], best["other"] = nodes[best["node"]], nodes[best["other"]]
         return self._to_nodes(best)
 
-    def merge(self, held: pa.Table, sent: pa.Table) -> pa.Table:
-        """Each list with the best of its entries and of the proposals for it."""
-        shape, lists, offered = self.shape, receive(held, self._list), receive(sent, self._proposal)
-        rows = offered["node"] // shape.blocks
-        is_new = np.ones(len(offered), bool)
-        for place in range(shape.degree):
-            is_new &= lists["others"][:, place][rows] != offered["other"]
-        owners = np.concatenate([np.repeat(np.arange(len(lists)), shape.degree), rows[is_new]])
-        others = np.concatenate([lists["others"].ravel(), offered["other"][is_new]])
-        scores = np.concatenate([lists["scores"].ravel(), offered["score"][is_new]])
-        chosen = best_of(owners, others, scores, shape.degree).reshape(-1, shape.degree)
-        merged = lists.copy()
-        merged["others"], merged["scores"] = others[chosen], scores[chosen]
-        merged["fresh"] = chosen >= chosen.size
-        return keep(merged, held["block"][0].as_py(), int(merged["fresh"].sum()))
-
-    def link(self, held: pa.Table, sent: pa.Table) -> pa.Table:
+    def merge(self, block: int, sent: pa.Table) -> pa.Table:
+        """Each list with the best of its entries and of the proposals for it.
+
+        A new entry stays fresh until every circle has had its turn.
+        """
+        lists = self.lists.get(block, self._list).copy()
+        lists["fresh"] -= lists["fresh"] > 0
+        new = self._best_unlisted(receive(sent, self._proposal), lists["others"])
+        offsets = run_offsets(new["node"])
+        rows, counts = new["node"][offsets[:-1]] // self.shape.blocks, np.diff(offsets)
+        is_offered = np.arange(counts.max(initial=0)) < counts[:, None]
+
+        def extended(field: str, offered: np.ndarray | int, filling: float = 0) -> np.ndarray:
+            more = np.full(is_offered.shape, filling, lists[field].dtype)
+            more[is_offered] = offered
+            return np.hstack([lists[field][rows], more])
+
+        scores = extended("scores", new["score"], -np.inf)
+        chosen = np.argsort(-scores, kind="stable")[:, : self.shape.degree]
+        chosen = chosen + np.arange(len(rows))[:, None] * scores.shape[1]
+        lists["scores"][rows] = scores.take(chosen)
+        lists["others"][rows] = extended("others", new["other"]).take(chosen)
+        lists["fresh"][rows] = extended("fresh", self.waves).take(chosen)
+        return keep(lists, block, np.count_nonzero(lists["fresh"]))
+
+    def link(self, block: int, sent: pa.Table) -> pa.Table:
         """The block of the finished graph."""
-        lists = receive(held, self._list)
-        linked = as_records(self.shape.linked_node, node=lists["node"], vector=lists["vector"])
-        linked["links"] = self._circles(lists, sent)["members"]
+        nodes = self.vectors.get(block, self.shape.bare_node)
+        linked = as_records(self.shape.linked_node, node=nodes["node"], vector=nodes["vector"])
+        linked["links"] = self._circles(block, sent)["members"]
         return self._to_nodes(linked)
 
-    def _circles(self, lists: np.ndarray, sent: pa.Table) -> np.ndarray:
+    def _is_on_turn(self, nodes: np.ndarray) -> np.ndarray:
+        return (nodes >= self.turn.start) & (nodes < self.turn.stop)
+
+    def _fresh_circles(self, block: int, sent: pa.Table) -> np.ndarray:
+        """The circles that have a fresh member. The others have been compared already."""
+        circles = self._circles(block, sent)
+        return circles[circles["fresh"].any(1)]
+
+    def _circles(self, block: int, sent: pa.Table) -> np.ndarray:
         """Places that no reversed edge fills go to random nodes, which link far clusters."""
         shape, edges = self.shape, self._sample(receive(sent, self._edge))
+        lists = self.lists.get(block, self._list)
+        lists = lists[self._is_on_turn(lists["node"])]
         strangers = self._dice(lists["node"][:, None], np.arange(shape.degree)) % shape.nodes
         circles = as_records(
             self._circle, node=lists["node"], members=np.hstack([lists["others"], strangers])
         )
-        rows = edges["node"] // shape.blocks
+        rows = np.searchsorted(lists["node"], edges["node"])
         places = shape.degree + places_in(np.diff(run_offsets(edges["node"])))
         circles["members"][rows, places] = edges["other"]
         circles["fresh"][rows, places] = edges["fresh"]
@@ -251,13 +316,22 @@ class _Round:
         )
 
     def _best(self, pairs: np.ndarray) -> np.ndarray:
-        return pairs[best_of(pairs["node"], pairs["other"], pairs["score"], self.shape.degree)]
+        return pairs.take(best_of(pairs["node"], pairs["other"], pairs["score"], self.shape.degree))
+
+    def _best_unlisted(self, offered: np.ndarray, listed: np.ndarray) -> np.ndarray:
+        """Each node's best proposals that its list lacks, by node and then falling score."""
+        rows, is_new = offered["node"] // self.shape.blocks, np.zeros(len(offered), bool)
+        for first in range(0, len(offered), _LOOKED_UP_AT_ONCE):
+            some = slice(first, first + _LOOKED_UP_AT_ONCE)
+            is_new[some] = (listed[rows[some]] != offered["other"][some, None]).all(1)
+        new = offered.compress(is_new)
+        return new.take(best_of(rows[is_new], new["other"], new["score"], self.shape.degree))
 
     def _sample(self, edges: np.ndarray) -> np.ndarray:
         """At most ``degree`` edges into each node, ordered by node."""
         owners = np.unique(edges["node"], return_inverse=True)[1]
         luck = self._dice(edges["node"], edges["other"])
-        return edges[best_of(owners, edges["other"], luck, self.shape.degree)]
+        return edges.take(best_of(owners, edges["other"], luck, self.shape.degree))
 
     def _dice(self, nodes: np.ndarray, salts: np.ndarray) -> np.ndarray:
         """Non-negative numbers that look random, and differ from round to round."""

@@ -2,26 +2,31 @@
 
 A *parcel* is a row with a ``block`` number and a cell of fixed-size NumPy ``records`` for that
 block. Spark shuffles and joins parcels by their block, and a task works on the records as arrays.
-A vector that many edges of a block need is thus sent there once.
+A vector that many edges of a block need is thus sent there once. What a block keeps from one join
+to the next is not shuffled: it lies on a *shelf*, from which a task reads just its own block.
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, Observation
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, GroupedData, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from freightbook.llm.arrays import pack, places_in, run_offsets, unpack
 from freightbook.llm.runtime import FREE_SHUFFLES
 from freightbook.session import settings
+from freightbook.sources.folders import open_location
 from freightbook.sources.scratch import remove_if_written_here, scratch_path, write_new
 
 PARCELS = "block int, records binary"
 # The parcels that one round leaves to the next, with how much of their content is ``unsettled``.
 STATE = f"{PARCELS}, unsettled bigint"
 
-Step = Callable[[pa.Table, pa.Table], pa.Table]
+# What a block, given by its number, makes of the parcels sent to it.
+Step = Callable[[int, pa.Table], pa.Table]
 
 
 def as_records(kind: np.dtype, **fields: np.ndarray) -> np.ndarray:
@@ -37,7 +42,7 @@ def send(records: np.ndarray, blocks: np.ndarray) -> pa.Table:
     order = np.argsort(blocks.astype(np.min_scalar_type(blocks.max(initial=0))), kind="stable")
     offsets = run_offsets(blocks[order])
     block = pa.array(blocks[order[offsets[:-1]]], pa.int32())
-    return pa.table({"block": block, "records": pack(records[order], offsets)})
+    return pa.table({"block": block, "records": pack(records.take(order), offsets)})
 
 
 def keep(records: np.ndarray, block: int, unsettled: int) -> pa.Table:
@@ -51,15 +56,17 @@ def receive(parcels: pa.Table, kind: np.dtype, column: str = "records") -> np.nd
     return unpack(parcels[column], kind)[0]
 
 
-def map_parcels(parcels: DataFrame, step: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-    """Apply a step to one parcel at a time, where it lies."""
+def each_block(
+    spark: SparkSession, blocks: int, step: Callable[[int], pa.Table], schema: str = PARCELS
+) -> DataFrame:
+    """Apply a step to each block's number, in a task of its own."""
 
     def each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in range(len(batch)):
-                yield from step(pa.table(batch.slice(row, 1))).to_batches()
+            for block in batch["id"].to_pylist():
+                yield from step(block).to_batches()
 
-    return parcels.mapInArrow(each, schema)
+    return spark.range(blocks, numPartitions=blocks).mapInArrow(each, schema)
 
 
 def by_block(rows: DataFrame, blocks: int) -> GroupedData:
@@ -67,12 +74,23 @@ def by_block(rows: DataFrame, blocks: int) -> GroupedData:
     return rows.repartitionById(blocks, "block").groupBy("block")
 
 
+def at_blocks(sent: DataFrame, blocks: int, step: Step, schema: str = PARCELS) -> DataFrame:
+    """Apply a step to every block and the parcels sent to it, even if there are none."""
+
+    def deliver(rows: pa.Table) -> pa.Table:
+        return step(rows["block"][0].as_py(), rows.drop_null())
+
+    calls = sent.sparkSession.range(blocks, numPartitions=1).selectExpr("int(id) AS block")
+    called = sent.unionByName(calls, allowMissingColumns=True)
+    return by_block(called, blocks).applyInArrow(deliver, schema)
+
+
 def join_parcels(
-    held: DataFrame, sent: DataFrame, blocks: int, step: Step, schema: str = PARCELS
+    held: DataFrame, sent: DataFrame, blocks: int, step: Callable[[pa.Table, pa.Table], pa.Table]
 ) -> DataFrame:
     """Join two sets of parcels on their block, and apply a step to both sides of each block."""
     joined = by_block(held, blocks).cogroup(by_block(sent, blocks))
-    return joined.applyInArrow(lambda left, right: step(left, right), schema)
+    return joined.applyInArrow(lambda left, right: step(left, right), PARCELS)
 
 
 def best_of(owners: np.ndarray, others: np.ndarray, scores: np.ndarray, count: int) -> np.ndarray:
@@ -89,8 +107,26 @@ def best_of(owners: np.ndarray, others: np.ndarray, scores: np.ndarray, count: i
     return order[ranked[is_kept] & 0xFFFFFFFF]
 
 
+@dataclass(frozen=True)
+class Shelf:
+    """Parcels in a ``folder`` on shared storage, which has a subfolder for each block."""
+
+    folder: str
+
+    def put(self, parcels: DataFrame) -> None:
+        """Fill the new shelf. The shuffle files that led to its parcels are freed."""
+        with settings(parcels.sparkSession, FREE_SHUFFLES):
+            write_new(parcels, self.folder, partition_by="block")
+
+    def get(self, block: int, kind: np.dtype) -> np.ndarray:
+        """The records of one block, for the task that works on it."""
+        file_system, root = open_location(self.folder)
+        held = pq.read_table(f"{root}/block={block}", columns=["records"], filesystem=file_system)
+        return receive(held, kind)
+
+
 class Rounds:
-    """The ``state`` of an iteration, on shared storage. Each round's files replace the last's."""
+    """The ``state`` of an iteration, as a ``Shelf``. Each step's files replace the last's."""
 
     def __init__(self, state: DataFrame, label: str):
         self._folder = scratch_path(state.sparkSession, label)
@@ -100,10 +136,9 @@ class Rounds:
     def advance(self, state: DataFrame) -> None:
         """Store the next state, and note how much of it is ``unsettled``."""
         spark, observation = state.sparkSession, Observation()
-        path = f"{self._folder}/{self._round + 1}"
-        with settings(spark, FREE_SHUFFLES):
-            write_new(state.observe(observation, F.sum("unsettled").alias("unsettled")), path)
+        shelf = Shelf(f"{self._folder}/{self._round + 1}")
+        shelf.put(state.observe(observation, F.sum("unsettled").alias("unsettled")))
         remove_if_written_here(spark, [f"{self._folder}/{self._round}"])
         self._round += 1
-        self.state = spark.read.schema(PARCELS).parquet(path)
+        self.state = shelf
         self.unsettled = observation.get["unsettled"] or 0

@@ -1,13 +1,16 @@
 import math
+import shutil
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from freightbook.llm import graph_search
+from freightbook.llm import graph_search, nn_descent
 from freightbook.llm.neighbours import GraphIndex, build_index
 from freightbook.llm.parcels import best_of, receive
 from freightbook.llm.queries import nearest_embeddings
+from freightbook.session import settings
+from freightbook.sources.scratch import CHECKPOINT_SETTING
 from tests.llm.support import embeddings_table, write_embeddings
 
 
@@ -84,6 +87,56 @@ def test_outside_queries_widen_their_beam_and_share_busy_blocks(spark, sparse_in
     assert found.recall == recall_of(found.rows.collect(), brute_force(rows, queries, 2)) >= 0.97
 
 
+def bytes_of(parcels) -> int:
+    return parcels.selectExpr("coalesce(sum(length(records)), 0)").first()[0]
+
+
+def test_descent_sends_one_wave_of_vectors_at_a_time(spark, tmp_path, monkeypatch):
+    rows, sizes, join = random_rows(400, 8, seed=4), [], nn_descent.join_parcels
+
+    def weighing_join(circles, members, *rest):
+        sizes.append(bytes_of(members))
+        return join(circles, members, *rest)
+
+    monkeypatch.setattr(nn_descent, "SPARE_BYTES", 36_000)
+    monkeypatch.setattr(nn_descent, "join_parcels", weighing_join)
+    with settings(spark, {CHECKPOINT_SETTING: str(tmp_path / "scratch")}):
+        index = build_index(spark.createDataFrame(embeddings_table(rows)), f"{tmp_path}/index", 8)
+
+    every_vector_to_every_block = index.shape.blocks * len(rows) * (8 * 4 + 8)
+    assert max(sizes) < 0.9 * every_vector_to_every_block
+    assert not list((tmp_path / "scratch").rglob("*.parquet"))
+    blocks = spark.read.parquet(f"{tmp_path}/index/graph").toArrow()
+    nodes = receive(blocks, index.shape.linked_node)
+    listed = [(node["node"], None, other) for node in nodes for other in node["links"][:8]]
+    assert len(nodes) == len(rows) and recall_of(listed, brute_force(rows, rows, 8)) > 0.9
+
+
+def test_queries_that_wait_for_a_later_wave_find_the_same(spark, sparse_index, monkeypatch):
+    (rows, folder), sizes, deliver = sparse_index, [], graph_search.at_blocks
+    index, asked = GraphIndex(spark, folder), spark.createDataFrame(embeddings_table(rows[:300]))
+    at_once = index.search(asked, k=4, beam=8).rows.collect()
+
+    def weighing_delivery(parcels, *rest):
+        sizes.append(bytes_of(parcels))
+        return deliver(parcels, *rest)
+
+    monkeypatch.setattr(nn_descent, "SPARE_BYTES", 80_000)
+    monkeypatch.setattr(graph_search, "at_blocks", weighing_delivery)
+    assert sorted(index.search(asked, k=4, beam=8).rows.collect()) == sorted(at_once)
+    assert max(sizes) < index.shape.wave_bytes < sum(sizes)
+
+
+def test_an_index_without_folders_for_its_blocks_is_still_searched(spark, tmp_path):
+    rows = random_rows(5, 2, seed=5)
+    table, flat = spark.createDataFrame(embeddings_table(rows)), tmp_path / "flat"
+    build_index(table, f"{tmp_path}/index")
+    shutil.copytree(tmp_path / "index", flat, ignore=shutil.ignore_patterns("graph"))
+    spark.read.parquet(f"{tmp_path}/index/graph").write.parquet(f"{flat}/graph")
+    found = GraphIndex(spark, str(flat)).search(table, k=2).rows.collect()
+    assert recall_of(found, brute_force(rows, rows, 2)) == 1
+
+
 def test_odd_rows_ties_and_fewer_candidates_than_asked_for(spark, tmp_path):
     usable = [(0, [1, 0]), (7, [1, 0]), (3, [1, 5]), (-20, [-2, 0]), (4, [0, 1e30])]
     usable += [(5, [1, -0.0])]
