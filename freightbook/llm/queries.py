@@ -65,7 +65,10 @@ def bpe_round_trip(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of the base kinds."""
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of the base kinds.
+
+    A base span is the whole match, so that of an assignment begins at its key.
+    """
 
     def count(kind: str) -> Column:
         of_kind = F.filter("spans", lambda span: span["kind"] == kind)
@@ -77,7 +80,7 @@ def secret_findings(spark: SparkSession, corpus_dir: str) -> DataFrame:
         return F.array_join(texts, ",")
 
     base = F.filter("spans", lambda span: span["rule"] < len(BASE_RULES))
-    return find_secrets(read_documents(spark, corpus_dir)).select(
+    return find_secrets(read_documents(spark, corpus_dir), whole_matches=BASE_RULES).select(
         "doc_id",
         *(count(rule.kind) for rule in BASE_RULES),
         F.sha2(listed(base), 256).alias("base_sha256"),

@@ -5,7 +5,7 @@ trigrams; intersecting them leaves each rule its candidate documents, and the pa
 alone. A rule without a mandatory trigram runs on every text. No Python runs in tasks.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
 from itertools import product
@@ -71,15 +71,20 @@ FORMAT_RULES = (
 RULES = BASE_RULES + FORMAT_RULES
 
 
-def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, rules: Sequence[Rule] = RULES, whole_matches: Collection[Rule] = ()
+) -> DataFrame:
     """``doc_id`` and its ``spans``, ordered by ``start`` and then by the ``rule``'s place.
 
     Spans count code points from 0 and exclude their ``end``; those of different ``kind`` may
     overlap. A null or empty text has none. Rows with the same or a null id each get their own.
     An empty table gives no rows, and no other column affects the result, whatever its name.
+
+    A span is the secret alone. For the rules in ``whole_matches`` it is the whole match, which
+    begins with what gave the secret away, such as ``password =``.
     """
     looked_up, admitted = _with_candidacy(docs, rules)
-    return looked_up.select("doc_id", _spans(rules, admitted).alias("spans"))
+    return looked_up.select("doc_id", _spans(rules, admitted, whole_matches).alias("spans"))
 
 
 def mask_secrets(
@@ -152,35 +157,44 @@ def _satisfies(trigrams: Column, query: Query) -> Column:
     return reduce(and_ if isinstance(query, AllOf) else or_, parts)
 
 
-def _spans(rules: Sequence[Rule], admitted: Column) -> Column:
+def _spans(rules: Sequence[Rule], admitted: Column, whole_matches: Collection[Rule] = ()) -> Column:
     per_rule = []
     for place, rule in enumerate(rules):
         matches = whole_text().rlike(rule.pattern)
         if rule.query != EVERY_TEXT:
             matches = F.coalesce(F.array_contains(admitted, place), F.lit(False)) & matches
-        per_rule.append(F.when(matches, _locate(rule, place)).otherwise(F.array().cast(_SPANS)))
+        located = _locate(rule, place, rule in whole_matches)
+        per_rule.append(F.when(matches, located).otherwise(F.array().cast(_SPANS)))
     return F.sort_array(F.concat(F.array().cast(_SPANS), *per_rule))
 
 
-def _locate(rule: Rule, place: int) -> Column:
+def _locate(rule: Rule, place: int, whole_match: bool) -> Column:
     """Spark gives no offsets of matches, so they are summed up from the matches and the gaps."""
     text, pattern = whole_text(), F.lit(rule.pattern)
+    matches = F.regexp_extract_all(text, pattern, 0)
     strides = F.zip_with(
-        F.split(text, rule.pattern),
-        F.regexp_extract_all(text, pattern, 0),
-        lambda gap, match: F.length(gap) + F.length(match),
+        F.split(text, rule.pattern), matches, lambda gap, match: F.length(gap) + F.length(match)
     )
     spans = F.zip_with(
         running(F.array_compact(strides), add),
         F.regexp_extract_all(text, pattern, rule.group),
-        lambda end, secret: F.struct(
-            (end - F.length(secret)).alias("start"),
-            F.lit(place).alias("rule"),
-            end.alias("end"),
-            F.lit(rule.kind).alias("kind"),
+        lambda end, secret: F.when(
+            F.length(secret) >= rule.min_length,
+            F.struct(
+                (end - F.length(secret)).alias("start"),
+                F.lit(place).alias("rule"),
+                end.alias("end"),
+                F.lit(rule.kind).alias("kind"),
+            ),
         ),
     )
-    return F.filter(spans, lambda span: span["end"] - span["start"] >= rule.min_length)
+    if whole_match and rule.group:
+        spans = F.zip_with(spans, matches, _over_match)
+    return F.filter(spans, lambda span: span.isNotNull())
+
+
+def _over_match(span: Column, match: Column) -> Column:
+    return span.withField("start", span["end"] - F.length(match))
 
 
 def _masked(spans: Column, mask: str) -> Column:
