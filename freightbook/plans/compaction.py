@@ -6,6 +6,8 @@ from freightbook.sources.file_list import publish_file_list
 from freightbook.sources.table import Table
 
 TARGET_FILE_BYTES = 128 << 20
+# One task sorts a file's rows. A value takes about 16 bytes then, however well it compresses.
+MOST_VALUES_PER_FILE = 64 << 20
 
 
 def compact(table: Table, cluster_by: str, target_bytes: int = TARGET_FILE_BYTES) -> int:
@@ -16,12 +18,15 @@ def compact(table: Table, cluster_by: str, target_bytes: int = TARGET_FILE_BYTES
     at most one small file is left, so compacting again rewrites nothing. The new files are
     published for outside readers. The space of the replaced ones is then freed as far as
     ``Table.free_space`` may; ``Table.leftovers`` lists the rest.
+
+    Where rows compress so well that a file of the target size would hold more than
+    ``MOST_VALUES_PER_FILE``, they go to more files, each of at least a third of that size.
     """
     replaced = 0
     # Small files are mostly overhead, so their merged files can turn out small again.
     while len(small := _small_files(table, target_bytes // 4)) > 1:
-        files = ceil(sum(small.values()) / target_bytes)
         rows = table.read_files(small)
+        files = _files_for(sum(small.values()), rows.count() * len(rows.columns), target_bytes)
         # The second key lets ranges cut through a batch that is larger than a file.
         keyed = rows.selectExpr("*", "xxhash64(_metadata.file_name, _metadata.row_index) AS _salt")
         merged = keyed.repartitionByRange(files, cluster_by, "_salt")
@@ -32,5 +37,10 @@ def compact(table: Table, cluster_by: str, target_bytes: int = TARGET_FILE_BYTES
     return replaced
 
 
+def _files_for(stored_bytes: int, values: int, target_bytes: int) -> int:
+    to_sort = min(ceil(values / MOST_VALUES_PER_FILE), 3 * stored_bytes // target_bytes)
+    return max(ceil(stored_bytes / target_bytes), to_sort)
+
+
 def _small_files(table: Table, limit: int) -> dict[str, int]:
     return {path: size for path, size in table.file_sizes().items() if size < limit}

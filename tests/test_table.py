@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from freightbook import schemas
+from freightbook.plans import compaction
 from freightbook.plans.compaction import compact
 from freightbook.sources.file_list import publish_file_list
 from freightbook.sources.filesystem import Folder
@@ -167,6 +168,31 @@ def test_compaction_keeps_each_row_once_wherever_it_stops(tmp_path, table, rows,
     assert table.read().count() == len(before) + 1
 
 
+def test_compaction_bounds_the_rows_that_one_task_sorts(spark, table, monkeypatch):
+    for part in range(8):
+        ids = spark.range(part, 40_000, 8, numPartitions=1)
+        table.append(ids.selectExpr("id DIV 100 AS batch", "md5(string(id)) AS note"))
+    before, target_bytes = tuples(table.read()), sum(table.file_sizes().values())
+    monkeypatch.setattr(compaction, "MOST_VALUES_PER_FILE", 40_000)
+
+    assert compact(table, "batch", target_bytes) == 8
+
+    files = [[row.batch for row in table.read_files([f]).collect()] for f in table.data_files()]
+    first, second = sorted(files)
+    assert max(len(first), len(second)) < 25_000 and first + second == sorted(first + second)
+    assert tuples(table.read()) == before and compact(table, "batch", target_bytes) == 0
+
+
+def test_compaction_makes_no_small_files_however_many_values_there_are(spark, table, monkeypatch):
+    ids = spark.range(40_000, numPartitions=8)
+    table.append(ids.selectExpr("id DIV 100 AS batch", "md5(string(id)) AS note"))
+    target_bytes = sum(table.file_sizes().values())
+    monkeypatch.setattr(compaction, "MOST_VALUES_PER_FILE", 1)
+    compact(table, "batch", target_bytes)
+    assert sum(size < target_bytes // 4 for size in table.file_sizes().values()) <= 1
+    assert table.read().count() == 40_000
+
+
 def test_compaction_removes_no_file_of_an_earlier_run(spark, tmp_path, table, rows):
     for batch in (1, 2):
         table.append(rows((batch, "a")).coalesce(1))
