@@ -9,8 +9,8 @@ from freightbook.llm import graph_search, nn_descent
 from freightbook.llm.neighbours import GraphIndex, build_index
 from freightbook.llm.parcels import best_of, receive
 from freightbook.llm.queries import nearest_embeddings
-from freightbook.session import settings
-from freightbook.sources.scratch import CHECKPOINT_SETTING
+from freightbook.sources.filesystem import Folder
+from freightbook.sources.scratch import application_folder
 from tests.llm.support import embeddings_table, write_embeddings
 
 
@@ -100,12 +100,13 @@ def test_descent_sends_one_wave_of_vectors_at_a_time(spark, tmp_path, monkeypatc
 
     monkeypatch.setattr(nn_descent, "SPARE_BYTES", 36_000)
     monkeypatch.setattr(nn_descent, "join_parcels", weighing_join)
-    with settings(spark, {CHECKPOINT_SETTING: str(tmp_path / "scratch")}):
-        index = build_index(spark.createDataFrame(embeddings_table(rows)), f"{tmp_path}/index", 8)
+    scratch = Folder(spark, application_folder(spark))
+    held_before = {*scratch.names(), "freightbook-tasks.zip"}
+    index = build_index(spark.createDataFrame(embeddings_table(rows)), f"{tmp_path}/index", 8)
 
     every_vector_to_every_block = index.shape.blocks * len(rows) * (8 * 4 + 8)
     assert max(sizes) < 0.9 * every_vector_to_every_block
-    assert not list((tmp_path / "scratch").rglob("*.parquet"))
+    assert held_before.issuperset(scratch.names())
     blocks = spark.read.parquet(f"{tmp_path}/index/graph").toArrow()
     nodes = receive(blocks, index.shape.linked_node)
     listed = [(node["node"], None, other) for node in nodes for other in node["links"][:8]]
