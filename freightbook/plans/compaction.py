@@ -2,6 +2,7 @@
 
 from math import ceil
 
+from freightbook.operators.partitioning import in_ranges
 from freightbook.sources.file_list import publish_file_list
 from freightbook.sources.table import Table
 
@@ -26,10 +27,11 @@ def compact(table: Table, cluster_by: str, target_bytes: int = TARGET_FILE_BYTES
     # Small files are mostly overhead, so their merged files can turn out small again.
     while len(small := _small_files(table, target_bytes // 4)) > 1:
         rows = table.read_files(small)
-        files = _files_for(sum(small.values()), rows.count() * len(rows.columns), target_bytes)
+        n_rows = rows.count()
+        files = _files_for(sum(small.values()), n_rows * len(rows.columns), target_bytes)
         # The second key lets ranges cut through a batch that is larger than a file.
         keyed = rows.selectExpr("*", "xxhash64(_metadata.file_name, _metadata.row_index) AS _salt")
-        merged = keyed.repartitionByRange(files, cluster_by, "_salt")
+        merged = in_ranges(keyed, n_rows, files, cluster_by, "_salt")
         table.replace_files(small, merged.sortWithinPartitions(cluster_by))
         replaced += len(small)
     publish_file_list(table)

@@ -10,6 +10,7 @@ from freightbook.functions.text import fingerprint
 from freightbook.operators.components import connected_components
 from freightbook.operators.joins import attach
 from freightbook.operators.ordering import number_rows, running_count, with_history
+from freightbook.operators.partitioning import in_ranges
 from freightbook.operators.similarity import similar_sets
 from freightbook.session import settings
 from tests.support import frame, tuples
@@ -131,3 +132,16 @@ def test_a_join_to_grouped_rows_splits_the_hot_key(spark):
         joined = attach(rows, rows.groupBy("key").count(), ["key"])
         assert {row["count"] for row in joined.collect()} == {1, 40_000}
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("n_rows, ranges", [(0, 3), (2, 5), (60, 1), (60, 4), (60, 5), (480, 48)])
+def test_ranges_ascend_and_are_even_despite_null_and_hot_keys(spark, n_rows, ranges):
+    name = "CASE id % 4 WHEN 0 THEN NULL WHEN 1 THEN md5(string(id)) ELSE 'a' END AS name"
+    rows = spark.range(n_rows, numPartitions=3).selectExpr(name, "id")
+
+    placed = tuples(in_ranges(rows, n_rows, ranges, "name", "id"), "*", "spark_partition_id()")
+
+    assert [row[:2] for row in placed] == tuples(rows)
+    parts = [part for *_, part in sorted(placed, key=lambda row: (row[0] or "", row[1]))]
+    sizes = [parts.count(part) for part in range(ranges)]
+    assert parts == sorted(parts) and max(sizes) - min(sizes) <= 1

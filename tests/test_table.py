@@ -6,6 +6,7 @@ from urllib.parse import urlparse
 import duckdb
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from freightbook import schemas
 from freightbook.plans import compaction
@@ -193,6 +194,27 @@ def test_compaction_makes_no_small_files_however_many_values_there_are(spark, ta
     assert table.read().count() == 40_000
 
 
+def test_compaction_reads_columns_other_than_the_key_once(spark, table, monkeypatch):
+    ids = spark.range(8_000, numPartitions=16)
+    table.append(ids.selectExpr("nullif(id % 50, 0) AS batch", "md5(string(id)) AS note"))
+    before, target_bytes = tuples(table.read()), sum(table.file_sizes().values()) // 3 + 1
+    notes_read, read_files = spark.sparkContext.accumulator(0), table.read_files
+
+    @F.udf("string")
+    def counted(note):
+        notes_read.add(1)
+        return note
+
+    with monkeypatch.context() as patched:
+        patched.setattr(
+            table, "read_files", lambda paths: read_files(paths).withColumn("note", counted("note"))
+        )
+        assert compact(table, "batch", target_bytes) == 16
+
+    assert notes_read.value == 8_000
+    assert len(table.data_files()) == 3 and tuples(table.read()) == before
+
+
 def test_compaction_removes_no_file_of_an_earlier_run(spark, tmp_path, table, rows):
     for batch in (1, 2):
         table.append(rows((batch, "a")).coalesce(1))
