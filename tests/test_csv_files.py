@@ -42,6 +42,31 @@ def test_any_text_is_split_as_python_splits_it(spark):
         assert (lines, counts, malformed) == (expected, [*map(len, expected)], is_malformed(text))
 
 
+def values_of(spark, *lines):
+    rows = frame(spark, "line string", [{"line": line} for line in lines])
+    return [values for (values,) in rows.selectExpr(csv_text.fields("line")).collect()]
+
+
+def test_only_fields_with_further_quotes_are_unquoted_on_their_own(spark, monkeypatch):
+    # This pattern erases every field that it is applied to.
+    monkeypatch.setattr(csv_text, "_QUOTED_RUN", "(?s)()()().+")
+    assert values_of(spark, '"a",b,"c,d","e\nf","g""h"') == [["a", "b", "c,d", "e\nf", ""]]
+
+
+def test_null_empty_and_oddly_quoted_lines_keep_their_values(spark):
+    expected = {
+        None: None,
+        "": [""],
+        '"': [""],
+        '"",,""': ["", "", ""],
+        '",",","': [",", ","],
+        '"""","a"",""b"': ['"', 'a","b'],
+        '"a"b,c"d", "e"': ["ab", 'c"d"', ' "e"'],
+        '"a","b,c': ["a", "b,c"],
+    }
+    assert values_of(spark, *expected) == list(expected.values())
+
+
 def test_a_stamped_copy_reads_back_as_the_original_with_its_stamps(spark):
     texts = [text for text in random_texts(5000) if text.strip("\r\n") and not is_malformed(text)]
     files = files_of(spark, texts).selectExpr("*", "1000 AS controlno", "11 AS client_id")
