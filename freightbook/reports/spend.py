Shuffle each shipment once in monthly_spend_rollup

Symptom: monthly_spend_rollup shuffled 47 MB for a fact table of 32 MB.
Evidence: The distinct count over four grouping sets sent every tracking number four times, which made 2,728,995 rows and 42 MB in one exchange.
Fix: Tasks combine the lines of a tracking number and send it once with its groups; it is then counted where it first occurs at each level, which is exact and keeps a very common number from filling one task.
Effect: at 1 GB of input CPU 281 -> 254 s, shuffle 0.55 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 369 -> 68 MB; at 6 GB of input CPU 876 -> 827 s, shuffle 3.28 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.95 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 839 -> 68 MB; with hot keys, at 1 GB of input CPU 240 -> 252 s, shuffle 0.55 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 369 -> 68 MB.

@@ -85,9 +85,10 @@ def roll_up_spend(facts: DataFrame) -> DataFrame:
     """Spend and discounts per currency, client, month and service, with subtotals by ``grain``.
 
     Sums are rolled up from the finest level. Distinct shipments do not add up, so they are counted
-    apart, on rows that carry nothing but their keys.
+    apart, on rows that carry nothing but their keys: each where it first occurs in a group.
     """
     levels = ["currency", "childid", "invoice_month", "servicetypecode"]
+    grains = {"service": levels, "month": levels[:3], "client": levels[:2], "currency": levels[:1]}
     sums = {
         "charge_total": exact_sum("chargeamount"),
         "list_total": exact_sum("freightamt"),
@@ -101,15 +102,43 @@ def roll_up_spend(facts: DataFrame) -> DataFrame:
     )
 
     def at_every_level(rows: DataFrame, **figures: str) -> DataFrame:
-        groups = rows.groupingSets([levels[:depth] for depth in (4, 3, 2, 1)], *levels)
+        groups = rows.groupingSets(list(grains.values()), *levels)
         return groups.agg(*named(grain=grain, **figures))
 
     dated = facts.select("*", *named(invoice_month=invoice_month()))
     services = dated.groupBy(*levels).agg(*named(lines="count(*)", **sums))
     spend = at_every_level(services, lines="sum(lines)", **{n: add_totals(n) for n in sums})
-    shipments = at_every_level(dated, shipments="count(DISTINCT trackingnumber)")
+    occurrences = _shipment_occurrences(dated, levels, grains)
+    counts = " ".join(f"WHEN '{name}' THEN count_if(first_in_{name})" for name in grains)
+    shipments = at_every_level(occurrences, shipments=f"CASE ({grain}) {counts} END")
     keys = ["grain", *levels]
-    return attach(spend, shipments, keys).select(*keys, "lines", "shipments", *sums)
+    report = attach(spend, shipments, keys).fillna({"shipments": 0})
+    return report.select(*keys, "lines", "shipments", *sums)
+
+
+def _shipment_occurrences(
+    rows: DataFrame, levels: list[str], grains: dict[str, list[str]]
+) -> DataFrame:
+    """One row per shipment and group of ``levels``, with a flag ``first_in_<grain>`` per grain.
+
+    A task sends each of its shipments through the shuffle once, with the groups that it occurs in,
+    so a placeholder on very many lines loads no task more than the report has groups. In sorted
+    order, a group is the first of a grain unless the one before agrees in that grain's columns.
+    """
+
+    def is_first(columns: list[str]) -> str:
+        agrees = " AND ".join(f"own.{name} <=> before.{name}" for name in columns)
+        return f"before IS NULL OR NOT ({agrees})"
+
+    pairs = "transform(groups, (own, at) -> struct(own AS own, get(groups, at - 1) AS before))"
+    flags = {f"first_in_{grain}": is_first(columns) for grain, columns in grains.items()}
+    return (
+        rows.where("trackingnumber IS NOT NULL")
+        .groupBy("trackingnumber")
+        .agg(*named(groups=f"sort_array(collect_set(struct({', '.join(levels)})))"))
+        .selectExpr(f"inline({pairs})")
+        .select("own.*", *named(**flags))
+    )
 
 
 def rank_lanes(facts: DataFrame, top: int = 10) -> DataFrame:

@@ -9,7 +9,7 @@ from freightbook.audits.reconciliation import batch_reconciliation, file_lineage
 from freightbook.operators.staged import facts_of_staged, inspect_staged
 from freightbook.operators.uploads import screen_names
 from freightbook.reports.billing import duplicate_billing
-from freightbook.reports.spend import top_lanes
+from freightbook.reports.spend import monthly_spend_rollup, top_lanes
 from freightbook.session import settings
 from freightbook.sources import contents
 from freightbook.sources.snapshot import Snapshot
@@ -39,6 +39,13 @@ def test_top_lanes_are_cut_down_before_the_ranking_shuffle(spark, sample_feed, p
     assert re.search(r"WindowGroupLimit .* Partial", plan(top_lanes(spark, sample_feed), "simple"))
 
 
+def test_shipments_are_shuffled_once_and_not_for_every_level(spark, sample_feed, plan):
+    operators = plan(monthly_spend_rollup(spark, sample_feed), "simple")
+    assert not re.search("Expand .*trackingnumber", operators)
+    (before_shuffle,) = re.findall(r"Exchange .*trackingnumber.*\n(.*)", operators)
+    assert "partial_" in before_shuffle
+
+
 def test_a_small_run_does_not_shuffle_the_history(spark, sample_feed, plan):
     snapshot = Snapshot(spark, sample_feed)
     uploads = frame(spark, schemas.UPLOADS, [upload("Zeta", "a.csv", b"")])

@@ -149,6 +149,43 @@ def test_monthly_spend_rollup(ask):
     ]
 
 
+def test_a_shipment_counts_once_in_every_group_that_billed_it(ask):
+    lines = facts_with(
+        "currency childid invoicedate servicetypecode trackingnumber",
+        ("USD", 11, "2025-01-01", "A", "T"),
+        ("USD", 11, "01/02/2025", "A", "T"),
+        ("USD", 11, "2025-01-03", "B", "T"),
+        ("USD", 11, "2025-02-01", "A", "T"),
+        ("USD", 11, "2025-02-01", "A", ""),
+        ("USD", None, "2025-02-01", "A", "T"),
+        (None, None, None, None, "T"),
+        ("EUR", 11, "2025-01-01", "A", None),
+    )
+    found = ask("monthly_spend_rollup", invoice_facts=lines * 2)
+    keys = "grain", "currency", "childid", "month(invoice_month)", "servicetypecode"
+    assert tuples(found, *keys, "lines", "shipments") == [
+        ("client", "EUR", 11, None, None, 2, 0),
+        ("client", "USD", 11, None, None, 10, 2),
+        ("client", "USD", None, None, None, 2, 1),
+        ("client", None, None, None, None, 2, 1),
+        ("currency", "EUR", None, None, None, 2, 0),
+        ("currency", "USD", None, None, None, 12, 2),
+        ("currency", None, None, None, None, 2, 1),
+        ("month", "EUR", 11, 1, None, 2, 0),
+        ("month", "USD", 11, 1, None, 6, 1),
+        ("month", "USD", 11, 2, None, 4, 2),
+        ("month", "USD", None, 2, None, 2, 1),
+        ("month", None, None, None, None, 2, 1),
+        ("service", "EUR", 11, 1, "A", 2, 0),
+        ("service", "USD", 11, 1, "A", 4, 1),
+        ("service", "USD", 11, 1, "B", 2, 1),
+        ("service", "USD", 11, 2, "A", 4, 2),
+        ("service", "USD", None, 2, "A", 2, 1),
+        ("service", None, None, None, None, 2, 1),
+    ]
+    assert ask("monthly_spend_rollup").isEmpty()
+
+
 def test_top_lanes(ask):
     lanes = [(" z\t", 1.0), ("Z", 1.0), (None, 2.0), *((state, 1.0) for state in "jihgfedcba")]
     found = ask("top_lanes", invoice_facts=facts_with("shipperstate chargeamount", *lanes))
